@@ -1,0 +1,82 @@
+"""Which months a tier holds, and which of them production lacks.
+
+One production row closes its month, however incomplete the month is. Lists of months are
+collected, since the calendar bounds them. That freezes them before a load changes production,
+and turns what would be joins into date filters that reach the Parquet scan.
+"""
+
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.functions.dates import in_months, month_label, month_start, outside_months
+from tillbook.functions.money import total
+from tillbook.sources.schemas import INVOICE_DATE, REVENUE
+
+
+def with_month(sales: DataFrame) -> DataFrame:
+    """Add `MonthStart`, the first day of the invoice month."""
+    return sales.withColumn("MonthStart", month_start(INVOICE_DATE))
+
+
+def months_of(sales: DataFrame) -> list[date]:
+    """The first days of the months with a sale, oldest first."""
+    found = sales.select(month_start(INVOICE_DATE)).distinct().collect()
+    return sorted(row[0] for row in found if row[0] is not None)
+
+
+def rows_in(sales: DataFrame, months: Collection[date]) -> DataFrame:
+    """The rows invoiced in one of the months."""
+    return sales.where(in_months(INVOICE_DATE, months))
+
+
+def rows_outside(sales: DataFrame, months: Collection[date]) -> DataFrame:
+    """The dated rows invoiced in none of the months."""
+    return sales.where(outside_months(INVOICE_DATE, months))
+
+
+def month_totals(sales: DataFrame) -> DataFrame:
+    """`RowCount`, `Revenue` and `Profit` of each `MonthStart`, which is null for undated rows."""
+    return (
+        with_month(sales)
+        .groupBy("MonthStart")
+        .agg(
+            F.count("*").alias("RowCount"),
+            total(REVENUE).alias("Revenue"),
+            total("profit").alias("Profit"),
+        )
+    )
+
+
+def latest_missing_month(source: DataFrame, closed: Collection[date]) -> date | None:
+    """The newest source month that is not closed. Old gaps count; there is no high-water mark."""
+    return rows_outside(source, closed).select(month_start(F.max(INVOICE_DATE))).first()[0]
+
+
+def backlog(source: DataFrame, closed: Collection[date]) -> DataFrame:
+    """The source months that are not closed, numbered in the order of loading: newest first."""
+    newest_first = "sort_array(collect_list(struct(MonthStart, RowCount, Revenue)), false)"
+    return (
+        month_totals(rows_outside(source, closed))
+        .selectExpr(f"posexplode({newest_first}) AS (place, month)")
+        .select(
+            "month.MonthStart",
+            month_label("month.MonthStart").alias("MonthLabel"),
+            F.expr("place + 1 AS LoadOrder"),
+            F.expr("month.RowCount AS SourceRows"),
+            "month.Revenue",
+        )
+    )
+
+
+def pending_months(staged: DataFrame, closed: Collection[date]) -> DataFrame:
+    """The staged months that await promotion, oldest first. Undated rows show as a null month."""
+    return (
+        staged.where(F.isnull(INVOICE_DATE) | outside_months(INVOICE_DATE, closed))
+        .selectExpr(f"year({INVOICE_DATE}) AS InvoiceYear", f"month({INVOICE_DATE}) AS InvoiceMonth")
+        .distinct()
+        .withColumn("Status", F.lit("Pending promotion"))
+        .orderBy("InvoiceYear", "InvoiceMonth")
+    )
