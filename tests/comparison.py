@@ -34,7 +34,7 @@ def _same(found, expected) -> bool:
 
 def assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
     """The same rows equally often, in any order; floats may differ by their rounding."""
-    found, expected = sorted(map(tuple, found), key=_order), sorted(map(tuple, expected), key=_order)
+    found, expected = (sorted(map(tuple, rows), key=_order) for rows in (found, expected))
     for row, wanted in zip(found, expected):
         assert len(row) == len(wanted) and all(map(_same, row, wanted)), f"{row} is not {wanted}"
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
@@ -44,7 +44,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as the SQL gives."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        types = [str(kind).lower() for kind in expected.types]
-        columns = [(name, SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
+        types = zip(expected.columns, (str(kind).lower() for kind in expected.types))
+        columns = [(name, SPARK_TYPES.get(kind, kind)) for name, kind in types]
         assert result.dtypes == columns, f"{result.dtypes} is not {columns}"
         assert_same_rows(result.collect(), expected.fetchall())

@@ -126,7 +126,8 @@ def harmonic_forecast(
     """
     months = np.array(training)
     centre, angles = float(months.mean()), 2 * np.pi * (months % 12) / 12
-    design = np.column_stack([np.ones(len(months)), months - centre, np.sin(angles), np.cos(angles)])
+    ones = np.ones(len(months))
+    design = np.column_stack([ones, months - centre, np.sin(angles), np.cos(angles)])
     angle = f"2 * pi() * ({PERIOD} % 12) / 12"
     terms = ["1D", f"({PERIOD} - {centre}D)", f"sin({angle})", f"cos({angle})"]
     freedom = len(training) - len(terms)

@@ -55,7 +55,8 @@ def _extend_chain(rows: DataFrame) -> DataFrame:
                 WHEN Steps > size(Chain) THEN 'CYCLE'
                 ELSE NextEnding END AS Ending""",
     )
-    return judged.selectExpr("Node", "Chain", "if(Ending IS NULL, NextNext, NULL) AS Next", "Ending")
+    onward = "if(Ending IS NULL, NextNext, NULL) AS Next"
+    return judged.selectExpr("Node", "Chain", onward, "Ending")
 
 
 def ancestor_chains(nodes: DataFrame) -> DataFrame:

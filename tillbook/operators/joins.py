@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is split into shares of about this size.
-ROWS_PER_SHARE = 500_000
+ROWS_PER_SHARE = 100_000
 # Only the heaviest keys are split, which bounds the list that is broadcast. Any other key holds
 # under 1/10,000 of the rows, and is joined as it is.
 MOST_SPLIT_KEYS = 10_000
@@ -28,6 +28,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
+def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changes, and the stored rows whose keys they do not have."""
+    kept = null_safe_join(stored, changes.select(*keys), keys, "left_anti")
+    return kept.unionByName(changes.selectExpr(*stored.columns))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -78,6 +84,18 @@ def salted_lookup(
     return joined.drop("_share")
 
 
+def within_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key lies within a batch's range, or is null like its own.
+
+    For keys that rise with arrival, Parquet statistics then skip nearly all of the table.
+    """
+    lowest, highest, nulls = batch.selectExpr(
+        f"min({key})", f"max({key})", f"count_if({key} IS NULL)"
+    ).first()
+    in_range = F.col(key).between(lowest, highest)
+    return stored.where(in_range | F.isnull(key) if nulls else in_range)
+
+
 def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Part rows, without a shuffle, into those that may have one of the keys and those that don't.
 

@@ -1,38 +1,20 @@
-"""Orderings that let Parquet statistics skip data for more than one column."""
+"""A sort order that lets Parquet statistics skip data for two columns at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# Shifts and masks that move the 32 low bits of a word to its 32 even positions.
-_SPREAD_STEPS = (
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-)
+_CURVE_BITS = 31
 
 
-def cluster(rows: DataFrame, partition: str, first: str, second: str, unique: str) -> DataFrame:
-    """Arrange each partition along a Z-order curve over two integer keys.
+def z_order(first: str, second: str) -> list[Column]:
+    """Sort keys that follow a Z-order curve over two integer columns.
 
-    Every file and row group then covers a narrow range of both keys, so that a lookup by either
-    skips most of them. Ranges end in the `unique` column, which lets a hot key span many tasks.
+    The low bits of the two are interleaved, so any run of sorted rows covers a narrow range of
+    both. The order needs no statistics of the data, and is thus the same for every load.
     """
-    keys = (first, second)
-    placed = rows.selectExpr("*", *(f"{key} & {2**31 - 1} AS _{key}_0" for key in keys))
-    for step, (shift, mask) in enumerate(_SPREAD_STEPS):
-        placed = placed.selectExpr(
-            "*",
-            *(
-                f"(_{key}_{step} | shiftleft(_{key}_{step}, {shift})) & {mask} AS _{key}_{step + 1}"
-                for key in keys
-            ),
-        )
-    last = len(_SPREAD_STEPS)
-    placed = placed.selectExpr(
-        *rows.columns,
-        *(f"shiftright({key}, 31) AS _{key}_high" for key in keys),
-        f"shiftleft(_{first}_{last}, 1) | _{second}_{last} AS _curve",
+    interleaved = " | ".join(
+        f"(shiftleft({first} & {1 << bit}L, {bit + 1}) | shiftleft({second} & {1 << bit}L, {bit}))"
+        for bit in range(_CURVE_BITS)
     )
-    order = [partition, *(f"_{key}_high" for key in keys), "_curve", unique]
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).selectExpr(*rows.columns)
+    high_bits = [F.shiftright(column, _CURVE_BITS) for column in (first, second)]
+    return [*high_bits, F.expr(interleaved)]

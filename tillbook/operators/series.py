@@ -89,7 +89,7 @@ def _window_sums(rows: DataFrame, window: str, sums: Mapping[str, str]) -> DataF
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], **sums: str) -> DataFrame:
-    """Add sums from the start of each series. With the year among the keys, that is year to date."""
+    """Add sums from the start of each series; year to date, if the year is among the keys."""
     return _window_sums(rows, _over(keys, "ROWS UNBOUNDED PRECEDING"), sums)
 
 

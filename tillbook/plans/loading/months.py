@@ -75,7 +75,8 @@ def pending_months(staged: DataFrame, closed: Collection[date]) -> DataFrame:
     """The staged months that await promotion, oldest first. Undated rows show as a null month."""
     return (
         staged.where(F.isnull(INVOICE_DATE) | outside_months(INVOICE_DATE, closed))
-        .selectExpr(f"year({INVOICE_DATE}) AS InvoiceYear", f"month({INVOICE_DATE}) AS InvoiceMonth")
+        .select(F.year(INVOICE_DATE), F.month(INVOICE_DATE))
+        .toDF("InvoiceYear", "InvoiceMonth")
         .distinct()
         .withColumn("Status", F.lit("Pending promotion"))
         .orderBy("InvoiceYear", "InvoiceMonth")

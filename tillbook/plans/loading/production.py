@@ -3,13 +3,14 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook.errors import KeyViolation
+from tillbook.functions.dates import month_start
 from tillbook.operators.joins import lookup, sieve
-from tillbook.operators.layout import cluster
+from tillbook.operators.layout import z_order
 from tillbook.operators.rows import repeat_rows, stack
 from tillbook.plans.loading.months import rows_in
 from tillbook.plans.quality import gate
@@ -17,22 +18,36 @@ from tillbook.plans.quality.health import HealthCheck, check_health
 from tillbook.plans.quality.keys import repeated_keys
 from tillbook.session import side_by_side
 from tillbook.sources.schemas import INVOICE_DATE, SALE, SALE_COLUMNS, SALE_KEY, require_columns
-from tillbook.sources.scratch import spill
+from tillbook.sources.scratch import Scratch
 from tillbook.sources.stored import PARTITION, REST, Snapshot, StoredTable
 
+# Parquet keeps the range of every page, so smaller pages let a lookup skip more.
+ROWS_PER_PAGE = 4096
+
 
 class ProductionTable(StoredTable):
-    """The sale fact, in one partition per invoice month, clustered by customer and salesperson.
+    """The sale fact, laid out to do the work of a clustered key and three indexes.
 
-    This does the work of indexes: a lookup by date skips other months, and one by customer or
-    salesperson skips most files and row groups within each month.
+    Each invoice month is a partition, and each of its files holds a range of sale keys. So a
+    lookup by date or key skips other files. Within a file, rows follow a Z-order over customer
+    and salesperson, so a lookup by either skips most of its pages.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location, SALE, partition_by=f"trunc({INVOICE_DATE}, 'month')")
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        return cluster(rows, PARTITION, "customer_key", "salesperson_key", unique=SALE_KEY)
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        ordered = rows.sortWithinPartitions(PARTITION, *z_order("customer_key", "salesperson_key"))
+        return ordered.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+
+
+def gather_months(sales: DataFrame) -> DataFrame:
+    """Shuffle rows of many months so that each task writes a few large files.
+
+    The ranges end in the sale key, so a month is split among as many tasks as it needs. Rows of
+    one month in order of arrival, as in staging, are well placed without this.
+    """
+    return sales.repartitionByRange(month_start(INVOICE_DATE), SALE_KEY)
 
 
 def quarantine_table(spark: SparkSession, location: str) -> StoredTable:
@@ -59,7 +74,7 @@ def lay_out(sales: DataFrame, production: ProductionTable) -> None:
     figures = gate.gate_figures(sales).first()
     if figures.NullSaleKeys or figures.RepeatedRows:
         raise KeyViolation(f"the sales have {gate.describe(figures)}")
-    draft = before.draft(sales, replacing=before.partitions)
+    draft = before.draft(gather_months(sales), replacing=before.partitions)
     with draft as after:
         gate.reconcile_counts(0, figures.Rows, after.read().count())
         for folder in after.folders()[:1]:
@@ -67,14 +82,14 @@ def lay_out(sales: DataFrame, production: ProductionTable) -> None:
             require_columns(written.schema, SALE, draft.folder.uri)
 
 
-def judge_rows(source: DataFrame) -> DataFrame:
+def judge_rows(source: DataFrame, scratch: Scratch) -> DataFrame:
     """Each distinct source row with its `Copies`, and the `reason` against it, if any.
 
     Only the rows of repeated keys are shuffled to be compared, as long as those keys are few.
     """
-    suspects, singles = sieve(source, spill(repeated_keys(source)))
-    versions = spill(suspects.groupBy(*SALE_COLUMNS).agg(F.expr("count(*) AS Copies")))
-    conflicts = repeated_keys(versions).withColumn("Conflict", F.lit("KEY_CONFLICT"))
+    suspects, singles = sieve(source, scratch.spill(repeated_keys(source)))
+    versions = scratch.spill(suspects.groupBy(*SALE_COLUMNS).agg(F.expr("count(*) AS Copies")))
+    conflicts = scratch.sized(repeated_keys(versions)).withColumn("Conflict", F.lit("KEY_CONFLICT"))
     compared = lookup(versions, conflicts, SALE_KEY, spread=F.struct(*SALE_COLUMNS))
     rows = stack([compared, singles.selectExpr("*", "1L AS Copies")])
     return rows.withColumn("reason", F.coalesce(gate.row_defect(), "Conflict")).drop("Conflict")
@@ -89,18 +104,20 @@ def initial_load(
     others are quarantined as REPEAT. Rows that differ under one sale key are all quarantined,
     since nothing says which is right.
     """
-    judged = judge_rows(source)
-    counted = judged.where("reason IS NOT NULL OR Copies > 1").selectExpr(
-        *SALE_COLUMNS, "stack(2, reason, 1L, 'REPEAT', Copies - 1) AS (reason, Copies)"
-    )
-    refused = repeat_rows(counted.where("reason IS NOT NULL"), "Copies")
     old_production, old_quarantine = production.snapshot(), quarantine.snapshot()
-    loading, quarantining, source_rows = side_by_side(
-        production.spark,
-        lambda: old_production.draft(judged.where("reason IS NULL"), old_production.partitions),
-        lambda: old_quarantine.draft(refused, old_quarantine.partitions),
-        source.count,
-    )
+    with Scratch(production.spark) as scratch:
+        judged = judge_rows(source, scratch)
+        sound = gather_months(judged.where("reason IS NULL"))
+        counted = judged.where("reason IS NOT NULL OR Copies > 1").selectExpr(
+            *SALE_COLUMNS, "stack(2, reason, 1L, 'REPEAT', Copies - 1) AS (reason, Copies)"
+        )
+        refused = repeat_rows(counted.where("reason IS NOT NULL"), "Copies")
+        loading, quarantining, source_rows = side_by_side(
+            production.spark,
+            lambda: old_production.draft(sound, old_production.partitions),
+            lambda: old_quarantine.draft(refused, old_quarantine.partitions),
+            source.count,
+        )
     with loading as loaded, quarantining as set_aside:
         gate.reconcile_counts(0, source_rows, stack([loaded.read(), set_aside.read()]).count())
     return check_health(production.spark, production.root.uri, "prod")

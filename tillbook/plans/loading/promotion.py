@@ -64,7 +64,9 @@ def prepare_promotion(
             F.expr(f"max({SALE_KEY}) AS highest"),
         )
     )
-    months, rows_before = side_by_side(production.spark, by_month.collect, held.count)
+    figures, months, rows_before = side_by_side(
+        production.spark, gate.gate_figures(staged).first, by_month.collect, held.count
+    )
     not_new = {None, *closed_months(before)}
     new = [month for month in months if month.MonthStart not in not_new]
     record = Promotion(
@@ -75,7 +77,7 @@ def prepare_promotion(
     )
     rows = rows_in(staged, record.pending)
     try:
-        gate.require_healthy(staged)
+        gate.require_healthy(figures)
         if not new:
             return record, None
         log.info("pending promotion: %s", ", ".join(f"{month:%Y-%m}" for month in record.pending))
@@ -83,9 +85,7 @@ def prepare_promotion(
             raise KeyViolation("a staged sale has no key")
         # Keys rise with arrival, so their range lets the scan skip nearly all of production.
         span = min(month.lowest for month in new), max(month.highest for month in new)
-        nearby = held.select(SALE_KEY).where(F.col(SALE_KEY).between(*span))
-        if taken := nearby.join(rows, SALE_KEY, "left_semi").count():
-            raise KeyViolation(f"production already has {taken} of the staged sale keys")
+        gate.require_free_keys(rows, held.where(F.col(SALE_KEY).between(*span)))
     except LoadRefused as failure:
         return replace(record, failure=failure), None
     return record, before.draft(rows)

@@ -21,7 +21,6 @@ from tillbook.plans.loading.production import (
 from tillbook.plans.loading.promotion import SUCCESS, attempt_promotion, prepare_promotion
 from tillbook.plans.loading.warehouse import Warehouse
 from tillbook.plans.model.measures import sale_lines, totals_at
-from tillbook.plans.model.star import SalesModel
 from tillbook.plans.model.views import standard_columns, standardize_sales
 from tillbook.plans.quality.gate import gate_figures
 from tillbook.plans.reports.territories import refresh_after_load
@@ -157,8 +156,7 @@ def resume_interrupted_promotion(spark: SparkSession, data_dir: str) -> DataFram
 def load_and_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole monthly run: load one month, then store fresh yearly territory figures."""
     warehouse = _trial_warehouse(spark, data_dir)
-    model = SalesModel.over_inputs(spark, data_dir)
-    _, report = refresh_after_load(warehouse, model, workspace(spark, "territory-years"))
+    _, report = refresh_after_load(warehouse, data_dir, workspace(spark, "territory-years"))
     return report
 
 

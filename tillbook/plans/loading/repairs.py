@@ -13,15 +13,20 @@ from pyspark.sql import functions as F
 
 from tillbook.errors import GateFailed, KeyViolation
 from tillbook.functions.dates import in_months
-from tillbook.operators.rows import stack
+from tillbook.operators.joins import upsert
+from tillbook.operators.keysets import BLOCK, key_words
 from tillbook.plans.loading.months import months_of, rows_in, rows_outside, with_month
-from tillbook.plans.loading.production import ProductionTable, closed_months, read_months
+from tillbook.plans.loading.production import (
+    ProductionTable,
+    closed_months,
+    gather_months,
+    read_months,
+)
 from tillbook.plans.quality import gate
 from tillbook.plans.quality.drift import compare_rows
-from tillbook.plans.quality.keys import keys_to_compare
 from tillbook.session import side_by_side
 from tillbook.sources.schemas import INVOICE_DATE, SALE_COLUMNS, SALE_KEY
-from tillbook.sources.scratch import settle, spill
+from tillbook.sources.scratch import Scratch, settle
 
 LOADED = "LOADED"
 UNCHANGED, REFUSED, RESTATED = "UNCHANGED", "REFUSED", "RESTATED"
@@ -37,42 +42,48 @@ class MonthOutcome:
 
 
 def _contested_keys(source: DataFrame, production: DataFrame) -> DataFrame:
-    """Each sale key and source month such that the key is also used elsewhere.
+    """Each source month's blocks of sale keys in which a key is also used in another month.
 
-    `Taken` says that production has the key in another month; otherwise the other use is a source
-    row. The window sees one row per month of a key, however many sales have that key.
+    `Shared` has the keys found in other months of the source, and `Taken` those in other months
+    of production. The window sees one row per month of a block, however many sales it has.
     """
-    uses = stack(
-        with_month(tier.where(F.isnotnull(SALE_KEY))).selectExpr(
-            SALE_KEY, "MonthStart", f"{in_source} AS InSource"
-        )
-        for tier, in_source in ((source, True), (production, False))
-    )
-    per_key = f"OVER (PARTITION BY {SALE_KEY})"
-    return (
-        uses.groupBy(SALE_KEY, "MonthStart")
-        .agg(F.expr("count_if(InSource) AS Sent"), F.expr("count_if(!InSource) AS Held"))
-        .selectExpr("*", f"sum(Sent) {per_key} > 1 AS Shared", f"sum(Held) {per_key} > Held AS Taken")
-        .where("Sent > 0 AND (Shared OR Taken)")
-        .select(SALE_KEY, "MonthStart", "Taken")
+    words = key_words(
+        SALE_KEY, ["MonthStart"], Sent=with_month(source), Held=with_month(production)
     )
 
+    def elsewhere(word: str) -> str:
+        return " | ".join(
+            f"coalesce(bit_or({word}) OVER (PARTITION BY {BLOCK} ORDER BY MonthStart {direction}"
+            " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+            for direction in ("ASC", "DESC")
+        )
+
+    return words.selectExpr(
+        BLOCK,
+        "MonthStart",
+        f"Sent & ({elsewhere('Sent')}) AS Shared",
+        f"Sent & ({elsewhere('Held')}) AS Taken",
+    ).where("Shared != 0 OR Taken != 0")
+
 
 def _months_with_free_keys(
     source: DataFrame, production: DataFrame, candidates: Collection[date]
 ) -> list[date]:
     """The candidates, taken newest first, whose keys neither production nor one taken has."""
-    rows = rows_in(source, candidates)
-    contested = settle(_contested_keys(rows, keys_to_compare(production, rows)))
-    taken = dict(contested.groupBy("MonthStart").agg(F.bool_or("Taken")).collect())
+    contested = settle(_contested_keys(rows_in(source, candidates), production))
+    taken = dict(contested.groupBy("MonthStart").agg(F.expr("bool_or(Taken != 0)")).collect())
     accepted: list[date] = []
+
+    def collides(month: date) -> bool:
+        blocks = contested.groupBy(BLOCK).agg(
+            F.bit_or(F.when(in_months("MonthStart", [month]), F.col("Shared"))).alias("Own"),
+            F.bit_or(F.when(in_months("MonthStart", accepted), F.col("Shared"))).alias("Newer"),
+        )
+        return not blocks.where("Own & Newer != 0").isEmpty()
+
     for month in sorted(candidates, reverse=True):
-        if month in taken:
-            own = contested.where(in_months("MonthStart", [month]))
-            newer = contested.where(in_months("MonthStart", accepted))
-            if taken[month] or not own.join(newer, SALE_KEY, "left_semi").isEmpty():
-                continue
-        accepted.append(month)
+        if month not in taken or not (taken[month] or collides(month)):
+            accepted.append(month)
     return accepted
 
 
@@ -92,7 +103,7 @@ def backfill(source: DataFrame, production: ProductionTable) -> list[MonthOutcom
     loading = _months_with_free_keys(source, held, sound) if sound else []
     if loading:
         expected = sum(month.Rows for month in months if month.MonthStart in loading)
-        with before.draft(rows_in(source, loading)) as after:
+        with before.draft(gather_months(rows_in(source, loading))) as after:
             gate.reconcile_counts(rows_before, expected, after.read().count())
     outcomes = []
     for month in sorted(months, key=lambda month: month.MonthStart, reverse=True):
@@ -125,7 +136,8 @@ def merge_late_rows(source: DataFrame, production: ProductionTable) -> DataFrame
             f"coalesce(held, sent).{INVOICE_DATE} AS FormerDate",
         )
     )
-    changes = spill(rows_in(differing, closed_months(before)).where(F.isnull(gate.row_defect())))
+    usable = rows_in(differing, closed_months(before)).where(F.isnull(gate.row_defect()))
+    changes = Scratch(production.spark).spill(usable)
     dates = changes.selectExpr(f"explode(array({INVOICE_DATE}, FormerDate)) AS {INVOICE_DATE}")
     touched, inserted, rows_before = side_by_side(
         production.spark,
@@ -134,7 +146,8 @@ def merge_late_rows(source: DataFrame, production: ProductionTable) -> DataFrame
         held.count,
     )
     if touched:
-        with before.draft_upsert(changes, [SALE_KEY], touched) as after:
+        merged = upsert(before.read(touched), changes, [SALE_KEY])
+        with before.draft(gather_months(merged), replacing=touched) as after:
             gate.reconcile_counts(rows_before, inserted, after.read().count())
     return changes.select(SALE_KEY, "Action")
 
@@ -154,14 +167,13 @@ def restate_months(
     compared = compare_rows(rows_in(source, months), read_months(before, months))
     drifted = months_of(compared.where("SourceCopies != ProdCopies"))
     figures = gate.gate_figures(with_month(rows_in(source, drifted)), ["MonthStart"])
-    sound = dict(figures.where("Passed AND NullSaleKeys = 0").select("MonthStart", "Rows").collect())
+    passed = figures.where("Passed AND NullSaleKeys = 0")
+    sound = dict(passed.select("MonthStart", "Rows").collect())
     if sound:
-        rows = rows_in(source, sound)
-        contested = _contested_keys(keys_to_compare(source, rows), keys_to_compare(held, rows))
-        for (month,) in contested.select("MonthStart").distinct().collect():
+        for (month,) in _contested_keys(source, held).select("MonthStart").distinct().collect():
             sound.pop(month, None)
     if sound:
-        with before.draft(rows_in(source, sound), replacing=map(str, sound)) as after:
+        with before.draft(gather_months(rows_in(source, sound)), map(str, sound)) as after:
             gate.reconcile_counts(0, sum(sound.values()), read_months(after, sound).count())
     return {
         month: RESTATED if month in sound else REFUSED if month in drifted else UNCHANGED

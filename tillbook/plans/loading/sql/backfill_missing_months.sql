@@ -7,7 +7,8 @@ WITH RECURSIVE backlog AS (
     SELECT *, sale_key IS NULL OR sale_key IN (SELECT sale_key FROM prod_sale) AS taken,
            list(DISTINCT turn) OVER (PARTITION BY sale_key) AS sharers,
            count(*) OVER (PARTITION BY month, sale_key) > 1
-              OR list_count([city_key, customer_key, stock_item_key, salesperson_key]) < 4 AS unsound
+              OR list_count([city_key, customer_key, stock_item_key, salesperson_key]) < 4
+              AS unsound
     FROM backlog
 ), months AS (
     SELECT turn, month, count(*) AS n, bool_or(taken) AS taken, bool_or(unsound) AS unsound,

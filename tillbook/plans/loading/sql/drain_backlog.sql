@@ -8,14 +8,15 @@ WITH backlog AS (
     SELECT *, sale_key IS NULL OR sale_key IN (SELECT sale_key FROM prod_sale)
               OR cycle > min(cycle) OVER (PARTITION BY sale_key) AS taken,
            count(*) OVER (PARTITION BY month, sale_key) > 1
-              OR list_count([city_key, customer_key, stock_item_key, salesperson_key]) < 4 AS unsound
+              OR list_count([city_key, customer_key, stock_item_key, salesperson_key]) < 4
+              AS unsound
     FROM backlog
 ), cycles AS (
     SELECT cycle, month, count(*) AS staged, CASE
         WHEN bool_or(unsound) THEN 'GATE_FAILED'
         WHEN bool_or(taken) THEN 'KEY_VIOLATION'
         WHEN EXISTS (FROM prod_sale
-                     WHERE list_count([city_key, customer_key, stock_item_key, salesperson_key]) < 4)
+                 WHERE list_count([city_key, customer_key, stock_item_key, salesperson_key]) < 4)
           OR (SELECT count(*) > count(DISTINCT [sale_key]) FROM prod_sale) THEN 'AUDIT_FAILED'
         ELSE 'SUCCESS' END AS status
     FROM flagged GROUP BY cycle, month

@@ -13,6 +13,7 @@ WITH versions AS (
     SELECT invoice_date_key, total_excluding_tax, copies - 1, 'REPEAT'
     FROM versions WHERE copies > 1
 )
-SELECT date_trunc('month', invoice_date_key)::DATE AS MonthStart, Outcome, sum(n)::BIGINT AS RowCount,
+SELECT date_trunc('month', invoice_date_key)::DATE AS MonthStart, Outcome,
+       sum(n)::BIGINT AS RowCount,
        coalesce(sum(n * total_excluding_tax::DECIMAL(38,2)), 0)::DECIMAL(18,2) AS Revenue
 FROM outcomes GROUP BY 1, 2

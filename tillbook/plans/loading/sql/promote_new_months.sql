@@ -7,7 +7,7 @@ WITH new_rows AS (
     SELECT CASE
         WHEN NOT EXISTS (FROM staging_sale)
           OR EXISTS (FROM staging_sale
-                     WHERE list_count([city_key, customer_key, stock_item_key, salesperson_key]) < 4)
+                 WHERE list_count([city_key, customer_key, stock_item_key, salesperson_key]) < 4)
           OR (SELECT count(*) > count(DISTINCT [sale_key]) FROM staging_sale) THEN 'GATE_FAILED'
         WHEN NOT EXISTS (FROM new_rows) THEN 'NO_OP'
         WHEN EXISTS (FROM new_rows WHERE sale_key IS NULL
@@ -21,7 +21,7 @@ WITH new_rows AS (
     SELECT CASE
         WHEN status IS NOT NULL THEN status
         WHEN EXISTS (FROM loaded
-                     WHERE list_count([city_key, customer_key, stock_item_key, salesperson_key]) < 4)
+                 WHERE list_count([city_key, customer_key, stock_item_key, salesperson_key]) < 4)
           OR (SELECT count(*) > count(DISTINCT [sale_key]) FROM loaded) THEN 'AUDIT_FAILED'
         ELSE 'SUCCESS' END AS Status
     FROM refusal
@@ -30,6 +30,7 @@ SELECT Status, (SELECT count(*) FROM prod_sale) AS PROD_Rows_Before,
        (SELECT count(*) FROM inserted) AS New_Rows_Inserted,
        (SELECT count(*) FROM loaded) AS PROD_Rows_After,
        (SELECT count(*) FROM staging_sale WHERE invoice_date_key IS NULL) AS Undated_Rows,
-       (SELECT coalesce(sum(total_excluding_tax), 0)::DECIMAL(18,2) FROM loaded) AS PROD_Revenue_After,
+       (SELECT coalesce(sum(total_excluding_tax), 0)::DECIMAL(18,2) FROM loaded)
+           AS PROD_Revenue_After,
        if(Status = 'SUCCESS', 'Incremental promotion complete.', NULL) AS Message
 FROM outcome

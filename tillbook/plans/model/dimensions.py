@@ -10,7 +10,7 @@ from tillbook.functions.dates import month_label, month_start
 from tillbook.functions.text import clean, parse_amount, parse_day, principal
 from tillbook.operators.rows import latest_per_key
 from tillbook.sources.schemas import SCHEMAS
-from tillbook.sources.scratch import spill
+from tillbook.sources.scratch import Scratch
 from tillbook.sources.stored import StoredTable
 
 # Each dimension's columns under their names in the model: the key, the member's name, the rest.
@@ -98,7 +98,8 @@ def upsert_customers(table: StoredTable, extract: DataFrame) -> DataFrame:
                      WHEN updated_at > stored_at OR (stored_at IS NULL AND updated_at IS NOT NULL)
                      THEN 'UPDATED' END AS Action"""
     compared = clean_customer_extract(extract).join(stored, "customer_key", "left")
-    changes = spill(compared.selectExpr(*before.schema.names, action).where("Action IS NOT NULL"))
+    changed = compared.selectExpr(*before.schema.names, action).where("Action IS NOT NULL")
+    changes = Scratch(table.spark).spill(changed)
     if not changes.isEmpty():
         with before.draft_upsert(changes, ["customer_key"]) as after:
             require_unique(after.read(), "customer_key", "the merged customer dimension")

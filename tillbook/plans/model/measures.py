@@ -18,6 +18,8 @@ from tillbook.operators.series import PERIOD
 # The settings of the reports' metric switch.
 METRICS = ("Revenue", "Profit")
 COUNTS = ("Transactions", "Quantity", "ChillerItems", "DryItems", "DeliveredRows", "ShippingDays")
+# Everything additive that sales measures are made of.
+SOLD = (*COUNTS, *METRICS)
 
 _ADDITIVE = {
     **{name: f"coalesce(sum({name}), 0)" for name in COUNTS},
@@ -34,11 +36,17 @@ MEASURES = {
 
 def calendar_columns(day: str) -> dict[str, Column]:
     """The calendar attributes of a date column; `Period` is the running number of its month."""
-    return {"Year": F.year(day), "MonthStart": month_start(day), PERIOD: month_number(day)}
+    return {
+        "Date": F.col(day),
+        "Year": F.year(day),
+        "Quarter": F.quarter(day),
+        "MonthStart": month_start(day),
+        PERIOD: month_number(day),
+    }
 
 
-def sale_lines(sales: DataFrame) -> DataFrame:
-    """The standardised fact with its invoice date's calendar and the additive measures.
+def sale_lines(sales: DataFrame, dated_by: str = "InvoiceDateKey") -> DataFrame:
+    """The standardised fact with the calendar of one of its dates, and the additive measures.
 
     Production's sale keys are unique, so each line is one transaction.
     """
@@ -51,7 +59,7 @@ def sale_lines(sales: DataFrame) -> DataFrame:
         }
     ).withColumns(
         {
-            **calendar_columns("InvoiceDateKey"),
+            **calendar_columns(dated_by),
             "Transactions": F.lit(1),
             "ShippingDays": days,
             "DeliveredRows": F.isnotnull(days).cast("int"),

@@ -1,24 +1,26 @@
 """The star schema that every report reads: two facts, four dimensions and a calendar."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import fits_broadcast, lookup
 from tillbook.operators.rows import stack
+from tillbook.operators.series import PERIOD, Axis
 from tillbook.plans.model.dimensions import (
     DIMENSIONS,
     calendar,
     require_unique,
     standardize_dimension,
 )
-from tillbook.plans.model.measures import calendar_columns, sale_lines, totals
+from tillbook.plans.model.measures import SOLD, calendar_columns, sale_lines, totals
 from tillbook.plans.model.views import standardize_sales
 from tillbook.session import side_by_side
-from tillbook.sources.inputs import Inputs
+from tillbook.sources.inputs import Inputs, read_tier
 from tillbook.sources.stored import Draft, StoredTable
 
 MODEL_TABLES = ("fact_sales", "fact_target", *DIMENSIONS, "dim_date")
@@ -31,8 +33,11 @@ RELATIONSHIPS = {
     "SalespersonKey": ("dim_employee", ("Salesperson",)),
 }
 _AS_SALESPERSON = {"EmployeeKey": "SalespersonKey", "Employee": "Salesperson"}
+# The fact's two relationships to the calendar; the first is the active one.
+DATE_ROLES = {"Invoiced": "InvoiceDateKey", "Delivered": "DeliveryDateKey"}
+CALENDAR_FILTERS = ("Year", "Quarter", "MonthStart")
 # Targets are set by salesperson and month. No other filter applies to them.
-TARGET_FILTERS = ("Year", "MonthStart", "SalespersonKey", "Salesperson")
+TARGET_FILTERS = (*CALENDAR_FILTERS, "SalespersonKey", "Salesperson")
 
 
 def standardize_targets(plan: DataFrame) -> DataFrame:
@@ -45,41 +50,52 @@ def standardize_targets(plan: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
 class SalesModel:
-    """The model's tables, each opened when first used.
+    """The model's tables, each opened by `table(name)` when first used.
 
-    `select` and the security filters return a narrower model, so that any report can be run
-    under any filter or for any viewer.
+    `select` and the security policies return a narrower model, so that any report can be run
+    under any filter or for any viewer. `whole` is then the model with everyone's sales.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame]):
-        self.table = cache(load)
+    table: Callable[[str], DataFrame]
+    date_key: str = DATE_ROLES["Invoiced"]
+    whole: "SalesModel | None" = None
 
     @classmethod
-    def over_inputs(cls, spark: SparkSession, data_dir: str) -> "SalesModel":
-        """The model as views over a folder of input tables."""
+    def over_inputs(
+        cls, spark: SparkSession, data_dir: str, production: str | None = None
+    ) -> "SalesModel":
+        """The model as views over a folder of input tables, whose production may lie elsewhere."""
         inputs = Inputs(spark, data_dir)
+        production = production or inputs.location("prod_sale")
 
-        def load(name: str) -> DataFrame:
+        @cache
+        def table(name: str) -> DataFrame:
             if name == "fact_sales":
-                return standardize_sales(inputs.table("prod_sale"))
+                return standardize_sales(read_tier(spark, production))
             if name == "fact_target":
                 return standardize_targets(inputs.table("revenue_target"))
             if name == "dim_date":
-                return calendar(model.sales, model.targets)
+                return calendar(table("fact_sales"), table("fact_target"))
             return standardize_dimension(name, inputs.table(name))
 
-        model = cls(load)
-        return model
+        return cls(table)
 
     @classmethod
     def stored(cls, spark: SparkSession, location: str) -> "SalesModel":
         """The model that `refresh_model` last stored at a location."""
-        return cls(lambda name: StoredTable(spark, f"{location}/{name}").read())
+        return cls(cache(lambda name: StoredTable(spark, f"{location}/{name}").read()))
 
-    def replacing(self, **tables: Callable[[], DataFrame]) -> "SalesModel":
-        """This model with some of its tables computed otherwise."""
-        return SalesModel(lambda name: tables[name]() if name in tables else self.table(name))
+    def narrowed(self, **tables: Callable[[], DataFrame]) -> "SalesModel":
+        """This model with fewer rows in some of its tables."""
+        table = cache(lambda name: tables[name]() if name in tables else self.table(name))
+        return replace(self, table=table, whole=self.whole or self)
+
+    def dated_by(self, role: str) -> "SalesModel":
+        """This model with sales related to the calendar in one of the `DATE_ROLES`."""
+        whole = self.whole and self.whole.dated_by(role)
+        return replace(self, date_key=DATE_ROLES[role], whole=whole)
 
     @property
     def sales(self) -> DataFrame:
@@ -114,11 +130,29 @@ class SalesModel:
 
     def lines(self, *attributes: str) -> DataFrame:
         """The sale lines with the given attributes; these are null for a null or unknown key."""
-        return self.attach(sale_lines(self.sales), *attributes)
+        return self.attach(sale_lines(self.sales, self.date_key), *attributes)
 
     def dated_lines(self, *attributes: str) -> DataFrame:
-        """`lines` without those that have no invoice date."""
-        return self.lines(*attributes).where("InvoiceDateKey IS NOT NULL")
+        """`lines` without the undated ones."""
+        return self.lines(*attributes).where("Date IS NOT NULL")
+
+    def totals(self, by: Sequence[str], *names: str, dated: bool = False) -> DataFrame:
+        """Any sales measures by any keys and attributes, over all lines or the dated ones.
+
+        A dimension that is too large to broadcast meets totals by its key, not every sale.
+        """
+        needed = self._dimensions(by)
+        large = {key: rows for key, rows in needed.items() if not fits_broadcast(rows)}
+        late = [attribute for rows in large.values() for attribute in rows.columns[1:]]
+        early = [name for name in by if name not in (*late, *large)]
+        rows = self.dated_lines(*early) if dated else self.lines(*early)
+        if large:
+            rows = self.label(totals(rows, [*early, *large], *SOLD), *late)
+        return totals(rows, by, *names)
+
+    def loaded_months(self) -> Axis:
+        """The months in which anyone has a sale. In these, having none means zero."""
+        return Axis.of((self.whole or self).lines())
 
     def target_lines(self) -> DataFrame:
         """The targets with their calendar attributes."""
@@ -130,7 +164,7 @@ class SalesModel:
         Totalling it sets `Revenue` beside `Target` without a join, so neither fact multiplies
         the other, and a null salesperson's sales meet the null salesperson's targets.
         """
-        shared = ["SalespersonKey", "Year", "MonthStart", "Period"]
+        shared = ["SalespersonKey", *CALENDAR_FILTERS, PERIOD]
         sales = self.dated_lines().selectExpr(*shared, "Revenue")
         return stack([sales, self.target_lines().selectExpr(*shared, "Target")])
 
@@ -144,10 +178,14 @@ class SalesModel:
             return rows.selectExpr(*fact.columns)
 
         on_targets = [name for name in filters if name in TARGET_FILTERS]
-        return self.replacing(
-            fact_sales=lambda: narrow(self.sales, "InvoiceDateKey", filters, "SaleKey"),
+        selected = self.narrowed(
+            fact_sales=lambda: narrow(self.sales, self.date_key, filters, "SaleKey"),
             fact_target=lambda: narrow(self.targets, "MonthStart", on_targets, "MonthStart"),
         )
+        in_time = {name: filters[name] for name in CALENDAR_FILTERS if name in filters}
+        if in_time == filters and self.whole is None:
+            return replace(selected, whole=None)
+        return replace(selected, whole=selected.whole.select(**in_time))
 
 
 def _matches(name: str, wanted: object) -> Column:
@@ -156,13 +194,15 @@ def _matches(name: str, wanted: object) -> Column:
     return known | F.isnull(name) if None in values else known
 
 
-def refresh_model(spark: SparkSession, data_dir: str, location: str) -> SalesModel:
-    """Store the seven model tables at `location`, in place of the last refresh.
+def refresh_model(
+    spark: SparkSession, data_dir: str, location: str, production: str | None = None
+) -> SalesModel:
+    """Store the seven tables of the model over the inputs, in place of the last refresh.
 
     Dimension keys are checked first, and no table is published until all are written. The fact
     is copied without a shuffle, so it keeps production's clustering.
     """
-    model = SalesModel.over_inputs(spark, data_dir)
+    model = SalesModel.over_inputs(spark, data_dir, production)
     tables = {name: model.table(name) for name in MODEL_TABLES}
     tables["fact_target"] = totals(
         model.targets, ["SalespersonKey", "MonthStart"], "TargetRows", "Target"

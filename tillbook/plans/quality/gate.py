@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillbook.errors import AuditFailed, CountMismatch, GateFailed
+from tillbook.errors import AuditFailed, CountMismatch, GateFailed, KeyViolation
+from tillbook.operators.keysets import bit_sql, block_of, key_words
 from tillbook.sources.schemas import DIMENSION_KEYS, INVOICE_DATE, SALE_KEY
 
 LACKS_DIMENSION_KEY = " OR ".join(f"{key} IS NULL" for key in DIMENSION_KEYS)
@@ -26,15 +27,13 @@ def row_defect() -> Column:
 def gate_figures(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`Rows`, `NullDimensionRows`, `NullSaleKeys`, `RepeatedRows` and `Passed`, in one scan.
 
-    The audit runs this over all of production after every load, so it avoids shuffling each
-    key. Keys are grouped in blocks of 64 and each sets one bit of a word; a block with more rows
-    than bits has a repeat. That is exact for any keys, and for keys issued in sequence the
-    shuffle is up to 64 times smaller.
+    The audit runs this over all of production after every load, so it shuffles blocks of keys
+    and not each key: a block with more rows than bits set has a repeat.
     """
-    blocks = sales.groupBy(*by, F.shiftright(SALE_KEY, 6).alias("Block")).agg(
+    blocks = sales.groupBy(*by, block_of(SALE_KEY)).agg(
         F.expr("count(*) AS Rows"),
         F.expr(f"count_if({LACKS_DIMENSION_KEY}) AS NullDimensionRows"),
-        F.expr(f"bit_or(shiftleft(1L, cast(coalesce({SALE_KEY}, 0) & 63 AS int))) AS Seen"),
+        F.expr(f"bit_or({bit_sql(SALE_KEY)}) AS Seen"),
     )
     figures = blocks.groupBy(*by).agg(
         F.expr("coalesce(sum(Rows), 0) AS Rows"),
@@ -53,13 +52,19 @@ def describe(figures: Row) -> str:
     )
 
 
-def require_healthy(staged: DataFrame) -> None:
-    """Raise `GateFailed` unless the rows pass the gate."""
-    figures = gate_figures(staged).first()
+def require_healthy(figures: Row) -> None:
+    """Raise `GateFailed` unless staging's row of `gate_figures` passes."""
     if not figures.Passed:
         raise GateFailed(f"staging has {describe(figures)}")
 
 
+def require_free_keys(batch: DataFrame, production: DataFrame) -> None:
+    """Raise `KeyViolation` if production has any of the batch's sale keys."""
+    words = key_words(SALE_KEY, Sent=batch, Held=production)
+    if taken := words.selectExpr("sum(bit_count(Sent & Held))").first()[0]:
+        raise KeyViolation(f"production already has {taken} of the staged sale keys")
+
+
 def audit(production: DataFrame) -> None:
     """Raise `AuditFailed` unless production as a whole passes the gate."""
     figures = gate_figures(production).first()

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
 from tillbook.operators.joins import sieve
+from tillbook.operators.keysets import BLOCK, block_of, has_key, key_words
 from tillbook.operators.rows import stack
 from tillbook.plans.loading.months import with_month
 from tillbook.sources.schemas import INVOICE_DATE, REVENUE, SALE_COLUMNS, SALE_KEY
-from tillbook.sources.scratch import spill
+from tillbook.sources.scratch import Scratch
 
 
 def repeated_keys(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -18,18 +19,6 @@ def repeated_keys(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return sales.groupBy(*within, SALE_KEY).count().where("count > 1").drop("count")
 
 
-def keys_to_compare(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of a large table that could share a sale key with a batch, null included.
-
-    Keys rise with arrival, so the batch's range of keys lets Parquet skip nearly all of history.
-    """
-    lowest, highest, nulls = batch.selectExpr(
-        f"min({SALE_KEY})", f"max({SALE_KEY})", f"count_if({SALE_KEY} IS NULL)"
-    ).first()
-    in_range = F.col(SALE_KEY).between(lowest, highest)
-    return stored.where(in_range | F.isnull(SALE_KEY) if nulls else in_range)
-
-
 def key_violations(batch: DataFrame, production: DataFrame) -> DataFrame:
     """The batch's keys that a primary key would reject: NULL_KEY, REPEATED or IN_PRODUCTION."""
     keys = batch.groupBy(SALE_KEY).agg(
@@ -37,11 +26,12 @@ def key_violations(batch: DataFrame, production: DataFrame) -> DataFrame:
         F.expr(f"min({INVOICE_DATE}) AS FirstInvoiceDate"),
         F.expr(f"max({INVOICE_DATE}) AS LastInvoiceDate"),
     )
-    taken = keys_to_compare(production, batch).selectExpr(SALE_KEY, "true AS Taken")
     violations = f"""array(if({SALE_KEY} IS NULL, 'NULL_KEY', if(BatchRows > 1, 'REPEATED', NULL)),
                            if(Taken, 'IN_PRODUCTION', NULL))"""
     return (
-        keys.join(taken, SALE_KEY, "left")
+        keys.select("*", block_of(SALE_KEY))
+        .join(key_words(SALE_KEY, Held=production), BLOCK, "left")
+        .withColumn("Taken", has_key("Held", SALE_KEY))
         .selectExpr(
             f"{SALE_KEY} AS SaleKey",
             f"explode({violations}) AS Violation",
@@ -58,7 +48,7 @@ def duplicate_sale_keys(sales: DataFrame) -> DataFrame:
 
     The key column alone finds the repeats; whole rows are then shuffled only for those.
     """
-    suspects, _ = sieve(sales, spill(repeated_keys(sales)))
+    suspects, _ = sieve(sales, Scratch(sales.sparkSession).sized(repeated_keys(sales)))
     versions = with_month(suspects.groupBy(*SALE_COLUMNS).count())
     return (
         versions.groupBy(F.col(SALE_KEY).alias("SaleKey"))

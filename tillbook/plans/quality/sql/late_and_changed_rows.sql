@@ -1,5 +1,6 @@
 WITH held AS (
-    SELECT date_trunc('month', invoice_date_key)::DATE AS MonthStart, sale_key AS SaleKey, p AS held_row
+    SELECT date_trunc('month', invoice_date_key)::DATE AS MonthStart, sale_key AS SaleKey,
+           p AS held_row
     FROM prod_sale p WHERE invoice_date_key IS NOT NULL
 ), sent AS (
     SELECT DISTINCT date_trunc('month', invoice_date_key)::DATE AS MonthStart, sale_key AS SaleKey,

@@ -15,7 +15,7 @@ from tillbook.operators.forecast import (
     harmonic_forecast,
     seasonal_forecast,
 )
-from tillbook.operators.series import PERIOD, Axis, fill_gaps, over_series, trailing_totals
+from tillbook.operators.series import PERIOD, fill_gaps, over_series, trailing_totals
 from tillbook.plans.model.star import SalesModel
 from tillbook.plans.reports.trends import monthly_series, with_month_start
 
@@ -76,7 +76,7 @@ def year_end_outlook(model: SalesModel) -> DataFrame:
 
     The year is that of the last sale. Trend, revenue and target come from one aggregation.
     """
-    axis = Axis.of(model.lines())
+    axis = model.loaded_months()
     year = axis.last // 12
     months_left = year * 12 + 11 - axis.last
     trend = Trend("Revenue", axis.complete)

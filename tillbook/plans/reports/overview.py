@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
 from tillbook.functions.sketches import distinct_sketch, estimate
-from tillbook.plans.model.measures import measures, totals
+from tillbook.plans.model.measures import measures
 from tillbook.plans.model.star import SalesModel
 
 _MEMBERS = {"Customers": "CustomerKey", "Products": "StockItemKey", "Salespeople": "SalespersonKey"}
@@ -43,7 +43,7 @@ def measures_cube(model: SalesModel) -> DataFrame:
     """
     axes = ("Year", "Territory", "BuyingGroup")
     additive = ("Transactions", "Quantity", "ChillerItems", "DryItems", "Revenue", "Profit")
-    cells = totals(model.lines("Territory", "BuyingGroup"), axes, *additive)
+    cells = model.totals(axes, *additive)
     cube = cells.cube(*axes).agg(
         *(F.expr(f"grouping({axis}) = 0 AS By{axis}") for axis in axes),
         *measures(*additive, "MarginPct"),

@@ -26,14 +26,15 @@ def _whole_years(cells: DataFrame, *names: str) -> DataFrame:
 
 def executive_summary(model: SalesModel, metrics: Sequence[str] = METRICS) -> DataFrame:
     """For each year and metric: the card, twelve months of trend, and the territories."""
-    cells = totals(model.dated_lines("Territory"), ["Year", PERIOD, "Territory"], *METRICS)
+    cells = model.totals(["Year", PERIOD, "Territory"], *METRICS, dated=True)
     targets = totals(model.target_lines(), ["Year"], "Target")
+    territories = totals(cells, ["Year", "Territory"], *METRICS)
     page = _visuals(
         card=totals(cells, ["Year"], *METRICS).join(targets, "Year", "left"),
         trend=_whole_years(cells, *METRICS).withColumn(
             "Label", month_label(month_from_number(PERIOD))
         ),
-        territory=totals(cells.withColumnRenamed("Territory", "Label"), ["Year", "Label"], *METRICS),
+        territory=territories.withColumnRenamed("Territory", "Label"),
     )
     values = select_metric(page, metrics).selectExpr(
         "Year", "Metric", "Visual", "Label", "Value", "if(Metric = 'Revenue', Target, NULL) Target"

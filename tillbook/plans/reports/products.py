@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 
 from tillbook.operators.series import fill_gaps
-from tillbook.plans.model.measures import totals
 from tillbook.plans.model.star import SalesModel
 from tillbook.plans.reports.trends import monthly_series, with_month_start
 
 
 def by_product(model: SalesModel, *names: str) -> DataFrame:
     """The named measures of each product sold. Products that share a name stay apart."""
-    products = totals(model.lines(), ["StockItemKey"], *names)
+    products = model.totals(["StockItemKey"], *names)
     return model.label(products, "Product").select("StockItemKey", "Product", *names)
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.rows import stack
-from tillbook.plans.model.measures import measures
 from tillbook.plans.model.star import SalesModel
 from tillbook.plans.model.views import standardize_sales
 from tillbook.plans.reports import (
@@ -201,7 +200,4 @@ def approx_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all five pages for every viewer, and list the points and totals of each visual."""
     model = SalesModel.over_inputs(spark, data_dir)
-    stored = refresh.refresh_report(model, workspace(spark, "report")).read()
-    return stored.groupBy("Login", "Page", "Visual").agg(
-        F.count("*").alias("Points"), *measures("Transactions", "Revenue", "Profit", "Target")
-    )
+    return refresh.contents(refresh.refresh_report(model, workspace(spark, "report")))

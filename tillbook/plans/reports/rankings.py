@@ -17,7 +17,7 @@ def _ranked(rows: DataFrame, within: Sequence[str], name: str) -> DataFrame:
 
 def revenue_by_salesperson(model: SalesModel) -> DataFrame:
     """All salespeople ranked by revenue. Under `model.select`, ranks follow the selection."""
-    people = settle(totals(model.lines(), ["SalespersonKey"], "Transactions", "Revenue"))
+    people = settle(model.totals(["SalespersonKey"], "Transactions", "Revenue"))
     return model.label(_ranked(people, [], "RevenueRank"), "Salesperson").select(
         "SalespersonKey", "Salesperson", "Transactions", "Revenue", "RevenueRank"
     )
@@ -26,7 +26,7 @@ def revenue_by_salesperson(model: SalesModel) -> DataFrame:
 def rank_in_selection(model: SalesModel) -> DataFrame:
     """Each salesperson's rank in every pair of year and territory, beside their overall rank."""
     selection = ["Year", "Territory"]
-    cells = settle(totals(model.lines("Territory"), [*selection, "SalespersonKey"], "Revenue"))
+    cells = settle(model.totals([*selection, "SalespersonKey"], "Revenue"))
     selected = _ranked(cells.where("Year IS NOT NULL"), selection, "SelectionRank")
     overall = _ranked(totals(cells, ["SalespersonKey"], "Revenue"), [], "OverallRank")
     return null_safe_join(selected, overall.drop("Revenue"), ["SalespersonKey"], "inner")
@@ -34,11 +34,8 @@ def rank_in_selection(model: SalesModel) -> DataFrame:
 
 def top_customers(model: SalesModel, count: int = 20) -> DataFrame:
     """The customers with the highest revenue; of equals, the smaller key comes first."""
-    lines = model.lines().where("CustomerKey IS NOT NULL")
-    customers = totals(lines, ["CustomerKey"], "Revenue", "Profit")
+    customers = model.totals(["CustomerKey"], "Revenue", "Profit").where("CustomerKey IS NOT NULL")
     best = top_within(customers, [], "CustomerKey", "Revenue", count)
-    # Fetching these few members first keeps a large dimension out of the outer join's shuffle.
-    names = model.table("dim_customer").join(best, "CustomerKey", "left_semi")
-    return best.join(names, "CustomerKey", "left").select(
+    return model.label(best, "Customer", "BuyingGroup").select(
         "Position", "CustomerKey", "Customer", "BuyingGroup", "Revenue", "Profit"
     )

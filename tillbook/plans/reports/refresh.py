@@ -1,40 +1,42 @@
 """The full refresh: all five pages with all 25 measures, as each login sees them, in one table.
 
-Each sale is credited to every login that may see it, a number bounded by the depth of the
-hierarchy, and totalled at five base grains in a single pass. Every visual is a roll-up of one of
-those. A stored row is one point of one visual::
+Sales are totalled per salesperson at five base grains in a single scan. Those totals are
+credited to every login that may see the salesperson, a number bounded by the depth of the
+hierarchy, and each visual is one of the results or a roll-up of one. A stored row is one point
+of one visual::
 
-    Login, Page, Visual, Territory, State, MemberKey, Member, PeriodStart, <measures>
+    Login, Visual, Territory, State, MemberKey, Member, PeriodStart, <measures>
 
-A measure is null where the visual lacks what it needs: a time axis, targets or members to rank.
+The core measures are on every point. Targets are on the card, the salespeople and the calendar
+visuals; time intelligence and forecasts on the calendar visuals; ranks on salespeople and top
+customers; and shares on territories. Elsewhere these are null.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_from_number
 from tillbook.functions.money import margin_pct, percent
+from tillbook.functions.text import principal
 from tillbook.operators.forecast import extend_with_trend
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import rank_within, top_within
 from tillbook.operators.rows import stack
 from tillbook.operators.series import PERIOD, Axis, earlier_values, running_totals, trailing_totals
-from tillbook.plans.model.measures import COUNTS, METRICS, against_target, totals, totals_at
+from tillbook.plans.model.measures import METRICS, SOLD, against_target, measures, totals, totals_at
 from tillbook.plans.model.star import SalesModel
 from tillbook.plans.security.teams import viewers
-from tillbook.sources.scratch import spill
+from tillbook.sources.scratch import Scratch
 from tillbook.sources.stored import StoredTable
 
 PAGES = {
     "executive_summary": ("card", "year", "month", "territory"),
     "sales_performance": ("salesperson", "month", "quarter"),
     "product_intelligence": ("product", "buying_group_month"),
-    "territory_customers": ("territory", "territory_month", "city", "top_customer"),
+    "territory_customers": ("territory", "month", "city", "top_customer"),
     "city_detail": ("state", "city"),
 }
-POINT = ("Login", "Page", "Visual", "Territory", "State", "MemberKey", "Member", "PeriodStart")
+POINT = ("Login", "Visual", "Territory", "State", "MemberKey", "Member", "PeriodStart")
 REPORT_MEASURES = (
     *("Revenue", "Profit", "MarginPct", "Transactions", "Quantity", "ChillerItems", "DryItems"),
     *("AvgShippingDays", "RevenueRank", "RevenueSharePct"),
@@ -46,90 +48,118 @@ REPORT_MEASURES = (
 TOP_CUSTOMERS = 20
 FORECAST_MONTHS = 12
 
-_SOLD = (*COUNTS, *METRICS)
-_ADDITIVE = (*_SOLD, "Target")
+_ADDITIVE = (*SOLD, "Target")
 _BASE_GRAINS = {
-    "salesperson": ["Login", "SalespersonKey"],
-    "product": ["Login", "StockItemKey"],
-    "customer": ["Login", "CustomerKey"],
-    "city": ["Login", "CityKey"],
-    "month": ["Login", "Territory", "BuyingGroup", PERIOD],
+    "salesperson": [],
+    "product": ["StockItemKey"],
+    "top_customer": ["CustomerKey"],
+    "city": ["CityKey"],
+    "buying_group_month": ["BuyingGroup", PERIOD],
 }
+_TARGET_GRAINS = {"salesperson": [], "target_month": [PERIOD]}
+
 
+def _base_cells(model: SalesModel, scratch: Scratch) -> DataFrame:
+    """The additive measures of every login at each base grain, which `Visual` names."""
 
-def _base_cells(model: SalesModel) -> DataFrame:
-    """The additive measures of every login at each `Grain`, with the targets as two more."""
-    logins = spill(
+    def per_salesperson(rows: DataFrame, grains: dict[str, list[str]], *names: str) -> DataFrame:
+        own = {grain: ["SalespersonKey", *columns] for grain, columns in grains.items()}
+        return totals_at(rows, "Visual", own, *names)
+
+    sold = per_salesperson(model.lines("BuyingGroup"), _BASE_GRAINS, *SOLD)
+    planned = per_salesperson(model.target_lines(), _TARGET_GRAINS, "Target")
+    member = """if(Visual = 'salesperson', SalespersonKey,
+                   coalesce(StockItemKey, CustomerKey, CityKey))"""
+    cells = stack([sold, planned]).selectExpr(
+        "SalespersonKey", "Visual", f"{member} AS MemberKey", "BuyingGroup", PERIOD, *_ADDITIVE
+    )
+    logins = (
         viewers(model.table("dim_employee"))
         .groupBy("SalespersonKey")
         .agg(F.collect_list("Login").alias("Logins"))
     )
-
-    def credited(rows: DataFrame, spread: str, census: DataFrame) -> DataFrame:
-        seen = lookup(rows, logins, "SalespersonKey", spread, census)
-        return seen.withColumn("Login", F.explode("Logins"))
-
-    sales = credited(model.lines("Territory", "BuyingGroup"), "SaleKey", model.sales)
-    targets = credited(model.target_lines(), PERIOD, model.targets)
-    planned = {"salesperson": _BASE_GRAINS["salesperson"], "month_target": ["Login", PERIOD]}
-    return spill(
-        stack(
-            [
-                totals_at(sales, "Grain", _BASE_GRAINS, *_SOLD),
-                totals_at(targets, "Grain", planned, "Target"),
-            ]
-        )
-    )
+    spread = F.struct("MemberKey", PERIOD)
+    credited = lookup(cells, scratch.sized(logins), "SalespersonKey", spread, census=model.sales)
+    by = ["Login", "Visual", "MemberKey", "BuyingGroup", PERIOD]
+    return totals(credited.withColumn("Login", F.explode("Logins")), by, *_ADDITIVE)
 
 
 def _at(cells: DataFrame, *grains: str) -> DataFrame:
-    return cells.where(F.col("Grain").isin(*grains))
-
-
-def _points(rows: DataFrame, visual: str, *columns: str) -> DataFrame:
-    return rows.selectExpr("Login", f"'{visual}' AS Visual", *columns, *_ADDITIVE)
-
+    return cells.where(F.col("Visual").isin(*grains))
+
+
+def _rolled_up(cells: DataFrame, visual: str, *by: str) -> DataFrame:
+    return totals(cells, ["Login", *by], *_ADDITIVE).withColumn("Visual", F.lit(visual))
+
+
+def _member_visuals(model: SalesModel, cells: DataFrame) -> list[DataFrame]:
+    """The card, and the visuals with one point for each member of a dimension."""
+
+    def named(rows: DataFrame, key: str, name: str, *others: str) -> DataFrame:
+        keyed = rows.withColumn(key, F.col("MemberKey"))
+        labelled = model.attach(keyed, name, *others, spread="Login")
+        return labelled.withColumnRenamed(name, "Member").drop(key)
+
+    people = _at(cells, "salesperson")
+    ranked = rank_within(people, ["Login"], "MemberKey", "Revenue", "RevenueRank")
+    customers = _at(cells, "top_customer").where("MemberKey IS NOT NULL")
+    best = top_within(customers, ["Login"], "MemberKey", "Revenue", TOP_CUSTOMERS)
+    cities = named(_at(cells, "city"), "CityKey", "City", "State", "Territory")
+    states = _rolled_up(cities, "state", "Territory", "State")
+    share = percent("Revenue", "sum(Revenue) OVER (PARTITION BY Login)")
+    return [
+        _rolled_up(people, "card"),
+        named(ranked, "SalespersonKey", "Salesperson"),
+        named(_at(cells, "product"), "StockItemKey", "Product"),
+        named(best.withColumnRenamed("Position", "RevenueRank"), "CustomerKey", "Customer"),
+        _at(cells, "buying_group_month").withColumnRenamed("BuyingGroup", "Member"),
+        cities,
+        states,
+        _rolled_up(states, "territory", "Territory").withColumn("RevenueSharePct", share),
+    ]
 
-def _member_visuals(model: SalesModel, cells: DataFrame) -> DataFrame:
-    """The visuals without a time axis, each member with its rank and its share of the card."""
 
-    def named(grain: str, *attributes: str) -> DataFrame:
-        return model.attach(_at(cells, grain).drop(*attributes), *attributes, spread="Login")
+def _months(cells: DataFrame, axis: Axis) -> DataFrame:
+    """Each login's months without gaps, with time intelligence and the trend forecast.
 
-    people = named("salesperson", "Salesperson")
-    cities = named("city", "Territory", "State", "City")
-    best = top_within(
-        named("customer", "Customer").where("CustomerKey IS NOT NULL"),
-        ["Login"],
-        "CustomerKey",
-        "Revenue",
-        TOP_CUSTOMERS,
+    They run from the first sale or target to a year after the last sale, or to the last target if
+    that is later. Months still to come have targets and forecasts, and no sales figures.
+    """
+    dated = _at(cells, "buying_group_month", "target_month").where(F.isnotnull(PERIOD))
+    planned = Axis.of(_at(cells, "target_month"))
+    axis = axis if axis.periods else planned
+    first = min([axis.first, *planned.periods])
+    horizon = max(FORECAST_MONTHS, planned.last - axis.last)
+    keys = ["Login", "Visual"]
+    months = extend_with_trend(
+        _rolled_up(dated, "month", PERIOD), keys, "Revenue", axis, horizon, SOLD, first
+    ).selectExpr("*", "if(Kind = 'actual', Revenue, Forecast) AS Expected")
+    months = earlier_values(months, keys, 12, RevenuePriorYear="Revenue", ProfitPriorYear="Profit")
+    months = trailing_totals(
+        months, keys, 12, Revenue12M="Revenue", Profit12M="Profit", Forecast12M="Expected"
+    )
+    by_year = [*keys, f"{PERIOD} div 12"]
+    months = running_totals(
+        months, by_year, RevenueYTD="Revenue", ProfitYTD="Profit", TargetYTD="Target"
+    )
+    past = [*SOLD, *(f"{name}{span}" for name in METRICS for span in ("YTD", "PriorYear", "12M"))]
+    return months.withColumns(
+        {
+            **{name: F.expr(f"if(Kind = 'actual', {name}, NULL)") for name in past},
+            "Forecast12M": F.expr("if(Forecast IS NULL, NULL, Forecast12M)"),
+        }
     )
-    points = [
-        _points(_at(cells, "salesperson"), "card"),
-        _points(people, "salesperson", "SalespersonKey AS MemberKey", "Salesperson AS Member"),
-        _points(named("product", "Product"), "product", "StockItemKey MemberKey", "Product Member"),
-        _points(best, "top_customer", "CustomerKey AS MemberKey", "Customer AS Member"),
-        _points(cities, "territory", "Territory"),
-        _points(cities, "state", "Territory", "State"),
-        _points(cities, "city", "Territory", "State", "CityKey AS MemberKey", "City AS Member"),
-    ]
-    by = ["Login", "Visual", "Territory", "State", "MemberKey", "Member"]
-    members = spill(totals(stack(points), by, *_ADDITIVE))
-    cards = members.where("Visual = 'card'").selectExpr("Login", "Revenue AS CardRevenue")
-    ranked = rank_within(members, ["Login", "Visual"], "MemberKey", "Revenue", "RevenueRank")
-    shared = lookup(ranked, cards, "Login", spread="MemberKey", census=members)
-    return shared.withColumn("RevenueSharePct", percent("Revenue", "CardRevenue"))
 
 
-def _closing(months: DataFrame, visual: str, length: int) -> DataFrame:
-    """Quarters or years from months: sums of what adds up, closing values of what accumulates."""
+def _quarters_and_years(months: DataFrame) -> DataFrame:
+    """Longer periods from months: sums of what adds up, closing values of what accumulates."""
     summed = [*_ADDITIVE, *(f"{metric}PriorYear" for metric in METRICS), "Forecast"]
     carried = [f"{metric}{span}" for metric in METRICS for span in ("YTD", "12M")]
     types = dict(months.dtypes)
-    start = F.expr(f"{PERIOD} - {PERIOD} % {length}").alias(PERIOD)
-    return months.groupBy("Login", start).agg(
-        F.lit(visual).alias("Visual"),
+    spans = months.drop("Visual").selectExpr(
+        "*", "stack(2, 'quarter', 3, 'year', 12) AS (Visual, Length)"
+    )
+    return spans.groupBy("Login", "Visual", F.expr(f"{PERIOD} - {PERIOD} % Length {PERIOD}")).agg(
         *(F.expr(f"cast(sum({name}) AS {types[name]}) AS {name}") for name in summed),
         *(
             F.expr(f"max_by({name}, if({name} IS NULL, NULL, {PERIOD})) AS {name}")
@@ -138,63 +168,43 @@ def _closing(months: DataFrame, visual: str, length: int) -> DataFrame:
     )
 
 
-def _time_visuals(cells: DataFrame) -> DataFrame:
-    """The visuals over time, with year-to-date, prior-year, trailing and forecast measures.
+def report_points(model: SalesModel, scratch: Scratch) -> DataFrame:
+    """Every point of every visual, for each login that sees a sale or a target."""
+    cells = scratch.spill(_base_cells(model, scratch), partition_by="Visual")
+    months = scratch.spill(_months(cells, model.loaded_months()))
+    points = stack([*_member_visuals(model, cells), months, _quarters_and_years(months)])
+    ratios = {
+        "PeriodStart": month_from_number(PERIOD),
+        "MarginPct": margin_pct(),
+        "AvgShippingDays": F.try_divide("ShippingDays", "DeliveredRows"),
+        "RevenueYoYPct": percent("Revenue - RevenuePriorYear", "RevenuePriorYear"),
+        "ProfitYoYPct": percent("Profit - ProfitPriorYear", "ProfitPriorYear"),
+    }
+    return against_target(points).withColumns(ratios).selectExpr(*POINT, *REPORT_MEASURES)
 
-    The axis runs from January of the first sale's year to a year after the last sale. Months
-    still to come have targets and forecasts, and no sales figures.
-    """
-    sold = _at(cells, "month").where(F.isnotnull(PERIOD))
-    axis = Axis.of(sold)
-    first, last = axis.first - axis.first % 12, axis.last + FORECAST_MONTHS
-    points = [
-        _points(_at(cells, "month", "month_target"), "month", PERIOD),
-        _points(sold, "territory_month", "Territory", PERIOD),
-        _points(sold, "buying_group_month", "BuyingGroup AS Member", PERIOD),
-    ]
-    keys: Sequence[str] = ["Login", "Visual", "Territory", "Member"]
-    shown = stack(points).where(F.col(PERIOD).between(first, last))
-    series = totals(shown, [*keys, PERIOD], *_ADDITIVE)
-    series = extend_with_trend(series, keys, "Revenue", axis, FORECAST_MONTHS, _SOLD, first)
-    series = series.selectExpr("*", "if(Kind = 'actual', Revenue, Forecast) AS Expected")
-    series = running_totals(series, keys, RevenueYTD="Revenue", ProfitYTD="Profit", TargetYTD="Target")
-    series = earlier_values(series, keys, 12, RevenuePriorYear="Revenue", ProfitPriorYear="Profit")
-    series = trailing_totals(
-        series, keys, 12, Revenue12M="Revenue", Profit12M="Profit", Forecast12M="Expected"
-    )
-    past = [*_SOLD, *(f"{name}{span}" for name in METRICS for span in ("YTD", "PriorYear", "12M"))]
-    series = spill(
-        series.withColumns(
-            {
-                **{name: F.expr(f"if(Kind = 'actual', {name}, NULL)") for name in past},
-                "Forecast12M": F.expr("if(Forecast IS NULL, NULL, Forecast12M)"),
-            }
-        )
-    )
-    months = series.where("Visual = 'month'")
-    periods = stack([series, _closing(months, "quarter", 3), _closing(months, "year", 12)])
-    return periods.withColumn("PeriodStart", month_from_number(PERIOD))
+
+def refresh_report(model: SalesModel, location: str) -> StoredTable:
+    """Store the report, a partition per visual. Readers switch to all five new pages at once."""
+    spark = model.sales.sparkSession
+    with Scratch(spark) as scratch:
+        points = report_points(model, scratch)
+        table = StoredTable(spark, location, points.schema, partition_by="Visual")
+        table.overwrite(points)
+    return table
 
 
-def report_points(model: SalesModel) -> DataFrame:
-    """Every point of every page for every login that sees a sale or a target."""
-    cells = _base_cells(model)
-    points = against_target(stack([_member_visuals(model, cells), _time_visuals(cells)]))
-    pages = [F.when(F.col("Visual").isin(*visuals), page) for page, visuals in PAGES.items()]
-    return points.withColumns(
-        {
-            "MarginPct": margin_pct(),
-            "AvgShippingDays": F.try_divide("ShippingDays", "DeliveredRows"),
-            "RevenueYoYPct": percent("Revenue - RevenuePriorYear", "RevenuePriorYear"),
-            "ProfitYoYPct": percent("Profit - ProfitPriorYear", "ProfitPriorYear"),
-            "Page": F.explode(F.array(*pages)),
-        }
-    ).where("Page IS NOT NULL").selectExpr(*POINT, *REPORT_MEASURES)
+def read_page(report: StoredTable, page: str, login: str) -> DataFrame:
+    """The stored points of one page, as one login sees it."""
+    return report.snapshot().read(PAGES[page]).where(F.col("Login") == principal(F.lit(login)))
 
 
-def refresh_report(model: SalesModel, location: str) -> StoredTable:
-    """Store the report, a partition per page. Readers switch to all five new pages at once."""
-    points = report_points(model)
-    table = StoredTable(points.sparkSession, location, points.schema, partition_by="Page")
-    table.overwrite(points)
-    return table
+def contents(report: StoredTable) -> DataFrame:
+    """For each login, page and visual: how many points are stored, and what they add up to."""
+    visuals = (
+        report.read()
+        .groupBy("Login", "Visual")
+        .agg(F.count("*").alias("Points"), *measures("Transactions", *METRICS, "Target"))
+    )
+    pages = [F.when(F.col("Visual").isin(*shown), page) for page, shown in PAGES.items()]
+    on_pages = F.explode(F.array_compact(F.array(*pages))).alias("Page")
+    return visuals.select("Login", on_pages, *visuals.columns[1:])

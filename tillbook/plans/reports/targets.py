@@ -18,8 +18,7 @@ def versus_target(model: SalesModel, by: Sequence[str]) -> DataFrame:
     """Revenue, target, variance, attainment and status wherever there is a sale or a target."""
     if unplanned := set(by) - set(TARGET_GRAINS):
         raise ValueError(f"targets are not set by {', '.join(sorted(unplanned))}")
-    ledger = model.ledger().withColumn("Quarter", F.quarter("MonthStart"))
-    return against_target(totals(ledger, by, "Revenue", "Target"))
+    return against_target(totals(model.ledger(), by, "Revenue", "Target"))
 
 
 def quarterly_ytd_vs_target(model: SalesModel) -> DataFrame:

@@ -11,19 +11,15 @@ from tillbook.functions.sketches import distinct_sketch, estimate
 from tillbook.operators.series import PERIOD, Axis, fill_gaps
 from tillbook.plans.loading.warehouse import Cycle, Warehouse
 from tillbook.plans.model.measures import METRICS, measures, select_metric, totals, totals_at
-from tillbook.plans.model.star import SalesModel
-from tillbook.plans.model.views import standardize_sales
+from tillbook.plans.model.star import DATE_ROLES, SalesModel
 from tillbook.plans.reports.trends import with_month_start
 from tillbook.sources.scratch import settle
 from tillbook.sources.stored import StoredTable
 
-# The fact's two relationships to the calendar.
-DATE_ROLES = {"Invoiced": "InvoiceDateKey", "Delivered": "DeliveryDateKey"}
-
 
 def territory_share(model: SalesModel, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Each territory's value of the chosen metrics, and its share of the total."""
-    values = select_metric(totals(model.lines("Territory"), ["Territory"], *METRICS), metrics)
+    values = select_metric(model.totals(["Territory"], *METRICS), metrics)
     share = percent("Value", "sum(Value) OVER (PARTITION BY Metric)")
     return values.select("Metric", "Territory", "Value", share.alias("SharePct"))
 
@@ -31,7 +27,7 @@ def territory_share(model: SalesModel, metrics: Sequence[str] = METRICS) -> Data
 def city_sales(model: SalesModel) -> DataFrame:
     """Transactions, revenue and profit of each city with sales, and its place on the map."""
     place = ("City", "State", "Territory", "Latitude", "Longitude")
-    cities = totals(model.lines(), ["CityKey"], "Transactions", *METRICS)
+    cities = model.totals(["CityKey"], "Transactions", *METRICS)
     return model.label(cities, *place).selectExpr("CityKey", *place, "Transactions", *METRICS)
 
 
@@ -41,7 +37,7 @@ def city_detail(
     """Cities with subtotals by state and territory, for one territory or state if given."""
     filters = {"Territory": territory, "State": state}
     model = model.select(**{name: value for name, value in filters.items() if value is not None})
-    cities = totals(model.lines(), ["CityKey"], "Transactions", *METRICS)
+    cities = model.totals(["CityKey"], "Transactions", *METRICS)
     levels = {
         "city": ["Territory", "State", "CityKey", "City"],
         "state": ["Territory", "State"],
@@ -55,7 +51,7 @@ def city_detail(
 def shipping_days_by_territory(model: SalesModel) -> DataFrame:
     """Mean days from invoice to delivery, over the lines that have both dates."""
     names = ("Transactions", "DeliveredRows", "AvgShippingDays")
-    means = totals(model.lines("Territory"), ["Territory"], *names)
+    means = model.totals(["Territory"], *names)
     return means.withColumnRenamed("Transactions", "SaleRows")
 
 
@@ -71,11 +67,9 @@ def shipping_percentiles(model: SalesModel, percents: Sequence[int] = (50, 90, 9
         "sum(count) OVER (PARTITION BY Territory ORDER BY ShippingDays) AS Arrived",
         "sum(count) OVER (PARTITION BY Territory) AS DeliveredRows",
     )
+    first_to_reach = "min(if(Arrived * 100 >= {0} * DeliveredRows, ShippingDays, NULL)) AS P{0}"
     return reached.groupBy("Territory", "DeliveredRows").agg(
-        *(
-            F.expr(f"min(if(Arrived * 100 >= {share} * DeliveredRows, ShippingDays, NULL)) P{share}")
-            for share in percents
-        )
+        *(F.expr(first_to_reach.format(share)) for share in percents)
     )
 
 
@@ -119,15 +113,15 @@ def rolling_customers(model: SalesModel) -> DataFrame:
 
 
 def refresh_after_load(
-    warehouse: Warehouse, model: SalesModel, location: str
+    warehouse: Warehouse, data_dir: str, location: str
 ) -> tuple[Cycle, DataFrame]:
     """Run a monthly cycle, then store yearly territory figures from production as it stands.
 
-    `model` supplies the dimensions. Returns the cycle and the stored report, which is refreshed
+    `data_dir` has the dimensions. Returns the cycle and the stored report, which is refreshed
     whether or not the month loaded.
     """
     cycle = warehouse.run_cycle()
-    published = model.replacing(fact_sales=lambda: standardize_sales(warehouse.production.read()))
+    published = SalesModel.over_inputs(warehouse.spark, data_dir, warehouse.production.root.uri)
     report = (
         published.lines("Territory")
         .withColumn("Added", in_months("InvoiceDateKey", cycle.loaded_months))

@@ -16,7 +16,7 @@ from tillbook.operators.series import (
     trailing_totals,
 )
 from tillbook.plans.model.measures import METRICS, select_metric, totals
-from tillbook.plans.model.star import SalesModel
+from tillbook.plans.model.star import RELATIONSHIPS, SalesModel
 from tillbook.sources.scratch import settle
 
 
@@ -26,9 +26,9 @@ def monthly_series(model: SalesModel, by: Sequence[str], *names: str) -> tuple[D
     Totals by a key of the fact can be nearly as many as the sales, so the months are then read
     from the date column. Totals by labels are few: they are kept, and the fact is scanned once.
     """
-    series = totals(model.dated_lines(*by), [*by, PERIOD], *names)
-    if set(by) & set(model.sales.columns):
-        return series, Axis.of(model.lines())
+    series = model.totals([*by, PERIOD], *names, dated=True)
+    if model.whole or set(by) & set(RELATIONSHIPS):
+        return series, model.loaded_months()
     series = settle(series)
     return series, Axis.of(series)
 
@@ -91,14 +91,15 @@ def daily_ytd_vs_prior_year(model: SalesModel, by: str = "Territory") -> DataFra
     With days ordered as YYYYMMDD, that is the last day at least 10000 back, which also takes
     29 February to 28 February.
     """
-    lines = model.dated_lines(by).withColumn(PERIOD, F.unix_date("InvoiceDateKey"))
+    lines = model.dated_lines(by).withColumn(PERIOD, F.unix_date("Date"))
     daily = settle(totals(lines, [by, PERIOD], *METRICS))
     axis = Axis.of(daily)
     days = fill_gaps(daily, [by], axis.first, axis.last, zero=METRICS).withColumn(
         "Date", F.date_from_unix_date(PERIOD)
     )
     running = running_totals(days, [by, "year(Date)"], RevenueYTD="Revenue", ProfitYTD="Profit")
-    year_ago = f"""OVER (PARTITION BY {by} ORDER BY year(Date) * 10000 + month(Date) * 100 + day(Date)
+    year_ago = f"""OVER (PARTITION BY {by}
+                         ORDER BY year(Date) * 10000 + month(Date) * 100 + day(Date)
                          RANGE BETWEEN UNBOUNDED PRECEDING AND 10000 PRECEDING)"""
     return running.selectExpr(
         by,

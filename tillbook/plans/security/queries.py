@@ -43,7 +43,7 @@ def hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every manager with every direct or indirect report: the lookup table of hierarchy security."""
+    """Every manager with every direct or indirect report, as hierarchy security looks them up."""
     return teams.hierarchy_closure(SalesModel.over_inputs(spark, data_dir).table("dim_employee"))
 
 

@@ -9,7 +9,8 @@ WITH RECURSIVE teams(head, member) AS (
     SELECT salesperson_key, target_date, NULL, target_revenue
     FROM revenue_target WHERE target_date IS NOT NULL
 )
-SELECT head AS EmployeeKey, year(day)::INT AS Year, coalesce(sum(sold), 0)::DECIMAL(18,2) AS Revenue,
+SELECT head AS EmployeeKey, year(day)::INT AS Year,
+       coalesce(sum(sold), 0)::DECIMAL(18,2) AS Revenue,
        coalesce(sum(sold) FILTER (member = head), 0)::DECIMAL(18,2) AS OwnRevenue,
        sum(planned)::DECIMAL(18,2) AS Target,
        CASE WHEN Revenue >= Target THEN 'green' WHEN Revenue < Target THEN 'red' END AS Status

@@ -13,7 +13,7 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import rank_within
 from tillbook.plans.model.measures import measures, totals
 from tillbook.plans.model.star import SalesModel
-from tillbook.sources.scratch import settle, spill
+from tillbook.sources.scratch import Scratch, settle
 
 
 def management_chains(employees: DataFrame) -> DataFrame:
@@ -56,13 +56,14 @@ def apply_hierarchy_policy(model: SalesModel, login: str) -> SalesModel:
             F.col("ManagerKey").alias("Parent"),
             (F.col("Login") == principal(F.lit(login))).alias("Marked"),
         )
-        return spill(subtrees(nodes).selectExpr("Node AS SalespersonKey", "true AS InTeam"))
+        members = subtrees(nodes).selectExpr("Node AS SalespersonKey", "true AS InTeam")
+        return Scratch(nodes.sparkSession).sized(members)
 
     def narrow(fact: DataFrame, spread: str) -> DataFrame:
         marked = lookup(fact, team(), "SalespersonKey", spread)
         return marked.where("InTeam").selectExpr(*fact.columns)
 
-    return model.replacing(
+    return model.narrowed(
         fact_sales=lambda: narrow(model.sales, "SaleKey"),
         fact_target=lambda: narrow(model.targets, "MonthStart"),
     )
@@ -89,7 +90,7 @@ def team_revenue_vs_target(model: SalesModel) -> DataFrame:
 
 def ranking_by_viewer(model: SalesModel) -> DataFrame:
     """The salesperson ranking of every login, over only the people whom that login may see."""
-    revenue = totals(model.lines(), ["SalespersonKey"], "Revenue")
+    revenue = model.totals(["SalespersonKey"], "Revenue")
     seen = viewers(model.table("dim_employee")).join(revenue, "SalespersonKey")
     seen = settle(seen.select("Login", "SalespersonKey", "Revenue"))
     return rank_within(seen, ["Login"], "SalespersonKey", "Revenue", "RevenueRank")

@@ -23,7 +23,8 @@ EVERYTHING = ""
 
 def user_scopes(access: DataFrame) -> DataFrame:
     """Each user of the grants table once, as `UserName` and sorted `Scopes` that never overlap."""
-    is_admin = F.col("UserName").isin(*ADMIN_USERS) | F.bool_or(principal("role_name") == ADMIN_ROLE)
+    is_owner = F.bool_or(principal("role_name") == ADMIN_ROLE)
+    is_admin = F.col("UserName").isin(*ADMIN_USERS) | is_owner
     granted = F.sort_array(F.collect_set(clean("sales_territory")))
     return (
         access.withColumn("UserName", principal("user_name"))
@@ -65,7 +66,7 @@ def visibility_by_user(model: SalesModel, access: DataFrame) -> DataFrame:
 
     Sales are totalled once by city. A city lies in one territory, so users' figures are sums.
     """
-    cities = model.label(totals(model.lines(), ["CityKey"], "Transactions", "Revenue"), "Territory")
+    cities = model.label(model.totals(["CityKey"], "Transactions", "Revenue"), "Territory")
     states = user_scopes(access).selectExpr(
         "UserName", f"stack(2, 'OFF', array('{EVERYTHING}'), 'ON', Scopes) AS (PolicyState, Scopes)"
     )
@@ -87,16 +88,16 @@ def top_customers_by_user(model: SalesModel, access: DataFrame, count: int = 20)
     Users with the same scopes form one audience, whose list is computed once. A territory's
     audiences are looked up as an array, since a join on so few values would be badly skewed.
     """
-    users = user_scopes(access).selectExpr("*", "min(UserName) OVER (PARTITION BY Scopes) AS Audience")
+    first_alike = F.expr("min(UserName) OVER (PARTITION BY Scopes)")
+    users = user_scopes(access).withColumn("Audience", first_alike)
     audiences = (
         users.where("UserName = Audience")
         .selectExpr("Audience", "explode(Scopes) AS Scope")
         .groupBy("Scope")
         .agg(F.collect_list("Audience").alias("Audiences"))
     )
-    lines = model.lines("Territory").where("CustomerKey IS NOT NULL")
-    revenue = _in_scopes(totals(lines, ["Territory", "CustomerKey"], "Revenue"))
-    seen = lookup(revenue, audiences, "Scope", spread="CustomerKey").selectExpr(
+    revenue = model.totals(["Territory", "CustomerKey"], "Revenue").where("CustomerKey IS NOT NULL")
+    seen = lookup(_in_scopes(revenue), audiences, "Scope", spread="CustomerKey").selectExpr(
         "explode(Audiences) AS Audience", "CustomerKey", "Revenue"
     )
     customers = totals(seen, ["Audience", "CustomerKey"], "Revenue")

@@ -44,6 +44,12 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
+    def last_match(self, pattern: str) -> "Location | None":
+        """Of the folder's files that match a glob pattern, the last by name."""
+        system, path = (self / pattern)._open()
+        found = system.globStatus(path)
+        return self / found[-1].getPath().getName() if found else None
+
     def read_text(self) -> str:
         system, path = self._open()
         stream = system.open(path)

@@ -6,6 +6,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillbook.errors import TillbookError
 from tillbook.sources.files import Location
 from tillbook.sources.schemas import SALE, SCHEMAS, TIERS, require_columns
 from tillbook.sources.stored import StoredTable
@@ -48,10 +49,15 @@ def read_tier(spark: SparkSession, location: str) -> DataFrame:
 
 
 def adopt(table: StoredTable, location: str) -> StoredTable:
-    """Start a new table from an existing Parquet dataset, after checking its columns."""
+    """Start a new table from a Parquet dataset in place, or from a copy of a stored table."""
     empty = table.snapshot()
-    require_columns(parquet_schema(table.spark, location), empty.schema, location)
-    empty.adopt(location)
+    if empty.manifest.version:
+        raise TillbookError(f"{table.root.uri} is in use and cannot adopt other data")
+    if StoredTable(table.spark, location).exists():
+        empty.draft(read_table(table.spark, location, empty.schema)).publish()
+    else:
+        require_columns(parquet_schema(table.spark, location), empty.schema, location)
+        empty.adopt(location)
     return table
 
 

@@ -4,12 +4,11 @@ Nothing here lives on an executor's disk or in its memory, so a job survives los
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import TillbookError
+from tillbook.operators.joins import fits_broadcast
 from tillbook.sources.files import FreshFolder, Location
 
 
@@ -41,25 +40,32 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spill(rows: DataFrame) -> DataFrame:
-    """Compute rows once into Parquet.
+class Scratch:
+    """A fresh folder for a job's intermediate Parquet tables.
 
-    Dearer to set up than `settle`, but readers skip the columns they don't need, and the joins
-    that follow are planned by the true size of the result.
+    As a context manager it removes them when the job ends. A job whose lazy result still reads
+    them uses it without one.
     """
-    return _write_and_read(rows, _fresh_folder(rows.sparkSession, "spill"))
 
+    def __init__(self, spark: SparkSession):
+        self._folder = _fresh_folder(spark, "scratch")
 
-@contextmanager
-def spilled(rows: DataFrame) -> Iterator[DataFrame]:
-    """`spill` for the length of a block, so that a long-running job leaves nothing behind."""
-    folder = _fresh_folder(rows.sparkSession, "spill")
-    try:
-        yield _write_and_read(rows, folder)
-    finally:
-        folder.remove()
+    def spill(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Compute rows once. Unlike after `settle`, readers can skip columns and partitions."""
+        location = FreshFolder(self._folder, "spill").uri
+        rows.write.parquet(location, partitionBy=partition_by)
+        return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
+    def sized(self, rows: DataFrame) -> DataFrame:
+        """Rows that a join will broadcast if they are really small.
 
-def _write_and_read(rows: DataFrame, folder: FreshFolder) -> DataFrame:
-    rows.write.parquet(folder.uri)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+        Spark estimates the few keys filtered out of a large table to be as large as that table.
+        Once they are spilled, it goes by the size of their files.
+        """
+        return rows if fits_broadcast(rows) else self.spill(rows)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        self._folder.remove()

@@ -15,12 +15,12 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.errors import ConcurrentPublish, TillbookError
-from tillbook.operators.joins import null_safe_join
+from tillbook.operators.joins import upsert
 from tillbook.operators.rows import literal_rows, stack
 from tillbook.sources.files import FreshFolder, Location
 from tillbook.sources.schemas import require_columns
@@ -36,7 +36,8 @@ class Manifest:
 
     `folders` lists each partition's folders, relative to the table. `adopted` is a Parquet
     dataset elsewhere that supplies `adopted_partitions`; its rows of `superseded` partitions
-    have since been replaced. `batches` holds the last micro-batch taken from each stream.
+    have since been replaced. `rewrites` counts the versions that did more than add rows, and
+    `batches` holds the last micro-batch taken from each stream.
     """
 
     schema: dict
@@ -46,6 +47,7 @@ class Manifest:
     adopted: str | None = None
     adopted_partitions: list[str] = field(default_factory=list)
     superseded: list[str] = field(default_factory=list)
+    rewrites: int = 0
     batches: dict[str, int] = field(default_factory=dict)
 
     @property
@@ -65,6 +67,7 @@ class Manifest:
             folders=folders,
             adopted_partitions=sorted(set(self.adopted_partitions) - dropped),
             superseded=sorted({*self.superseded, *dropped.intersection(self.adopted_partitions)}),
+            rewrites=self.rewrites + bool(dropped & self.partitions),
             batches={**self.batches, **batches},
         )
 
@@ -89,27 +92,26 @@ class StoredTable:
         self._partition_by = partition_by
         self._views: set[str] = set()
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Distribute and order rows for writing. By default they are written without a shuffle."""
-        return rows
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """How rows are put into files: by default, just as they come."""
+        return rows.write
 
-    def _manifests(self) -> list[str]:
-        return [name for name in (self.root / "_published").names() if name.endswith(".json")]
+    def _latest(self) -> Location | None:
+        return (self.root / "_published").last_match("*.json")
 
     def exists(self) -> bool:
-        return bool(self._manifests())
+        return self._latest() is not None
 
     def snapshot(self) -> "Snapshot":
         """The table as it is published now. Later changes do not show in it."""
-        names = self._manifests()
-        if not names:
+        latest = self._latest()
+        if latest is None:
             if self._schema is None:
                 raise TillbookError(f"no table is published at {self.root.uri}")
             if self.root.is_file() or set(self.root.names()) - {"data", "_published"}:
                 raise TillbookError(f"{self.root.uri} holds other data; adopt it into a new table")
             return Snapshot(self, Manifest(self._schema.jsonValue(), self._partition_by))
-        text = (self.root / "_published" / names[-1]).read_text()
-        snapshot = Snapshot(self, Manifest(**json.loads(text)))
+        snapshot = Snapshot(self, Manifest(**json.loads(latest.read_text())))
         if self._schema is not None:
             require_columns(snapshot.schema, self._schema, self.root.uri)
         return snapshot
@@ -157,23 +159,29 @@ class Snapshot:
         return self.manifest.partitions
 
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
+        """The table's own folders of all or some partitions, relative to its location."""
         listed = self.manifest.folders
         wanted = listed if partitions is None else partitions
         return [name for part in sorted(wanted) for name in listed.get(part, [])]
 
+    def in_partitions(self, partitions: Iterable[str]) -> Column:
+        """Whether a row belongs in one of the partitions."""
+        listed = ", ".join(f"'{part}'" for part in sorted(partitions))
+        return F.expr(f"{self._partition_sql()} IN ({listed})" if listed else "false")
+
     def has_batch(self, batch: Mapping[str, int]) -> bool:
         """Whether a stream's micro-batch is in the table already, as after a restart."""
         return all(self.manifest.batches.get(name, -1) >= last for name, last in batch.items())
 
-    def _partition(self):
-        value = self.manifest.partition_by or "NULL"
-        return F.expr(f"coalesce(cast({value} AS string), '{REST}')")
+    def _partition_sql(self) -> str:
+        return f"coalesce(cast({self.manifest.partition_by or 'NULL'} AS string), '{REST}')"
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which these rows belong."""
         if self.manifest.partition_by is None:
             return {REST}
-        return {row[0] for row in rows.select(self._partition()).distinct().collect()}
+        values = rows.selectExpr(f"{self.manifest.partition_by} AS value").distinct()
+        return {value or REST for (value,) in values.selectExpr("string(value)").collect()}
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, whose folders alone are then listed."""
@@ -186,14 +194,12 @@ class Snapshot:
         if shown := wanted.intersection(manifest.adopted_partitions):
             adopted = spark.read.schema(self.schema).parquet(manifest.adopted)
             whole = not manifest.superseded and len(shown) == len(manifest.adopted_partitions)
-            adopted = adopted if whole else adopted.where(self._partition().isin(sorted(shown)))
+            adopted = adopted if whole else adopted.where(self.in_partitions(shown))
             scans.append(adopted.selectExpr(*self.schema.names))
         return stack(scans) if scans else literal_rows(spark, [], self.schema)
 
     def adopt(self, location: str) -> "Snapshot":
-        """Start the table from a Parquet dataset, which is neither copied nor ever changed."""
-        if self.manifest.version:
-            raise TillbookError(f"{self.table.root.uri} is in use and cannot adopt other data")
+        """Publish a Parquet dataset as the first version. It is neither copied nor changed."""
         spark = self.table.spark
         partitions = self.partitions_of(spark.read.schema(self.schema).parquet(location))
         manifest = replace(
@@ -216,10 +222,10 @@ class Snapshot:
         rows = rows.selectExpr(*self.schema.names)
         folder = FreshFolder(self.table.root / "data", "load")
         if self.manifest.partition_by is None:
-            self.table.arrange(rows).write.parquet((folder / f"{PARTITION}={REST}").uri)
+            self.table.writer(rows).parquet((folder / f"{PARTITION}={REST}").uri)
         else:
-            arranged = self.table.arrange(rows.withColumn(PARTITION, self._partition()))
-            arranged.write.partitionBy(PARTITION).parquet(folder.uri)
+            writer = self.table.writer(rows.withColumn(PARTITION, F.expr(self._partition_sql())))
+            writer.partitionBy(PARTITION).parquet(folder.uri)
         added = {
             name.partition("=")[2]: f"data/{folder.name}/{name}"
             for name in folder.names()
@@ -232,16 +238,11 @@ class Snapshot:
         self,
         rows: DataFrame,
         keys: Sequence[str],
-        partitions: Iterable[str] | None = None,
         batch: Mapping[str, int] | None = None,
     ) -> "Draft":
-        """Draft rows in place of those with the same keys, rewriting only their partitions.
-
-        Where a key may move between partitions, name all that are involved in `partitions`.
-        """
-        touched = self.partitions_of(rows) if partitions is None else set(partitions)
-        kept = null_safe_join(self.read(touched), rows.select(*keys), keys, "left_anti")
-        return self.draft(kept.unionByName(rows.selectExpr(*kept.columns)), touched, batch)
+        """Draft rows in place of those with the same keys, rewriting only their partitions."""
+        touched = self.partitions_of(rows)
+        return self.draft(upsert(self.read(touched), rows, keys), touched, batch)
 
 
 @dataclass(frozen=True)

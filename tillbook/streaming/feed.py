@@ -9,9 +9,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.errors import TillbookError
 from tillbook.sources.files import Location
 from tillbook.sources.inputs import parquet_schema
-from tillbook.sources.schemas import SALE, require_columns
+from tillbook.sources.schemas import SALE, SALE_COLUMNS, require_columns
+from tillbook.sources.stored import Snapshot, StoredTable
 
 BatchWriter = Callable[[DataFrame, Mapping[str, int]], None]
 
@@ -23,6 +25,9 @@ class SaleFeed:
     The job's progress is kept in `checkpoint`; starting it again with the same folder resumes it.
     With an `interval` such as "5 minutes" it keeps running. Without, it takes what has arrived,
     in batches of `files_per_batch` files if given, and stops.
+
+    The location may also be a stored table. Each run then takes the loads published since the
+    last, and never sees an unpublished one.
     """
 
     spark: SparkSession
@@ -31,17 +36,38 @@ class SaleFeed:
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def rows(self) -> DataFrame:
-        """The stream, under the declared schema. Files already there must have its columns."""
-        place = Location(self.spark, self.location)
-        if place.is_file() or any(name[0] not in "._" for name in place.names()):
-            require_columns(parquet_schema(self.spark, place.uri), SALE, place.uri)
+    def _files(self, pattern: str) -> DataFrame:
+        # Without a limit this high, a file with an old time stamp would be ignored.
         reader = self.spark.readStream.schema(SALE).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(pattern).selectExpr(*SALE_COLUMNS)
+
+    def _dataset(self, location: str) -> DataFrame:
+        place = Location(self.spark, location)
+        if place.is_file() or any(name[0] not in "._" for name in place.names()):
+            require_columns(parquet_schema(self.spark, place.uri), SALE, place.uri)
         # A stream reads a folder or a pattern, so a single file is named by a pattern.
         folder, _, name = place.qualified().rpartition("/")
-        return reader.parquet(f"{folder}/{{{name}}}" if place.is_file() else place.uri)
+        return self._files(f"{folder}/{{{name}}}" if place.is_file() else place.uri)
+
+    def _published(self, snapshot: Snapshot) -> DataFrame:
+        manifest = snapshot.manifest
+        if self.interval:
+            raise TillbookError("a stored table is followed by running the job after each load")
+        if self.pin("rewrites", manifest.rewrites) != manifest.rewrites:
+            raise TillbookError(f"rows of {self.location} were replaced; start the job afresh")
+        loads = ",".join(snapshot.folders()) or "data/none"
+        own = self._files(f"{snapshot.table.root.uri}/{{{loads}}}")
+        if manifest.adopted is None:
+            return own
+        current = snapshot.in_partitions(manifest.adopted_partitions)
+        return own.union(self._dataset(manifest.adopted).where(current))
+
+    def rows(self) -> DataFrame:
+        """The stream, under the declared schema. Files already there must have its columns."""
+        table = StoredTable(self.spark, self.location, SALE)
+        return self._published(table.snapshot()) if table.exists() else self._dataset(self.location)
 
     def pin(self, name: str, value: Any) -> Any:
         """The JSON value that was given under this name when the job first started."""

@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillbook.functions.money import total_or_null
+from tillbook.operators.joins import within_range
+from tillbook.operators.keysets import BLOCK, bit_sql, block_of
 from tillbook.operators.rows import stack
 from tillbook.plans.loading.months import with_month
 from tillbook.plans.quality.health import NULL_COUNTS, month_verdict, null_counts
-from tillbook.plans.quality.keys import keys_to_compare
 from tillbook.sources.schemas import DIMENSION_KEYS, REVENUE, SALE_KEY
+from tillbook.sources.scratch import Scratch
 from tillbook.sources.stored import StoredTable
 from tillbook.streaming.feed import SaleFeed
 
@@ -26,47 +28,60 @@ def month_health_table(spark: SparkSession, location: str) -> StoredTable:
     return StoredTable(spark, location, StructType.fromDDL(columns))
 
 
-def _new_duplicates(earlier: DataFrame, batch: DataFrame) -> DataFrame:
-    """A row for each key of a month whose second occurrence is in this batch."""
-    sightings = stack([earlier, batch.selectExpr("MonthStart", SALE_KEY, "1L AS Now")])
+def _sightings(batch: DataFrame, log: DataFrame) -> DataFrame:
+    """For each month and block: the batch's keys as `Seen`, and its new duplicates as `Doubled`."""
+    keys = batch.groupBy("MonthStart", SALE_KEY).count().select("*", block_of(SALE_KEY))
+    bit = bit_sql(SALE_KEY)
+    now = keys.selectExpr("*", f"{bit} AS Once", f"if(count > 1, {bit}, 0) AS Twice")
+    earlier = within_range(log, batch.select(block_of(SALE_KEY)), BLOCK)
+    words = ("Once", "Twice", "Seen", "Doubled")
     return (
-        sightings.groupBy("MonthStart", SALE_KEY)
-        .agg(F.expr("coalesce(sum(count), 0) AS Before"), F.expr("sum(Now) AS Now"))
-        .where("Before <= 1 AND Before + Now > 1")
-        .selectExpr("MonthStart", "1L AS Duplicate_SaleKeys")
+        stack([now, earlier])
+        .groupBy("MonthStart", BLOCK)
+        .agg(*(F.expr(f"coalesce(bit_or({word}), 0) AS {word}") for word in words))
+        .where("Once != 0")
+        .selectExpr("MonthStart", BLOCK, "Once AS Seen", "(Twice | Once & Seen) & ~Doubled Doubled")
+    )
+
+
+def _with_batch(figures: DataFrame, batch: DataFrame, sightings: DataFrame) -> DataFrame:
+    arrived = batch.groupBy("MonthStart").agg(
+        F.count("*").alias("Row_Count"),
+        *null_counts(),
+        total_or_null(REVENUE).alias("Total_Revenue"),
+    )
+    duplicates = sightings.selectExpr("MonthStart", "bit_count(Doubled) AS Duplicate_SaleKeys")
+    return (
+        stack([figures, arrived, duplicates])
+        .groupBy("MonthStart")
+        .agg(
+            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTS),
+            total_or_null("Total_Revenue").alias("Total_Revenue"),
+        )
+        .select("*", month_verdict())
     )
 
 
 def track_month_health(feed: SaleFeed, health: StoredTable) -> StreamingQuery:
     """Add each micro-batch to the stored figures of its months.
 
-    A duplicate may come years after its first copy, so the keys seen are logged beside the
-    checkpoint. A batch reads back only those in its own range of keys.
+    A duplicate may come years after its first copy, so the keys seen are logged as bitmaps beside
+    the checkpoint. A batch reads back only those in its own range of keys.
     """
-    columns = f"MonthStart date, {SALE_KEY} bigint, count bigint"
+    columns = f"MonthStart date, {BLOCK} bigint, Seen bigint, Doubled bigint"
     key_log = StoredTable(feed.spark, f"{feed.checkpoint}/keys", StructType.fromDDL(columns))
 
     def update(batch: DataFrame, mark: Mapping[str, int]) -> None:
         figures, logged = health.snapshot(), key_log.snapshot()
-        # The figures go first, so that they are always computed from a log without this batch.
-        if not figures.has_batch(mark):
-            arrived = batch.groupBy("MonthStart").agg(
-                F.count("*").alias("Row_Count"),
-                *null_counts(),
-                total_or_null(REVENUE).alias("Total_Revenue"),
-            )
-            duplicates = _new_duplicates(keys_to_compare(logged.read(), batch), batch)
-            current = (
-                stack([figures.read(), arrived, duplicates])
-                .groupBy("MonthStart")
-                .agg(
-                    *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTS),
-                    total_or_null("Total_Revenue").alias("Total_Revenue"),
-                )
-            )
-            figures.draft(current.select("*", month_verdict()), figures.partitions, mark).publish()
-        if not logged.has_batch(mark):
-            logged.draft(batch.groupBy("MonthStart", SALE_KEY).count(), batch=mark).publish()
+        if logged.has_batch(mark):
+            return
+        with Scratch(feed.spark) as scratch:
+            sightings = scratch.spill(_sightings(batch, logged.read()))
+            # The figures go first, so that they always come from a log without this batch.
+            if not figures.has_batch(mark):
+                current = _with_batch(figures.read(), batch, sightings)
+                figures.draft(current, figures.partitions, mark).publish()
+            logged.draft(sightings, batch=mark).publish()
 
     rows = with_month(feed.rows()).select("MonthStart", SALE_KEY, *DIMENSION_KEYS, REVENUE)
     return feed.start(rows, update)

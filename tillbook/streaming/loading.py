@@ -9,19 +9,24 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillbook.functions.dates import outside_months
-from tillbook.operators.joins import lookup, null_safe_join, sieve
+from tillbook.operators.joins import null_safe_join, sieve, within_range
+from tillbook.operators.keysets import flag_keys, key_words, keys_where
 from tillbook.operators.rows import latest_per_key, repeat_rows, stack
 from tillbook.plans.loading.months import months_of, rows_in
-from tillbook.plans.loading.production import ProductionTable, closed_months
+from tillbook.plans.loading.production import ProductionTable, closed_months, gather_months
 from tillbook.plans.model.views import BRIDGE_KEYS, territory_bridge
 from tillbook.plans.quality.gate import row_defect
-from tillbook.plans.quality.keys import keys_to_compare
 from tillbook.sources.schemas import INVOICE_DATE, SALE_COLUMNS, SALE_KEY
-from tillbook.sources.scratch import spilled
+from tillbook.sources.scratch import Scratch
 from tillbook.sources.stored import StoredTable
 from tillbook.streaming.feed import SaleFeed
 
 
+def _beside(batch: DataFrame, production: DataFrame) -> DataFrame:
+    """The batch's sale keys as `Sent` words, beside production's in their range as `Held`."""
+    return key_words(SALE_KEY, Sent=batch, Held=within_range(production, batch, SALE_KEY))
+
+
 def load_new_months(
     feed: SaleFeed, production: ProductionTable, quarantine: StoredTable
 ) -> StreamingQuery:
@@ -38,15 +43,17 @@ def load_new_months(
         if before.has_batch(mark):
             return
         sound = batch.where(F.isnull(row_defect()))
-        taken = keys_to_compare(before.read(), sound)
-        with spilled(latest_per_key(sound, SALE_KEY).join(taken, SALE_KEY, "left_anti")) as new:
+        with Scratch(feed.spark) as scratch:
+            taken = scratch.sized(keys_where(_beside(sound, before.read()), "Sent & Held"))
+            free = flag_keys(sound, SALE_KEY, taken, "Taken").where("NOT Taken").drop("Taken")
+            new = scratch.spill(latest_per_key(free, SALE_KEY))
             # The quarantine goes first: a replay then judges the batch by the same production.
             if not set_aside.has_batch(mark):
                 balance = stack([batch.selectExpr("*", "1 AS n"), new.selectExpr("*", "-1 AS n")])
                 left = repeat_rows(balance.groupBy(*SALE_COLUMNS).agg(F.sum("n").alias("n")), "n")
                 refused = left.withColumn("reason", F.coalesce(row_defect(), F.lit("KEY_TAKEN")))
                 set_aside.draft(refused, batch=mark).publish()
-            before.draft(new, batch=mark).publish()
+            before.draft(gather_months(new), batch=mark).publish()
 
     arriving = feed.rows().where(F.isnull(INVOICE_DATE) | outside_months(INVOICE_DATE, closed))
     return feed.start(arriving, load)
@@ -59,10 +66,10 @@ def monitor_late_rows(feed: SaleFeed, production: DataFrame, late: StoredTable)
         before = late.snapshot()
         if before.has_batch(mark):
             return
-        held = keys_to_compare(production, batch).selectExpr(SALE_KEY, "true AS Held")
-        # Copies of a row differ only in where they were read, which is the same on a retry.
-        matched = lookup(batch, held, SALE_KEY, spread=F.spark_partition_id())
-        before.draft(matched.where("Held IS NULL"), batch=mark).publish()
+        with Scratch(feed.spark) as scratch:
+            unknown = scratch.sized(keys_where(_beside(batch, production), "Sent & ~Held"))
+            flagged = flag_keys(batch, SALE_KEY, unknown, "Missed")
+            before.draft(flagged.where(f"Missed OR {SALE_KEY} IS NULL"), batch=mark).publish()
 
     return feed.start(rows_in(feed.rows(), months_of(production)), record)
 

@@ -15,7 +15,7 @@ from tillbook.functions.status import attainment_status
 from tillbook.plans.model.measures import METRICS, measures, sale_lines, totals
 from tillbook.plans.model.star import SalesModel
 from tillbook.plans.model.views import standardize_sales
-from tillbook.sources.scratch import spilled
+from tillbook.sources.scratch import Scratch
 from tillbook.sources.stored import StoredTable
 from tillbook.streaming.feed import SaleFeed
 
@@ -26,8 +26,8 @@ def _upsert(
     table: StoredTable, changed: DataFrame, keys: Sequence[str], mark: Mapping[str, int]
 ) -> None:
     # Even a replayed batch is computed, exactly once, because that is what commits its state.
-    with spilled(changed) as rows:
-        before = table.snapshot()
+    with Scratch(table.spark) as scratch:
+        rows, before = scratch.spill(changed), table.snapshot()
         if not before.has_batch(mark):
             before.draft_upsert(rows, keys, batch=mark).publish()
 
