@@ -78,7 +78,7 @@ class HealthCheck:
 
     @property
     def passed(self) -> bool:
-        return "FAIL" not in self.verdict.drop("Database_Name").first()
+        return set(self.verdict.drop("Database_Name").first()) == {"PASS"}
 
 
 def check_health(spark: SparkSession, location: str, name: str) -> HealthCheck:
