@@ -1,13 +1,12 @@
 """A sort order that lets Parquet statistics skip data for two columns at once."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 _CURVE_BITS = 31
 
 
-def z_order(first: str, second: str) -> list[Column]:
-    """Sort keys that follow a Z-order curve over two integer columns.
+def z_sort(rows: DataFrame, partition: str, first: str, second: str) -> DataFrame:
+    """Sort each task's rows by `partition`, then along a Z-order curve over two integer columns.
 
     The low bits of the two are interleaved, so any run of sorted rows covers a narrow range of
     both. The order needs no statistics of the data, and is thus the same for every load.
@@ -16,5 +15,12 @@ def z_order(first: str, second: str) -> list[Column]:
         f"(shiftleft({first} & {1 << bit}L, {bit + 1}) | shiftleft({second} & {1 << bit}L, {bit}))"
         for bit in range(_CURVE_BITS)
     )
-    high_bits = [F.shiftright(column, _CURVE_BITS) for column in (first, second)]
-    return [*high_bits, F.expr(interleaved)]
+    # A sort evaluates its expressions in every comparison, so they are made columns first.
+    placed = rows.selectExpr(
+        "*",
+        f"shiftright({first}, {_CURVE_BITS}) AS _first_high",
+        f"shiftright({second}, {_CURVE_BITS}) AS _second_high",
+        f"{interleaved} AS _curve",
+    )
+    order = placed.columns[len(rows.columns) :]
+    return placed.sortWithinPartitions(partition, *order).drop(*order)

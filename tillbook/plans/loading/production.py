@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillbook.errors import KeyViolation
 from tillbook.functions.dates import month_start
 from tillbook.operators.joins import lookup, sieve
-from tillbook.operators.layout import z_order
+from tillbook.operators.layout import z_sort
 from tillbook.operators.rows import repeat_rows, stack
 from tillbook.plans.loading.months import rows_in
 from tillbook.plans.quality import gate
@@ -37,7 +37,7 @@ class ProductionTable(StoredTable):
         super().__init__(spark, location, SALE, partition_by=f"trunc({INVOICE_DATE}, 'month')")
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        ordered = rows.sortWithinPartitions(PARTITION, *z_order("customer_key", "salesperson_key"))
+        ordered = z_sort(rows, PARTITION, "customer_key", "salesperson_key")
         return ordered.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
 
 

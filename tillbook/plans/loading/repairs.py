@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import GateFailed, KeyViolation
-from tillbook.functions.dates import in_months
+from tillbook.functions.dates import in_months, outside_months
 from tillbook.operators.joins import upsert
-from tillbook.operators.keysets import BLOCK, key_words
-from tillbook.plans.loading.months import months_of, rows_in, rows_outside, with_month
+from tillbook.operators.keysets import BLOCK, flag_keys, key_words, keys_where
+from tillbook.plans.loading.months import rows_in, rows_outside, with_month
 from tillbook.plans.loading.production import (
     ProductionTable,
     closed_months,
@@ -23,10 +23,11 @@ from tillbook.plans.loading.production import (
     read_months,
 )
 from tillbook.plans.quality import gate
-from tillbook.plans.quality.drift import compare_rows
+from tillbook.plans.quality.drift import drifted_months
 from tillbook.session import side_by_side
 from tillbook.sources.schemas import INVOICE_DATE, SALE_COLUMNS, SALE_KEY
 from tillbook.sources.scratch import Scratch, settle
+from tillbook.sources.stored import REST, Snapshot
 
 LOADED = "LOADED"
 UNCHANGED, REFUSED, RESTATED = "UNCHANGED", "REFUSED", "RESTATED"
@@ -113,37 +114,48 @@ def backfill(source: DataFrame, production: ProductionTable) -> list[MonthOutcom
     return outcomes
 
 
-def merge_late_rows(source: DataFrame, production: ProductionTable) -> DataFrame:
-    """Upsert the source's sound rows of closed months; returns `sale_key` and `Action` of each.
+def _late_changes(source: DataFrame, production: Snapshot, scratch: Scratch) -> DataFrame:
+    """The usable source rows that production lacks, with `Action` and their `FormerDate` there.
 
-    A key under which the source has differing rows is left alone, and nothing is deleted.
+    Only drifted months are compared row by row. In any other closed month, a production row is
+    also a source row, so its key counts as disputed if it turns up in a drifted one.
     """
-    before = production.snapshot()
-    held = before.read()
+    drifted = drifted_months(source, production.read(), closed_months(production))
+    sent = rows_in(source, drifted).where(F.isnotnull(SALE_KEY))
+    others = source.where(F.isnull(INVOICE_DATE) | outside_months(INVOICE_DATE, drifted))
+    elsewhere = keys_where(key_words(SALE_KEY, Here=sent, There=others), "Here & There")
     whole_row = f"struct({', '.join(SALE_COLUMNS)})"
-    undisputed = (
-        source.where(F.isnotnull(SALE_KEY))
-        .groupBy(SALE_KEY)
+    held = production.read([*map(str, drifted), REST]).selectExpr(SALE_KEY, f"{whole_row} AS held")
+    differing = (
+        sent.groupBy(SALE_KEY)
         .agg(F.expr(f"min({whole_row}) AS sent"), F.expr(f"max({whole_row}) AS other"))
         .where("sent <=> other")
-    )
-    differing = (
-        undisputed.join(held.selectExpr(SALE_KEY, f"{whole_row} AS held"), SALE_KEY, "left")
+        .join(held, SALE_KEY, "left")
         .where("NOT (sent <=> held)")
         .selectExpr(
             "sent.*",
             "if(held IS NULL, 'INSERTED', 'UPDATED') AS Action",
             f"coalesce(held, sent).{INVOICE_DATE} AS FormerDate",
         )
+        .where(F.isnull(gate.row_defect()))
     )
-    usable = rows_in(differing, closed_months(before)).where(F.isnull(gate.row_defect()))
-    changes = Scratch(production.spark).spill(usable)
+    flagged = flag_keys(differing, SALE_KEY, scratch.sized(elsewhere), "Disputed")
+    return scratch.spill(flagged.where("NOT Disputed"))
+
+
+def merge_late_rows(source: DataFrame, production: ProductionTable) -> DataFrame:
+    """Upsert the source's sound rows of closed months; returns `sale_key` and `Action` of each.
+
+    A key under which the source has differing rows is left alone, and nothing is deleted.
+    """
+    before = production.snapshot()
+    changes = _late_changes(source, before, Scratch(production.spark))
     dates = changes.selectExpr(f"explode(array({INVOICE_DATE}, FormerDate)) AS {INVOICE_DATE}")
     touched, inserted, rows_before = side_by_side(
         production.spark,
         lambda: before.partitions_of(dates),
         changes.where("Action = 'INSERTED'").count,
-        held.count,
+        before.read().count,
     )
     if touched:
         merged = upsert(before.read(touched), changes, [SALE_KEY])
@@ -164,8 +176,7 @@ def restate_months(
     before = production.snapshot()
     held = before.read()
     months = [month for month in closed_months(before) if only is None or month in only]
-    compared = compare_rows(rows_in(source, months), read_months(before, months))
-    drifted = months_of(compared.where("SourceCopies != ProdCopies"))
+    drifted = drifted_months(source, read_months(before, months), months)
     figures = gate.gate_figures(with_month(rows_in(source, drifted)), ["MonthStart"])
     passed = figures.where("Passed AND NullSaleKeys = 0")
     sound = dict(passed.select("MonthStart", "Rows").collect())

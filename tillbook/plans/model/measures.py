@@ -96,7 +96,9 @@ def select_metric(rows: DataFrame, metrics: Sequence[str] = METRICS) -> DataFram
     if not metrics or set(metrics) - set(METRICS):
         raise ValueError(f"metrics must be among {METRICS}, not {metrics}")
     others = [name for name in rows.columns if name not in METRICS]
-    return rows.unpivot(others, list(metrics), "Metric", "Value")
+    pairs = ", ".join(f"'{metric}', {metric}" for metric in metrics)
+    # Unlike `unpivot`, a generator keeps the partitioning, which saves later windows a shuffle.
+    return rows.selectExpr(*others, f"stack({len(metrics)}, {pairs}) AS (Metric, Value)")
 
 
 def against_target(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from tillbook.operators.rows import stack
 from tillbook.plans.loading.months import months_of, rows_outside
 from tillbook.plans.model import dimensions, views
 from tillbook.plans.model.star import MODEL_TABLES, SalesModel, refresh_model
+from tillbook.session import side_by_side
 from tillbook.sources.inputs import Inputs, adopt
 from tillbook.sources.schemas import TIERS
 from tillbook.sources.scratch import workspace
@@ -31,12 +32,13 @@ def territory_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the SQL views over staging and production, and count the rows of each by name."""
     inputs = Inputs(spark, data_dir)
-    counts = []
-    for tier in ("staging", "prod"):
+
+    def publish(tier: str) -> DataFrame:
         names = views.publish_views(spark, tier, inputs.location(TIERS[tier]))
         found = views.row_counts({view: spark.table(name) for view, name in names.items()})
-        counts.append(found.select(F.lit(tier).alias("Tier"), "*"))
-    return stack(counts)
+        return found.select(F.lit(tier).alias("Tier"), "*")
+
+    return stack(side_by_side(spark, lambda: publish("staging"), lambda: publish("prod")))
 
 
 def refresh_kpi_after_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,4 @@
-"""How production has drifted from the source since its months were loaded.
-
-Both tiers are stacked and aggregated instead of joined: equal rows meet in one group, nulls and
-all, and a row that was sent a million times leaves each task once.
-"""
+"""How production has drifted from the source since its months were loaded."""
 
 from collections.abc import Collection
 from datetime import date
@@ -15,14 +11,28 @@ from tillbook.plans.loading.months import rows_in, with_month
 from tillbook.sources.schemas import REVENUE, SALE_COLUMNS, SALE_KEY
 
 
-def compare_rows(source: DataFrame, production: DataFrame) -> DataFrame:
-    """Each distinct row of either tier, with its `SourceCopies` and `ProdCopies`."""
-    both = source.selectExpr(*SALE_COLUMNS, "true AS InSource").union(
-        production.selectExpr(*SALE_COLUMNS, "false")
-    )
-    return both.groupBy(*SALE_COLUMNS).agg(
-        F.expr("count_if(InSource) AS SourceCopies"), F.expr("count_if(!InSource) AS ProdCopies")
+def _both_tiers(source: DataFrame, production: DataFrame, months: Collection[date]) -> DataFrame:
+    sent = source.selectExpr(*SALE_COLUMNS, "true AS InSource")
+    return with_month(rows_in(sent.union(production.selectExpr(*SALE_COLUMNS, "false")), months))
+
+
+def drifted_months(
+    source: DataFrame, production: DataFrame, months: Collection[date]
+) -> list[date]:
+    """Those of the months in which the two tiers do not have the same rows, oldest first.
+
+    No row is shuffled: a month agrees if its row counts do and the 128-bit fingerprints of all
+    its rows cancel under XOR. Production's rows are distinct, so repeats in the source cannot
+    cancel unnoticed. The fingerprint covers every column and which of them are null.
+    """
+    nulls = " + ".join(
+        f"if({name} IS NULL, {1 << place}, 0)" for place, name in enumerate(SALE_COLUMNS)
     )
+    halves = [f"xxhash64({seed}, {nulls}, {', '.join(SALE_COLUMNS)})" for seed in (1, 2)]
+    balances = ["sum(if(InSource, 1, -1))", *(f"bit_xor({half})" for half in halves)]
+    differs = F.expr(" OR ".join(f"{balance} != 0" for balance in balances))
+    compared = _both_tiers(source, production, months).groupBy("MonthStart").agg(differs)
+    return sorted(month for month, drifted in compared.collect() if drifted)
 
 
 def reconcile_by_month(source: DataFrame, production: DataFrame) -> DataFrame:
@@ -58,11 +68,20 @@ def reconcile_by_month(source: DataFrame, production: DataFrame) -> DataFrame:
 
 
 def changed_sales(source: DataFrame, production: DataFrame, months: Collection[date]) -> DataFrame:
-    """The sales of those months that were added LATE to the source, CHANGED or DELETED there."""
-    tiers = (rows_in(tier, months).where(F.isnotnull(SALE_KEY)) for tier in (source, production))
+    """The sales of those months that were added LATE to the source, CHANGED or DELETED there.
+
+    The drifted months of both tiers are stacked and aggregated instead of joined: equal rows meet
+    in one group, nulls and all, and a row that was sent a million times leaves each task once.
+    """
+    versions = (
+        _both_tiers(source, production, drifted_months(source, production, months))
+        .where(F.isnotnull(SALE_KEY))
+        .groupBy(*SALE_COLUMNS)
+        .agg(F.expr("count_if(InSource) SourceCopies"), F.expr("count_if(!InSource) ProdCopies"))
+    )
     surplus = f"if(ProdCopies = 0, {REVENUE}, if(SourceCopies = 0, -{REVENUE}, NULL))"
     sales = (
-        with_month(compare_rows(*tiers))
+        with_month(versions)
         .groupBy("MonthStart", F.col(SALE_KEY).alias("SaleKey"))
         .agg(
             F.expr("count_if(SourceCopies > 0) AS SourceVersions"),

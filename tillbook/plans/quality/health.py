@@ -100,6 +100,25 @@ def health_by_month(sales: DataFrame) -> DataFrame:
     return figures.join(duplicates, "MonthStart", "left").fillna(0).select("*", month_verdict())
 
 
+def month_completeness(sales: DataFrame) -> DataFrame:
+    """How much of each month has sales. A month should run from its first day to its last.
+
+    `Status` is PARTIAL if it does not, GAPS if days in between have no sale, and else COMPLETE.
+    """
+    days = sales.where(F.isnotnull(INVOICE_DATE)).groupBy(INVOICE_DATE).count()
+    months = with_month(days).groupBy("MonthStart")
+    return months.agg(
+        F.expr("sum(count) AS RowCount"),
+        F.expr(f"min({INVOICE_DATE}) AS FirstInvoiceDate"),
+        F.expr(f"max({INVOICE_DATE}) AS LastInvoiceDate"),
+        F.expr("day(last_day(MonthStart)) - count(*) AS DaysWithoutSales"),
+    ).selectExpr(
+        "*",
+        """CASE WHEN FirstInvoiceDate > MonthStart OR LastInvoiceDate < last_day(MonthStart)
+                THEN 'PARTIAL' WHEN DaysWithoutSales > 0 THEN 'GAPS' ELSE 'COMPLETE' END Status""",
+    )
+
+
 def describe_columns(
     spark: SparkSession, schemas: Mapping[str, StructType], production: StructType
 ) -> DataFrame:

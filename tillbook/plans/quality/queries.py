@@ -32,6 +32,14 @@ def gate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.health_by_month(Inputs(spark, data_dir).table("source_sale"))
 
 
+def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each month of each tier runs from first day to last, since loading it closes it."""
+    return stack(
+        health.month_completeness(sales).selectExpr(f"'{tier}' AS Tier", "*")
+        for tier, sales in Inputs(spark, data_dir).tiers().items()
+    )
+
+
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale keys of the backlog that are null, repeated or already in production."""
     inputs = Inputs(spark, data_dir)

@@ -37,6 +37,12 @@ def secured_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return territories.top_customers_by_user(model, _access(spark, data_dir))
 
 
+def territory_access_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The territories that no manager sees, and the grants that match no territory."""
+    model = SalesModel.over_inputs(spark, data_dir)
+    return territories.access_review(model, _access(spark, data_dir))
+
+
 def hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's path from the top of the hierarchy, with loops and broken chains flagged."""
     return teams.hierarchy_paths(SalesModel.over_inputs(spark, data_dir).table("dim_employee"))
@@ -54,6 +60,11 @@ def hierarchy_rows(
     return teams.apply_hierarchy_policy(SalesModel.over_inputs(spark, data_dir), login).sales
 
 
+def revenue_by_hierarchy_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales under each top of the hierarchy, and those that broken chains hide from it."""
+    return teams.revenue_by_branch(SalesModel.over_inputs(spark, data_dir))
+
+
 def team_revenue_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly revenue and targets rolled up the management hierarchy."""
     return teams.team_revenue_vs_target(SalesModel.over_inputs(spark, data_dir))

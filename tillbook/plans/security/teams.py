@@ -38,12 +38,18 @@ def hierarchy_closure(employees: DataFrame) -> DataFrame:
     return pairs.select("AncestorKey", "DescendantKey", "Distance")
 
 
-def viewers(employees: DataFrame) -> DataFrame:
-    """Each `Login` with each `SalespersonKey` that it may see, once even if the login is shared."""
-    logins = employees.selectExpr("EmployeeKey AS AncestorKey", "Login")
-    pairs = lookup(hierarchy_closure(employees), logins, "AncestorKey", spread="DescendantKey")
-    named = pairs.where("Login IS NOT NULL")
-    return named.selectExpr("Login", "DescendantKey AS SalespersonKey").distinct()
+def viewers(employees: DataFrame, people: DataFrame | None = None) -> DataFrame:
+    """Each `Login` with each `SalespersonKey` that it may see, once even if the login is shared.
+
+    Given `people`, a frame with each `SalespersonKey` once, only they appear, with their columns.
+    """
+    chains = management_chains(employees).selectExpr("EmployeeKey AS SalespersonKey", "Chain")
+    if people is not None:
+        chains = chains.join(people, "SalespersonKey")
+    above = chains.withColumn("EmployeeKey", F.explode("Chain")).drop("Chain")
+    logins = employees.select("EmployeeKey", "Login")
+    pairs = lookup(above, logins, "EmployeeKey", spread="SalespersonKey")
+    return pairs.where("Login IS NOT NULL").drop("EmployeeKey").distinct()
 
 
 def apply_hierarchy_policy(model: SalesModel, login: str) -> SalesModel:
@@ -88,9 +94,29 @@ def team_revenue_vs_target(model: SalesModel) -> DataFrame:
     return cards.withColumn("Status", attainment_status())
 
 
+def revenue_by_branch(model: SalesModel) -> DataFrame:
+    """Sales by the top of their seller's chain: why the chief's report is not the company's total.
+
+    `TopKey` is the root of an OK branch, and the employee with the unknown manager of an ORPHAN
+    one. All sales in or below loops share one CYCLE row, and those of no known employee are
+    UNASSIGNED.
+    """
+    tops = management_chains(model.table("dim_employee")).selectExpr(
+        "EmployeeKey AS SalespersonKey",
+        "Status",
+        "if(Status = 'CYCLE', NULL, element_at(Chain, -1)) AS TopKey",
+    )
+    people = model.totals(["SalespersonKey"], "Transactions", "Revenue")
+    return (
+        people.join(tops, "SalespersonKey", "left")
+        .groupBy(F.expr("coalesce(Status, 'UNASSIGNED') AS Status"), "TopKey")
+        .agg(F.expr("count(SalespersonKey) AS Salespeople"), *measures("Transactions", "Revenue"))
+    )
+
+
 def ranking_by_viewer(model: SalesModel) -> DataFrame:
     """The salesperson ranking of every login, over only the people whom that login may see."""
     revenue = model.totals(["SalespersonKey"], "Revenue")
-    seen = viewers(model.table("dim_employee")).join(revenue, "SalespersonKey")
+    seen = viewers(model.table("dim_employee"), revenue)
     seen = settle(seen.select("Login", "SalespersonKey", "Revenue"))
     return rank_within(seen, ["Login"], "SalespersonKey", "Revenue", "RevenueRank")

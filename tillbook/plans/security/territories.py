@@ -11,7 +11,8 @@ from tillbook.functions.money import total
 from tillbook.functions.text import clean, principal
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import top_within
-from tillbook.plans.model.measures import totals
+from tillbook.operators.rows import stack
+from tillbook.plans.model.measures import measures, totals
 from tillbook.plans.model.star import SalesModel
 
 # The users and the role that the policy never restricts.
@@ -82,6 +83,29 @@ def visibility_by_user(model: SalesModel, access: DataFrame) -> DataFrame:
     )
 
 
+def access_review(model: SalesModel, access: DataFrame) -> DataFrame:
+    """Each territory's cities, sales and ordinary users, to find holes in the grants.
+
+    `Status` is UNKNOWN_TERRITORY for a grant that matches no city, ADMIN_ONLY for a territory
+    that no ordinary user sees, and else COVERED.
+    """
+    parts = [
+        model.totals(["Territory"], "Transactions", "Revenue"),
+        model.table("dim_city").select("Territory", "CityKey"),
+        user_scopes(access).selectExpr("UserName", "explode(Scopes) AS Territory"),
+    ]
+    territories = stack(parts).where(f"NOT Territory <=> '{EVERYTHING}'").groupBy("Territory")
+    return territories.agg(
+        F.expr("count(CityKey) AS Cities"),
+        F.expr("count(UserName) AS Users"),
+        *measures("Transactions", "Revenue"),
+    ).selectExpr(
+        "*",
+        """CASE WHEN Users = 0 THEN 'ADMIN_ONLY' WHEN Cities = 0 THEN 'UNKNOWN_TERRITORY'
+                ELSE 'COVERED' END AS Status""",
+    )
+
+
 def top_customers_by_user(model: SalesModel, access: DataFrame, count: int = 20) -> DataFrame:
     """Each user's best customers by the revenue that the policy lets that user see.
 

@@ -6,9 +6,11 @@ only when a small numbered manifest names that folder::
     <table>/data/load-<id>/part=<partition>/*.parquet
     <table>/_published/00000007.json
 
-A job that stops before its manifest has changed nothing for readers. Of two jobs that start
-from the same manifest, only one can create the next. Published files are never rewritten or
-removed, so a running reader keeps a consistent table.
+A job that stops before its manifest has changed nothing for readers, and a job that finds the
+next manifest already there is refused. (Where a rename may overwrite, as on local disks and
+object stores, two jobs that publish in the same instant can miss each other; schedule one writer
+per table.) Published files are never rewritten or removed, so a running reader keeps a
+consistent table.
 """
 
 import json
@@ -166,16 +168,16 @@ class Snapshot:
 
     def in_partitions(self, partitions: Iterable[str]) -> Column:
         """Whether a row belongs in one of the partitions."""
-        listed = ", ".join(f"'{part}'" for part in sorted(partitions))
-        return F.expr(f"{self._partition_sql()} IN ({listed})" if listed else "false")
+        value, wanted = self.manifest.partition_by or "NULL", set(partitions)
+        tests = [f"{value} IS NULL"] if REST in wanted else []
+        if named := sorted(wanted - {REST}):
+            tests.append(f"{value} IN ({', '.join(map(repr, named))})")
+        return F.expr(" OR ".join(tests) or "false")
 
     def has_batch(self, batch: Mapping[str, int]) -> bool:
         """Whether a stream's micro-batch is in the table already, as after a restart."""
         return all(self.manifest.batches.get(name, -1) >= last for name, last in batch.items())
 
-    def _partition_sql(self) -> str:
-        return f"coalesce(cast({self.manifest.partition_by or 'NULL'} AS string), '{REST}')"
-
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which these rows belong."""
         if self.manifest.partition_by is None:
@@ -224,7 +226,8 @@ class Snapshot:
         if self.manifest.partition_by is None:
             self.table.writer(rows).parquet((folder / f"{PARTITION}={REST}").uri)
         else:
-            writer = self.table.writer(rows.withColumn(PARTITION, F.expr(self._partition_sql())))
+            partition = F.expr(f"coalesce(string({self.manifest.partition_by}), '{REST}')")
+            writer = self.table.writer(rows.withColumn(PARTITION, partition))
             writer.partitionBy(PARTITION).parquet(folder.uri)
         added = {
             name.partition("=")[2]: f"data/{folder.name}/{name}"
