@@ -2,10 +2,10 @@
 
 import pytest
 
-from tests.builders import add_file, keys_of, sale, write_inputs
+from tests.builders import add_file, day, keys_of, sale, write_inputs
 from tillbook.catalog import all_queries
 from tillbook.cli import main
-from tillbook.sources.inputs import read_tier
+from tillbook.sources.inputs import Inputs, read_tier
 from tillbook.sources.stored import StoredTable
 
 
@@ -32,6 +32,20 @@ def test_a_query_is_written_to_a_folder(spark, run, tmp_path):
     assert keys_of(spark.read.parquet(str(tmp_path / "output")), "SaleKey") == [7]
 
 
+def test_an_export_is_imported_by_its_headers_and_bad_values_fail(spark, run, tmp_path):
+    export, header = tmp_path / "export", "Target Revenue,Note,Seller,TargetDate"
+    command = "import revenue_target --rename Seller=salesperson_key"
+    export.write_text(f'{header}\n12.50,"a ""b"", c",3,2020-01-15\n,,,2020-02-01\n')
+    assert run("import revenue_target", "export", "data") == 7
+    assert run(command, "export", "data") == 0
+    # The amount is corrupted on purpose, for the test.
+    export.write_text(f"{header}\nlots,,3,2020-01-15\n")
+    with pytest.raises(Exception, match="not a valid target_revenue: lots"):
+        run(command, "export", "data")
+    imported = Inputs(spark, tmp_path / "data").table("revenue_target").collect()
+    assert imported == [(3, day("2020-01-15"), 12.5), (None, day("2020-02-01"), None)]
+
+
 def test_the_monthly_routine(spark, run, tmp_path, capsys):
     tiers = ("source", "staging", "production")
     add_file(tmp_path / "source", [sale(1, "2020-01-01")])
@@ -59,17 +73,20 @@ def test_the_monthly_routine(spark, run, tmp_path, capsys):
 @pytest.mark.parametrize(
     "command, locations, result, rows",
     [
-        ("stream-load", "source production quarantine", "production", 2),
-        ("stream-health", "source output", "output", 2),
-        ("stream-late", "source production output", "output", 1),
-        ("stream-bridge", "source production output", "output", 1),
-        ("stream-totals", "data production output", "output", 1),
-        ("stream-targets", "data production output", "output", 1),
+        ("restate", "source production", "production", 1),
+        ("merge-customers", "data output", "output", 1),
+        ("refresh-kpi --years 2020", "production output", "output", 1),
+        ("stream-load", "source production quarantine checkpoint", "production", 2),
+        ("stream-health", "source output checkpoint", "output", 2),
+        ("stream-late", "source production output checkpoint", "output", 1),
+        ("stream-bridge", "source production output checkpoint", "output", 1),
+        ("stream-totals", "data production output checkpoint", "output", 1),
+        ("stream-targets", "data production output checkpoint", "output", 1),
     ],
 )
-def test_stream_commands(spark, run, tmp_path, command, locations, result, rows):
-    write_inputs(tmp_path / "data", prod_sale=[sale(1, "2020-01-01")])
+def test_commands_that_keep_a_table(spark, run, tmp_path, command, locations, result, rows):
+    write_inputs(tmp_path / "data", prod_sale=[sale(1, "2020-01-01")], customer_extract=[(1, 1)])
     add_file(tmp_path / "source", [sale(2, "2020-01-02"), sale(3, "2020-02-01")])
     assert run("adopt", "production", sales="data/prod_sale.parquet") == 0
-    assert run(command, *locations.split(), "checkpoint") == 0
+    assert run(command, *locations.split()) == 0
     assert StoredTable(spark, tmp_path / result).read().count() == rows

@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import day
 from tillbook.catalog import all_queries
-from tillbook.plans.loading.months import rows_in
+from tillbook.plans.months import rows_in
 from tillbook.sources.inputs import Inputs
 
 

@@ -22,12 +22,14 @@ from tillbook.plans.loading.production import (
 )
 from tillbook.plans.loading.promotion import Promotion, promote
 from tillbook.plans.loading.warehouse import Cycle, Warehouse
+from tillbook.plans.model import dimensions, views
 from tillbook.plans.model.star import SalesModel, refresh_model
 from tillbook.plans.quality.health import HealthCheck, check_health
 from tillbook.plans.reports.refresh import refresh_report
 from tillbook.session import build_session
-from tillbook.sources.inputs import adopt, read_tier
-from tillbook.sources.schemas import SALE
+from tillbook.sources.exports import conform
+from tillbook.sources.inputs import Inputs, adopt, read_tier
+from tillbook.sources.schemas import SALE, SCHEMAS
 from tillbook.sources.stored import StoredTable
 from tillbook.streaming import health, loading, reports
 from tillbook.streaming.feed import SaleFeed
@@ -42,9 +44,11 @@ EXIT_CODES = {
     errors.SchemaMismatch: 7,
     errors.ConcurrentPublish: 8,
 }
+FORMATS = ("parquet", "csv", "json")
 LOCATIONS = {
     "data": "the folder of input tables, each under <name>.parquet",
     "sales": "sales in Parquet or in a stored table",
+    "export": "the exported files",
     "source": "the source tier",
     "staging": "the staging table",
     "production": "the production table",
@@ -79,6 +83,10 @@ def _report_cycles(cycles: Sequence[Cycle]) -> None:
         _report_promotion(cycle.promotion)
 
 
+def _pairs(assignments: Sequence[str]) -> dict[str, str]:
+    return dict(assignment.partition("=")[::2] for assignment in assignments)
+
+
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.source, args.staging, args.production)
 
@@ -101,6 +109,16 @@ def _health(spark: SparkSession, args: Arguments) -> None:
     _report_health(check_health(spark, args.sales, args.sales))
 
 
+def _import(spark: SparkSession, args: Arguments) -> None:
+    """Add a database export to one of the input tables."""
+    location = Inputs(spark, args.data).location(args.table)
+    if StoredTable(spark, location).exists():
+        raise errors.TillbookError(f"{location} is a stored table, which only its jobs may change")
+    export = spark.read.load(args.export, args.format, header=True, escape='"')
+    rows = conform(export.withColumnsRenamed(_pairs(args.rename)), SCHEMAS[args.table])
+    rows.write.parquet(location, mode="append")
+
+
 def _adopt(spark: SparkSession, args: Arguments) -> None:
     """Start production from existing Parquet sales, without copying them."""
     adopt(ProductionTable(spark, args.production), args.sales)
@@ -159,6 +177,21 @@ def _restate(spark: SparkSession, args: Arguments) -> None:
         print(f"{month:%Y-%m} {status}")
 
 
+def _merge_customers(spark: SparkSession, args: Arguments) -> None:
+    """Merge the customer export into a stored dimension, which starts as the input's."""
+    inputs, table = Inputs(spark, args.data), dimensions.customer_table(spark, args.output)
+    if not table.exists():
+        adopt(table, inputs.location("dim_customer"))
+    changes = dimensions.upsert_customers(table, inputs.table("customer_extract"))
+    _show(changes.groupBy("Action").count())
+
+
+def _refresh_kpi(spark: SparkSession, args: Arguments) -> None:
+    """Store the salesperson KPIs of some years, or of all."""
+    table, production = views.kpi_table(spark, args.output), read_tier(spark, args.production)
+    views.refresh_kpi(table, production, args.years, keyed=True)
+
+
 def _refresh_model(spark: SparkSession, args: Arguments) -> None:
     """Store the star schema, from production and the other input tables."""
     refresh_model(spark, args.data, args.model, args.production)
@@ -211,6 +244,7 @@ def _stream_targets(spark: SparkSession, args: Arguments) -> None:
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "query": (_query, "data"),
     "health": (_health, "sales"),
+    "import": (_import, "export data"),
     "adopt": (_adopt, "sales production"),
     "lay-out": (_lay_out, "sales production"),
     "initial-load": (_initial_load, "source production quarantine"),
@@ -221,6 +255,8 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "backfill": (_backfill, "source production"),
     "merge-late": (_merge_late, "source production"),
     "restate": (_restate, "source production"),
+    "merge-customers": (_merge_customers, "data output"),
+    "refresh-kpi": (_refresh_kpi, "production output"),
     "refresh-model": (_refresh_model, "data production model"),
     "refresh-report": (_refresh_report, "model output"),
     "stream-load": (_stream_load, "source production quarantine checkpoint"),
@@ -245,8 +281,14 @@ def _parser() -> argparse.ArgumentParser:
         if name == "query":
             command.add_argument("name", choices=all_queries(), metavar="name")
             command.add_argument("--output", help="a new folder for the whole result")
-            command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+            command.add_argument("--format", choices=FORMATS, default="parquet")
             command.add_argument("--show", type=int, default=20, help="the rows to print")
+        if name == "import":
+            command.add_argument("table", choices=SCHEMAS)
+            command.add_argument("--format", choices=FORMATS, default="csv")
+            command.add_argument("--rename", action="append", default=[], metavar="HEADER=COLUMN")
+        if name == "refresh-kpi":
+            command.add_argument("--years", type=int, nargs="+", help="the years that changed")
         if name.startswith("stream-"):
             command.add_argument("--files-per-batch", type=int)
             command.add_argument("--interval", help="keep running, with a batch this often")
@@ -262,10 +304,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
-    settings = dict(setting.partition("=")[::2] for setting in args.conf)
     job, _ = COMMANDS[args.command]
     try:
-        job(build_session(args.master, settings), args)
+        job(build_session(args.master, _pairs(args.conf)), args)
     except errors.TillbookError as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return EXIT_CODES.get(type(error), 1)

@@ -27,11 +27,6 @@ def bit_sql(key: str) -> str:
     return f"shiftleft(1L, cast(coalesce({key}, 0) & {2**BLOCK_BITS - 1} AS int))"
 
 
-def has_key(word: str, key: str) -> Column:
-    """Whether the word of the key's block has the key; false if the word is null."""
-    return F.expr(f"coalesce({word} & {bit_sql(key)}, 0) != 0")
-
-
 def key_words(key: str, by: Sequence[str] = (), **sets: DataFrame) -> DataFrame:
     """One row per `Block` and value of `by`, with a word for each named frame's non-null keys."""
     bit = F.expr(bit_sql(key))
@@ -48,8 +43,18 @@ def keys_where(words: DataFrame, bits: str) -> DataFrame:
     return words.selectExpr(BLOCK, f"{bits} AS Word").where("Word != 0")
 
 
-def flag_keys(rows: DataFrame, key: str, keys: DataFrame, flag: str) -> DataFrame:
-    """Add whether each row's key is in a set from `keys_where`."""
-    # Copies of a row differ only in the partition they were read in, which a retry does not change.
-    matched = lookup(rows.select("*", block_of(key)), keys, BLOCK, spread=F.spark_partition_id())
-    return matched.withColumn(flag, has_key("Word", key)).drop(BLOCK, "Word")
+def flag_keys(
+    rows: DataFrame, key: str, keys: DataFrame, flag: str, distinct: bool = False
+) -> DataFrame:
+    """Add whether each row's key is in a set from `keys_where`.
+
+    Rows whose keys are `distinct` number 64 to a block at most, and need no guard against skew.
+    """
+    placed = rows.select("*", block_of(key))
+    if distinct:
+        matched = placed.join(keys, BLOCK, "left")
+    else:
+        # Copies of a row differ only in the partition that reads them, which a retry keeps.
+        matched = lookup(placed, keys, BLOCK, spread=F.spark_partition_id())
+    found = F.expr(f"coalesce(Word & {bit_sql(key)}, 0) != 0")
+    return matched.withColumn(flag, found).drop(BLOCK, "Word")

@@ -12,7 +12,7 @@ from tillbook.functions.dates import month_start
 from tillbook.operators.joins import lookup, sieve
 from tillbook.operators.layout import z_sort
 from tillbook.operators.rows import repeat_rows, stack
-from tillbook.plans.loading.months import rows_in
+from tillbook.plans.months import rows_in
 from tillbook.plans.quality import gate
 from tillbook.plans.quality.health import HealthCheck, check_health
 from tillbook.plans.quality.keys import repeated_keys

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import KeyViolation, LoadRefused
-from tillbook.plans.loading.months import rows_in, with_month
 from tillbook.plans.loading.production import ProductionTable, closed_months
+from tillbook.plans.months import rows_in, with_month
 from tillbook.plans.quality import gate
 from tillbook.session import side_by_side
 from tillbook.sources.schemas import SALE_KEY

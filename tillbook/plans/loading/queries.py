@@ -1,7 +1,6 @@
 """Load jobs over a folder of input tables, each returning a report read back from what it wrote.
 
-They run on a trial warehouse in a fresh workspace. Its production table adopts `prod_sale`
-without copying it, so the inputs are never changed and a run writes only what it loads.
+They work on `Warehouse.trial`, so the inputs are never changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import in_months
 from tillbook.functions.money import total
 from tillbook.operators.rows import literal_rows, stack
-from tillbook.plans.loading import months, repairs
+from tillbook.plans import months
+from tillbook.plans.loading import repairs
 from tillbook.plans.loading.production import (
     ProductionTable,
     initial_load,
@@ -23,8 +23,7 @@ from tillbook.plans.loading.warehouse import Warehouse
 from tillbook.plans.model.measures import sale_lines, totals_at
 from tillbook.plans.model.views import standard_columns, standardize_sales
 from tillbook.plans.quality.gate import gate_figures
-from tillbook.plans.reports.territories import refresh_after_load
-from tillbook.sources.inputs import Inputs, adopt
+from tillbook.sources.inputs import Inputs
 from tillbook.sources.schemas import REVENUE, SALE_KEY
 from tillbook.sources.scratch import workspace
 
@@ -33,17 +32,6 @@ STAGED_MESSAGE = "Run sp_PromoteDEVtoPROD to promote to PROD."
 PROMOTED_MESSAGE = "Incremental promotion complete."
 
 
-def _trial_warehouse(spark: SparkSession, data_dir: str, staged: bool = False) -> Warehouse:
-    inputs, folder = Inputs(spark, data_dir), workspace(spark, "warehouse")
-    warehouse = Warehouse(
-        spark, inputs.location("source_sale"), f"{folder}/staging", f"{folder}/production"
-    )
-    adopt(warehouse.production, inputs.location("prod_sale"))
-    if staged:
-        adopt(warehouse.staging, inputs.location("staging_sale"))
-    return warehouse
-
-
 def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog: the source months that production lacks, in the order they would load."""
     inputs = Inputs(spark, data_dir)
@@ -59,7 +47,7 @@ def pending_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the newest month that production lacks into staging, and report what staging holds."""
-    warehouse = _trial_warehouse(spark, data_dir, staged=True)
+    warehouse = Warehouse.trial(spark, data_dir, staged=True)
     staged = warehouse.stage_latest_month()
     month = F.lit(staged.month and str(staged.month)).cast("date")
     return warehouse.staging.read().select(
@@ -75,7 +63,7 @@ def stage_latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promote_new_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote staging's new months behind the gate, all or none, and report the outcome."""
-    warehouse = _trial_warehouse(spark, data_dir, staged=True)
+    warehouse = Warehouse.trial(spark, data_dir, staged=True)
     record = attempt_promotion(warehouse.staging.read(), warehouse.production)
     return warehouse.production.read().select(
         F.lit(record.status).alias("Status"),
@@ -90,7 +78,7 @@ def promote_new_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_load_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage and promote one month, and show production's months afterwards."""
-    warehouse = _trial_warehouse(spark, data_dir)
+    warehouse = Warehouse.trial(spark, data_dir)
     cycle = warehouse.run_cycle()
     loaded_now = F.coalesce(in_months("MonthStart", cycle.loaded_months), F.lit(False))
     return months.month_totals(warehouse.production.read()).withColumns(
@@ -100,7 +88,7 @@ def monthly_load_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drain_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run monthly cycles until production is up to date or one fails; one row per cycle."""
-    cycles = _trial_warehouse(spark, data_dir).drain_backlog()
+    cycles = Warehouse.trial(spark, data_dir).drain_backlog()
     return literal_rows(
         spark,
         (
@@ -125,7 +113,7 @@ def resume_interrupted_promotion(spark: SparkSession, data_dir: str) -> DataFram
     Each step opens the tables anew by location, as a restarted job would, and each row is what
     a reader of production sees after that step.
     """
-    warehouse = _trial_warehouse(spark, data_dir, staged=True)
+    warehouse = Warehouse.trial(spark, data_dir, staged=True)
     locations = warehouse.source, warehouse.staging.root.uri, warehouse.production.root.uri
     steps = {
         "BEFORE": None,
@@ -153,13 +141,6 @@ def resume_interrupted_promotion(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def load_and_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole monthly run: load one month, then store fresh yearly territory figures."""
-    warehouse = _trial_warehouse(spark, data_dir)
-    _, report = refresh_after_load(warehouse, data_dir, workspace(spark, "territory-years"))
-    return report
-
-
 def prepare_production_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store production laid out for lookups, and total it by date, customer and salesperson."""
     production = ProductionTable(spark, workspace(spark, "production"))
@@ -189,7 +170,7 @@ def initial_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFram
 
 def backfill_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole backlog at once, passing over refused months; one row per month."""
-    warehouse = _trial_warehouse(spark, data_dir)
+    warehouse = Warehouse.trial(spark, data_dir)
     outcomes = repairs.backfill(warehouse.read_source(), warehouse.production)
     judged = literal_rows(
         spark,
@@ -206,7 +187,7 @@ def backfill_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert late and corrected sales into closed months, and show every production row's fate."""
-    warehouse = _trial_warehouse(spark, data_dir)
+    warehouse = Warehouse.trial(spark, data_dir)
     changes = repairs.merge_late_rows(warehouse.read_source(), warehouse.production)
     shown = (
         SALE_KEY,
@@ -223,7 +204,7 @@ def merge_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restate_closed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the closed months that differ from the source; one row per month, before and after."""
-    warehouse = _trial_warehouse(spark, data_dir)
+    warehouse = Warehouse.trial(spark, data_dir)
 
     def figures(when: str) -> DataFrame:
         return months.month_totals(warehouse.production.read()).selectExpr(

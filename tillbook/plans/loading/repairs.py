@@ -15,13 +15,13 @@ from tillbook.errors import GateFailed, KeyViolation
 from tillbook.functions.dates import in_months, outside_months
 from tillbook.operators.joins import upsert
 from tillbook.operators.keysets import BLOCK, flag_keys, key_words, keys_where
-from tillbook.plans.loading.months import rows_in, rows_outside, with_month
 from tillbook.plans.loading.production import (
     ProductionTable,
     closed_months,
     gather_months,
     read_months,
 )
+from tillbook.plans.months import rows_in, rows_outside, with_month
 from tillbook.plans.quality import gate
 from tillbook.plans.quality.drift import drifted_months
 from tillbook.session import side_by_side
@@ -139,7 +139,7 @@ def _late_changes(source: DataFrame, production: Snapshot, scratch: Scratch) ->
         )
         .where(F.isnull(gate.row_defect()))
     )
-    flagged = flag_keys(differing, SALE_KEY, scratch.sized(elsewhere), "Disputed")
+    flagged = flag_keys(differing, SALE_KEY, elsewhere, "Disputed", distinct=True)
     return scratch.spill(flagged.where("NOT Disputed"))
 
 

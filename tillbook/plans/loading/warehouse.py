@@ -5,11 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans.loading.months import latest_missing_month, rows_in
 from tillbook.plans.loading.production import ProductionTable, closed_months
 from tillbook.plans.loading.promotion import NO_OP, SUCCESS, Promotion, attempt_promotion, promote
-from tillbook.sources.inputs import read_tier
+from tillbook.plans.months import latest_missing_month, rows_in
+from tillbook.sources.inputs import Inputs, adopt, read_tier
 from tillbook.sources.schemas import SALE
+from tillbook.sources.scratch import workspace
 from tillbook.sources.stored import StoredTable
 
 
@@ -54,6 +55,19 @@ class Warehouse:
         self.staging = StoredTable(spark, staging, SALE)
         self.production = ProductionTable(spark, production)
 
+    @classmethod
+    def trial(cls, spark: SparkSession, data_dir: str, staged: bool = False) -> "Warehouse":
+        """A copy of a folder's tiers in a fresh workspace; its staging is empty unless `staged`.
+
+        The copy adopts the original files, so it costs only what is then loaded into it.
+        """
+        inputs, folder = Inputs(spark, data_dir), workspace(spark, "warehouse")
+        trial = cls(spark, inputs.location("source_sale"), f"{folder}/staging", f"{folder}/prod")
+        adopt(trial.production, inputs.location("prod_sale"))
+        if staged:
+            adopt(trial.staging, inputs.location("staging_sale"))
+        return trial
+
     def read_source(self) -> DataFrame:
         return read_tier(self.spark, self.source)
 

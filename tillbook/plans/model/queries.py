@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
 from tillbook.operators.rows import stack
-from tillbook.plans.loading.months import months_of, rows_outside
 from tillbook.plans.model import dimensions, views
 from tillbook.plans.model.star import MODEL_TABLES, SalesModel, refresh_model
+from tillbook.plans.months import months_of, rows_outside
 from tillbook.session import side_by_side
 from tillbook.sources.inputs import Inputs, adopt
 from tillbook.sources.schemas import TIERS

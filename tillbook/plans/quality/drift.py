@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
-from tillbook.plans.loading.months import rows_in, with_month
+from tillbook.plans.months import rows_in, with_month
 from tillbook.sources.schemas import REVENUE, SALE_COLUMNS, SALE_KEY
 
 

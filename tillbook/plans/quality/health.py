@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tillbook.functions.money import total_or_null
 from tillbook.functions.status import pass_fail
 from tillbook.operators.rows import literal_rows
-from tillbook.plans.loading.months import with_month
+from tillbook.plans.months import with_month
 from tillbook.plans.quality.keys import repeated_keys
 from tillbook.sources.inputs import read_tier
 from tillbook.sources.schemas import INVOICE_DATE, REVENUE, column_types

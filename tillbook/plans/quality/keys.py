@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
 from tillbook.operators.joins import sieve
-from tillbook.operators.keysets import BLOCK, block_of, has_key, key_words
+from tillbook.operators.keysets import flag_keys, key_words, keys_where
 from tillbook.operators.rows import stack
-from tillbook.plans.loading.months import with_month
+from tillbook.plans.months import with_month
 from tillbook.sources.schemas import INVOICE_DATE, REVENUE, SALE_COLUMNS, SALE_KEY
 from tillbook.sources.scratch import Scratch
 
@@ -26,12 +26,11 @@ def key_violations(batch: DataFrame, production: DataFrame) -> DataFrame:
         F.expr(f"min({INVOICE_DATE}) AS FirstInvoiceDate"),
         F.expr(f"max({INVOICE_DATE}) AS LastInvoiceDate"),
     )
+    held = keys_where(key_words(SALE_KEY, Held=production), "Held")
     violations = f"""array(if({SALE_KEY} IS NULL, 'NULL_KEY', if(BatchRows > 1, 'REPEATED', NULL)),
                            if(Taken, 'IN_PRODUCTION', NULL))"""
     return (
-        keys.select("*", block_of(SALE_KEY))
-        .join(key_words(SALE_KEY, Held=production), BLOCK, "left")
-        .withColumn("Taken", has_key("Held", SALE_KEY))
+        flag_keys(keys, SALE_KEY, held, "Taken", distinct=True)
         .selectExpr(
             f"{SALE_KEY} AS SaleKey",
             f"explode({violations}) AS Violation",

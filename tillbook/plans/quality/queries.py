@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.rows import stack
-from tillbook.plans.loading.months import months_of, rows_outside
+from tillbook.plans.months import months_of, rows_outside
 from tillbook.plans.quality import drift, health, keys
 from tillbook.sources.inputs import Inputs, stored_schema
 from tillbook.sources.schemas import TIERS

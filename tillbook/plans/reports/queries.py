@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.rows import stack
+from tillbook.plans.loading.warehouse import Warehouse
 from tillbook.plans.model.star import SalesModel
 from tillbook.plans.model.views import standardize_sales
 from tillbook.plans.reports import (
     forecasts,
+    monthly_run,
     overview,
     pages,
     products,
@@ -197,6 +199,13 @@ def approx_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_and_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole monthly run: load one month, then store fresh yearly territory figures."""
+    warehouse, location = Warehouse.trial(spark, data_dir), workspace(spark, "territory-years")
+    _, report = monthly_run.refresh_after_load(warehouse, data_dir, location)
+    return report
+
+
 def full_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all five pages for every viewer, and list the points and totals of each visual."""
     model = SalesModel.over_inputs(spark, data_dir)

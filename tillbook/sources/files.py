@@ -32,10 +32,14 @@ class Location:
         system, path = self._open()
         return system.isFile(path)
 
-    def modified(self) -> int:
-        """The time of the last change in milliseconds; 0 where the file system keeps none."""
+    def stamp(self) -> tuple[int, int] | None:
+        """The time of the last change and the size; None for the folders of an object store."""
         system, path = self._open()
-        return system.getFileStatus(path).getModificationTime() if system.exists(path) else 0
+        if not system.exists(path):
+            return None
+        status = system.getFileStatus(path)
+        stamp = status.getModificationTime(), status.getLen()
+        return stamp if any(stamp) else None
 
     def names(self) -> list[str]:
         """The sorted names in the folder; none if there is no such folder."""

@@ -13,14 +13,14 @@ from tillbook.sources.stored import StoredTable
 
 
 @lru_cache(maxsize=64)
-def _parquet_schema(spark: SparkSession, location: str, modified: int) -> StructType:
+def _parquet_schema(spark: SparkSession, location: str, stamp: tuple[int, int]) -> StructType:
     return spark.read.parquet(location).schema
 
 
 def parquet_schema(spark: SparkSession, location: str) -> StructType:
     """The columns of a Parquet dataset. Finding them is a Spark job, run once per change."""
-    if modified := Location(spark, location).modified():
-        return _parquet_schema(spark, location, modified)
+    if stamp := Location(spark, location).stamp():
+        return _parquet_schema(spark, location, stamp)
     return spark.read.parquet(location).schema
 
 

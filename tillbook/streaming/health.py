@@ -11,7 +11,7 @@ from tillbook.functions.money import total_or_null
 from tillbook.operators.joins import within_range
 from tillbook.operators.keysets import BLOCK, bit_sql, block_of
 from tillbook.operators.rows import stack
-from tillbook.plans.loading.months import with_month
+from tillbook.plans.months import with_month
 from tillbook.plans.quality.health import NULL_COUNTS, month_verdict, null_counts
 from tillbook.sources.schemas import DIMENSION_KEYS, REVENUE, SALE_KEY
 from tillbook.sources.scratch import Scratch

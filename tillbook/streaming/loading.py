@@ -12,9 +12,9 @@ from tillbook.functions.dates import outside_months
 from tillbook.operators.joins import null_safe_join, sieve, within_range
 from tillbook.operators.keysets import flag_keys, key_words, keys_where
 from tillbook.operators.rows import latest_per_key, repeat_rows, stack
-from tillbook.plans.loading.months import months_of, rows_in
 from tillbook.plans.loading.production import ProductionTable, closed_months, gather_months
 from tillbook.plans.model.views import BRIDGE_KEYS, territory_bridge
+from tillbook.plans.months import months_of, rows_in
 from tillbook.plans.quality.gate import row_defect
 from tillbook.sources.schemas import INVOICE_DATE, SALE_COLUMNS, SALE_KEY
 from tillbook.sources.scratch import Scratch

@@ -5,10 +5,10 @@ Every run starts in a fresh workspace and returns the table that its stream has
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans.loading.months import month_totals
 from tillbook.plans.loading.production import ProductionTable, quarantine_table
 from tillbook.plans.model.star import SalesModel
 from tillbook.plans.model.views import standard_columns
+from tillbook.plans.months import month_totals
 from tillbook.sources.inputs import Inputs, adopt
 from tillbook.sources.schemas import INVOICE_DATE, REVENUE, SALE, SALE_KEY
 from tillbook.sources.scratch import workspace
