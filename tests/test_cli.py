@@ -59,7 +59,8 @@ def test_the_monthly_routine(spark, run, tmp_path, capsys):
     assert run("cycle", *tiers) == 4
     assert run("health", sales="source") == 3
     assert run("backfill", "source", "production") == 0
-    assert run("lay-out", "production", sales="production") == 0
+    assert run("lay-out", "production") == 0
+    assert run("initial-load", "source", "production", "quarantine") == 1
     assert run("health", sales="production") == 0
     assert keys_of(read_tier(spark, str(tmp_path / "production"))) == [1, 2, 3, 4]
 

@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import day
 from tillbook.catalog import all_queries
+from tillbook.plans.model.star import SalesModel
 from tillbook.plans.months import rows_in
 from tillbook.sources.inputs import Inputs
 
@@ -36,6 +37,11 @@ def test_a_month_filter_reaches_parquet_as_a_range(spark, data_dir):
     assert "LessThanOrEqual(invoice_date_key,2024-02-29)" in plan
 
 
+def test_a_year_selection_reaches_parquet_as_a_range(spark, data_dir):
+    plan = final_plan(SalesModel.over_inputs(spark, data_dir).select(Year=2023).sales)
+    assert "LessThanOrEqual(invoice_date_key,2023-12-31)" in plan
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark, data_dir):
     plan = plan_of("product_margin", spark, data_dir)
     (scan,) = fact_scans(plan)

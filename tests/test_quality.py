@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests.builders import add_file, day, money, sale, sales_frame
+from tests.comparison import assert_same_rows
 from tillbook.plans.quality.drift import changed_sales
 from tillbook.plans.quality.health import check_health, describe_columns
+from tillbook.plans.quality.keys import repeated_keys
+from tillbook.sources.scratch import Scratch
 
 SOUND = sale(1, "2020-01-01")
 
@@ -29,6 +32,16 @@ def test_health_check(spark, tmp_path, rows, verdict, duplicates):
     assert profile.Null_CityKeys == (0 if rows else None)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "20k", "-1"])
+def test_repeated_keys_are_found_whether_or_not_their_blocks_fit(spark, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    again = "explode(array(-1, 0, 0, 63, 64, 50000, NULL, NULL))"
+    sales = session.range(-100, 50_000).union(session.range(1).selectExpr(again)).toDF("sale_key")
+    with Scratch(session) as scratch:
+        assert_same_rows(repeated_keys(sales, scratch).collect(), zip([-1, 0, 63, 64, None]))
+
+
 def test_columns_match_production_by_name_and_type_at_any_position(spark):
     production = StructType.fromDDL("a bigint, b decimal(18,2), c date")
     staging = StructType.fromDDL("b decimal(18,2), a int, C date")

@@ -57,7 +57,7 @@ def test_initial_load_puts_every_row_in_one_of_two_tables(either_plan, tmp_path)
 def test_the_layout_refuses_a_broken_key(spark, tmp_path, keys):
     table = ProductionTable(spark, tmp_path)
     with pytest.raises(KeyViolation):
-        lay_out(sales_frame(spark, [sale(key, "2020-01-01") for key in keys]), table)
+        lay_out(table, sales_frame(spark, [sale(key, "2020-01-01") for key in keys]))
     assert not table.exists()
 
 
@@ -69,7 +69,7 @@ def test_the_layout_keeps_dates_customers_and_salespeople_together(spark, tmp_pa
         for key, (customer, person) in enumerate(pairs)
     ]
     table = ProductionTable(spark, tmp_path)
-    lay_out(sales_frame(spark, [*rows, sale(-1, "2020-02-01"), sale(-2, None)]), table)
+    lay_out(table, sales_frame(spark, [*rows, sale(-1, "2020-02-01"), sale(-2, None)]))
 
     (file,) = read_months(table.snapshot(), [day("2020-01-01")]).inputFiles()
     pages = pq.ParquetFile(file.removeprefix("file://")).read().to_batches(64)

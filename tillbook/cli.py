@@ -125,8 +125,8 @@ def _adopt(spark: SparkSession, args: Arguments) -> None:
 
 
 def _lay_out(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite sales as all of production, laid out for lookups. This also compacts production."""
-    lay_out(read_tier(spark, args.sales), ProductionTable(spark, args.production))
+    """Rewrite production, adopted files included, into large files laid out for lookups."""
+    lay_out(ProductionTable(spark, args.production))
 
 
 def _initial_load(spark: SparkSession, args: Arguments) -> None:
@@ -246,7 +246,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "health": (_health, "sales"),
     "import": (_import, "export data"),
     "adopt": (_adopt, "sales production"),
-    "lay-out": (_lay_out, "sales production"),
+    "lay-out": (_lay_out, "production"),
     "initial-load": (_initial_load, "source production quarantine"),
     "stage": (_stage, "source staging production"),
     "promote": (_promote, "staging production"),

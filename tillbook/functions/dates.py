@@ -50,6 +50,11 @@ def in_months(day: str, months: Iterable[date]) -> Column:
     return F.expr(" OR ".join(ranges) or "false")
 
 
+def in_years(day: str, years: Iterable[int]) -> Column:
+    """`in_months` for whole calendar years."""
+    return in_months(day, [date(year, month, 1) for year in years for month in range(1, 13)])
+
+
 def outside_months(day: str, months: Iterable[date]) -> Column:
     """Whether the date column has a value, and in none of the months."""
     return F.isnotnull(day) & ~in_months(day, months)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillbook.errors import KeyViolation
+from tillbook.errors import KeyViolation, TillbookError
 from tillbook.functions.dates import month_start
 from tillbook.operators.joins import lookup, sieve
 from tillbook.operators.layout import z_sort
@@ -65,12 +65,13 @@ def read_months(production: Snapshot, months: Collection[date]) -> DataFrame:
     return rows_in(production.read(map(str, months)), months)
 
 
-def lay_out(sales: DataFrame, production: ProductionTable) -> None:
-    """Store the sales as the whole of production. Given its own rows, this compacts the table.
+def lay_out(production: ProductionTable, sales: DataFrame | None = None) -> None:
+    """Store the sales as the whole of production; without any, compact what it holds.
 
     Null or repeated sale keys raise `KeyViolation` before anything is written.
     """
     before = production.snapshot()
+    sales = before.read() if sales is None else sales
     figures = gate.gate_figures(sales).first()
     if figures.NullSaleKeys or figures.RepeatedRows:
         raise KeyViolation(f"the sales have {gate.describe(figures)}")
@@ -87,9 +88,10 @@ def judge_rows(source: DataFrame, scratch: Scratch) -> DataFrame:
 
     Only the rows of repeated keys are shuffled to be compared, as long as those keys are few.
     """
-    suspects, singles = sieve(source, scratch.spill(repeated_keys(source)))
+    suspects, singles = sieve(source, scratch.spill(repeated_keys(source, scratch)))
     versions = scratch.spill(suspects.groupBy(*SALE_COLUMNS).agg(F.expr("count(*) AS Copies")))
-    conflicts = scratch.sized(repeated_keys(versions)).withColumn("Conflict", F.lit("KEY_CONFLICT"))
+    disputed = versions.groupBy(SALE_KEY).count().where("count > 1")
+    conflicts = scratch.sized(disputed.selectExpr(SALE_KEY, "'KEY_CONFLICT' AS Conflict"))
     compared = lookup(versions, conflicts, SALE_KEY, spread=F.struct(*SALE_COLUMNS))
     rows = stack([compared, singles.selectExpr("*", "1L AS Copies")])
     return rows.withColumn("reason", F.coalesce(gate.row_defect(), "Conflict")).drop("Conflict")
@@ -102,8 +104,10 @@ def initial_load(
 
     Every source row ends in exactly one of the two tables. Of equal rows one is judged and the
     others are quarantined as REPEAT. Rows that differ under one sale key are all quarantined,
-    since nothing says which is right.
+    since nothing says which is right. A production table that is in use is never replaced.
     """
+    if production.exists():
+        raise TillbookError(f"{production.root.uri} is in use; load its missing months instead")
     old_production, old_quarantine = production.snapshot(), quarantine.snapshot()
     with Scratch(production.spark) as scratch:
         judged = judge_rows(source, scratch)

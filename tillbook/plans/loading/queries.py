@@ -144,7 +144,7 @@ def resume_interrupted_promotion(spark: SparkSession, data_dir: str) -> DataFram
 def prepare_production_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store production laid out for lookups, and total it by date, customer and salesperson."""
     production = ProductionTable(spark, workspace(spark, "production"))
-    lay_out(Inputs(spark, data_dir).table("prod_sale"), production)
+    lay_out(production, Inputs(spark, data_dir).table("prod_sale"))
     lookups = {
         "invoice_date": ["InvoiceDateKey"],
         "customer": ["CustomerKey"],

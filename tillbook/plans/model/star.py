@@ -7,7 +7,7 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_start
+from tillbook.functions.dates import in_months, in_years, month_start
 from tillbook.operators.joins import fits_broadcast, lookup
 from tillbook.operators.rows import stack
 from tillbook.operators.series import PERIOD, Axis
@@ -115,7 +115,9 @@ class SalesModel:
                 found[key] = dimension.select(key, *wanted)
         return found
 
-    def attach(self, rows: DataFrame, *attributes: str, spread: str = "SaleKey") -> DataFrame:
+    def attach(
+        self, rows: DataFrame, *attributes: str, spread: Column | str = "SaleKey"
+    ) -> DataFrame:
         """Add dimension attributes to fact rows, however many of those share a key."""
         joined = rows
         for key, dimension in self._dimensions(attributes).items():
@@ -147,7 +149,11 @@ class SalesModel:
         early = [name for name in by if name not in (*late, *large)]
         rows = self.dated_lines(*early) if dated else self.lines(*early)
         if large:
-            rows = self.label(totals(rows, [*early, *large], *SOLD), *late)
+            rows = totals(rows, [*early, *large], *SOLD)
+            keys = [name for name in (*early, *large) if name in RELATIONSHIPS]
+            # Totalled by a second key, a hot member still has as many rows as that key has values.
+            spread = F.struct(*keys)
+            rows = self.attach(rows, *late, spread=spread) if keys[1:] else self.label(rows, *late)
         return totals(rows, by, *names)
 
     def loaded_months(self) -> Axis:
@@ -169,12 +175,16 @@ class SalesModel:
         return stack([sales, self.target_lines().selectExpr(*shared, "Target")])
 
     def select(self, **filters: object) -> "SalesModel":
-        """The model under report filters, such as `Year=2023, Territory=["North", None]`."""
+        """The model under report filters, such as `Year=2023, Territory=["North", None]`.
+
+        A calendar filter removes history. To show one year of a report that looks back, such as
+        growth on the year before, filter the report's result instead.
+        """
 
         def narrow(fact: DataFrame, day: str, names: Collection[str], spread: str) -> DataFrame:
             rows = self.attach(fact.withColumns(calendar_columns(day)), *names, spread=spread)
             for name in names:
-                rows = rows.where(_matches(name, filters[name]))
+                rows = rows.where(_matches(name, filters[name], day))
             return rows.selectExpr(*fact.columns)
 
         on_targets = [name for name in filters if name in TARGET_FILTERS]
@@ -188,10 +198,17 @@ class SalesModel:
         return replace(selected, whole=selected.whole.select(**in_time))
 
 
-def _matches(name: str, wanted: object) -> Column:
+def _matches(name: str, wanted: object, day: str) -> Column:
+    """The test of one filter. Years and months become ranges of `day`, which reach the scan."""
     values = list(wanted) if isinstance(wanted, (list, tuple, set)) else [wanted]
-    known = F.col(name).isin([value for value in values if value is not None])
-    return known | F.isnull(name) if None in values else known
+    known = [value for value in values if value is not None]
+    if name == "Year":
+        test = in_years(day, known)
+    elif name == "MonthStart":
+        test = in_months(day, known)
+    else:
+        test = F.col(name).isin(known)
+    return test | F.isnull(name) if None in values else test
 
 
 def refresh_model(

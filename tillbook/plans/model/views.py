@@ -1,13 +1,12 @@
 """The three views over a tier: the standardised fact, salesperson KPIs and the territory bridge."""
 
 from collections.abc import Iterable, Mapping
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.functions.dates import in_months
+from tillbook.functions.dates import in_years
 from tillbook.functions.money import margin_sql, total_sql
 from tillbook.operators.ranking import rank_sql, rank_within
 from tillbook.operators.rows import stack
@@ -111,8 +110,7 @@ def refresh_kpi(
     if years is None:
         table.overwrite(_ranked_years(tier, keyed))
     elif years := set(years):
-        months = [date(year, month, 1) for year in years for month in range(1, 13)]
-        rows = _ranked_years(tier.where(in_months(INVOICE_DATE, months)), keyed)
+        rows = _ranked_years(tier.where(in_years(INVOICE_DATE, years)), keyed)
         table.snapshot().draft(rows, replacing=map(str, years)).publish()
 
 

@@ -14,6 +14,7 @@ from tillbook.plans.months import with_month
 from tillbook.plans.quality.keys import repeated_keys
 from tillbook.sources.inputs import read_tier
 from tillbook.sources.schemas import INVOICE_DATE, REVENUE, column_types
+from tillbook.sources.scratch import Scratch
 
 # The dimension keys that may not be null, as the health check's columns spell them.
 CHECKED_KEYS = {
@@ -52,8 +53,8 @@ def health_profile(sales: DataFrame, name: str) -> DataFrame:
         total_or_null(REVENUE).alias("Total_Revenue"),
         total_or_null("profit").alias("Total_Profit"),
     )
-    duplicates = repeated_keys(sales).selectExpr("count(*)").scalar()
-    return figures.withColumn("Duplicate_SaleKeys", duplicates)
+    duplicates = repeated_keys(sales, Scratch(sales.sparkSession)).selectExpr("count(*)")
+    return figures.withColumn("Duplicate_SaleKeys", duplicates.scalar())
 
 
 def health_verdict(profile: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def health_by_month(sales: DataFrame) -> DataFrame:
     dated = with_month(sales.where(F.isnotnull(INVOICE_DATE)))
     figures = dated.groupBy("MonthStart").agg(F.expr("count(*) AS Row_Count"), *null_counts())
     duplicates = (
-        repeated_keys(dated, ["MonthStart"])
+        repeated_keys(dated, Scratch(sales.sparkSession), ["MonthStart"])
         .groupBy("MonthStart")
         .agg(F.expr("count(*) AS Duplicate_SaleKeys"))
     )
