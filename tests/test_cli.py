@@ -1,5 +1,7 @@
 """An operator's way through the commands, from first load to refreshed report."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.builders import add_file, day, keys_of, sale, write_inputs
@@ -26,6 +28,12 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(all_queries())
 
 
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for query in all_queries().values():
+        assert f"| `{query.name}` | {query.purpose} |" in text
+
+
 def test_a_query_is_written_to_a_folder(spark, run, tmp_path):
     write_inputs(tmp_path / "data", prod_sale=[sale(7, "2020-01-01")])
     assert run("query sales_base", "data", "output") == 0
@@ -46,6 +54,17 @@ def test_an_export_is_imported_by_its_headers_and_bad_values_fail(spark, run, tm
     assert imported == [(3, day("2020-01-15"), 12.5), (None, day("2020-02-01"), None)]
 
 
+def test_mixed_up_locations_change_nothing(spark, run, tmp_path):
+    add_file(tmp_path / "sales", [sale(1, "2020-01-01")])
+    add_file(tmp_path / "source", [sale(2, "2020-02-01")])
+    assert run("adopt", "sales", "production") == 0
+    assert run("stage", "source", "production", staging="production") == 7
+    assert run("stage", "source", "production", staging="source") == 1
+    assert run("cycle", "source", "staging", production="mistyped") == 1
+    assert keys_of(read_tier(spark, str(tmp_path / "production"))) == [1]
+    assert not (tmp_path / "mistyped").exists()
+
+
 def test_the_monthly_routine(spark, run, tmp_path, capsys):
     tiers = ("source", "staging", "production")
     add_file(tmp_path / "source", [sale(1, "2020-01-01")])

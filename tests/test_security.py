@@ -47,6 +47,7 @@ def data_dir(tmp_path_factory):
         ("Both", [1, 2, 3]),
         ("owner", EVERY_SALE),
         ("bi_admin", EVERY_SALE),
+        ("DBO ", EVERY_SALE),
         ("Lowercase", []),
         ("Blank", []),
         ("stranger", []),

@@ -87,8 +87,15 @@ def _pairs(assignments: Sequence[str]) -> dict[str, str]:
     return dict(assignment.partition("=")[::2] for assignment in assignments)
 
 
+def _production(spark: SparkSession, args: Arguments) -> ProductionTable:
+    table = ProductionTable(spark, args.production)
+    if not table.exists():
+        raise errors.TillbookError(f"no table at {args.production}; see adopt and initial-load")
+    return table
+
+
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    return Warehouse(spark, args.source, args.staging, args.production)
+    return Warehouse(spark, args.source, args.staging, _production(spark, args).root.uri)
 
 
 def _feed(spark: SparkSession, args: Arguments, location: str) -> SaleFeed:
@@ -126,7 +133,7 @@ def _adopt(spark: SparkSession, args: Arguments) -> None:
 
 def _lay_out(spark: SparkSession, args: Arguments) -> None:
     """Rewrite production, adopted files included, into large files laid out for lookups."""
-    lay_out(ProductionTable(spark, args.production))
+    lay_out(_production(spark, args))
 
 
 def _initial_load(spark: SparkSession, args: Arguments) -> None:
@@ -143,8 +150,7 @@ def _stage(spark: SparkSession, args: Arguments) -> None:
 
 def _promote(spark: SparkSession, args: Arguments) -> None:
     """Append staging's new months to production, all or none."""
-    production = ProductionTable(spark, args.production)
-    _report_promotion(promote(read_tier(spark, args.staging), production))
+    _report_promotion(promote(read_tier(spark, args.staging), _production(spark, args)))
 
 
 def _cycle(spark: SparkSession, args: Arguments) -> None:
@@ -159,20 +165,20 @@ def _drain(spark: SparkSession, args: Arguments) -> None:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Load all missing months at once, passing over those that are refused."""
-    source, production = read_tier(spark, args.source), ProductionTable(spark, args.production)
+    source, production = read_tier(spark, args.source), _production(spark, args)
     for outcome in repairs.backfill(source, production):
         print(f"{outcome.month:%Y-%m} {outcome.status}: {outcome.source_rows} source rows")
 
 
 def _merge_late(spark: SparkSession, args: Arguments) -> None:
     """Upsert late and corrected sales into closed months."""
-    source, production = read_tier(spark, args.source), ProductionTable(spark, args.production)
+    source, production = read_tier(spark, args.source), _production(spark, args)
     _show(repairs.merge_late_rows(source, production).groupBy("Action").count())
 
 
 def _restate(spark: SparkSession, args: Arguments) -> None:
     """Reload the closed months that differ from the source."""
-    source, production = read_tier(spark, args.source), ProductionTable(spark, args.production)
+    source, production = read_tier(spark, args.source), _production(spark, args)
     for month, status in repairs.restate_months(source, production).items():
         print(f"{month:%Y-%m} {status}")
 
@@ -204,7 +210,7 @@ def _refresh_report(spark: SparkSession, args: Arguments) -> None:
 
 def _stream_load(spark: SparkSession, args: Arguments) -> None:
     """Stream the source's new months into production."""
-    tables = ProductionTable(spark, args.production), quarantine_table(spark, args.quarantine)
+    tables = _production(spark, args), quarantine_table(spark, args.quarantine)
     loading.load_new_months(_feed(spark, args, args.source), *tables).awaitTermination()
 
 

@@ -51,7 +51,7 @@ def sales_performance(model: SalesModel) -> DataFrame:
     page = _visuals(
         salesperson=totals(cells, ["Year", "SalespersonKey"], *amounts),
         month=months,
-        quarter_ytd=to_date.where(f"{PERIOD} % 3 = 0").withColumn(
+        quarter_ytd=to_date.where(f"{PERIOD} IN (3, 6, 9, 12)").withColumn(
             PERIOD, F.expr(f"cast({PERIOD} div 3 AS int)")
         ),
     )

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.errors import ConcurrentPublish, TillbookError
+from tillbook.errors import ConcurrentPublish, SchemaMismatch, TillbookError
 from tillbook.operators.joins import upsert
 from tillbook.operators.rows import literal_rows, stack
 from tillbook.sources.files import FreshFolder, Location
@@ -78,7 +78,8 @@ class StoredTable:
     """A table at a location, which is empty until something is published to it.
 
     A new table needs a `schema` and may be partitioned by a SQL expression that yields dates,
-    numbers or plain words. An existing table remembers both.
+    numbers or plain words. Readers may leave both out. Writers must name the table's own
+    partitioning, so that production, say, cannot be overwritten as if it were staging.
     """
 
     def __init__(
@@ -91,7 +92,7 @@ class StoredTable:
         self.spark = spark
         self.root = Location(spark, location)
         self._schema = schema
-        self._partition_by = partition_by
+        self.partition_by = partition_by
         self._views: set[str] = set()
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -112,7 +113,7 @@ class StoredTable:
                 raise TillbookError(f"no table is published at {self.root.uri}")
             if self.root.is_file() or set(self.root.names()) - {"data", "_published"}:
                 raise TillbookError(f"{self.root.uri} holds other data; adopt it into a new table")
-            return Snapshot(self, Manifest(self._schema.jsonValue(), self._partition_by))
+            return Snapshot(self, Manifest(self._schema.jsonValue(), self.partition_by))
         snapshot = Snapshot(self, Manifest(**json.loads(latest.read_text())))
         if self._schema is not None:
             require_columns(snapshot.schema, self._schema, self.root.uri)
@@ -220,6 +221,8 @@ class Snapshot:
         batch: Mapping[str, int] | None = None,
     ) -> "Draft":
         """Write rows, to be added in place of the `replacing` partitions once published."""
+        if self.table.partition_by != self.manifest.partition_by:
+            raise SchemaMismatch(f"{self.table.root.uri} is another kind of table than this job's")
         require_columns(rows.schema, self.schema, f"rows for {self.table.root.uri}")
         rows = rows.selectExpr(*self.schema.names)
         folder = FreshFolder(self.table.root / "data", "load")
