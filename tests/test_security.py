@@ -77,3 +77,11 @@ def test_hierarchy_policy(spark, data_dir, login, visible):
     secured = apply_hierarchy_policy(SalesModel.over_inputs(spark, data_dir), login)
     assert keys_of(secured.sales, "SaleKey") == visible
     assert keys_of(secured.targets, "SalespersonKey") == visible
+
+
+def test_a_team_may_be_thousands_of_levels_deep(spark, tmp_path):
+    chain = [(key, key - 1 or None, "Eli", f"e{key}@shop.example") for key in range(1, 3001)]
+    sales = [sale(key, "2020-01-01", salesperson_key=key) for key in (1, 2, 3000)]
+    folder = write_inputs(tmp_path, dim_employee=chain, prod_sale=sales)
+    model = SalesModel.over_inputs(spark, folder)
+    assert keys_of(apply_hierarchy_policy(model, "e2@shop.example").sales, "SaleKey") == [2, 3000]

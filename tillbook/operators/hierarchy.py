@@ -3,7 +3,10 @@
 Both operators take `Node` (unique) and `Parent`, and work by pointer jumping: in each pass a
 node takes over what its farthest known ancestor knows, so the passes needed grow with the
 logarithm of the depth. Pointers soon gather on the few nodes near the top; the joins are
-therefore broadcast or salted. Every pass is checkpointed to shared storage.
+therefore broadcast or salted.
+
+Every pass is written to shared storage as Parquet. A checkpoint would cut the lineage too, but
+would keep Spark's size estimate, which each self-join squares.
 """
 
 from collections.abc import Callable
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import fits_broadcast, salted_lookup
 from tillbook.operators.rows import stack
-from tillbook.sources.scratch import settle
+from tillbook.sources.scratch import Scratch
 
 # With a broadcast table a further jump costs no shuffle, so one pass makes several.
 JUMPS_WHEN_BROADCAST = 5
@@ -31,10 +34,10 @@ def _jump(
     others = [f"{name} AS Next{name}" for name in known.columns if name != "Node"]
     table = known.selectExpr("Node AS Next", *others)
     if not fits_broadcast(table, size_in_bytes):
-        return settle(take_over(salted_lookup(rows, table, "Next", spread="Node")))
+        return take_over(salted_lookup(rows, table, "Next", spread="Node"))
     for _ in range(JUMPS_WHEN_BROADCAST):
         rows = take_over(rows.join(F.broadcast(table), "Next", "left"))
-    return settle(rows)
+    return rows
 
 
 def _extend_chain(rows: DataFrame) -> DataFrame:
@@ -73,10 +76,12 @@ def ancestor_chains(nodes: DataFrame) -> DataFrame:
         f"if({is_root}, NULL, Parent) AS Next",
         f"if({is_root}, 'OK', NULL) AS Ending",
     )
+    scratch = Scratch(nodes.sparkSession)
     finished: list[DataFrame] = []
     climbing, finished_bytes, size_in_bytes = latest, 0, None
     while True:
-        latest = _jump(climbing, stack([*finished, climbing]), size_in_bytes, _extend_chain)
+        known = stack([*finished, climbing])
+        latest = scratch.spill(_jump(climbing, known, size_in_bytes, _extend_chain))
         row_bytes = f"{ROW_BYTES} + {KEY_BYTES}L * size(Chain)"
         done_bytes, open_bytes = latest.selectExpr(
             f"coalesce(sum({row_bytes}) FILTER (WHERE Ending IS NOT NULL), 0)",
@@ -102,9 +107,10 @@ def subtrees(nodes: DataFrame) -> DataFrame:
     nobody lies beyond them either. That is also what stops it inside a loop.
     """
     state = nodes.selectExpr("Node", "Marked IS TRUE AS Marked", "Parent AS Next")
+    scratch = Scratch(nodes.sparkSession)
     marked_before, size_in_bytes = 0, None
     while True:
-        state = _jump(state, state, size_in_bytes, _inherit_mark)
+        state = scratch.spill(_jump(state, state, size_in_bytes, _inherit_mark))
         count, marked, pointing = state.selectExpr(
             "count(*)", "count_if(Marked)", "count(Next)"
         ).first()

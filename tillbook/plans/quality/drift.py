@@ -77,7 +77,10 @@ def changed_sales(source: DataFrame, production: DataFrame, months: Collection[d
         _both_tiers(source, production, drifted_months(source, production, months))
         .where(F.isnotnull(SALE_KEY))
         .groupBy(*SALE_COLUMNS)
-        .agg(F.expr("count_if(InSource) SourceCopies"), F.expr("count_if(!InSource) ProdCopies"))
+        .agg(
+            F.expr("count_if(InSource) AS SourceCopies"),
+            F.expr("count_if(NOT InSource) AS ProdCopies"),
+        )
     )
     surplus = f"if(ProdCopies = 0, {REVENUE}, if(SourceCopies = 0, -{REVENUE}, NULL))"
     sales = (
@@ -93,8 +96,8 @@ def changed_sales(source: DataFrame, production: DataFrame, months: Collection[d
     return sales.where("Differs").selectExpr(
         "MonthStart",
         "SaleKey",
-        "CASE WHEN !Loaded THEN 'LATE' WHEN SourceVersions = 0 THEN 'DELETED' ELSE 'CHANGED' END"
-        " AS Change",
+        """CASE WHEN NOT Loaded THEN 'LATE' WHEN SourceVersions = 0 THEN 'DELETED'
+                ELSE 'CHANGED' END AS Change""",
         "SourceVersions",
         "RevenueDifference",
     )

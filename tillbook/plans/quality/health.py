@@ -116,7 +116,8 @@ def month_completeness(sales: DataFrame) -> DataFrame:
     ).selectExpr(
         "*",
         """CASE WHEN FirstInvoiceDate > MonthStart OR LastInvoiceDate < last_day(MonthStart)
-                THEN 'PARTIAL' WHEN DaysWithoutSales > 0 THEN 'GAPS' ELSE 'COMPLETE' END Status""",
+                THEN 'PARTIAL'
+                WHEN DaysWithoutSales > 0 THEN 'GAPS' ELSE 'COMPLETE' END AS Status""",
     )
 
 

@@ -36,8 +36,9 @@ def executive_summary(model: SalesModel, metrics: Sequence[str] = METRICS) -> Da
         ),
         territory=territories.withColumnRenamed("Territory", "Label"),
     )
-    values = select_metric(page, metrics).selectExpr(
-        "Year", "Metric", "Visual", "Label", "Value", "if(Metric = 'Revenue', Target, NULL) Target"
+    target = F.expr("if(Metric = 'Revenue', Target, NULL) AS Target")
+    values = select_metric(page, metrics).select(
+        "Year", "Metric", "Visual", "Label", "Value", target
     )
     return values.withColumn("Status", attainment_status("Value", "Target"))
 

@@ -16,6 +16,8 @@ from tillbook.sources.schemas import SALE, SALE_COLUMNS, require_columns
 from tillbook.sources.stored import Snapshot, StoredTable
 
 BatchWriter = Callable[[DataFrame, Mapping[str, int]], None]
+# A backlog is taken in steps of about this much, so that a failure never costs all of it.
+BATCH_BYTES_PER_CORE = 2**30
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,7 @@ class SaleFeed:
 
     The job's progress is kept in `checkpoint`; starting it again with the same folder resumes it.
     With an `interval` such as "5 minutes" it keeps running. Without, it takes what has arrived,
-    in batches of `files_per_batch` files if given, and stops.
+    in batches of bounded size or of `files_per_batch` files, and stops.
 
     The location may also be a stored table. Each run then takes the loads published since the
     last, and never sees an unpublished one.
@@ -41,6 +43,9 @@ class SaleFeed:
         reader = self.spark.readStream.schema(SALE).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
         return reader.parquet(pattern).selectExpr(*SALE_COLUMNS)
 
     def _dataset(self, location: str) -> DataFrame:

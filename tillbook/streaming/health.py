@@ -34,13 +34,14 @@ def _sightings(batch: DataFrame, log: DataFrame) -> DataFrame:
     bit = bit_sql(SALE_KEY)
     now = keys.selectExpr("*", f"{bit} AS Once", f"if(count > 1, {bit}, 0) AS Twice")
     earlier = within_range(log, batch.select(block_of(SALE_KEY)), BLOCK)
+    newly_doubled = "(Twice | (Once & Seen)) & ~Doubled"
     words = ("Once", "Twice", "Seen", "Doubled")
     return (
         stack([now, earlier])
         .groupBy("MonthStart", BLOCK)
         .agg(*(F.expr(f"coalesce(bit_or({word}), 0) AS {word}") for word in words))
         .where("Once != 0")
-        .selectExpr("MonthStart", BLOCK, "Once AS Seen", "(Twice | Once & Seen) & ~Doubled Doubled")
+        .selectExpr("MonthStart", BLOCK, "Once AS Seen", f"{newly_doubled} AS Doubled")
     )
 
 
