@@ -19,7 +19,8 @@ from tillbook.errors import KeyViolation
 from tillbook.plans.loading.production import ProductionTable
 from tillbook.plans.loading.promotion import promote
 from tillbook.plans.model import dimensions, views
-from tillbook.plans.model.star import MODEL_TABLES, SalesModel, refresh_model
+from tillbook.plans.model.refresh import draft_fact, refresh_model
+from tillbook.plans.model.star import MODEL_TABLES, SalesModel
 from tillbook.plans.reports import (
     forecasts,
     pages,
@@ -127,6 +128,26 @@ def test_reports_agree_on_the_inputs_and_on_a_model_refreshed_twice(spark, tmp_p
         assert_same_rows(report(stored).collect(), report(direct).collect())
 
 
+def test_the_stored_fact_follows_production_by_copying_only_changed_months(spark, tmp_path):
+    given = [sale(month, f"2020-0{month}-01") for month in (1, 2, 3)] + [sale(9, None)]
+    production = adopt(ProductionTable(spark, tmp_path / "prod"), add_file(tmp_path / "in", given))
+
+    def refresh(location: str = production.root.uri):
+        return draft_fact(spark, location, tmp_path / "fact").publish()
+
+    first = refresh()
+    changes = sales_frame(spark, [sale(20, "2020-02-02"), sale(4, "2020-04-01")])
+    production.snapshot().draft(changes, replacing=["2020-02-01", "2020-03-01"]).publish()
+    second = refresh()
+    assert keys_of(second.read(), "SaleKey") == [1, 4, 9, 20]
+    assert second.folders(["2020-01-01", "rest"]) == first.folders(["2020-01-01", "rest"])
+    assert refresh().folders() == second.folders()
+
+    other = add_file(tmp_path / "other", [sale(7, "2020-01-01"), sale(8, "2021-01-01")])
+    assert keys_of(refresh(other).read(), "SaleKey") == [7, 8]
+    assert keys_of(refresh().read(), "SaleKey") == [1, 4, 9, 20]
+
+
 def test_a_repeated_dimension_key_stops_the_refresh_before_any_write(spark, tmp_path):
     data_dir = write_inputs(tmp_path / "inputs", dim_city=[{"city_key": 1}] * 2)
     with pytest.raises(KeyViolation, match="dim_city"):

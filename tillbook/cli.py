@@ -23,7 +23,8 @@ from tillbook.plans.loading.production import (
 from tillbook.plans.loading.promotion import Promotion, promote
 from tillbook.plans.loading.warehouse import Cycle, Warehouse
 from tillbook.plans.model import dimensions, views
-from tillbook.plans.model.star import SalesModel, refresh_model
+from tillbook.plans.model.refresh import refresh_model
+from tillbook.plans.model.star import SalesModel
 from tillbook.plans.quality.health import HealthCheck, check_health
 from tillbook.plans.reports.refresh import refresh_report
 from tillbook.session import build_session

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
 from tillbook.operators.rows import stack
+from tillbook.plans.loading.warehouse import Warehouse
 from tillbook.plans.model import dimensions, views
-from tillbook.plans.model.star import MODEL_TABLES, SalesModel, refresh_model
+from tillbook.plans.model.measures import sale_lines, totals
+from tillbook.plans.model.refresh import draft_fact, refresh_model
+from tillbook.plans.model.star import MODEL_TABLES, SalesModel
 from tillbook.plans.months import months_of, rows_outside
 from tillbook.session import side_by_side
 from tillbook.sources.inputs import Inputs, adopt
@@ -126,3 +129,17 @@ def refresh_star_model(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for table in MODEL_TABLES
     )
+
+
+def refresh_fact_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the model's fact, load a month, and bring the fact up to date by copying only that."""
+    warehouse, location = Warehouse.trial(spark, data_dir), workspace(spark, "fact")
+    production = warehouse.production.root.uri
+    before = draft_fact(spark, production, location).publish()
+    warehouse.run_cycle()
+    after = draft_fact(spark, production, location).publish()
+    copied = [part for part in after.partitions if after.folders([part]) != before.folders([part])]
+    lines = sale_lines(after.read()).withColumn(
+        "Refreshed", F.coalesce(after.in_partitions(copied), F.lit(False))
+    )
+    return totals(lines, ["MonthStart", "Refreshed"], "Transactions", "Revenue", "Profit")

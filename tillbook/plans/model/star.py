@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +11,11 @@ from tillbook.functions.dates import in_months, in_years, month_start
 from tillbook.operators.joins import fits_broadcast, lookup
 from tillbook.operators.rows import stack
 from tillbook.operators.series import PERIOD, Axis
-from tillbook.plans.model.dimensions import (
-    DIMENSIONS,
-    calendar,
-    require_unique,
-    standardize_dimension,
-)
+from tillbook.plans.model.dimensions import DIMENSIONS, calendar, standardize_dimension
 from tillbook.plans.model.measures import SOLD, calendar_columns, sale_lines, totals
 from tillbook.plans.model.views import standardize_sales
-from tillbook.session import side_by_side
 from tillbook.sources.inputs import Inputs, read_tier
-from tillbook.sources.stored import Draft, StoredTable
+from tillbook.sources.stored import StoredTable
 
 MODEL_TABLES = ("fact_sales", "fact_target", *DIMENSIONS, "dim_date")
 
@@ -209,30 +203,3 @@ def _matches(name: str, wanted: object, day: str) -> Column:
     else:
         test = F.col(name).isin(known)
     return test | F.isnull(name) if None in values else test
-
-
-def refresh_model(
-    spark: SparkSession, data_dir: str, location: str, production: str | None = None
-) -> SalesModel:
-    """Store the seven tables of the model over the inputs, in place of the last refresh.
-
-    Dimension keys are checked first, and no table is published until all are written. The fact
-    is copied without a shuffle, so it keeps production's clustering.
-    """
-    model = SalesModel.over_inputs(spark, data_dir, production)
-    tables = {name: model.table(name) for name in MODEL_TABLES}
-    tables["fact_target"] = totals(
-        model.targets, ["SalespersonKey", "MonthStart"], "TargetRows", "Target"
-    )
-
-    def check(name: str) -> None:
-        require_unique(tables[name], tables[name].columns[0], name)
-
-    def write(name: str) -> Draft:
-        table = StoredTable(spark, f"{location}/{name}", tables[name].schema).snapshot()
-        return table.draft(tables[name], replacing=table.partitions)
-
-    side_by_side(spark, *(partial(check, name) for name in DIMENSIONS))
-    for draft in side_by_side(spark, *(partial(write, name) for name in tables)):
-        draft.publish()
-    return SalesModel.stored(spark, location)

@@ -38,8 +38,9 @@ class Manifest:
 
     `folders` lists each partition's folders, relative to the table. `adopted` is a Parquet
     dataset elsewhere that supplies `adopted_partitions`; its rows of `superseded` partitions
-    have since been replaced. `rewrites` counts the versions that did more than add rows, and
-    `batches` holds the last micro-batch taken from each stream.
+    have since been replaced. `rewrites` counts the versions that did more than add rows.
+    `batches` holds the last micro-batch taken from each stream, and `origins` the `contents` of
+    the table that this version was derived from.
     """
 
     schema: dict
@@ -51,14 +52,19 @@ class Manifest:
     superseded: list[str] = field(default_factory=list)
     rewrites: int = 0
     batches: dict[str, int] = field(default_factory=dict)
+    origins: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def partitions(self) -> set[str]:
         return {*self.folders, *self.adopted_partitions}
 
-    def following(
-        self, added: Mapping[str, str], dropped: set[str], batches: Mapping[str, int]
-    ) -> "Manifest":
+    @property
+    def contents(self) -> dict[str, list[str]]:
+        """Where each partition's rows are. The same places mean the same rows."""
+        adopted = dict.fromkeys(self.adopted_partitions, [self.adopted])
+        return {key: adopted.get(key, []) + self.folders.get(key, []) for key in self.partitions}
+
+    def following(self, added: Mapping[str, str], dropped: set[str]) -> "Manifest":
         """The next version: without the dropped partitions, then with the added folders."""
         folders = {part: list(names) for part, names in self.folders.items() if part not in dropped}
         for part, name in added.items():
@@ -70,7 +76,6 @@ class Manifest:
             adopted_partitions=sorted(set(self.adopted_partitions) - dropped),
             superseded=sorted({*self.superseded, *dropped.intersection(self.adopted_partitions)}),
             rewrites=self.rewrites + bool(dropped & self.partitions),
-            batches={**self.batches, **batches},
         )
 
 
@@ -219,6 +224,7 @@ class Snapshot:
         rows: DataFrame,
         replacing: Iterable[str] = (),
         batch: Mapping[str, int] | None = None,
+        origins: Mapping[str, list[str]] | None = None,
     ) -> "Draft":
         """Write rows, to be added in place of the `replacing` partitions once published."""
         if self.table.partition_by != self.manifest.partition_by:
@@ -237,7 +243,11 @@ class Snapshot:
             for name in folder.names()
             if name.startswith(f"{PARTITION}=")
         }
-        manifest = self.manifest.following(added, set(replacing), batch or {})
+        manifest = replace(
+            self.manifest.following(added, set(replacing)),
+            batches={**self.manifest.batches, **(batch or {})},
+            origins=dict(origins or {}),
+        )
         return Draft(Snapshot(self.table, manifest), folder)
 
     def draft_upsert(
