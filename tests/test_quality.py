@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from tests.builders import add_file, day, money, sale, sales_frame
 from tests.comparison import assert_same_rows
 from tillbook.plans.quality.drift import changed_sales
-from tillbook.plans.quality.health import check_health, describe_columns
+from tillbook.plans.quality.health import check_health, describe_columns, month_completeness
 from tillbook.plans.quality.keys import repeated_keys
 from tillbook.sources.scratch import Scratch
 
@@ -42,6 +42,13 @@ def test_repeated_keys_are_found_whether_or_not_their_blocks_fit(spark, broadcas
         assert_same_rows(repeated_keys(sales, scratch).collect(), zip([-1, 0, 63, 64, None]))
 
 
+def test_a_month_is_complete_without_the_weekdays_that_never_trade(spark):
+    mondays = {1: (6, 13, 20, 27), 2: (3, 24), 3: (2, 9, 16, 23)}
+    rows = [sale(0, f"2020-0{month}-{each:02}") for month, days in mondays.items() for each in days]
+    found = month_completeness(sales_frame(spark, rows)).orderBy("MonthStart").collect()
+    assert [row[-2:] for row in found] == [(0, "COMPLETE"), (2, "GAPS"), (1, "PARTIAL")]
+
+
 def test_columns_match_production_by_name_and_type_at_any_position(spark):
     production = StructType.fromDDL("a bigint, b decimal(18,2), c date")
     staging = StructType.fromDDL("b decimal(18,2), a int, C date")

@@ -63,6 +63,7 @@ def top_within(
     """The `count` best members of each group, numbered by `Position`; ties go to the smaller.
 
     Spark applies the limit before the shuffle, so each task passes on only its own best rows.
+    Without groups, the numbering sees just the `count` rows that are left.
     """
     order = [F.desc(metric), F.asc(member)]
     if not within:

@@ -14,7 +14,7 @@ from tillbook.plans.months import with_month
 from tillbook.plans.quality.keys import repeated_keys
 from tillbook.sources.inputs import read_tier
 from tillbook.sources.schemas import INVOICE_DATE, REVENUE, column_types
-from tillbook.sources.scratch import Scratch
+from tillbook.sources.scratch import Scratch, settle
 
 # The dimension keys that may not be null, as the health check's columns spell them.
 CHECKED_KEYS = {
@@ -102,22 +102,31 @@ def health_by_month(sales: DataFrame) -> DataFrame:
 
 
 def month_completeness(sales: DataFrame) -> DataFrame:
-    """How much of each month has sales. A month should run from its first day to its last.
+    """How much of each month has sales, counting the days of the week on which the tier has any.
 
-    `Status` is PARTIAL if it does not, GAPS if days in between have no sale, and else COMPLETE.
+    `Status` is PARTIAL if sales start after the month's first such day or end before its last,
+    GAPS if days in between have none, and else COMPLETE.
     """
-    days = sales.where(F.isnotnull(INVOICE_DATE)).groupBy(INVOICE_DATE).count()
-    months = with_month(days).groupBy("MonthStart")
-    return months.agg(
-        F.expr("sum(count) AS RowCount"),
-        F.expr(f"min({INVOICE_DATE}) AS FirstInvoiceDate"),
-        F.expr(f"max({INVOICE_DATE}) AS LastInvoiceDate"),
-        F.expr("day(last_day(MonthStart)) - count(*) AS DaysWithoutSales"),
-    ).selectExpr(
-        "*",
-        """CASE WHEN FirstInvoiceDate > MonthStart OR LastInvoiceDate < last_day(MonthStart)
-                THEN 'PARTIAL'
-                WHEN DaysWithoutSales > 0 THEN 'GAPS' ELSE 'COMPLETE' END AS Status""",
+    days = settle(sales.where(F.isnotnull(INVOICE_DATE)).groupBy(INVOICE_DATE).count())
+    weekdays = [row[0] for row in days.select(F.weekday(INVOICE_DATE)).distinct().collect()]
+    trading_days = F.filter(
+        F.sequence("MonthStart", F.last_day("MonthStart")),
+        lambda day: F.weekday(day).isin(weekdays),
+    )
+    first, last = F.min(INVOICE_DATE), F.max(INVOICE_DATE)
+    missing = F.size(trading_days) - F.count("*")
+    cut_short = (first > F.array_min(trading_days)) | (last < F.array_max(trading_days))
+    status = F.when(cut_short, "PARTIAL").when(missing > 0, "GAPS").otherwise("COMPLETE")
+    return (
+        with_month(days)
+        .groupBy("MonthStart")
+        .agg(
+            F.sum("count").alias("RowCount"),
+            first.alias("FirstInvoiceDate"),
+            last.alias("LastInvoiceDate"),
+            missing.alias("TradingDaysMissing"),
+            status.alias("Status"),
+        )
     )
 
 

@@ -33,7 +33,7 @@ def gate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each month of each tier runs from first day to last, since loading it closes it."""
+    """Whether each month of each tier has all its trading days, since loading it closes it."""
     return stack(
         health.month_completeness(sales).selectExpr(f"'{tier}' AS Tier", "*")
         for tier, sales in Inputs(spark, data_dir).tiers().items()

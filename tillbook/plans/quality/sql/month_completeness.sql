@@ -2,11 +2,17 @@ WITH sales AS (
     SELECT 'source' AS Tier, invoice_date_key AS invoiced FROM source_sale
     UNION ALL SELECT 'staging', invoice_date_key FROM staging_sale
     UNION ALL SELECT 'prod', invoice_date_key FROM prod_sale
+), calendar AS (
+    SELECT *, unnest(generate_series(MonthStart, last_day(MonthStart), INTERVAL 1 DAY))::DATE AS day
+    FROM (SELECT DISTINCT Tier, date_trunc('month', invoiced)::DATE AS MonthStart FROM sales)
+), trading AS (
+    FROM calendar c SEMI JOIN sales s ON s.Tier = c.Tier AND isodow(invoiced) = isodow(day)
 )
-SELECT Tier, date_trunc('month', invoiced)::DATE AS MonthStart, count(*) AS RowCount,
+SELECT t.Tier, MonthStart, count(invoiced) AS RowCount,
        min(invoiced) AS FirstInvoiceDate, max(invoiced) AS LastInvoiceDate,
-       day(last_day(max(invoiced))) - count(DISTINCT invoiced) AS DaysWithoutSales,
-       CASE WHEN DaysWithoutSales = 0 THEN 'COMPLETE'
-            WHEN day(FirstInvoiceDate) = 1 AND day(LastInvoiceDate + 1) = 1 THEN 'GAPS'
+       count(*) - count(invoiced) AS TradingDaysMissing,
+       CASE WHEN TradingDaysMissing = 0 THEN 'COMPLETE'
+            WHEN FirstInvoiceDate = min(day) AND LastInvoiceDate = max(day) THEN 'GAPS'
             ELSE 'PARTIAL' END AS Status
-FROM sales WHERE invoiced IS NOT NULL GROUP BY 1, 2
+FROM trading t LEFT JOIN sales s ON s.Tier = t.Tier AND invoiced = day
+GROUP BY 1, 2

@@ -14,6 +14,7 @@ consistent table.
 """
 
 import json
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -27,6 +28,8 @@ from tillbook.operators.rows import literal_rows, stack
 from tillbook.sources.files import FreshFolder, Location
 from tillbook.sources.schemas import require_columns
 
+log = logging.getLogger(__name__)
+
 PARTITION = "part"
 # The partition of rows whose partition value is null, and of all rows of an unpartitioned table.
 REST = "rest"
@@ -128,6 +131,7 @@ class StoredTable:
         target = self.root / "_published" / f"{manifest.version:08d}.json"
         if not target.create_text(json.dumps(asdict(manifest))):
             raise ConcurrentPublish(f"{self.root.uri} already has a version {manifest.version}")
+        log.info("published version %d of %s", manifest.version, self.root.uri)
         for name in self._views:
             self.read().createOrReplaceTempView(name)
 
