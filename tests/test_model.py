@@ -65,6 +65,8 @@ def test_an_outsize_margin_fails_the_kpi_but_not_a_report(spark, tmp_path, ansi)
         views.salesperson_kpi(Inputs(session, data_dir).table("prod_sale")).collect()
     margins = products.product_margin(SalesModel.over_inputs(session, data_dir))
     assert margins.first().MarginPct == 1000
+    names = views.publish_views(session, "prod", Inputs(session, data_dir).location("prod_sale"))
+    assert session.table(names[views.KPI_VIEW]).count() == 1
 
 
 @pytest.mark.parametrize("stored", [False, True])

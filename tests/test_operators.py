@@ -77,8 +77,9 @@ def test_a_hot_key_is_joined_by_many_tasks(at_scale):
     assert max(rows_per_task(joined)) < 200
 
 
-def test_many_copies_of_a_row_are_made_by_many_tasks(at_scale):
-    at_scale.conf.set("spark.sql.adaptive.enabled", "false")
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_many_copies_of_a_row_are_made_by_many_tasks(at_scale, adaptive):
+    at_scale.conf.set("spark.sql.adaptive.enabled", adaptive)
     counts = {"none": 0, "one": 1, "many": 1003}
     rows = literal_rows(at_scale, counts.items(), "name string, n bigint")
     copies = repeat_rows(rows, "n", chunk=10)

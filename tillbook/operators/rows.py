@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-COPIES_PER_CHUNK = 100_000
+# Up to this many copies of a row are made where the row is; more are dealt out in chunks.
+FEW_COPIES = 16
+COPIES_PER_CHUNK = 10_000
 
 
 def literal_rows(
@@ -40,11 +42,16 @@ def latest_per_key(rows: DataFrame, key: str, order_by: Sequence[str] = ()) -> D
 
 def repeat_rows(rows: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Each row as often as its `copies` column says, a large count being shared among tasks."""
-    chunks = rows.where(f"{copies} > 0").selectExpr(
+    chunks = rows.where(f"{copies} > {FEW_COPIES}").selectExpr(
         "*", f"explode(sequence(0L, {copies} - 1, {chunk})) AS _done"
     )
+    # Left to choose, Spark would see only a few small rows here and give them all to one task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = chunks.repartition(tasks, *chunks.columns).withColumn(
+        copies, F.expr(f"least({chunk}, {copies} - _done)")
+    )
     return (
-        chunks.repartition(*chunks.columns)
-        .selectExpr("*", f"explode(sequence(1L, least({chunk}, {copies} - _done))) AS _copy")
+        stack([rows.where(f"{copies} BETWEEN 1 AND {FEW_COPIES}"), dealt])
+        .selectExpr("*", f"explode(sequence(1L, {copies})) AS _copy")
         .drop(copies, "_done", "_copy")
     )

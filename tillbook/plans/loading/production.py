@@ -112,10 +112,8 @@ def initial_load(
     with Scratch(production.spark) as scratch:
         judged = judge_rows(source, scratch)
         sound = gather_months(judged.where("reason IS NULL"))
-        counted = judged.where("reason IS NOT NULL OR Copies > 1").selectExpr(
-            *SALE_COLUMNS, "stack(2, reason, 1L, 'REPEAT', Copies - 1) AS (reason, Copies)"
-        )
-        refused = repeat_rows(counted.where("reason IS NOT NULL"), "Copies")
+        repeats = judged.selectExpr(*SALE_COLUMNS, "'REPEAT' AS reason", "Copies - 1 AS Surplus")
+        refused = stack([judged.where("reason IS NOT NULL"), repeat_rows(repeats, "Surplus")])
         loading, quarantining, source_rows = side_by_side(
             production.spark,
             lambda: old_production.draft(sound, old_production.partitions),

@@ -12,7 +12,7 @@ visuals; time intelligence and forecasts on the calendar visuals; ranks on sales
 customers; and shares on territories. Elsewhere these are null.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_from_number
@@ -27,7 +27,7 @@ from tillbook.plans.model.measures import METRICS, SOLD, against_target, measure
 from tillbook.plans.model.star import SalesModel
 from tillbook.plans.security.teams import viewers
 from tillbook.sources.scratch import Scratch
-from tillbook.sources.stored import StoredTable
+from tillbook.sources.stored import PARTITION, StoredTable
 
 PAGES = {
     "executive_summary": ("card", "year", "month", "territory"),
@@ -183,12 +183,19 @@ def report_points(model: SalesModel, scratch: Scratch) -> DataFrame:
     return against_target(points).withColumns(ratios).selectExpr(*POINT, *REPORT_MEASURES)
 
 
+class ReportTable(StoredTable):
+    """The stored points, each file in order of login, so that a viewer's read skips the others."""
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.sortWithinPartitions(PARTITION, "Login").write
+
+
 def refresh_report(model: SalesModel, location: str) -> StoredTable:
     """Store the report, a partition per visual. Readers switch to all five new pages at once."""
     spark = model.sales.sparkSession
     with Scratch(spark) as scratch:
         points = report_points(model, scratch)
-        table = StoredTable(spark, location, points.schema, partition_by="Visual")
+        table = ReportTable(spark, location, points.schema, partition_by="Visual")
         table.overwrite(points)
     return table
 
