@@ -192,6 +192,8 @@ def test_a_loaded_month_without_selected_sales_counts_as_zero(model):
     forecast = forecasts.revenue_forecast(model.select(Territory="South"), horizon=1)
     assert [row.Revenue for row in sorted(forecast.collect())] == [0, 0, 40, 0, None]
     assert forecast.where("Kind = 'forecast'").first().Forecast == pytest.approx(120)
+    days = sorted(trends.daily_ytd_vs_prior_year(model.select(Territory="South")).collect())
+    assert (days[0][1:3], days[-1][1:3]) == ((day("2019-12-30"), 0), (day("2020-03-10"), 40))
 
 
 def test_a_report_can_follow_the_delivery_date_and_one_metric(model):

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from tests.builders import add_file, day, money, sale, sales_frame
 from tests.comparison import assert_same_rows
-from tillbook.plans.quality.drift import changed_sales
+from tillbook.plans.quality.drift import changed_sales, drifted_months
 from tillbook.plans.quality.health import check_health, describe_columns, month_completeness
 from tillbook.plans.quality.keys import repeated_keys
 from tillbook.sources.scratch import Scratch
@@ -59,6 +59,17 @@ def test_columns_match_production_by_name_and_type_at_any_position(spark):
     ]
 
 
+def test_a_fingerprint_is_not_fooled_by_nulls_swaps_or_pairs_of_repeats(spark):
+    months = [day(f"2020-0{month}-01") for month in range(1, 6)]
+    same, moved, swapped, paired, tripled = map(str, months)
+    both = [sale(1, same), sale(2, same, None), sale(6, paired), sale(8, tripled)]
+    held = [sale(3, moved, total_dry_items=5), sale(4, swapped, 1), sale(5, swapped, 2)]
+    sent = [sale(3, moved, total_chiller_items=5), sale(4, swapped, 2), sale(5, swapped, 1)]
+    repeats = [sale(7, paired), sale(8, tripled)] * 2
+    source = sales_frame(spark, [*repeats, *sent, *reversed(both)])
+    assert drifted_months(source, sales_frame(spark, both + held), months) == months[1:]
+
+
 def test_changes_are_found_in_any_column_and_within_each_month(spark):
     january, february = day("2020-01-01"), day("2020-02-01")
     held = [sale(key, "2020-01-05") for key in (1, 2, 3, 4)]

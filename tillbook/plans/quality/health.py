@@ -42,7 +42,7 @@ def month_verdict() -> Column:
 def health_profile(sales: DataFrame, name: str) -> DataFrame:
     """One row with the tier's size, dates, null keys, totals and duplicated sale keys.
 
-    The totals need no shuffle. The duplicates do, so they read the key column on their own.
+    Duplicates are sought in the key column alone, so that no other column is ever shuffled.
     """
     figures = sales.select(
         F.lit(name).alias("Database_Name"),

@@ -91,9 +91,10 @@ def daily_ytd_vs_prior_year(model: SalesModel, by: str = "Territory") -> DataFra
     With days ordered as YYYYMMDD, that is the last day at least 10000 back, which also takes
     29 February to 28 February.
     """
-    lines = model.dated_lines(by).withColumn(PERIOD, F.unix_date("Date"))
+    day_number = F.unix_date("Date")
+    lines = model.dated_lines(by).withColumn(PERIOD, day_number)
     daily = settle(totals(lines, [by, PERIOD], *METRICS))
-    axis = Axis.of(daily)
+    axis = Axis.of(model.whole.lines().withColumn(PERIOD, day_number) if model.whole else daily)
     days = fill_gaps(daily, [by], axis.first, axis.last, zero=METRICS).withColumn(
         "Date", F.date_from_unix_date(PERIOD)
     )
