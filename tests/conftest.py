@@ -7,6 +7,7 @@ import pytest
 
 from tillbook.operators import joins
 from tillbook.session import build_session
+from tillbook.sources.stored import Snapshot
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +41,16 @@ def at_scale(spark, monkeypatch):
 def either_plan(request):
     """Runs a test once with the plans for small tables and once with those for huge ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def lossy_storage(monkeypatch):
+    """Every write loses one of its files before anything can check it."""
+    write = Snapshot.draft
+
+    def write_and_lose_a_file(*arguments, **options):
+        draft = write(*arguments, **options)
+        next(Path(draft.folder.uri).rglob("*.parquet")).unlink()
+        return draft
+
+    monkeypatch.setattr(Snapshot, "draft", write_and_lose_a_file)

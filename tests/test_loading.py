@@ -11,7 +11,6 @@ from tillbook.plans.loading.promotion import prepare_promotion
 from tillbook.plans.loading.warehouse import Warehouse
 from tillbook.sources.inputs import adopt
 from tillbook.sources.schemas import DIMENSION_KEYS
-from tillbook.sources.stored import Snapshot
 
 JANUARY = [sale(2, "2020-01-01"), sale(3, "2020-01-31")]
 HISTORY = [sale(1, "2019-12-31"), *JANUARY, sale(4, "2020-02-29"), sale(5, "2020-03-01")]
@@ -95,16 +94,8 @@ def test_a_failed_audit_keeps_the_new_month(warehouse_with):
     assert keys_of(warehouse.production.read()) == [1, 5]
 
 
-def test_a_lost_file_undoes_all_months(warehouse_with, monkeypatch):
+def test_a_lost_file_undoes_all_months(warehouse_with, lossy_storage):
     warehouse = warehouse_with(staging=[sale(5, "2020-03-01"), sale(6, "2020-04-01")])
-    write = Snapshot.draft
-
-    def write_and_lose_a_file(*arguments):
-        draft = write(*arguments)
-        next(Path(draft.folder.uri).rglob("*.parquet")).unlink()
-        return draft
-
-    monkeypatch.setattr(Snapshot, "draft", write_and_lose_a_file)
     with pytest.raises(CountMismatch):
         warehouse.promote()
     assert keys_of(warehouse.production.read()) == [2, 3]

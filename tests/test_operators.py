@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import money
 from tillbook.functions.dates import in_months
 from tillbook.functions.money import margin_pct
+from tillbook.functions.text import parse_amount, parse_day
 from tillbook.operators.forecast import harmonic_forecast
 from tillbook.operators.hierarchy import ancestor_chains, subtrees
 from tillbook.operators.joins import lookup
@@ -43,6 +44,18 @@ def test_margin_is_exact_at_and_beside_every_half(spark):
     assert [row[0] for row in rows.select(margin_pct()).collect()] == [expected(*c) for c in cents]
 
 
+def test_typed_values_are_read_strictly(spark):
+    def read(parse, *texts: str) -> list:
+        typed = literal_rows(spark, zip(texts), "text string")
+        return [row[0] for row in typed.select(parse("text")).collect()]
+
+    # The malformed values are made up for the test.
+    assert read(parse_amount, " -0.5 ", "9" * 16) == [money(-0.5), 10**16 - 1]
+    assert set(read(parse_amount, "7\n", "+7", "7.", ".5", "1.234", "2e4", "9" * 17)) == {None}
+    assert read(parse_day, " 2020-02-29") == [date(2020, 2, 29)]
+    assert set(read(parse_day, "2019-02-29", "2019-2-3", "2019-02-03\n", "0000-01-01")) == {None}
+
+
 def test_month_filter_covers_exactly_its_months(spark):
     days = [date(2019, 11, 25) + timedelta(step) for step in range(200)]
     months = [date(2019, 12, 1), date(2020, 1, 1), date(2020, 2, 1), date(2020, 4, 1)]

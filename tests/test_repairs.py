@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import add_file, day, keys_of, money, sale, sales_frame
-from tillbook.errors import KeyViolation
+from tillbook.errors import CountMismatch, KeyViolation
 from tillbook.plans.loading.production import (
     ProductionTable,
     initial_load,
@@ -107,6 +107,9 @@ def test_merging_moves_rows_between_months_and_leaves_disputed_keys(spark, tmp_p
         *[sale(5, "2020-01-06")] * 2,
         sale(6, "2020-03-01"),
         sale(7, "2020-01-07", customer_key=None),
+        *(sale(8, invoiced) for invoiced in ("2020-01-08", None)),
+        *(sale(9, invoiced) for invoiced in ("2020-01-09", "2019-06-01")),
+        *(sale(10, invoiced) for invoiced in ("2020-01-10", "2020-03-01")),
     ]
     source = sales_frame(spark, sent)
     changes = merge_late_rows(source, production)
@@ -140,3 +143,23 @@ def test_restating_replaces_only_sound_months_that_differ(spark, tmp_path):
     assert keys_of(production.read()) == [1, 2, 3, 4, 5, 6, 7, 20, 99]
     february = day("2020-02-01")
     assert restate_months(source, production, only=[february]) == {february: "UNCHANGED"}
+
+
+def lay_out_source(source, production):
+    lay_out(production, source)
+
+
+@pytest.mark.parametrize("job", [backfill, merge_late_rows, restate_months, lay_out_source])
+def test_no_job_publishes_a_write_that_lost_a_file(spark, tmp_path, lossy_storage, job):
+    held = [sale(1, "2020-01-01")]
+    production = production_of(spark, tmp_path, held)
+    with pytest.raises(CountMismatch):
+        job(sales_frame(spark, [*held, sale(2, "2020-01-02"), sale(3, "2020-02-01")]), production)
+    assert (version(production), production.unused_folders()) == (1, [])
+
+
+def test_an_initial_load_that_lost_a_file_publishes_neither_table(spark, tmp_path, lossy_storage):
+    tables = ProductionTable(spark, tmp_path / "prod"), quarantine_table(spark, tmp_path / "bad")
+    with pytest.raises(CountMismatch):
+        initial_load(sales_frame(spark, [sale(1, "2020-01-01"), sale(2, None)]), *tables)
+    assert not any(table.exists() or table.unused_folders() for table in tables)

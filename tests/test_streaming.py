@@ -76,6 +76,13 @@ def test_month_health(spark, tmp_path, data_dir, run_with_crashes):
     assert_equals_query(table, "stream_month_health", data_dir)
 
 
+def test_month_health_counts_a_key_once_however_far_apart(spark, tmp_path, run_with_crashes):
+    table = health.month_health_table(spark, tmp_path / "table")
+    batches = [[sale(key, "2020-01-01") for key in keys] for keys in ([None, 1], [1], [None, 1, 9])]
+    run_with_crashes(batches, lambda feed: health.track_month_health(feed, table))
+    assert table.read().select("Row_Count", "Duplicate_SaleKeys").collect() == [(6, 2)]
+
+
 def test_territory_bridge(spark, tmp_path, data_dir, run_with_crashes):
     table = loading.bridge_table(spark, tmp_path / "table")
     production = Inputs(spark, data_dir).table("prod_sale").where("sale_key % 2 = 0")
