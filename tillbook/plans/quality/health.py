@@ -39,7 +39,7 @@ def month_verdict() -> Column:
     return pass_fail(f"{' + '.join(NULL_COUNTS)} + Duplicate_SaleKeys = 0").alias("Verdict")
 
 
-def health_profile(sales: DataFrame, name: str) -> DataFrame:
+def health_profile(sales: DataFrame, name: str, scratch: Scratch) -> DataFrame:
     """One row with the tier's size, dates, null keys, totals and duplicated sale keys.
 
     Duplicates are sought in the key column alone, so that no other column is ever shuffled.
@@ -53,7 +53,7 @@ def health_profile(sales: DataFrame, name: str) -> DataFrame:
         total_or_null(REVENUE).alias("Total_Revenue"),
         total_or_null("profit").alias("Total_Profit"),
     )
-    duplicates = repeated_keys(sales, Scratch(sales.sparkSession)).selectExpr("count(*)")
+    duplicates = repeated_keys(sales, scratch).selectExpr("count(*)")
     return figures.withColumn("Duplicate_SaleKeys", duplicates.scalar())
 
 
@@ -84,8 +84,9 @@ class HealthCheck:
 
 def check_health(spark: SparkSession, location: str, name: str) -> HealthCheck:
     """Check the tier at a location. It is read once, so profile and verdict always agree."""
-    profile = health_profile(read_tier(spark, location), name)
-    profile = literal_rows(spark, [profile.first()], profile.schema)
+    with Scratch(spark) as scratch:
+        figures = health_profile(read_tier(spark, location), name, scratch)
+        profile = literal_rows(spark, [figures.first()], figures.schema)
     return HealthCheck(profile, health_verdict(profile))
 
 

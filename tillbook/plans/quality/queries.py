@@ -7,12 +7,13 @@ from tillbook.plans.months import months_of, rows_outside
 from tillbook.plans.quality import drift, health, keys
 from tillbook.sources.inputs import Inputs, stored_schema
 from tillbook.sources.schemas import TIERS
+from tillbook.sources.scratch import Scratch
 
 
 def health_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, date range, null keys, totals and duplicated sale keys of each tier."""
-    tiers = Inputs(spark, data_dir).tiers()
-    return stack(health.health_profile(sales, name) for name, sales in tiers.items())
+    tiers, scratch = Inputs(spark, data_dir).tiers(), Scratch(spark)
+    return stack(health.health_profile(sales, name, scratch) for name, sales in tiers.items())
 
 
 def health_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
