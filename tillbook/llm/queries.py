@@ -1,18 +1,42 @@
 """The corpus operators as named queries over a folder of tables, each over its whole table."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import recipe
-from tillbook.llm.columns import read_corpus_table
+from tillbook.llm.columns import read_corpus_table, total, words_of
+from tillbook.llm.decontamination import flag_contaminated
 from tillbook.llm.html_text import extract_main_text
 from tillbook.llm.mixing import mix_to_weights
+from tillbook.llm.near_dedup import near_duplicate_classes
 from tillbook.llm.quality import LINE_RULES, judge_quality
 from tillbook.llm.secrets import DETECTORS, scan_secrets
+from tillbook.llm.substring_dedup import remove_repeated_passages
+from tillbook.llm.suffix_dedup import remove_repeated_bytes
 from tillbook.llm.warc import index_captures, read_warc, write_warc
 from tillbook.sources.scratch import workspace
 
 
+def stated_sql(name: str) -> str:
+    """DuckDB SQL that states a result plainly, over views named after the input tables."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def _removed() -> Column:
+    return total(F.transform("spans", lambda span: span["end"] - span["start"])).alias("n_removed")
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document overlaps the benchmark, and with which of its items."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return flag_contaminated(docs, benchmark).select(
+        "doc_id", "contaminated", F.sort_array(F.array_distinct("overlaps.item_id")).alias("items")
+    )
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents drawn for training, once per epoch, at the target weights."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -51,6 +75,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when passages of 13 words that an earlier one has are cut."""
+    return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        _removed(),
+        F.sha2(F.array_join(words_of(F.col("text")), " "), 256).alias("kept_sha256"),
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, and how many are live or copied examples."""
 
@@ -70,3 +104,19 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         counted("verdict", "live"),
         counted("verdict", "example"),
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one that stays."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every string of 200 bytes that occurs twice is cut."""
+    return remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        _removed(),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
