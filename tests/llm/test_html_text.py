@@ -24,6 +24,10 @@ DESIGNS = {
     "interrupted": "<main>"
     + BODY.replace("<p>Short", f"<div class='ad'>{ASIDE}</div><p hidden>x</p><!-- <p>y --><p>Short"),
     "divisions": "<div>" + BODY.replace("p>", "div>") + f"</div><div><p>{ASIDE}</div>",
+    "sections": f"<section>{BODY}</section><section><p>{ASIDE}</p></section>",
+    "teasers": f"<div>{BODY}</div>" + f"<article><p>{ASIDE}</p></article>" * 2,
+    "commented": f"""<main><article>{BODY}<p><a>Share</a> &middot; <a>Print</a></article>
+        <div><p>{FIRST * 3}</div></main>""",
     "misnamed": f"<div class='sidebar-layout'><article>{BODY}</article></div>",
 }
 

@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -36,14 +37,19 @@ OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
-LAYOUT_TAGS = ARTICLE_TAGS | {"div", "td"}
+LAYOUT_TAGS = ARTICLE_TAGS | {"div", "section", "td"}
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = LAYOUT_TAGS | HEADING_TAGS | frozenset(
     """address aside blockquote body br caption center dd details dialog dl dt fieldset figcaption
-    figure footer form header hr li menu nav ol p pre section summary table th tr ul""".split()
+    figure footer form header hr li menu nav ol p pre summary table th tr ul""".split()
 )
-# Elements whose end tag may be left out before the next of their kind.
-SELF_ENDING_TAGS = frozenset("a dd dt li option td th tr".split())
+# For each start tag, the open elements that it ends if their end tags were left out.
+IMPLIED_ENDS = {
+    **{tag: (tag,) for tag in ("a", "li", "option")},
+    **dict.fromkeys(("dd", "dt"), ("dd", "dt")),
+    **dict.fromkeys(("td", "th"), ("td", "th")),
+    "tr": ("td", "th", "tr"),
+}
 # The tags, and the words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset(
     """aside audio button canvas dialog footer form header iframe label menu nav object select svg
@@ -76,7 +82,8 @@ class Line(NamedTuple):
     text: str
     # The layout element around the line's block; lines of one part of the page share it.
     part: int
-    in_article: bool
+    # The innermost of the `ARTICLE_TAGS` around it, if any.
+    within: str
     is_heading: bool
 
 
@@ -84,7 +91,7 @@ class _Element(NamedTuple):
     tag: str = ""
     hidden: bool = False
     in_link: bool = False
-    in_article: bool = False
+    within: str = ""
     in_heading: bool = False
     # The part of the page that its own text is in, and the one that blocks inside it are in.
     part: int = 0
@@ -110,12 +117,12 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
 
 def _enter(parent: _Element, tag: str, markup: re.Match, use_names: bool) -> _Element:
     attributes = markup["attributes"] if use_names else ""
-    opens_part = tag == "article" or tag in LAYOUT_TAGS and not parent.in_article
+    opens_part = tag == "article" or tag in LAYOUT_TAGS and not parent.within
     return _Element(
         tag,
-        parent.hidden or _is_furniture(tag, attributes, parent.in_article),
+        parent.hidden or _is_furniture(tag, attributes, bool(parent.within)),
         parent.in_link or tag == "a",
-        parent.in_article or tag in ARTICLE_TAGS,
+        tag if tag in ARTICLE_TAGS else parent.within,
         parent.in_heading or tag in HEADING_TAGS,
         parent.inner_part if tag in BLOCK_TAGS else parent.part,
         markup.end() if opens_part else parent.inner_part,
@@ -144,8 +151,8 @@ def _walk(html: str, use_names: bool) -> Iterator[tuple[str, _Element] | None]:
         elif tag not in VOID_TAGS and (tag == "a" or not markup["attributes"].endswith("/")):
             if tag in BLOCK_TAGS:
                 close("p")
-            if tag in SELF_ENDING_TAGS and stack[-1].tag == tag:
-                close(tag)
+            while stack[-1].tag in IMPLIED_ENDS.get(tag, ()):
+                close(stack[-1].tag)
             stack.append(_enter(stack[-1], tag, markup, use_names))
             open_tags[tag] += 1
     if not stack[-1].hidden:
@@ -153,21 +160,25 @@ def _walk(html: str, use_names: bool) -> Iterator[tuple[str, _Element] | None]:
     yield None
 
 
+def _line_of(pieces: list[tuple[str, _Element]], max_link_share: float) -> Line | None:
+    """A block's line, unless it is blank or a menu. In an article, only links alone make a menu."""
+    text = " ".join("".join(unescape(raw) for raw, _ in pieces).split())
+    linked = sum(len(raw.strip()) for raw, element in pieces if element.in_link)
+    block = pieces[0][1]
+    if block.within:
+        unlinked = "".join(raw for raw, element in pieces if not element.in_link)
+        is_menu = linked and not block.in_heading and not any(map(str.isalnum, unescape(unlinked)))
+    else:
+        is_menu = linked > max_link_share * len(text)
+    part = block.inner_part if block.within else block.part
+    return Line(text, part, block.within, block.in_heading) if text and not is_menu else None
+
+
 def strip_markup(html: str, max_link_share: float, use_names: bool = True) -> list[Line]:
-    """The page's blocks of text, without page furniture and, outside articles, lists of links."""
-    lines, pieces = [], []
-    for piece in _walk(OVERLONG_REFERENCE.sub("\ufffd", html), use_names):
-        if piece:
-            pieces.append(piece)
-        elif pieces:
-            text = " ".join("".join(unescape(raw) for raw, _ in pieces).split())
-            linked = sum(len(raw.strip()) for raw, element in pieces if element.in_link)
-            block = pieces[0][1]
-            if text and (block.in_article or linked <= max_link_share * len(text)):
-                part = block.inner_part if block.in_article else block.part
-                lines.append(Line(text, part, block.in_article, block.in_heading))
-            pieces = []
-    return lines
+    """The page's blocks of text, without page furniture and lists of links."""
+    blocks = groupby(_walk(OVERLONG_REFERENCE.sub("\ufffd", html), use_names), bool)
+    lines = (_line_of(list(pieces), max_link_share) for has_text, pieces in blocks if has_text)
+    return list(filter(None, lines))
 
 
 def surges_and_dives(lengths: np.ndarray, blocks: LineBlocks) -> list[tuple[int, int]]:
@@ -178,14 +189,22 @@ def surges_and_dives(lengths: np.ndarray, blocks: LineBlocks) -> list[tuple[int,
     return [(dives[at - 1] + 1, dives[at]) for at in np.unique(np.searchsorted(dives, surges))]
 
 
+def _marked_content(lines: list[Line]) -> list[Line]:
+    """The lines of the page's one article, or else of its main part, if it marks either."""
+    articles = [line for line in lines if line.within == "article"]
+    if len({line.part for line in articles}) == 1:
+        return articles
+    has_main = any(line.within == "main" for line in lines)
+    return [line for line in lines if line.within and has_main]
+
+
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The article of one page, a line per block."""
     lines = strip_markup(html, blocks.max_link_share)
     if not lines:
         # A misleading name on a wrapper of the whole page must not hide a marked article.
-        unnamed = strip_markup(html, blocks.max_link_share, use_names=False)
-        lines = [line for line in unnamed if line.in_article]
-    lines = [line for line in lines if line.in_article] or lines
+        lines = _marked_content(strip_markup(html, blocks.max_link_share, use_names=False))
+    lines = _marked_content(lines) or lines
     if not lines:
         return ""
     page = [lines[0].text]
