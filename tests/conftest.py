@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tillbook.operators import joins
+from tillbook.operators import joins, keysets
 from tillbook.session import build_session
 from tillbook.sources.stored import Snapshot
 
@@ -25,15 +25,18 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
 def at_scale(spark, monkeypatch):
-    """A session that plans as it would for huge tables: no broadcast, and keys hot from 4 rows."""
+    """A session that plans as for huge tables: no broadcast, keys hot from 4 rows, coarse sieves."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "ROWS_PER_SHARE", 3)
+    monkeypatch.setattr(keysets, "MOST_RANGES", 3)
     return session
 
 

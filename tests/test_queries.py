@@ -7,7 +7,7 @@ import pytest
 from tests.builders import messy_inputs, write_inputs
 from tests.comparison import assert_matches_sql
 from tillbook.catalog import all_queries
-from tillbook.operators import joins
+from tillbook.operators import joins, keysets
 
 QUERIES = all_queries()
 
@@ -41,6 +41,7 @@ def checks(request, spark, data_root, tmp_path_factory):
             data_dir = messy_inputs(folder, seed=1)
             session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
             patch.setattr(joins, "ROWS_PER_SHARE", 10)
+            patch.setattr(keysets, "MOST_RANGES", 8)
         pool = ThreadPoolExecutor(4)
         yield {
             name: pool.submit(_check, query, session, data_dir)

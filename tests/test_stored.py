@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tests.builders import add_file, keys_of, sale, sales_frame
 from tillbook.errors import ConcurrentPublish, SchemaMismatch, TillbookError
 from tillbook.plans.loading.production import ProductionTable
+from tillbook.sources import stored
 from tillbook.sources.inputs import adopt, read_tier
 from tillbook.sources.schemas import SALE
 from tillbook.sources.scratch import Scratch, shared_folder
@@ -93,3 +94,23 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(TillbookError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("partition_by", [None, "sale_key % 2"])
+def test_folders_stay_few_however_many_batches_are_appended(
+    spark, tmp_path, monkeypatch, partition_by
+):
+    monkeypatch.setattr(stored, "MOST_FOLDERS", 3)
+    table = StoredTable(spark, tmp_path, SALE, partition_by)
+    large = table.overwrite(sales_frame(spark, [sale(key, None) for key in range(20, 40_000)]))
+    for number in range(10):
+        table.snapshot().append(sales_frame(spark, [sale(number, None)]), {"stream": number})
+        assert table.snapshot().manifest.version == number + 2
+    after = table.snapshot()
+    assert all(len(after.folders([part])) <= 3 for part in after.partitions)
+    assert set(large.folders()) < set(after.folders())
+    assert keys_of(after.read()) == [*range(10), *range(20, 40_000)]
+
+    unused = table.unused_folders()
+    after.append(sales_frame(spark, []), {"stream": 10})
+    assert table.snapshot().manifest == after.manifest and table.unused_folders() == unused

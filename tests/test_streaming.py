@@ -8,15 +8,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from tests.builders import add_file, keys_of, messy_inputs, sale, sales_frame, write_inputs
+from tests.builders import (
+    add_file,
+    day,
+    keys_of,
+    messy_inputs,
+    money,
+    sale,
+    sales_frame,
+    write_inputs,
+)
 from tests.comparison import assert_matches_sql
 from tillbook.catalog import all_queries
 from tillbook.errors import SchemaMismatch, TillbookError
-from tillbook.plans.loading.production import ProductionTable, quarantine_table
+from tillbook.plans.loading.production import ProductionTable, lay_out, quarantine_table
+from tillbook.plans.loading.repairs import restate_months
 from tillbook.plans.model.star import SalesModel
 from tillbook.sources.inputs import Inputs, adopt
 from tillbook.sources.schemas import SALE
-from tillbook.sources.stored import StoredTable
+from tillbook.sources.stored import Snapshot, StoredTable
 from tillbook.streaming import health, loading, reports
 from tillbook.streaming.feed import SaleFeed
 
@@ -165,12 +175,91 @@ def test_a_stream_follows_what_is_published_to_stored_production(spark, tmp_path
     assert revenue_by_month("first") == {1: 10, 2: 10, 3: 20}
 
     draft(sale(2, "2020-02-01", revenue=7), "2020-02-01").publish()
-    with pytest.raises(TillbookError, match="afresh"):
-        revenue_by_month("first")
-    assert revenue_by_month("second") == {1: 10, 2: 7, 3: 20}
+    assert revenue_by_month("first") == revenue_by_month("second") == {1: 10, 2: 7, 3: 20}
 
 
 def test_a_feed_without_the_declared_columns_is_rejected(spark, tmp_path):
     folder = add_file(tmp_path / "feed", [sale(1, "2020-01-01")], StructType(SALE.fields[:-1]))
     with pytest.raises(SchemaMismatch):
         SaleFeed(spark, folder, str(tmp_path / "checkpoint")).rows()
+
+
+def test_totals_and_cards_follow_a_restatement_and_a_new_layout(spark, tmp_path):
+    kept = sale(1, "2020-01-01")
+    data_dir = write_inputs(
+        tmp_path,
+        prod_sale=[kept, sale(2, "2020-01-09", city_key=2, salesperson_key=2)],
+        dim_city=[(1, "Ash", "", "North"), (2, "Elm", "", "South")],
+        revenue_target=[(2, day("2020-01-01"), money(5))],
+    )
+    production = ProductionTable(spark, tmp_path / "production")
+    adopt(production, Inputs(spark, data_dir).location("prod_sale"))
+    model = SalesModel.over_inputs(spark, data_dir)
+    jobs = {
+        reports.track_territory_totals: reports.territory_totals_table(spark, tmp_path / "totals"),
+        reports.track_target_attainment: reports.target_cards_table(spark, tmp_path / "cards"),
+    }
+
+    def revenues() -> dict:
+        for track, table in jobs.items():
+            feed = SaleFeed(spark, production.root.uri, str(tmp_path / track.__name__))
+            track(feed, model, table).awaitTermination()
+        return {row[0]: row.Revenue for table in jobs.values() for row in table.read().collect()}
+
+    assert revenues() == {"North": 10, "South": 10, 1: 10, 2: 10}
+    restate_months(sales_frame(spark, [kept]), production)
+    assert revenues() == {"North": 10, 1: 10, 2: 0}
+    lay_out(production)
+    assert revenues() == {"North": 10, 1: 10, 2: 0}
+    production.snapshot().draft(sales_frame(spark, [sale(3, "2020-01-05")])).publish()
+    assert revenues() == {"North": 20, 1: 20, 2: 0}
+
+
+def test_an_output_and_a_checkpoint_belong_together(spark, tmp_path):
+    source = add_file(tmp_path / "feed", [sale(1, "2020-01-01")])
+
+    def run(checkpoint: str, output: str) -> int:
+        table = health.month_health_table(spark, tmp_path / output)
+        feed = SaleFeed(spark, source, str(tmp_path / checkpoint))
+        health.track_month_health(feed, table).awaitTermination()
+        return table.read().first().Row_Count
+
+    assert run("checkpoint", "output") == 1
+    with pytest.raises(TillbookError, match="another checkpoint"):
+        run("new checkpoint", "output")
+    with pytest.raises(TillbookError, match="name a new checkpoint"):
+        run("checkpoint", "new output")
+    assert run("checkpoint", "output") == 1
+
+
+def test_a_later_bridge_batch_does_not_read_the_stored_bridge(spark, tmp_path, monkeypatch):
+    bridge = loading.bridge_table(spark, tmp_path / "bridge")
+    production = sales_frame(spark, [sale(key, None, customer_key=key) for key in (1, 2)])
+
+    def arrive(*customers: int) -> None:
+        source = add_file(tmp_path / "feed", [sale(0, None, customer_key=key) for key in customers])
+        feed = SaleFeed(spark, source, str(tmp_path / "checkpoint"))
+        loading.extend_bridge(feed, production, bridge).awaitTermination()
+
+    arrive(1, 3)
+    with monkeypatch.context() as patch:
+        patch.delattr(Snapshot, "read")
+        arrive(2, 3, 4)
+    found = sorted(bridge.read().select("CustomerKey", "Added").collect())
+    assert found == [(1, False), (2, False), (3, True), (4, True)]
+
+
+def test_a_running_stream_stops_at_a_file_without_the_declared_columns(spark, tmp_path):
+    source = add_file(tmp_path / "feed", [sale(1, "2020-01-01")])
+    table = health.month_health_table(spark, tmp_path / "table")
+    feed = SaleFeed(spark, source, str(tmp_path / "checkpoint"), interval="200 milliseconds")
+    query = health.track_month_health(feed, table)
+    try:
+        query.processAllAvailable()
+        add_file(tmp_path / "arriving", [sale(2, "2020-01-01")], StructType(SALE.fields[:-1]))
+        next((tmp_path / "arriving").iterdir()).rename(tmp_path / "feed" / "second.parquet")
+        with pytest.raises(StreamingQueryException, match="SchemaMismatch"):
+            query.awaitTermination(120)
+    finally:
+        query.stop()
+    assert table.read().first().Row_Count == 1

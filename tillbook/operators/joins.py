@@ -94,18 +94,3 @@ def within_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     ).first()
     in_range = F.col(key).between(lowest, highest)
     return stored.where(in_range | F.isnull(key) if nulls else in_range)
-
-
-def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Part rows, without a shuffle, into those that may have one of the keys and those that don't.
-
-    If the keys are too many to broadcast, every row may. So this only ever saves work for an
-    exact step that follows, such as comparing a small batch with a large table.
-    """
-    if not fits_broadcast(keys):
-        return rows, rows.where("false")
-    small = F.broadcast(keys)
-    return (
-        null_safe_join(rows, small, keys.columns, "left_semi"),
-        null_safe_join(rows, small, keys.columns, "left_anti"),
-    )

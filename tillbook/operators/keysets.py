@@ -10,11 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import fits_broadcast, lookup, null_safe_join
 from tillbook.operators.rows import stack
 
 BLOCK = "Block"
 BLOCK_BITS = 6
+# A sieve broadcasts about this many ranges of keys at most, which is a few megabytes.
+MOST_RANGES = 250_000
 
 
 def block_of(key: str) -> Column:
@@ -58,3 +60,32 @@ def flag_keys(
         matched = lookup(placed, keys, BLOCK, spread=F.spark_partition_id())
     found = F.expr(f"coalesce(Word & {bit_sql(key)}, 0) != 0")
     return matched.withColumn(flag, found).drop(BLOCK, "Word")
+
+
+def _widening(ranges: DataFrame) -> int:
+    """The fewest low bits to drop for the ranges to number about `MOST_RANGES` at most."""
+    if fits_broadcast(ranges):
+        return 0
+    choices = range(0, 64, 3)
+    counts = ranges.agg(*(F.approx_count_distinct(F.shiftright("_range", n)) for n in choices))
+    return next((n for n, count in zip(choices, counts.first()) if count <= MOST_RANGES), 63)
+
+
+def sieve(
+    rows: DataFrame, key: str, wanted: DataFrame, bits: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """Part rows, without a shuffle, into those that may have a wanted key and those that do not.
+
+    `wanted` has one column: keys without their lowest `bits`. If they are too many to broadcast,
+    they are widened to ranges of keys until those are few enough. That lets more rows through and
+    misses none, so a sieve only ever saves work for an exact step that follows. As keys rise with
+    arrival, the months without a wanted key are held back at any size.
+    """
+    wanted = wanted.toDF("_range")
+    wider = _widening(wanted)
+    ranges = F.broadcast(wanted.select(F.shiftright("_range", wider).alias("_range")).distinct())
+    placed = rows.withColumn("_range", F.shiftright(F.shiftright(key, bits), wider))
+    return (
+        null_safe_join(placed, ranges, ["_range"], "left_semi").drop("_range"),
+        null_safe_join(placed, ranges, ["_range"], "left_anti").drop("_range"),
+    )

@@ -9,7 +9,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook.errors import KeyViolation, TillbookError
 from tillbook.functions.dates import month_start
-from tillbook.operators.joins import lookup, sieve
+from tillbook.operators.joins import lookup
+from tillbook.operators.keysets import sieve
 from tillbook.operators.layout import z_sort
 from tillbook.operators.rows import repeat_rows, stack
 from tillbook.plans.months import rows_in
@@ -17,7 +18,8 @@ from tillbook.plans.quality import gate
 from tillbook.plans.quality.health import HealthCheck, check_health
 from tillbook.plans.quality.keys import repeated_keys
 from tillbook.session import side_by_side
-from tillbook.sources.schemas import INVOICE_DATE, SALE, SALE_COLUMNS, SALE_KEY, require_columns
+from tillbook.sources.footers import require_file_columns
+from tillbook.sources.schemas import INVOICE_DATE, SALE, SALE_COLUMNS, SALE_KEY
 from tillbook.sources.scratch import Scratch
 from tillbook.sources.stored import PARTITION, REST, Snapshot, StoredTable
 
@@ -75,20 +77,18 @@ def lay_out(production: ProductionTable, sales: DataFrame | None = None) -> None
     figures = gate.gate_figures(sales).first()
     if figures.NullSaleKeys or figures.RepeatedRows:
         raise KeyViolation(f"the sales have {gate.describe(figures)}")
-    draft = before.draft(gather_months(sales), replacing=before.partitions)
-    with draft as after:
+    with before.draft(gather_months(sales), replacing=before.partitions) as after:
         gate.reconcile_counts(0, figures.Rows, after.read().count())
-        for folder in after.folders()[:1]:
-            written = production.spark.read.parquet((production.root / folder).uri)
-            require_columns(written.schema, SALE, draft.folder.uri)
+        if written := [(production.root / folder).uri for folder in after.folders()]:
+            require_file_columns(production.spark, SALE, *written)
 
 
 def judge_rows(source: DataFrame, scratch: Scratch) -> DataFrame:
     """Each distinct source row with its `Copies`, and the `reason` against it, if any.
 
-    Only the rows of repeated keys are shuffled to be compared, as long as those keys are few.
+    Only the rows of repeated keys, or of the key ranges around them, are shuffled to be compared.
     """
-    suspects, singles = sieve(source, scratch.spill(repeated_keys(source, scratch)))
+    suspects, singles = sieve(source, SALE_KEY, scratch.spill(repeated_keys(source, scratch)))
     versions = scratch.spill(suspects.groupBy(*SALE_COLUMNS).agg(F.expr("count(*) AS Copies")))
     disputed = versions.groupBy(SALE_KEY).count().where("count > 1")
     conflicts = scratch.sized(disputed.selectExpr(SALE_KEY, "'KEY_CONFLICT' AS Conflict"))

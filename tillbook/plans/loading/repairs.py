@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.errors import GateFailed, KeyViolation
 from tillbook.functions.dates import in_months, outside_months
 from tillbook.operators.joins import upsert
-from tillbook.operators.keysets import BLOCK, flag_keys, key_words, keys_where
+from tillbook.operators.keysets import BLOCK, flag_keys, key_words, keys_where, sieve
 from tillbook.plans.loading.production import (
     ProductionTable,
     closed_months,
@@ -23,7 +23,13 @@ from tillbook.plans.loading.production import (
 )
 from tillbook.plans.months import rows_in, rows_outside, with_month
 from tillbook.plans.quality import gate
-from tillbook.plans.quality.drift import drifted_months
+from tillbook.plans.quality.drift import (
+    FINGERPRINT,
+    RUN_BITS,
+    drifted_months,
+    drifted_runs,
+    with_fingerprint,
+)
 from tillbook.session import side_by_side
 from tillbook.sources.schemas import INVOICE_DATE, SALE_COLUMNS, SALE_KEY
 from tillbook.sources.scratch import Scratch, settle
@@ -117,25 +123,38 @@ def backfill(source: DataFrame, production: ProductionTable) -> list[MonthOutcom
 def _late_changes(source: DataFrame, production: Snapshot, scratch: Scratch) -> DataFrame:
     """The usable source rows that production lacks, with `Action` and their `FormerDate` there.
 
-    Only drifted months are compared row by row. In any other closed month, a production row is
-    also a source row, so its key counts as disputed if it turns up in a drifted one.
+    Only the differing runs of keys in drifted months are compared row by row. In any other closed
+    month, a production row is also a source row, so its key counts as disputed if it turns up in a
+    drifted one.
     """
     drifted = drifted_months(source, production.read(), closed_months(production))
-    sent = rows_in(source, drifted).where(F.isnotnull(SALE_KEY))
+    held = production.read([*map(str, drifted), REST])
+    runs = scratch.spill(drifted_runs(source, held, drifted))
+    sent, held = (
+        with_fingerprint(sieve(rows, SALE_KEY, runs, RUN_BITS)[0])
+        for rows in (rows_in(source, drifted), held)
+    )
     others = source.where(F.isnull(INVOICE_DATE) | outside_months(INVOICE_DATE, drifted))
     elsewhere = keys_where(key_words(SALE_KEY, Here=sent, There=others), "Here & There")
-    whole_row = f"struct({', '.join(SALE_COLUMNS)})"
-    held = production.read([*map(str, drifted), REST]).selectExpr(SALE_KEY, f"{whole_row} AS held")
+    fingerprint = f"struct({', '.join(FINGERPRINT)})"
+    one_version = " AND ".join(f"min({half}) = max({half})" for half in FINGERPRINT)
     differing = (
         sent.groupBy(SALE_KEY)
-        .agg(F.expr(f"min({whole_row}) AS sent"), F.expr(f"max({whole_row}) AS other"))
-        .where("sent <=> other")
-        .join(held, SALE_KEY, "left")
-        .where("NOT (sent <=> held)")
+        .agg(
+            *(F.first(name).alias(name) for name in sent.columns if name != SALE_KEY),
+            F.expr(one_version).alias("OneVersion"),
+        )
+        .where("OneVersion")
+        .join(
+            held.selectExpr(SALE_KEY, f"{fingerprint} AS Held", f"{INVOICE_DATE} AS HeldDate"),
+            SALE_KEY,
+            "left",
+        )
+        .where(f"NOT ({fingerprint} <=> Held)")
         .selectExpr(
-            "sent.*",
-            "if(held IS NULL, 'INSERTED', 'UPDATED') AS Action",
-            f"coalesce(held, sent).{INVOICE_DATE} AS FormerDate",
+            *SALE_COLUMNS,
+            "if(Held IS NULL, 'INSERTED', 'UPDATED') AS Action",
+            f"if(Held IS NULL, {INVOICE_DATE}, HeldDate) AS FormerDate",
         )
         .where(F.isnull(gate.row_defect()))
     )
@@ -146,7 +165,8 @@ def _late_changes(source: DataFrame, production: Snapshot, scratch: Scratch) ->
 def merge_late_rows(source: DataFrame, production: ProductionTable) -> DataFrame:
     """Upsert the source's sound rows of closed months; returns `sale_key` and `Action` of each.
 
-    A key under which the source has differing rows is left alone, and nothing is deleted.
+    A key under which the source has differing rows is left alone, and nothing is deleted. The
+    unchanged rows of a rewritten month are copied without a shuffle.
     """
     before = production.snapshot()
     changes = _late_changes(source, before, Scratch(production.spark))
@@ -158,8 +178,9 @@ def merge_late_rows(source: DataFrame, production: ProductionTable) -> DataFrame
         before.read().count,
     )
     if touched:
-        merged = upsert(before.read(touched), changes, [SALE_KEY])
-        with before.draft(gather_months(merged), replacing=touched) as after:
+        near_changes, unchanged = sieve(before.read(touched), SALE_KEY, changes.select(SALE_KEY))
+        merged = gather_months(upsert(near_changes, changes, [SALE_KEY]))
+        with before.draft(unchanged.union(merged), replacing=touched) as after:
             gate.reconcile_counts(rows_before, inserted, after.read().count())
     return changes.select(SALE_KEY, "Action")
 

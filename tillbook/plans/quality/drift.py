@@ -3,36 +3,59 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
+from tillbook.operators.keysets import sieve
 from tillbook.plans.months import rows_in, with_month
 from tillbook.sources.schemas import REVENUE, SALE_COLUMNS, SALE_KEY
+from tillbook.sources.scratch import Scratch
+
+FINGERPRINT = ("PrintHigh", "PrintLow")
+# Sales are compared in runs of 2 ** RUN_BITS neighbouring keys before any is compared alone.
+RUN_BITS = 3
+
+
+def with_fingerprint(sales: DataFrame) -> DataFrame:
+    """Add the two halves of a 128-bit hash of every column, and of which of them are null."""
+    nulls = " + ".join(
+        f"if({name} IS NULL, {1 << place}, 0)" for place, name in enumerate(SALE_COLUMNS)
+    )
+    hashed = ", ".join([nulls, *SALE_COLUMNS])
+    halves = (f"xxhash64({seed}, {hashed}) AS {half}" for seed, half in enumerate(FINGERPRINT))
+    return sales.selectExpr("*", *halves)
 
 
 def _both_tiers(source: DataFrame, production: DataFrame, months: Collection[date]) -> DataFrame:
     sent = source.selectExpr(*SALE_COLUMNS, "true AS InSource")
-    return with_month(rows_in(sent.union(production.selectExpr(*SALE_COLUMNS, "false")), months))
+    both = sent.union(production.selectExpr(*SALE_COLUMNS, "false"))
+    return with_fingerprint(with_month(rows_in(both, months)))
+
+
+def _differing(both: DataFrame, group: Column) -> DataFrame:
+    """The values of `group` under which the tiers do not have the same rows.
+
+    A group agrees if its row counts do and the fingerprints of all its rows cancel under XOR.
+    Production's rows are distinct, so repeats in the source cannot cancel unnoticed.
+    """
+    balances = ["sum(if(InSource, 1, -1))", *(f"bit_xor({half})" for half in FINGERPRINT)]
+    differs = F.expr(" OR ".join(f"{balance} != 0" for balance in balances))
+    return both.groupBy(group).agg(differs.alias("Differs")).where("Differs").drop("Differs")
 
 
 def drifted_months(
     source: DataFrame, production: DataFrame, months: Collection[date]
 ) -> list[date]:
-    """Those of the months in which the two tiers do not have the same rows, oldest first.
+    """Those of the months in which the tiers differ, oldest first. No row is shuffled."""
+    drifted = _differing(_both_tiers(source, production, months), F.col("MonthStart"))
+    return sorted(month for (month,) in drifted.collect())
 
-    No row is shuffled: a month agrees if its row counts do and the 128-bit fingerprints of all
-    its rows cancel under XOR. Production's rows are distinct, so repeats in the source cannot
-    cancel unnoticed. The fingerprint covers every column and which of them are null.
-    """
-    nulls = " + ".join(
-        f"if({name} IS NULL, {1 << place}, 0)" for place, name in enumerate(SALE_COLUMNS)
-    )
-    halves = [f"xxhash64({seed}, {nulls}, {', '.join(SALE_COLUMNS)})" for seed in (1, 2)]
-    balances = ["sum(if(InSource, 1, -1))", *(f"bit_xor({half})" for half in halves)]
-    differs = F.expr(" OR ".join(f"{balance} != 0" for balance in balances))
-    compared = _both_tiers(source, production, months).groupBy("MonthStart").agg(differs)
-    return sorted(month for month, drifted in compared.collect() if drifted)
+
+def drifted_runs(source: DataFrame, production: DataFrame, months: Collection[date]) -> DataFrame:
+    """The runs of keys in which the tiers' rows of those months differ, as `sieve` takes them."""
+    run = F.shiftright(SALE_KEY, RUN_BITS).alias("Run")
+    return _differing(_both_tiers(source, production, months), run).dropna()
 
 
 def reconcile_by_month(source: DataFrame, production: DataFrame) -> DataFrame:
@@ -70,13 +93,16 @@ def reconcile_by_month(source: DataFrame, production: DataFrame) -> DataFrame:
 def changed_sales(source: DataFrame, production: DataFrame, months: Collection[date]) -> DataFrame:
     """The sales of those months that were added LATE to the source, CHANGED or DELETED there.
 
-    The drifted months of both tiers are stacked and aggregated instead of joined: equal rows meet
-    in one group, nulls and all, and a row that was sent a million times leaves each task once.
+    Only rows in differing runs of keys are shuffled, and only their key, month, revenue and
+    fingerprint. The tiers are stacked and aggregated instead of joined, so a row that was sent a
+    million times leaves each task once.
     """
+    drifted = drifted_months(source, production, months)
+    runs = Scratch(source.sparkSession).spill(drifted_runs(source, production, drifted))
+    suspects, _ = sieve(_both_tiers(source, production, drifted), SALE_KEY, runs, RUN_BITS)
     versions = (
-        _both_tiers(source, production, drifted_months(source, production, months))
-        .where(F.isnotnull(SALE_KEY))
-        .groupBy(*SALE_COLUMNS)
+        suspects.where(F.isnotnull(SALE_KEY))
+        .groupBy("MonthStart", SALE_KEY, REVENUE, *FINGERPRINT)
         .agg(
             F.expr("count_if(InSource) AS SourceCopies"),
             F.expr("count_if(NOT InSource) AS ProdCopies"),
@@ -84,8 +110,7 @@ def changed_sales(source: DataFrame, production: DataFrame, months: Collection[d
     )
     surplus = f"if(ProdCopies = 0, {REVENUE}, if(SourceCopies = 0, -{REVENUE}, NULL))"
     sales = (
-        with_month(versions)
-        .groupBy("MonthStart", F.col(SALE_KEY).alias("SaleKey"))
+        versions.groupBy("MonthStart", F.col(SALE_KEY).alias("SaleKey"))
         .agg(
             F.expr("count_if(SourceCopies > 0) AS SourceVersions"),
             F.expr("bool_or(ProdCopies > 0) AS Loaded"),

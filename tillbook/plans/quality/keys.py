@@ -6,25 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
-from tillbook.operators.joins import fits_broadcast, sieve
-from tillbook.operators.keysets import BLOCK, bit_sql, block_of, flag_keys, key_words, keys_where
+from tillbook.operators.joins import fits_broadcast
+from tillbook.operators.keysets import (
+    BLOCK,
+    BLOCK_BITS,
+    bit_sql,
+    block_of,
+    flag_keys,
+    key_words,
+    keys_where,
+    sieve,
+)
 from tillbook.operators.rows import stack
 from tillbook.plans.months import with_month
 from tillbook.sources.schemas import INVOICE_DATE, REVENUE, SALE_COLUMNS, SALE_KEY
 from tillbook.sources.scratch import Scratch
 
 
+def crowded_blocks(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each `Block` of sale keys that has more rows than keys."""
+    crowded = F.expr(f"count(*) > bit_count(bit_or({bit_sql(SALE_KEY)})) AS Crowded")
+    return sales.groupBy(*within, block_of(SALE_KEY)).agg(crowded).where("Crowded").select(BLOCK)
+
+
 def repeated_keys(sales: DataFrame, scratch: Scratch, within: Sequence[str] = ()) -> DataFrame:
     """The sale keys on more than one row, each once; null counts as a key.
 
     In a large tier, keys are counted one by one only in the blocks that have more rows than
     keys. A healthy tier has no such block, and none of its keys is then shuffled.
     """
-    keys = sales.select(*within, SALE_KEY, block_of(SALE_KEY))
+    keys = sales.select(*within, SALE_KEY)
     if not fits_broadcast(keys):
-        crowded = F.expr(f"count(*) > bit_count(bit_or({bit_sql(SALE_KEY)})) AS Crowded")
-        blocks = keys.groupBy(*within, BLOCK).agg(crowded).where("Crowded").drop("Crowded")
-        keys, _ = sieve(keys, scratch.spill(blocks))
+        keys, _ = sieve(keys, SALE_KEY, scratch.spill(crowded_blocks(keys, within)), BLOCK_BITS)
     return keys.groupBy(*within, SALE_KEY).count().where("count > 1").drop("count")
 
 
@@ -57,7 +70,7 @@ def duplicate_sale_keys(sales: DataFrame) -> DataFrame:
     The key column alone finds the repeats; whole rows are then shuffled only for those.
     """
     scratch = Scratch(sales.sparkSession)
-    suspects, _ = sieve(sales, scratch.sized(repeated_keys(sales, scratch)))
+    suspects, _ = sieve(sales, SALE_KEY, scratch.sized(repeated_keys(sales, scratch)))
     versions = with_month(suspects.groupBy(*SALE_COLUMNS).count())
     return (
         versions.groupBy(F.col(SALE_KEY).alias("SaleKey"))

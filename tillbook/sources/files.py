@@ -48,11 +48,15 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
-    def last_match(self, pattern: str) -> "Location | None":
-        """Of the folder's files that match a glob pattern, the last by name."""
-        system, path = (self / pattern)._open()
-        found = system.globStatus(path)
-        return self / found[-1].getPath().getName() if found else None
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        system, path = self._open()
+        return system.getContentSummary(path).getLength()
+
+    def touch(self) -> None:
+        """Make an empty file, unless it exists."""
+        system, path = self._open()
+        system.createNewFile(path)
 
     def read_text(self) -> str:
         system, path = self._open()

@@ -1,50 +1,53 @@
 """Reading input tables under their declared schemas."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.errors import TillbookError
-from tillbook.sources.files import Location
-from tillbook.sources.schemas import SALE, SCHEMAS, TIERS, require_columns
-from tillbook.sources.stored import StoredTable
+from tillbook.sources.footers import require_file_columns
+from tillbook.sources.schemas import SALE, SCHEMAS, TIERS
+from tillbook.sources.stored import REST, Snapshot, StoredTable
 
-
-@lru_cache(maxsize=64)
-def _parquet_schema(spark: SparkSession, location: str, stamp: tuple[int, int]) -> StructType:
-    return spark.read.parquet(location).schema
-
-
-def parquet_schema(spark: SparkSession, location: str) -> StructType:
-    """The columns of a Parquet dataset. Finding them is a Spark job, run once per change."""
-    if stamp := Location(spark, location).stamp():
-        return _parquet_schema(spark, location, stamp)
-    return spark.read.parquet(location).schema
+# Says whether a reader needs an invoice month, which is given by its first day or None if undated.
+MonthTest = Callable[[date | None], bool]
 
 
 def stored_schema(spark: SparkSession, location: str) -> StructType:
     """The columns that a stored table or a Parquet dataset really has."""
     table = StoredTable(spark, location)
-    return table.snapshot().schema if table.exists() else parquet_schema(spark, location)
+    return table.snapshot().schema if table.exists() else spark.read.parquet(location).schema
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read a stored table or a Parquet dataset, matching the declared columns by name.
 
-    Spark alone would fill a missing column with nulls; here that raises `SchemaMismatch`.
+    Spark alone would fill a column that some file lacks with nulls; here that is `SchemaMismatch`.
     """
     table = StoredTable(spark, location, schema)
     if table.exists():
         return table.read()
-    require_columns(parquet_schema(spark, location), schema, location)
+    require_file_columns(spark, schema, location)
     rows = spark.read.schema(schema).parquet(location)
     return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
-def read_tier(spark: SparkSession, location: str) -> DataFrame:
-    """Read the sale fact of any tier."""
+def read_needed_months(sales: Snapshot, needed: MonthTest) -> DataFrame:
+    """A stored fact without the folders of the months that are not needed."""
+    if sales.manifest.partition_by is None:
+        return sales.read()
+    months = {part: None if part == REST else date.fromisoformat(part) for part in sales.partitions}
+    return sales.read(part for part, month in months.items() if needed(month))
+
+
+def read_tier(spark: SparkSession, location: str, needed: MonthTest | None = None) -> DataFrame:
+    """Read the sale fact of any tier. Where files can be skipped, only the `needed` months."""
+    table = StoredTable(spark, location, SALE)
+    if needed and table.exists():
+        return read_needed_months(table.snapshot(), needed)
     return read_table(spark, location, SALE)
 
 
@@ -56,7 +59,7 @@ def adopt(table: StoredTable, location: str) -> StoredTable:
     if StoredTable(table.spark, location).exists():
         empty.draft(read_table(table.spark, location, empty.schema)).publish()
     else:
-        require_columns(parquet_schema(table.spark, location), empty.schema, location)
+        require_file_columns(table.spark, empty.schema, location)
         empty.adopt(location)
     return table
 

@@ -15,6 +15,7 @@ consistent table.
 
 import json
 import logging
+from bisect import bisect
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -25,14 +26,17 @@ from pyspark.sql.types import StructType
 from tillbook.errors import ConcurrentPublish, SchemaMismatch, TillbookError
 from tillbook.operators.joins import upsert
 from tillbook.operators.rows import literal_rows, stack
+from tillbook.sources.exposure import LASTING_VIEWS, define_view, renew_views
 from tillbook.sources.files import FreshFolder, Location
-from tillbook.sources.schemas import require_columns
+from tillbook.sources.schemas import column_types, require_columns
 
 log = logging.getLogger(__name__)
 
 PARTITION = "part"
 # The partition of rows whose partition value is null, and of all rows of an unpartitioned table.
 REST = "rest"
+# A partition with this many folders has its newest merged into the next append.
+MOST_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -67,9 +71,15 @@ class Manifest:
         adopted = dict.fromkeys(self.adopted_partitions, [self.adopted])
         return {key: adopted.get(key, []) + self.folders.get(key, []) for key in self.partitions}
 
-    def following(self, added: Mapping[str, str], dropped: set[str]) -> "Manifest":
-        """The next version: without the dropped partitions, then with the added folders."""
-        folders = {part: list(names) for part, names in self.folders.items() if part not in dropped}
+    def following(
+        self, added: Mapping[str, str], dropped: set[str], merged: Sequence[str] = ()
+    ) -> "Manifest":
+        """The next version: without the dropped partitions and merged folders, with the added."""
+        folders = {
+            part: [name for name in names if name not in merged]
+            for part, names in self.folders.items()
+            if part not in dropped
+        }
         for part, name in added.items():
             folders.setdefault(part, []).append(name)
         return replace(
@@ -78,7 +88,7 @@ class Manifest:
             folders=folders,
             adopted_partitions=sorted(set(self.adopted_partitions) - dropped),
             superseded=sorted({*self.superseded, *dropped.intersection(self.adopted_partitions)}),
-            rewrites=self.rewrites + bool(dropped & self.partitions),
+            rewrites=self.rewrites + bool(merged or dropped & self.partitions),
         )
 
 
@@ -101,44 +111,53 @@ class StoredTable:
         self.root = Location(spark, location)
         self._schema = schema
         self.partition_by = partition_by
-        self._views: set[str] = set()
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """How rows are put into files: by default, just as they come."""
         return rows.write
 
-    def _latest(self) -> Location | None:
-        return (self.root / "_published").last_match("*.json")
+    def _manifest_file(self, version: int) -> Location:
+        return self.root / "_published" / f"{version:08d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions are numbered without gaps, so the last is found in a few probes, unlisted."""
+        beyond = 1
+        while self._manifest_file(beyond).exists():
+            beyond *= 2
+        later = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect(later, False, key=lambda n: not self._manifest_file(n).exists())
 
     def exists(self) -> bool:
-        return self._latest() is not None
+        return self._manifest_file(1).exists()
 
     def snapshot(self) -> "Snapshot":
         """The table as it is published now. Later changes do not show in it."""
-        latest = self._latest()
-        if latest is None:
+        version = self._latest_version()
+        if not version:
             if self._schema is None:
                 raise TillbookError(f"no table is published at {self.root.uri}")
-            if self.root.is_file() or set(self.root.names()) - {"data", "_published"}:
+            own = {"data", "_published", LASTING_VIEWS}
+            if self.root.is_file() or set(self.root.names()) - own:
                 raise TillbookError(f"{self.root.uri} holds other data; adopt it into a new table")
             return Snapshot(self, Manifest(self._schema.jsonValue(), self.partition_by))
-        snapshot = Snapshot(self, Manifest(**json.loads(latest.read_text())))
+        snapshot = Snapshot(self, Manifest(**json.loads(self._manifest_file(version).read_text())))
         if self._schema is not None:
             require_columns(snapshot.schema, self._schema, self.root.uri)
         return snapshot
 
     def publish(self, manifest: Manifest) -> None:
-        target = self.root / "_published" / f"{manifest.version:08d}.json"
-        if not target.create_text(json.dumps(asdict(manifest))):
+        if not self._manifest_file(manifest.version).create_text(json.dumps(asdict(manifest))):
             raise ConcurrentPublish(f"{self.root.uri} already has a version {manifest.version}")
         log.info("published version %d of %s", manifest.version, self.root.uri)
-        for name in self._views:
-            self.read().createOrReplaceTempView(name)
+        Snapshot(self, manifest).renew_views()
 
-    def expose(self, name: str) -> None:
-        """Keep a temporary view on whatever is published through this object."""
-        self._views.add(name)
-        self.read().createOrReplaceTempView(name)
+    def expose(self, name: str, lasting: bool = False) -> None:
+        """Keep a view on whatever is published to this location.
+
+        A `lasting` view is in the catalog, and follows the loads of every application that uses
+        that catalog. A temporary one follows those of this process.
+        """
+        define_view(self.root, name, self.snapshot().as_sql(), lasting)
 
     def read(self) -> DataFrame:
         return self.snapshot().read()
@@ -176,13 +195,35 @@ class Snapshot:
         wanted = listed if partitions is None else partitions
         return [name for part in sorted(wanted) for name in listed.get(part, [])]
 
-    def in_partitions(self, partitions: Iterable[str]) -> Column:
-        """Whether a row belongs in one of the partitions."""
+    def _membership(self, partitions: Iterable[str]) -> str:
         value, wanted = self.manifest.partition_by or "NULL", set(partitions)
         tests = [f"{value} IS NULL"] if REST in wanted else []
         if named := sorted(wanted - {REST}):
             tests.append(f"{value} IN ({', '.join(map(repr, named))})")
-        return F.expr(" OR ".join(tests) or "false")
+        return " OR ".join(tests) or "false"
+
+    def in_partitions(self, partitions: Iterable[str]) -> Column:
+        """Whether a row belongs in one of the partitions."""
+        return F.expr(self._membership(partitions))
+
+    def as_sql(self) -> str:
+        """A query for all rows that names their files, and so holds in any session."""
+
+        def scan(files: str) -> str:
+            return f"SELECT {', '.join(self.schema.names)} FROM parquet.`{files.replace('`', '``')}`"
+
+        manifest, scans = self.manifest, []
+        if folders := self.folders():
+            scans.append(scan(f"{self.table.root.qualified()}/{{{','.join(folders)}}}"))
+        if manifest.adopted_partitions:
+            shown = self._membership(manifest.adopted_partitions)
+            scans.append(f"{scan(manifest.adopted)} WHERE {shown}")
+        nulls = (f"NULL::{kind} AS {name}" for name, kind in column_types(self.schema).items())
+        return " UNION ALL ".join(scans) or f"SELECT {', '.join(nulls)} WHERE false"
+
+    def renew_views(self) -> None:
+        """Point the table's views at this version."""
+        renew_views(self.table.root, self.as_sql())
 
     def has_batch(self, batch: Mapping[str, int]) -> bool:
         """Whether a stream's micro-batch is in the table already, as after a restart."""
@@ -195,14 +236,17 @@ class Snapshot:
         values = rows.selectExpr(f"{self.manifest.partition_by} AS value").distinct()
         return {value or REST for (value,) in values.selectExpr("string(value)").collect()}
 
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        uris = [(self.table.root / name).uri for name in folders]
+        return self.table.spark.read.schema(self.schema).parquet(*uris)
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, whose folders alone are then listed."""
         spark, manifest = self.table.spark, self.manifest
         wanted = self.partitions if partitions is None else set(partitions)
         scans = []
         if folders := self.folders(wanted):
-            uris = [(self.table.root / name).uri for name in folders]
-            scans.append(spark.read.schema(self.schema).parquet(*uris))
+            scans.append(self._scan(folders))
         if shown := wanted.intersection(manifest.adopted_partitions):
             adopted = spark.read.schema(self.schema).parquet(manifest.adopted)
             whole = not manifest.superseded and len(shown) == len(manifest.adopted_partitions)
@@ -229,12 +273,17 @@ class Snapshot:
         replacing: Iterable[str] = (),
         batch: Mapping[str, int] | None = None,
         origins: Mapping[str, list[str]] | None = None,
+        merging: Sequence[str] = (),
     ) -> "Draft":
-        """Write rows, to be added in place of the `replacing` partitions once published."""
+        """Write rows, to be added in place of the `replacing` partitions once published.
+
+        The rows of the `merging` folders are written with them, and those folders are retired.
+        """
         if self.table.partition_by != self.manifest.partition_by:
             raise SchemaMismatch(f"{self.table.root.uri} is another kind of table than this job's")
         require_columns(rows.schema, self.schema, f"rows for {self.table.root.uri}")
         rows = rows.selectExpr(*self.schema.names)
+        rows = rows.union(self._scan(merging)) if merging else rows
         folder = FreshFolder(self.table.root / "data", "load")
         if self.manifest.partition_by is None:
             self.table.writer(rows).parquet((folder / f"{PARTITION}={REST}").uri)
@@ -248,12 +297,37 @@ class Snapshot:
             if name.startswith(f"{PARTITION}=")
         }
         manifest = replace(
-            self.manifest.following(added, set(replacing)),
+            self.manifest.following(added, set(replacing), merging),
             batches={**self.manifest.batches, **(batch or {})},
             origins=dict(origins or {}),
         )
         return Draft(Snapshot(self.table, manifest), folder)
 
+    def _small_newest(self, folders: list[str]) -> list[str]:
+        """The two newest folders, and each older one that is no larger than those after it."""
+        sizes = [(self.table.root / name).size() for name in folders]
+        first = len(folders) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return folders[first:]
+
+    def append(self, rows: DataFrame, batch: Mapping[str, int]) -> None:
+        """Publish a stream's micro-batch, keeping each partition to `MOST_FOLDERS` folders.
+
+        Folders are merged by size, so a row is rewritten only a few times however long the stream
+        runs. A batch without rows leaves neither a folder nor a version.
+        """
+        crowded = (names for names in self.manifest.folders.values() if len(names) >= MOST_FOLDERS)
+        merging = [name for names in crowded for name in self._small_newest(names)]
+        if merging and rows.isEmpty():
+            return
+        draft = self.draft(rows, batch=batch, merging=merging)
+        written = set(draft.after.folders()) - set(self.folders())
+        if written and not self._scan(written).isEmpty():
+            draft.publish()
+        else:
+            draft.discard()
+
     def draft_upsert(
         self,
         rows: DataFrame,

@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep tables current while sales arrive.
 
-No job uses a watermark, because no sale is too late to count. Totals, whose size is that of the
-report, live in Spark's state store. Sets of keys, which grow with the sales, live in the output
-tables themselves. Every table records the last micro-batch that it took, in the same step that
-publishes its rows, so a batch that is replayed after a restart changes nothing.
+No job uses a watermark, because no sale is too late to count. Totals and the bridge's combinations
+live in Spark's state store. Sets of sale keys, which grow with the sales, live in the output tables
+themselves. Every table records the last micro-batch that it took, in the same step that publishes
+its rows, so a batch that is replayed after a restart changes nothing. An output belongs to the one
+checkpoint that feeds it.
 """

@@ -2,8 +2,9 @@
 
 import json
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,22 +12,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.errors import TillbookError
 from tillbook.sources.files import Location
-from tillbook.sources.inputs import parquet_schema
-from tillbook.sources.schemas import SALE, SALE_COLUMNS, require_columns
+from tillbook.sources.footers import require_file_columns
+from tillbook.sources.schemas import SALE, SALE_COLUMNS
 from tillbook.sources.stored import Snapshot, StoredTable
 
-BatchWriter = Callable[[DataFrame, Mapping[str, int]], None]
+# Names a stream, and the number of one of its micro-batches.
+Mark = Mapping[str, int]
 # A backlog is taken in steps of about this much, so that a failure never costs all of it.
 BATCH_BYTES_PER_CORE = 2**30
+# Each fresh start of a stream numbers its batches from a further multiple of this.
+BATCHES_PER_START = 2**32
 
 
-@dataclass(frozen=True)
+def is_fresh_start(mark: Mark) -> bool:
+    """Whether this is a stream's first batch, or its first since rows of its input were replaced."""
+    return all(number % BATCHES_PER_START == 0 for number in mark.values())
+
+
+def folder_pattern(table: StoredTable, folders: list[str]) -> str:
+    """One path for a stream to read some of a table's folders, or none."""
+    return f"{table.root.uri}/{{{','.join(folders) or 'data/none'}}}"
+
+
+@dataclass
 class SaleFeed:
     """The Parquet files of sales that appear at `location`, as read by one job.
 
     The job's progress is kept in `checkpoint`; starting it again with the same folder resumes it.
     With an `interval` such as "5 minutes" it keeps running. Without, it takes what has arrived,
-    in batches of bounded size or of `files_per_batch` files, and stops.
+    in batches of bounded size or of `files_per_batch` files, and stops. A file without the declared
+    columns stops the job before its batch is written.
 
     The location may also be a stored table. Each run then takes the loads published since the
     last, and never sees an unpublished one.
@@ -37,56 +52,92 @@ class SaleFeed:
     checkpoint: str
     files_per_batch: int | None = None
     interval: str | None = None
+    _checked: set[str] = field(default_factory=set, init=False, repr=False)
+    _restarts: int = field(default=0, init=False, repr=False)
 
     def _files(self, pattern: str) -> DataFrame:
         # Without a limit this high, a file with an old time stamp would be ignored.
         reader = self.spark.readStream.schema(SALE).option("maxFileAge", "36500d")
+        cores = self.spark.sparkContext.defaultParallelism
+        limit = {"maxBytesPerTrigger": cores * BATCH_BYTES_PER_CORE}
         if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        else:
-            cores = self.spark.sparkContext.defaultParallelism
-            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+            limit = {"maxFilesPerTrigger": self.files_per_batch}
+        # A job that starts afresh takes everything at once, so nobody reads half-built totals.
+        reader = reader if self._restarts else reader.options(**limit)
         return reader.parquet(pattern).selectExpr(*SALE_COLUMNS)
 
+    def _check_new_files(self) -> None:
+        if StoredTable(self.spark, self.location).exists():
+            return
+        present = self.spark.read.schema(SALE).parquet(self.location).inputFiles()
+        if new := sorted(set(map(unquote, present)) - self._checked):
+            require_file_columns(self.spark, SALE, *new)
+            self._checked.update(new)
+
     def _dataset(self, location: str) -> DataFrame:
-        place = Location(self.spark, location)
-        if place.is_file() or any(name[0] not in "._" for name in place.names()):
-            require_columns(parquet_schema(self.spark, place.uri), SALE, place.uri)
         # A stream reads a folder or a pattern, so a single file is named by a pattern.
+        place = Location(self.spark, location)
         folder, _, name = place.qualified().rpartition("/")
         return self._files(f"{folder}/{{{name}}}" if place.is_file() else place.uri)
 
-    def _published(self, snapshot: Snapshot) -> DataFrame:
+    def _published(self, snapshot: Snapshot, can_restart: bool) -> DataFrame:
         manifest = snapshot.manifest
         if self.interval:
             raise TillbookError("a stored table is followed by running the job after each load")
-        if self.pin("rewrites", manifest.rewrites) != manifest.rewrites:
+        self._restarts = manifest.rewrites - self.pin("rewrites", manifest.rewrites)
+        if self._restarts and not can_restart:
             raise TillbookError(f"rows of {self.location} were replaced; start the job afresh")
-        loads = ",".join(snapshot.folders()) or "data/none"
-        own = self._files(f"{snapshot.table.root.uri}/{{{loads}}}")
+        own = self._files(folder_pattern(snapshot.table, snapshot.folders()))
         if manifest.adopted is None:
             return own
         current = snapshot.in_partitions(manifest.adopted_partitions)
         return own.union(self._dataset(manifest.adopted).where(current))
 
-    def rows(self) -> DataFrame:
-        """The stream, under the declared schema. Files already there must have its columns."""
+    def rows(self, can_restart: bool = False) -> DataFrame:
+        """The stream, under the declared schema.
+
+        Once rows of a stored table have been replaced, what was read of it no longer holds. A job
+        that `can_restart` then gets all rows again, in a batch for which `is_fresh_start` is true.
+        """
+        self._check_new_files()
         table = StoredTable(self.spark, self.location, SALE)
-        return self._published(table.snapshot()) if table.exists() else self._dataset(self.location)
+        if table.exists():
+            return self._published(table.snapshot(), can_restart)
+        return self._dataset(self.location)
 
     def pin(self, name: str, value: Any) -> Any:
         """The JSON value that was given under this name when the job first started."""
         note = Location(self.spark, self.checkpoint) / f"{name}.json"
         return value if note.create_text(json.dumps(value)) else json.loads(note.read_text())
 
-    def start(self, rows: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
+    def _claim(self, output: StoredTable) -> str:
+        """The stream's name, once it is sure that the output has its batches and no other's."""
+        stream, location = self.pin("stream", uuid4().hex), output.root.qualified()
+        if set(output.snapshot().manifest.batches) - {stream}:
+            raise TillbookError(f"{location} is kept under another checkpoint; name a new output")
+        if (pinned := self.pin("output", location)) != location:
+            raise TillbookError(f"{self.checkpoint} feeds {pinned}; name a new checkpoint")
+        return stream
+
+    def start(
+        self,
+        rows: DataFrame,
+        output: StoredTable,
+        write: Callable[[DataFrame, Mark], None],
+        mode: str = "append",
+    ) -> StreamingQuery:
         """Pass each micro-batch of `rows` to `write`, with the mark that identifies the batch."""
-        stream = self.pin("stream", uuid4().hex)
+        stream, restarts = self._claim(output), self._restarts
+
+        def write_batch(batch: DataFrame, number: int) -> None:
+            self._check_new_files()
+            write(batch, {stream: restarts * BATCHES_PER_START + number})
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.outputMode(mode)
-            .foreachBatch(lambda batch, number: write(batch, {stream: number}))
-            .option("checkpointLocation", f"{self.checkpoint}/progress")
+            .foreachBatch(write_batch)
+            .option("checkpointLocation", f"{self.checkpoint}/progress{restarts or ''}")
             .trigger(**trigger)
             .start()
         )

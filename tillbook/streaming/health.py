@@ -1,7 +1,5 @@
 """The quality gate's figures for every month, kept current while source rows arrive."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +14,7 @@ from tillbook.plans.quality.health import NULL_COUNTS, month_verdict, null_count
 from tillbook.sources.schemas import DIMENSION_KEYS, REVENUE, SALE_KEY
 from tillbook.sources.scratch import Scratch
 from tillbook.sources.stored import StoredTable
-from tillbook.streaming.feed import SaleFeed
+from tillbook.streaming.feed import Mark, SaleFeed
 
 _COUNTS = ("Row_Count", *NULL_COUNTS, "Duplicate_SaleKeys")
 
@@ -72,7 +70,7 @@ def track_month_health(feed: SaleFeed, health: StoredTable) -> StreamingQuery:
     columns = f"MonthStart date, {BLOCK} bigint, Seen bigint, Doubled bigint"
     key_log = StoredTable(feed.spark, f"{feed.checkpoint}/keys", StructType.fromDDL(columns))
 
-    def update(batch: DataFrame, mark: Mapping[str, int]) -> None:
+    def update(batch: DataFrame, mark: Mark) -> None:
         figures, logged = health.snapshot(), key_log.snapshot()
         if logged.has_batch(mark):
             return
@@ -82,7 +80,7 @@ def track_month_health(feed: SaleFeed, health: StoredTable) -> StreamingQuery:
             if not figures.has_batch(mark):
                 current = _with_batch(figures.read(), batch, sightings)
                 figures.draft(current, figures.partitions, mark).publish()
-            logged.draft(sightings, batch=mark).publish()
+            logged.append(sightings, mark)
 
     rows = with_month(feed.rows()).select("MonthStart", SALE_KEY, *DIMENSION_KEYS, REVENUE)
-    return feed.start(rows, update)
+    return feed.start(rows, health, update)

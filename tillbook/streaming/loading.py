@@ -1,6 +1,5 @@
 """Streams over the source that add rows to tables: new months, late rows and the bridge."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillbook.functions.dates import outside_months
-from tillbook.operators.joins import null_safe_join, sieve, within_range
-from tillbook.operators.keysets import flag_keys, key_words, keys_where
+from tillbook.operators.joins import null_safe_join, within_range
+from tillbook.operators.keysets import BLOCK, BLOCK_BITS, flag_keys, key_words, keys_where, sieve
 from tillbook.operators.rows import latest_per_key, repeat_rows, stack
 from tillbook.plans.loading.production import ProductionTable, closed_months, gather_months
-from tillbook.plans.model.views import BRIDGE_KEYS, territory_bridge
+from tillbook.plans.model.views import BRIDGE_KEYS, standard_columns, territory_bridge
 from tillbook.plans.months import months_of, rows_in
 from tillbook.plans.quality.gate import row_defect
+from tillbook.plans.quality.keys import crowded_blocks
 from tillbook.sources.schemas import INVOICE_DATE, SALE_COLUMNS, SALE_KEY
 from tillbook.sources.scratch import Scratch
 from tillbook.sources.stored import StoredTable
-from tillbook.streaming.feed import SaleFeed
+from tillbook.streaming.feed import Mark, SaleFeed, folder_pattern, is_fresh_start
 
 
 def _beside(batch: DataFrame, production: DataFrame) -> DataFrame:
@@ -27,6 +27,24 @@ def _beside(batch: DataFrame, production: DataFrame) -> DataFrame:
     return key_words(SALE_KEY, Sent=batch, Held=within_range(production, batch, SALE_KEY))
 
 
+def _admit(batch: DataFrame, production: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The rows of a batch that may load, and the others with their `reason`.
+
+    Only the rows near a taken or repeated key are shuffled to be compared.
+    """
+    judged = scratch.spill(batch.withColumn("reason", row_defect()))
+    sound = judged.where("reason IS NULL").drop("reason")
+    taken = scratch.spill(keys_where(_beside(sound, production), "Sent & Held"))
+    contested = scratch.spill(taken.select(BLOCK).union(crowded_blocks(sound)))
+    doubtful, plain = sieve(sound, SALE_KEY, contested, BLOCK_BITS)
+    free = flag_keys(doubtful, SALE_KEY, taken, "Taken").where("NOT Taken").drop("Taken")
+    winners = scratch.spill(latest_per_key(free, SALE_KEY))
+    balance = stack([doubtful.selectExpr("*", "1 AS n"), winners.selectExpr("*", "-1 AS n")])
+    losers = repeat_rows(balance.groupBy(*SALE_COLUMNS).agg(F.sum("n").alias("n")), "n")
+    refused = judged.where("reason IS NOT NULL"), losers.withColumn("reason", F.lit("KEY_TAKEN"))
+    return plain.union(winners), stack(refused)
+
+
 def load_new_months(
     feed: SaleFeed, production: ProductionTable, quarantine: StoredTable
 ) -> StreamingQuery:
@@ -38,40 +56,34 @@ def load_new_months(
     pinned = feed.pin("closed_months", list(map(str, closed_months(production.snapshot()))))
     closed = list(map(date.fromisoformat, pinned))
 
-    def load(batch: DataFrame, mark: Mapping[str, int]) -> None:
+    def load(batch: DataFrame, mark: Mark) -> None:
         before, set_aside = production.snapshot(), quarantine.snapshot()
         if before.has_batch(mark):
             return
-        sound = batch.where(F.isnull(row_defect()))
         with Scratch(feed.spark) as scratch:
-            taken = scratch.sized(keys_where(_beside(sound, before.read()), "Sent & Held"))
-            free = flag_keys(sound, SALE_KEY, taken, "Taken").where("NOT Taken").drop("Taken")
-            new = scratch.spill(latest_per_key(free, SALE_KEY))
+            new, refused = _admit(batch, before.read(), scratch)
             # The quarantine goes first: a replay then judges the batch by the same production.
             if not set_aside.has_batch(mark):
-                balance = stack([batch.selectExpr("*", "1 AS n"), new.selectExpr("*", "-1 AS n")])
-                left = repeat_rows(balance.groupBy(*SALE_COLUMNS).agg(F.sum("n").alias("n")), "n")
-                refused = left.withColumn("reason", F.coalesce(row_defect(), F.lit("KEY_TAKEN")))
-                set_aside.draft(refused, batch=mark).publish()
-            before.draft(gather_months(new), batch=mark).publish()
+                set_aside.append(refused, mark)
+            before.append(gather_months(new), mark)
 
     arriving = feed.rows().where(F.isnull(INVOICE_DATE) | outside_months(INVOICE_DATE, closed))
-    return feed.start(arriving, load)
+    return feed.start(arriving, quarantine, load)
 
 
 def monitor_late_rows(feed: SaleFeed, production: DataFrame, late: StoredTable) -> StreamingQuery:
     """Collect in `late` the arriving sales of closed months whose key production does not have."""
 
-    def record(batch: DataFrame, mark: Mapping[str, int]) -> None:
+    def record(batch: DataFrame, mark: Mark) -> None:
         before = late.snapshot()
         if before.has_batch(mark):
             return
         with Scratch(feed.spark) as scratch:
             unknown = scratch.sized(keys_where(_beside(batch, production), "Sent & ~Held"))
             flagged = flag_keys(batch, SALE_KEY, unknown, "Missed")
-            before.draft(flagged.where(f"Missed OR {SALE_KEY} IS NULL"), batch=mark).publish()
+            before.append(flagged.where(f"Missed OR {SALE_KEY} IS NULL"), mark)
 
-    return feed.start(rows_in(feed.rows(), months_of(production)), record)
+    return feed.start(rows_in(feed.rows(), months_of(production)), late, record)
 
 
 def bridge_table(spark: SparkSession, location: str) -> StoredTable:
@@ -81,17 +93,25 @@ def bridge_table(spark: SparkSession, location: str) -> StoredTable:
 
 
 def extend_bridge(feed: SaleFeed, production: DataFrame, bridge: StoredTable) -> StreamingQuery:
-    """Add each new city, salesperson and customer to the bridge, which starts as production's."""
+    """Add each new city, salesperson and customer to the bridge, which starts as production's.
+
+    The first batch also streams the stored bridge, which puts it into the state of the
+    deduplication. Each later batch then costs only its own combinations, and reads no table.
+    """
     if not bridge.exists():
         bridge.overwrite(territory_bridge(production).withColumn("Added", F.lit(False)))
+    arriving = feed.rows().selectExpr(*standard_columns(BRIDGE_KEYS))
+    stored = folder_pattern(bridge, feed.pin("seed", bridge.snapshot().folders()))
+    seed = feed.spark.readStream.schema(arriving.schema).parquet(stored)
 
-    def extend(batch: DataFrame, mark: Mapping[str, int]) -> None:
-        before = bridge.snapshot()
-        if before.has_batch(mark):
-            return
-        seen = territory_bridge(batch)
-        known, _ = sieve(before.read().drop("Added"), seen)
-        new = null_safe_join(seen, known, seen.columns, "left_anti")
-        before.draft(new.withColumn("Added", F.lit(True)), batch=mark).publish()
-
-    return feed.start(feed.rows().select(*BRIDGE_KEYS), extend)
+    def extend(batch: DataFrame, mark: Mark) -> None:
+        # Even a replayed batch is computed, exactly once, because that is what commits its state.
+        with Scratch(feed.spark) as scratch:
+            new, before = scratch.spill(batch), bridge.snapshot()
+            if before.has_batch(mark):
+                return
+            if is_fresh_start(mark):
+                new = null_safe_join(new, before.read().drop("Added"), new.columns, "left_anti")
+            before.append(new.withColumn("Added", F.lit(True)), mark)
+
+    return feed.start(seed.union(arriving).dropDuplicates(), bridge, extend)

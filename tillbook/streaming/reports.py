@@ -1,10 +1,11 @@
 """Report tables kept current while sales reach production.
 
 Each is a stateful aggregation in update mode: a micro-batch emits the new totals of the groups
-that it touched, and those replace their stored rows.
+that it touched, and those replace their stored rows. After rows of a stored production were
+restated, merged or laid out anew, the next run starts afresh and replaces the whole table at once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,24 +13,34 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillbook.functions.status import attainment_status
+from tillbook.operators.joins import upsert
 from tillbook.plans.model.measures import METRICS, measures, sale_lines, totals
 from tillbook.plans.model.star import SalesModel
 from tillbook.plans.model.views import standardize_sales
 from tillbook.sources.scratch import Scratch
 from tillbook.sources.stored import StoredTable
-from tillbook.streaming.feed import SaleFeed
+from tillbook.streaming.feed import Mark, SaleFeed, is_fresh_start
 
 _CARD = ("SalespersonKey", "Year")
 
 
+def _lines(feed: SaleFeed) -> DataFrame:
+    return sale_lines(standardize_sales(feed.rows(can_restart=True)))
+
+
 def _upsert(
-    table: StoredTable, changed: DataFrame, keys: Sequence[str], mark: Mapping[str, int]
+    table: StoredTable, changed: DataFrame, keys: Sequence[str], mark: Mark, initial: DataFrame
 ) -> None:
+    """Put changed rows into the table, which holds the `initial` ones before any sale."""
     # Even a replayed batch is computed, exactly once, because that is what commits its state.
     with Scratch(table.spark) as scratch:
         rows, before = scratch.spill(changed), table.snapshot()
-        if not before.has_batch(mark):
-            before.draft_upsert(rows, keys, batch=mark).publish()
+        if before.has_batch(mark):
+            return
+        if is_fresh_start(mark):
+            before.draft(upsert(initial, rows, keys), before.partitions, mark).publish()
+        else:
+            before.draft_upsert(rows, keys, mark).publish()
 
 
 def territory_totals_table(spark: SparkSession, location: str) -> StoredTable:
@@ -45,9 +56,13 @@ def track_territory_totals(feed: SaleFeed, model: SalesModel, table: StoredTable
     """Keep each territory's monthly revenue, profit and margin current. `model` has the cities."""
     keys = ("Territory", "MonthStart")
     cities = model.table("dim_city").select("CityKey", "Territory")
-    lines = sale_lines(standardize_sales(feed.rows())).join(cities, "CityKey", "left")
+    lines = _lines(feed).join(cities, "CityKey", "left")
     changed = totals(lines, keys, "Transactions", *METRICS, "MarginPct")
-    return feed.start(changed, lambda batch, mark: _upsert(table, batch, keys, mark), "update")
+
+    def update(batch: DataFrame, mark: Mark) -> None:
+        _upsert(table, batch, keys, mark, initial=table.snapshot().read(()))
+
+    return feed.start(changed, table, update, "update")
 
 
 def target_cards_table(spark: SparkSession, location: str) -> StoredTable:
@@ -68,18 +83,18 @@ def track_target_attainment(
     """
     on_a_card = "SalespersonKey IS NOT NULL AND Year IS NOT NULL"
     targets = totals(model.target_lines().where(on_a_card), _CARD, "Target")
+    unsold = targets.selectExpr(
+        "*", "cast(0 AS decimal(18,2)) AS Revenue", "cast(NULL AS date) AS LastInvoiceDate"
+    ).withColumn("Status", attainment_status())
     if not table.exists():
-        unsold = targets.selectExpr(
-            "*", "cast(0 AS decimal(18,2)) AS Revenue", "cast(NULL AS date) AS LastInvoiceDate"
-        )
-        table.overwrite(unsold.withColumn("Status", attainment_status()))
+        table.overwrite(unsold)
 
-    def update(batch: DataFrame, mark: Mapping[str, int]) -> None:
+    def update(batch: DataFrame, mark: Mark) -> None:
         cards = batch.join(targets, list(_CARD), "left").withColumn("Status", attainment_status())
-        _upsert(table, cards, _CARD, mark)
+        _upsert(table, cards, _CARD, mark, initial=unsold)
 
-    lines = sale_lines(standardize_sales(feed.rows())).where(on_a_card)
+    lines = _lines(feed).where(on_a_card)
     sold = lines.groupBy(*_CARD).agg(
         *measures("Revenue"), F.max("InvoiceDateKey").alias("LastInvoiceDate")
     )
-    return feed.start(sold, update, "update")
+    return feed.start(sold, table, update, "update")
