@@ -121,3 +121,21 @@ def test_a_stopped_promotion_is_finished_by_a_new_run(spark, warehouse_with, tmp
     assert restarted.promote().status == "SUCCESS"
     assert keys_of(restarted.production.read()) == [2, 3, 5, 6]
     assert restarted.production.unused_folders() == [draft.folder.uri]
+
+
+def test_an_unfinished_month_is_held_back_until_it_is_whole(warehouse_with, tmp_path):
+    # 1 March 2020 and 31 May 2020 were Sundays, on which there is no trade.
+    march, may = [sale(5, "2020-03-02"), sale(6, "2020-03-31")], [sale(7, "2020-05-01")]
+    warehouse = warehouse_with([*march, *may])
+    cycles = warehouse.drain_backlog(hold_unfinished=True)
+    assert [cycle.staged.month for cycle in cycles] == [day("2020-03-01"), None]
+    assert [missing.month for missing in cycles[0].staged.held] == [day("2020-05-01")]
+
+    add_file(tmp_path / "source", [sale(8, "2020-05-30")])
+    assert warehouse.run_cycle(hold_unfinished=True).status == "SUCCESS"
+    assert keys_of(warehouse.production.read()) == [2, 3, 5, 6, 7, 8]
+
+
+def test_loading_an_unfinished_month_warns(warehouse_with, caplog):
+    assert warehouse_with([sale(7, "2020-05-01")]).run_cycle().status == "SUCCESS"
+    assert "unfinished month: 2020-05" in caplog.text

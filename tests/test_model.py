@@ -18,6 +18,7 @@ from tests.comparison import assert_same_rows
 from tillbook.errors import KeyViolation
 from tillbook.plans.loading.production import ProductionTable
 from tillbook.plans.loading.promotion import promote
+from tillbook.plans.loading.warehouse import Warehouse
 from tillbook.plans.model import dimensions, views
 from tillbook.plans.model.refresh import draft_fact, refresh_model
 from tillbook.plans.model.star import MODEL_TABLES, SalesModel
@@ -73,12 +74,13 @@ def test_an_outsize_margin_fails_the_kpi_but_not_a_report(spark, tmp_path, ansi)
 def test_views_show_rows_that_are_loaded_later(spark, tmp_path, stored):
     folder = add_file(tmp_path / "files", [sale(1, "2020-01-01")])
     tier = adopt(ProductionTable(spark, tmp_path / "table"), folder) if stored else folder
-    names = views.publish_views(spark, "live", tier).values()
+    names = views.publish_views(spark, "live", tier.root.uri if stored else tier).values()
     assert [spark.table(name).count() for name in names] == [1, 1, 1, 1]
 
     later = [sale(2, "2020-02-01", 99, salesperson_key=2), sale(3, "2020-02-01")]
     if stored:
-        promote(sales_frame(spark, later), tier)
+        source = add_file(tmp_path / "source", later)
+        Warehouse(spark.newSession(), source, tmp_path / "staging", tier.root.uri).run_cycle()
     else:
         add_file(tmp_path / "files", later)
     assert [spark.table(name).count() for name in names] == [3, 3, 2, 2]

@@ -4,11 +4,16 @@ import re
 
 import pytest
 
-from tests.builders import day
+from tests.builders import day, keys_of, sale, sales_frame, write_inputs
 from tillbook.catalog import all_queries
+from tillbook.operators import keysets
+from tillbook.plans.loading.production import ProductionTable
 from tillbook.plans.model.star import SalesModel
 from tillbook.plans.months import rows_in
+from tillbook.plans.quality.keys import repeated_keys
+from tillbook.plans.security.teams import apply_hierarchy_policy
 from tillbook.sources.inputs import Inputs
+from tillbook.sources.scratch import Scratch
 
 
 @pytest.fixture
@@ -82,3 +87,28 @@ def test_small_dimensions_are_joined_without_shuffling_sales(spark, data_dir):
 def test_large_dimensions_are_joined_on_salted_keys(at_scale, data_dir):
     joins = re.findall(r"SortMergeJoin \[(.*?)\]", plan_of("sales_star", at_scale, data_dir))
     assert len(joins) == 4 and all("_share" in keys for keys in joins)
+
+
+def test_a_calendar_selection_opens_only_its_months(spark, tmp_path):
+    production = ProductionTable(spark, tmp_path / "production")
+    days = ["2020-01-05", "2020-04-05", "2021-04-05", None]
+    production.overwrite(sales_frame(spark, [sale(*entry) for entry in enumerate(days)]))
+    data_dir = write_inputs(tmp_path, dim_employee=[(1, None, "Eli", "eli@shop.example")])
+    model = SalesModel.over_inputs(spark, data_dir, production.root.uri)
+    secured = apply_hierarchy_policy(model, "eli@shop.example")
+    for selected, months, keys in (
+        (model.select(MonthStart=day("2020-04-01")), {"2020-04-01"}, [1]),
+        (model.select(Year=[2021, None]), {"2021-04-01", "rest"}, [2, 3]),
+        (secured.select(Year=2020).select(Quarter=2), {"2020-04-01"}, [1]),
+    ):
+        assert set(re.findall(r"part=([\w-]+)", str(selected.sales.inputFiles()))) == months
+        assert keys_of(selected.sales, "SaleKey") == keys
+
+
+def test_clean_months_stay_out_of_the_comparison_however_many_keys_repeat(at_scale, monkeypatch):
+    monkeypatch.setattr(keysets, "MOST_RANGES", 20)
+    sales = at_scale.range(12 * 4096).selectExpr("id AS sale_key", "id div 4096 AS month")
+    sales = sales.union(sales.where("month IN (3, 7) AND sale_key % 5 = 0"))
+    suspects, singles = keysets.sieve(sales, "sale_key", repeated_keys(sales, Scratch(at_scale)))
+    assert keys_of(suspects.select("month").distinct(), "month") == [3, 7]
+    assert singles.count() == 10 * 4096

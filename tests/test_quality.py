@@ -1,5 +1,7 @@
 """The health check and the comparison of tiers, on cases worked out by hand."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql.types import StructType
 
@@ -42,11 +44,22 @@ def test_repeated_keys_are_found_whether_or_not_their_blocks_fit(spark, broadcas
         assert_same_rows(repeated_keys(sales, scratch).collect(), zip([-1, 0, 63, 64, None]))
 
 
+def _completeness(spark, days, *weekdays) -> list[tuple]:
+    found = month_completeness(sales_frame(spark, [sale(0, str(each)) for each in days]), *weekdays)
+    return [row[-2:] for row in found.orderBy("MonthStart").collect()]
+
+
 def test_a_month_is_complete_without_the_weekdays_that_never_trade(spark):
     mondays = {1: (6, 13, 20, 27), 2: (3, 24), 3: (2, 9, 16, 23)}
-    rows = [sale(0, f"2020-0{month}-{each:02}") for month, days in mondays.items() for each in days]
-    found = month_completeness(sales_frame(spark, rows)).orderBy("MonthStart").collect()
-    assert [row[-2:] for row in found] == [(0, "COMPLETE"), (2, "GAPS"), (1, "PARTIAL")]
+    days = [f"2020-0{month}-{each:02}" for month, days in mondays.items() for each in days]
+    assert _completeness(spark, days, [0]) == [(0, "COMPLETE"), (2, "GAPS"), (1, "PARTIAL")]
+    assert _completeness(spark, days[:4]) == [(23, "PARTIAL")]
+
+
+def test_a_stray_sunday_changes_no_month(spark):
+    year = [day("2021-01-01") + timedelta(number) for number in range(365)]
+    days = [each for each in year if each.weekday() < 5] + ["2021-03-07"]
+    assert _completeness(spark, days, range(5)) == [(0, "COMPLETE")] * 12
 
 
 def test_columns_match_production_by_name_and_type_at_any_position(spark):

@@ -10,6 +10,7 @@ import pytest
 
 from tests.builders import messy_inputs
 from tests.comparison import connect
+from tillbook.operators import joins
 from tillbook.plans.model.star import SalesModel
 from tillbook.plans.reports.refresh import PAGES, POINT, REPORT_MEASURES, read_page, refresh_report
 
@@ -45,7 +46,7 @@ def first_day(month: int | None) -> date | None:
 
 # For each visual without gap filling: the columns of a point, and a sale's values for them.
 MEMBERS = {
-    "card": ((), lambda row: ()),
+    "card": (("PeriodStart",), lambda row: (first_day(row.month and row.month // 12 * 12),)),
     "salesperson": (("MemberKey",), lambda row: (row.salesperson_key,)),
     "product": (("MemberKey",), lambda row: (row.stock_item_key,)),
     "top_customer": (("MemberKey",), lambda row: (row.customer_key,)),
@@ -110,10 +111,14 @@ def assert_measures(point, expected: dict) -> None:
         assert point[name] == close, (name, point)
 
 
-@pytest.fixture(scope="module")
-def report(spark, tmp_path_factory):
-    data_dir = messy_inputs(tmp_path_factory.mktemp("inputs"), seed=4)
-    table = refresh_report(SalesModel.over_inputs(spark, data_dir), tmp_path_factory.mktemp("out"))
+@pytest.fixture(scope="module", params=["10m", "-1"], ids=["broadcasts on", "broadcasts off"])
+def report(request, spark, tmp_path_factory):
+    session, data_dir = spark.newSession(), messy_inputs(tmp_path_factory.mktemp("inputs"), seed=4)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "ROWS_PER_SHARE", 10)
+        model = SalesModel.over_inputs(session, data_dir)
+        table = refresh_report(model, tmp_path_factory.mktemp("out"))
     with connect(data_dir) as connection:
 
         def by_login(sql: str) -> dict:
@@ -149,6 +154,8 @@ def test_member_visuals(report, visual):
         targets = grouped(planned, member_of)
         revenues = {member: total(sales[member], "revenue") for member in [*sales, *targets]}
         members = list(revenues)
+        if visual == "card":
+            members = list(set(members) - {(None,)})
         if visual == "top_customer":
             members = sorted(set(members) - {(None,)}, key=lambda key: (-revenues[key], key))[:20]
         points = grouped(report.points[login, visual], lambda row: tuple(row[c] for c in columns))

@@ -1,10 +1,14 @@
 """Who sees which sales. The users and logins are made up for the test."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.builders import day, keys_of, money, sale, write_inputs
+from tillbook.cli import main
 from tillbook.plans.model.star import SalesModel
-from tillbook.plans.security.teams import apply_hierarchy_policy
+from tillbook.plans.model.views import BASE_VIEW, STANDARD_NAMES
+from tillbook.plans.security.sql_access import OBJECTS, SqlAccess
+from tillbook.plans.security.teams import apply_hierarchy_policy, hierarchy_paths
 from tillbook.plans.security.territories import apply_territory_policy
 from tillbook.sources.inputs import Inputs
 
@@ -85,3 +89,53 @@ def test_a_team_may_be_thousands_of_levels_deep(spark, tmp_path):
     folder = write_inputs(tmp_path, dim_employee=chain, prod_sale=sales)
     model = SalesModel.over_inputs(spark, folder)
     assert keys_of(apply_hierarchy_policy(model, "e2@shop.example").sales, "SaleKey") == [2, 3000]
+
+
+def test_a_huge_loop_is_classed_without_building_its_chains(spark):
+    looped = spark.range(100_000).selectExpr("id AS EmployeeKey", "(id + 1) % 100000 AS ManagerKey")
+    sound = spark.sql("VALUES (-1L, NULL), (-2L, -1L), (-3L, -9L)")
+    found = hierarchy_paths(looped.union(sound)).groupBy("Status", "Depth").count().collect()
+    assert set(found) == {("CYCLE", None, 100_000), ("OK", 0, 1), ("OK", 1, 1), ("ORPHAN", None, 1)}
+
+
+def test_every_user_gets_exactly_what_the_review_reports(spark, data_dir):
+    access = SqlAccess(spark, data_dir, policy_on=True)
+    reported = access.review().where("PolicyState = 'ON'").collect()
+    sessions = {user: access.session_for(user) for user in {row.UserName for row in reported}}
+    assert len(reported) == 6 * len(OBJECTS)
+    for row in reported:
+        if row.Access == "GRANTED":
+            assert sessions[row.UserName].table(row.ObjectName).count() == row.VisibleRows
+        else:
+            with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+                sessions[row.UserName].sql(f"SELECT * FROM {row.ObjectName}")
+
+
+def test_the_policy_is_off_until_it_is_switched_on_and_strangers_get_nothing(spark, data_dir):
+    access, statement = SqlAccess(spark, data_dir), f"SELECT * FROM {BASE_VIEW}"
+    assert keys_of(access.sql("Both", statement), "SaleKey") == EVERY_SALE
+    access.policy_on = True
+    both, north = access.sql("Both", statement), access.sql("North_Manager", statement)
+    assert (keys_of(both, "SaleKey"), keys_of(north, "SaleKey")) == ([1, 2, 3], [1, 2])
+    assert both.columns == list(STANDARD_NAMES.values())
+    assert not any(map(access.session_for("stranger").catalog.tableExists, OBJECTS))
+
+
+@pytest.mark.parametrize(
+    "arguments, rows",
+    [
+        (["sql", f"FROM {BASE_VIEW}", "--user=Both", "--policy=on"], 3),
+        (["query", "territory_rows", "--user=North_Manager"], 2),
+        (["query", "hierarchy_rows", "--login=e3@shop.example"], 1),
+        (["drill-through", "--login=e2@shop.example", "--territory=South"], 3),
+        (["drill-through", "--login=e2@shop.example", "--territory=South", "--state=Moor"], 0),
+        (["drill-through", "--login= ", "--territory=South"], 0),
+    ],
+)
+def test_the_command_line_chooses_the_viewer(spark, data_dir, tmp_path, arguments, rows):
+    assert main([*arguments, f"--data={data_dir}", f"--output={tmp_path / 'result'}"]) == 0
+    assert spark.read.parquet(str(tmp_path / "result")).count() == rows
+
+
+def test_a_query_refuses_a_viewer_that_it_would_ignore(spark, data_dir):
+    assert main(["query", "sales_base", "--user=Both", f"--data={data_dir}"]) == 1

@@ -5,15 +5,19 @@ own for each kind of failure.
 """
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import errors
 from tillbook.catalog import all_queries
+from tillbook.functions.dates import TRADING_WEEKDAYS
 from tillbook.plans.loading import repairs
+from tillbook.plans.loading.deployment import deploy
 from tillbook.plans.loading.production import (
     ProductionTable,
     initial_load,
@@ -27,6 +31,9 @@ from tillbook.plans.model.refresh import refresh_model
 from tillbook.plans.model.star import SalesModel
 from tillbook.plans.quality.health import HealthCheck, check_health
 from tillbook.plans.reports.refresh import refresh_report
+from tillbook.plans.reports.territories import drill_through
+from tillbook.plans.security.sql_access import SqlAccess
+from tillbook.plans.security.teams import apply_hierarchy_policy
 from tillbook.session import build_session
 from tillbook.sources.exports import conform
 from tillbook.sources.inputs import Inputs, adopt, read_tier
@@ -46,6 +53,9 @@ EXIT_CODES = {
     errors.ConcurrentPublish: 8,
 }
 FORMATS = ("parquet", "csv", "json")
+WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
+# The options of `query` that are passed on to the named queries that take them.
+QUERY_OPTIONS = ("user", "login", "territory", "state", "trading_weekdays")
 LOCATIONS = {
     "data": "the folder of input tables, each under <name>.parquet",
     "sales": "sales in Parquet or in a stored table",
@@ -95,23 +105,49 @@ def _production(spark: SparkSession, args: Arguments) -> ProductionTable:
     return table
 
 
-def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    return Warehouse(spark, args.source, args.staging, _production(spark, args).root.uri)
+def _weekdays(names: str) -> list[int]:
+    return [WEEKDAYS.index(name) for name in names.lower().split(",")]
+
+
+def _warehouse(spark: SparkSession, args: Arguments, existing: bool = True) -> Warehouse:
+    production = _production(spark, args).root.uri if existing else args.production
+    weekdays = args.trading_weekdays or TRADING_WEEKDAYS
+    return Warehouse(spark, args.source, args.staging, production, weekdays)
 
 
 def _feed(spark: SparkSession, args: Arguments, location: str) -> SaleFeed:
     return SaleFeed(spark, location, args.checkpoint, args.files_per_batch, args.interval)
 
 
-def _query(spark: SparkSession, args: Arguments) -> None:
-    """Run a named query, and show its first rows or write all of them to a new folder."""
-    result = all_queries()[args.name].run(spark, args.data)
+def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.format(args.format).option("header", True).save(args.output)
     else:
         _show(result, args.show)
 
 
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a named query, and show its first rows or write all of them to a new folder."""
+    run = all_queries()[args.name].run
+    given = {name: value for name in QUERY_OPTIONS if (value := getattr(args, name)) is not None}
+    if unknown := given.keys() - inspect.signature(run).parameters.keys():
+        raise errors.TillbookError(f"{args.name} takes no {' or '.join(sorted(unknown))}")
+    _deliver(run(spark, args.data, **given), args)
+
+
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run SQL as a user, on the objects over production that are granted to them."""
+    access = SqlAccess(spark, args.data, args.production, policy_on=args.policy == "on")
+    _deliver(access.sql(args.user, args.statement), args)
+
+
+def _drill_through(spark: SparkSession, args: Arguments) -> None:
+    """Show a territory's states and cities, from the sales that a signed-in viewer may see."""
+    model = SalesModel.over_inputs(spark, args.data, args.production)
+    seen = apply_hierarchy_policy(model, args.login)
+    _deliver(drill_through(seen, args.territory, args.state), args)
+
+
 def _health(spark: SparkSession, args: Arguments) -> None:
     """Check any tier, without changing it."""
     _report_health(check_health(spark, args.sales, args.sales))
@@ -143,9 +179,17 @@ def _initial_load(spark: SparkSession, args: Arguments) -> None:
     _report_health(initial_load(read_tier(spark, args.source), *tables))
 
 
+def _deploy(spark: SparkSession, args: Arguments) -> None:
+    """Store the input tiers, publish their views in the catalog, load a month and verify."""
+    copied = map(Inputs(spark, args.data).location, ("staging_sale", "prod_sale"))
+    done = deploy(_warehouse(spark, args, existing=False), *copied, args.database)
+    _show(done.verification)
+    _report_cycles([done.cycle])
+
+
 def _stage(spark: SparkSession, args: Arguments) -> None:
     """Replace staging with the newest month that production lacks."""
-    staged = _warehouse(spark, args).stage_latest_month()
+    staged = _warehouse(spark, args).stage_latest_month(args.hold_unfinished)
     print(f"{staged.status}: {staged.rows} rows of {staged.month or 'no month'}")
 
 
@@ -156,12 +200,12 @@ def _promote(spark: SparkSession, args: Arguments) -> None:
 
 def _cycle(spark: SparkSession, args: Arguments) -> None:
     """Stage and promote one month."""
-    _report_cycles([_warehouse(spark, args).run_cycle()])
+    _report_cycles([_warehouse(spark, args).run_cycle(args.hold_unfinished)])
 
 
 def _drain(spark: SparkSession, args: Arguments) -> None:
     """Run cycles until production is up to date or one fails."""
-    _report_cycles(_warehouse(spark, args).drain_backlog())
+    _report_cycles(_warehouse(spark, args).drain_backlog(args.hold_unfinished))
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -195,8 +239,9 @@ def _merge_customers(spark: SparkSession, args: Arguments) -> None:
 
 def _refresh_kpi(spark: SparkSession, args: Arguments) -> None:
     """Store the salesperson KPIs of some years, or of all."""
-    table, production = views.kpi_table(spark, args.output), read_tier(spark, args.production)
-    views.refresh_kpi(table, production, args.years, keyed=True)
+    needed = args.years and (lambda month: month is not None and month.year in args.years)
+    production = read_tier(spark, args.production, needed)
+    views.refresh_kpi(views.kpi_table(spark, args.output), production, args.years, keyed=True)
 
 
 def _refresh_model(spark: SparkSession, args: Arguments) -> None:
@@ -250,11 +295,14 @@ def _stream_targets(spark: SparkSession, args: Arguments) -> None:
 # Each command's job, and the locations that it requires.
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "query": (_query, "data"),
+    "sql": (_sql, "data"),
+    "drill-through": (_drill_through, "data"),
     "health": (_health, "sales"),
     "import": (_import, "export data"),
     "adopt": (_adopt, "sales production"),
     "lay-out": (_lay_out, "production"),
     "initial-load": (_initial_load, "source production quarantine"),
+    "deploy": (_deploy, "data source staging production"),
     "stage": (_stage, "source staging production"),
     "promote": (_promote, "staging production"),
     "cycle": (_cycle, "source staging production"),
@@ -275,6 +323,42 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
 }
 
 
+def _add_options(name: str, add: Callable[..., object]) -> None:
+    if name == "query":
+        add("name", choices=all_queries(), metavar="name")
+        for option in ("user", "login", "territory", "state"):
+            add(f"--{option}", help="for the queries that take one")
+    if name == "sql":
+        add("statement")
+        add("--user", required=True)
+        add("--policy", choices=("on", "off"), default="off", help="the territory policy")
+    if name == "drill-through":
+        add("--login", required=True)
+        add("--territory", required=True)
+        add("--state")
+    if name in ("sql", "drill-through"):
+        add("--production", help="the production table, if it is not among the input tables")
+    if name in ("query", "sql", "drill-through"):
+        add("--output", help="a new folder for the whole result")
+        add("--format", choices=FORMATS, default="parquet")
+        add("--show", type=int, default=20, help="the rows to print")
+    if name in ("query", "deploy", "stage", "cycle", "drain"):
+        add("--trading-weekdays", type=_weekdays, help="by default mon,tue,wed,thu,fri,sat")
+    if name in ("stage", "cycle", "drain"):
+        add("--hold-unfinished", action="store_true", help="leave unfinished months open")
+    if name == "deploy":
+        add("--database", default="default", help="the database of the catalog for the views")
+    if name == "import":
+        add("table", choices=SCHEMAS)
+        add("--format", choices=FORMATS, default="csv")
+        add("--rename", action="append", default=[], metavar="HEADER=COLUMN")
+    if name == "refresh-kpi":
+        add("--years", type=int, nargs="+", help="the years that changed")
+    if name.startswith("stream-"):
+        add("--files-per-batch", type=int)
+        add("--interval", help="keep running, with a batch this often")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillbook", description=__doc__.splitlines()[0])
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -285,20 +369,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         for location in locations.split():
             command.add_argument(f"--{location}", required=True, help=LOCATIONS[location])
-        if name == "query":
-            command.add_argument("name", choices=all_queries(), metavar="name")
-            command.add_argument("--output", help="a new folder for the whole result")
-            command.add_argument("--format", choices=FORMATS, default="parquet")
-            command.add_argument("--show", type=int, default=20, help="the rows to print")
-        if name == "import":
-            command.add_argument("table", choices=SCHEMAS)
-            command.add_argument("--format", choices=FORMATS, default="csv")
-            command.add_argument("--rename", action="append", default=[], metavar="HEADER=COLUMN")
-        if name == "refresh-kpi":
-            command.add_argument("--years", type=int, nargs="+", help="the years that changed")
-        if name.startswith("stream-"):
-            command.add_argument("--files-per-batch", type=int)
-            command.add_argument("--interval", help="keep running, with a batch this often")
+        _add_options(name, command.add_argument)
     return parser
 
 
@@ -317,4 +388,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except errors.TillbookError as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return EXIT_CODES.get(type(error), 1)
+    except StreamingQueryException as error:
+        # Spark hands on an error of a micro-batch only as text.
+        print(error, file=sys.stderr)
+        named = (code for kind, code in EXIT_CODES.items() if f".{kind.__name__}: " in str(error))
+        return next(named, 1)
     return 0

@@ -1,12 +1,21 @@
 """Calendar expressions. The month is the unit of loading and of most reports."""
 
 from calendar import monthrange
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The days on which the business trades, counted from 0 for Monday: Monday to Saturday.
+TRADING_WEEKDAYS = (0, 1, 2, 3, 4, 5)
+
+
+def trading_days(month: date, weekdays: Collection[int] = TRADING_WEEKDAYS) -> list[date]:
+    """The days of a month that fall on those weekdays."""
+    days = (month.replace(day=day + 1) for day in range(monthrange(month.year, month.month)[1]))
+    return [day for day in days if day.weekday() in weekdays]
+
 
 def month_start(day: Column | str) -> Column:
     """The first day of the month."""

@@ -1,6 +1,6 @@
 """Parent-child hierarchies of any depth, with loops and broken links.
 
-Both operators take `Node` (unique) and `Parent`, and work by pointer jumping: in each pass a
+All operators take `Node` (unique) and `Parent`, and work by pointer jumping: in each pass a
 node takes over what its farthest known ancestor knows, so the passes needed grow with the
 logarithm of the depth. Pointers soon gather on the few nodes near the top; the joins are
 therefore broadcast or salted.
@@ -22,6 +22,11 @@ from tillbook.sources.scratch import Scratch
 JUMPS_WHEN_BROADCAST = 5
 ROW_BYTES = 64
 KEY_BYTES = 8
+_FIRST_STEP = (
+    "Node",
+    "nullif(Parent, Node) AS Next",
+    "if(Parent IS NULL OR Parent = Node, 'OK', NULL) AS Ending",
+)
 
 
 def _jump(
@@ -69,13 +74,7 @@ def ancestor_chains(nodes: DataFrame) -> DataFrame:
     root, which has no parent or is its own; as an `ORPHAN` before a parent that is no node; or
     in a `CYCLE` before it would repeat.
     """
-    is_root = "Parent IS NULL OR Parent = Node"
-    latest = nodes.selectExpr(
-        "Node",
-        "array(Node) AS Chain",
-        f"if({is_root}, NULL, Parent) AS Next",
-        f"if({is_root}, 'OK', NULL) AS Ending",
-    )
+    latest = nodes.selectExpr(*_FIRST_STEP, "array(Node) AS Chain")
     scratch = Scratch(nodes.sparkSession)
     finished: list[DataFrame] = []
     climbing, finished_bytes, size_in_bytes = latest, 0, None
@@ -95,6 +94,34 @@ def ancestor_chains(nodes: DataFrame) -> DataFrame:
         size_in_bytes = finished_bytes + open_bytes
 
 
+def _inherit_top(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        "Node",
+        "coalesce(NextTop, Top) AS Top",
+        "NextNext AS Next",
+        "coalesce(Ending, if(NextTop IS NULL, 'ORPHAN', NextEnding)) AS Ending",
+    )
+
+
+def chain_tops(nodes: DataFrame) -> DataFrame:
+    """`Node`, `Ending` and the chain's last node `Top`, at one small row of state per node.
+
+    While any chain is open that has an end, the node nearest to that end reaches it in the next
+    pass. So after a pass that ends no chain, all open ones are in a `CYCLE`, and have no top.
+    """
+    state = nodes.selectExpr(*_FIRST_STEP, "Node AS Top")
+    scratch = Scratch(nodes.sparkSession)
+    ended_before, size_in_bytes = None, None
+    while True:
+        state = scratch.spill(_jump(state, state, size_in_bytes, _inherit_top))
+        count, ended = state.selectExpr("count(*)", "count(Ending)").first()
+        if ended in (ended_before, count):
+            return state.selectExpr(
+                "Node", "coalesce(Ending, 'CYCLE') AS Ending", "nvl2(Ending, Top, NULL) AS Top"
+            )
+        ended_before, size_in_bytes = ended, count * ROW_BYTES
+
+
 def _inherit_mark(rows: DataFrame) -> DataFrame:
     marked = "Marked OR NextMarked IS TRUE"
     return rows.selectExpr("Node", f"{marked} AS Marked", f"if({marked}, NULL, NextNext) AS Next")

@@ -95,6 +95,8 @@ def attempt_promotion(staged: DataFrame, production: ProductionTable) -> Promoti
     """Promote, recording a refusal or a failed audit in the result instead of raising it."""
     record, draft = prepare_promotion(staged, production)
     if draft is None:
+        # An earlier run may have been killed between publishing and renewing the views.
+        production.snapshot().renew_views()
         return record
     with draft as after:
         gate.reconcile_counts(record.rows_before, record.eligible_rows, after.read().count())

@@ -3,14 +3,20 @@
 They work on `Warehouse.trial`, so the inputs are never changed.
 """
 
+from collections.abc import Collection
+from dataclasses import astuple
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import in_months
+from tillbook.functions.dates import TRADING_WEEKDAYS, in_months
 from tillbook.functions.money import total
+from tillbook.operators.keysets import bit_sql, block_of
 from tillbook.operators.rows import literal_rows, stack
 from tillbook.plans import months
 from tillbook.plans.loading import repairs
+from tillbook.plans.loading.deployment import deploy
 from tillbook.plans.loading.production import (
     ProductionTable,
     initial_load,
@@ -22,7 +28,6 @@ from tillbook.plans.loading.promotion import SUCCESS, attempt_promotion, prepare
 from tillbook.plans.loading.warehouse import Warehouse
 from tillbook.plans.model.measures import sale_lines, totals_at
 from tillbook.plans.model.views import standard_columns, standardize_sales
-from tillbook.plans.quality.gate import gate_figures
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.schemas import REVENUE, SALE_KEY
 from tillbook.sources.scratch import workspace
@@ -86,6 +91,40 @@ def monthly_load_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_finished_month(
+    spark: SparkSession, data_dir: str, trading_weekdays: Collection[int] = TRADING_WEEKDAYS
+) -> DataFrame:
+    """Load the newest finished month, holding back unfinished ones; one row per missing month."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    warehouse.trading_weekdays = trading_weekdays
+    cycle = warehouse.run_cycle(hold_unfinished=True)
+    held, due = cycle.staged.held, cycle.staged.due
+    statuses = dict.fromkeys(held, "HELD") | dict.fromkeys(due, "WAITING")
+    statuses |= dict.fromkeys(due[:1], cycle.status)
+    judged = literal_rows(
+        spark,
+        [(*astuple(missing), status) for missing, status in statuses.items()],
+        "MonthStart date, SourceRows bigint, Earliest_Date date, Latest_Date date, Status string",
+    )
+    loaded = read_months(warehouse.production.snapshot(), [missing.month for missing in statuses])
+    return judged.join(months.month_totals(loaded), "MonthStart", "left").selectExpr(
+        *judged.columns, "coalesce(RowCount, 0) AS RowsInserted"
+    )
+
+
+def deploy_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up both tiers with lasting views, load a month, and verify from another session."""
+    location, folder = Inputs(spark, data_dir).location, workspace(spark, "deployment")
+    warehouse = Warehouse(spark, location("source_sale"), f"{folder}/staging", f"{folder}/prod")
+    database = f"tillbook_trial_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}/catalog'")
+    try:
+        done = deploy(warehouse, location("staging_sale"), location("prod_sale"), database)
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+    return done.verification
+
+
 def drain_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run monthly cycles until production is up to date or one fails; one row per cycle."""
     cycles = Warehouse.trial(spark, data_dir).drain_backlog()
@@ -127,16 +166,25 @@ def resume_interrupted_promotion(spark: SparkSession, data_dir: str) -> DataFram
         if step:
             step(restarted.staging.read(), restarted.production)
         phases.append(restarted.production.read().withColumn("Phase", F.lit(phase)))
-    seen = months.with_month(stack(phases))
-    keys = gate_figures(seen, ["Phase"]).selectExpr(
-        "Phase", "Rows AS RowCount", "Rows - RepeatedRows - least(NullSaleKeys, 1) AS SaleKeys"
+    blocks = (
+        months.with_month(stack(phases))
+        .groupBy("Phase", block_of(SALE_KEY))
+        .agg(
+            F.expr("count(*) AS RowCount"),
+            F.expr(f"bit_count(bit_or({bit_sql(SALE_KEY)})) AS SaleKeys"),
+            F.expr("sort_array(collect_set(MonthStart)) AS Months"),
+            total(REVENUE).alias("Revenue"),
+        )
     )
-    amounts = seen.groupBy("Phase").agg(
-        F.count_distinct("MonthStart").alias("Months"), total(REVENUE).alias("Revenue")
+    seen = blocks.groupBy("Phase").agg(
+        F.expr("sum(RowCount) AS RowCount"),
+        F.expr("sum(SaleKeys) FILTER (WHERE Block IS NOT NULL) AS SaleKeys"),
+        F.expr("bigint(size(array_distinct(flatten(collect_set(Months))))) AS Months"),
+        total("Revenue").alias("Revenue"),
     )
     names = literal_rows(spark, [[phase] for phase in steps], "Phase string")
     figures = ("RowCount", "SaleKeys", "Months", "Revenue")
-    return names.join(keys.join(amounts, "Phase"), "Phase", "left").selectExpr(
+    return names.join(seen, "Phase", "left").selectExpr(
         "Phase", *(f"coalesce({figure}, 0) AS {figure}" for figure in figures)
     )
 

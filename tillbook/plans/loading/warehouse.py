@@ -1,25 +1,36 @@
 """The monthly cycle over the three tiers: stage the newest missing month, then promote it."""
 
+import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.dates import TRADING_WEEKDAYS
 from tillbook.plans.loading.production import ProductionTable, closed_months
 from tillbook.plans.loading.promotion import NO_OP, SUCCESS, Promotion, attempt_promotion, promote
-from tillbook.plans.months import latest_missing_month, rows_in
+from tillbook.plans.months import MissingMonth, missing_months, rows_in
 from tillbook.sources.inputs import Inputs, adopt, read_tier
 from tillbook.sources.schemas import SALE
 from tillbook.sources.scratch import workspace
 from tillbook.sources.stored import StoredTable
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Staged:
-    """The month that was put into staging, if any was missing, and the rows written."""
+    """The month that was put into staging, if any, and the rows written.
+
+    `held` are the unfinished months that were held back, and `due` the other missing months, of
+    which the staged one is the first.
+    """
 
     month: date | None = None
     rows: int = 0
+    held: tuple[MissingMonth, ...] = ()
+    due: tuple[MissingMonth, ...] = ()
 
     @property
     def status(self) -> str:
@@ -47,13 +58,24 @@ class Warehouse:
 
     The source is any Parquet dataset and is only read. The other two are stored tables. Their
     contents are the only state, so a new object carries on wherever an earlier run stopped.
+
+    Loading a month closes it for good. If its sales do not yet span its `trading_weekdays`, the
+    loads warn of that, or with `hold_unfinished` leave the month for a later run.
     """
 
-    def __init__(self, spark: SparkSession, source: str, staging: str, production: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        staging: str,
+        production: str,
+        trading_weekdays: Collection[int] = TRADING_WEEKDAYS,
+    ):
         self.spark = spark
         self.source = source
         self.staging = StoredTable(spark, staging, SALE)
         self.production = ProductionTable(spark, production)
+        self.trading_weekdays = trading_weekdays
 
     @classmethod
     def trial(cls, spark: SparkSession, data_dir: str, staged: bool = False) -> "Warehouse":
@@ -71,31 +93,50 @@ class Warehouse:
     def read_source(self) -> DataFrame:
         return read_tier(self.spark, self.source)
 
-    def stage_latest_month(self) -> Staged:
+    def _stage(
+        self, source: DataFrame, missing: Collection[MissingMonth], hold_unfinished: bool
+    ) -> Staged:
+        unfinished = tuple(each for each in missing if not each.is_finished(self.trading_weekdays))
+        held = unfinished if hold_unfinished else ()
+        due = tuple(each for each in missing if each not in held)
+        for each in unfinished:
+            if each in (*held, *due[:1]):
+                fate = "it is held back" if held else "loading closes it all the same"
+                span = f"{each.month:%Y-%m} has sales only from {each.earliest} to {each.latest}"
+                log.warning("unfinished month: %s; %s", span, fate)
+        if not due:
+            return Staged(held=held)
+        written = self.staging.overwrite(rows_in(source, [due[0].month]))
+        return Staged(due[0].month, written.read().count(), held, due)
+
+    def stage_latest_month(self, hold_unfinished: bool = False) -> Staged:
         """Replace staging with the newest source month that production lacks, defects and all.
 
         With no such month, staging keeps what it has.
         """
         source = self.read_source()
-        month = latest_missing_month(source, closed_months(self.production.snapshot()))
-        if month is None:
-            return Staged()
-        return Staged(month, self.staging.overwrite(rows_in(source, [month])).read().count())
+        missing = missing_months(source, closed_months(self.production.snapshot()))
+        return self._stage(source, missing, hold_unfinished)
 
     def promote(self) -> Promotion:
         """Append staging's new months to production, raising a distinct error for each failure."""
         return promote(self.staging.read(), self.production)
 
-    def run_cycle(self) -> Cycle:
+    def _finish_cycle(self, staged: Staged) -> Cycle:
+        if staged.month:
+            return Cycle(staged, attempt_promotion(self.staging.read(), self.production))
+        current = self.production.snapshot()
+        current.renew_views()
+        return Cycle(staged, Promotion(rows_before=current.read().count()))
+
+    def run_cycle(self, hold_unfinished: bool = False) -> Cycle:
         """Stage, then promote if anything was staged. A refusal is reported, not raised."""
-        staged = self.stage_latest_month()
-        if staged.month is None:
-            return Cycle(staged, Promotion(rows_before=self.production.read().count()))
-        return Cycle(staged, attempt_promotion(self.staging.read(), self.production))
+        return self._finish_cycle(self.stage_latest_month(hold_unfinished))
 
-    def drain_backlog(self) -> list[Cycle]:
+    def drain_backlog(self, hold_unfinished: bool = False) -> list[Cycle]:
         """Run cycles until one does not succeed. A refused month blocks all older ones."""
-        cycles = [self.run_cycle()]
+        cycles, source = [self.run_cycle(hold_unfinished)], self.read_source()
         while cycles[-1].status == SUCCESS:
-            cycles.append(self.run_cycle())
+            waiting = cycles[-1].staged.due[1:]
+            cycles.append(self._finish_cycle(self._stage(source, waiting, hold_unfinished)))
         return cycles

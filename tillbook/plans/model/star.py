@@ -1,8 +1,9 @@
 """The star schema that every report reads: two facts, four dimensions and a calendar."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cache
+from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tillbook.operators.series import PERIOD, Axis
 from tillbook.plans.model.dimensions import DIMENSIONS, calendar, standardize_dimension
 from tillbook.plans.model.measures import SOLD, calendar_columns, sale_lines, totals
 from tillbook.plans.model.views import standardize_sales
-from tillbook.sources.inputs import Inputs, read_tier
+from tillbook.sources.inputs import Inputs, MonthTest, read_needed_months, read_tier
 from tillbook.sources.stored import StoredTable
 
 MODEL_TABLES = ("fact_sales", "fact_target", *DIMENSIONS, "dim_date")
@@ -50,11 +51,13 @@ class SalesModel:
 
     `select` and the security policies return a narrower model, so that any report can be run
     under any filter or for any viewer. `whole` is then the model with everyone's sales.
+    `sales_in` opens the sales again without the files of the invoice months that are not needed.
     """
 
     table: Callable[[str], DataFrame]
     date_key: str = DATE_ROLES["Invoiced"]
     whole: "SalesModel | None" = None
+    sales_in: Callable[[MonthTest], DataFrame] | None = None
 
     @classmethod
     def over_inputs(
@@ -64,27 +67,55 @@ class SalesModel:
         inputs = Inputs(spark, data_dir)
         production = production or inputs.location("prod_sale")
 
+        def sales_in(needed: MonthTest | None) -> DataFrame:
+            return standardize_sales(read_tier(spark, production, needed))
+
         @cache
         def table(name: str) -> DataFrame:
             if name == "fact_sales":
-                return standardize_sales(read_tier(spark, production))
+                return sales_in(None)
             if name == "fact_target":
                 return standardize_targets(inputs.table("revenue_target"))
             if name == "dim_date":
                 return calendar(table("fact_sales"), table("fact_target"))
             return standardize_dimension(name, inputs.table(name))
 
-        return cls(table)
+        return cls(table, sales_in=sales_in)
 
     @classmethod
     def stored(cls, spark: SparkSession, location: str) -> "SalesModel":
         """The model that `refresh_model` last stored at a location."""
-        return cls(cache(lambda name: StoredTable(spark, f"{location}/{name}").read()))
+        snapshot = cache(lambda name: StoredTable(spark, f"{location}/{name}").snapshot())
+        return cls(
+            cache(lambda name: snapshot(name).read()),
+            sales_in=lambda needed: read_needed_months(snapshot("fact_sales"), needed),
+        )
+
+    def narrowed(self, **filters: Callable[[DataFrame], DataFrame]) -> "SalesModel":
+        """This model with some of its tables passed through a filter each."""
+
+        def narrow(name: str, rows: DataFrame) -> DataFrame:
+            return filters[name](rows) if name in filters else rows
+
+        return replace(
+            self,
+            table=cache(lambda name: narrow(name, self.table(name))),
+            whole=self.whole or self,
+            sales_in=self.sales_in and (lambda needed: narrow("fact_sales", self.sales_in(needed))),
+        )
+
+    def _reading_only(self, needed: MonthTest) -> "SalesModel":
+        """This model, free to leave out the sales of other invoice months."""
+        if not self.sales_in or self.date_key != DATE_ROLES["Invoiced"]:
+            return self
+
+        def table(name: str) -> DataFrame:
+            return self.sales_in(needed) if name == "fact_sales" else self.table(name)
 
-    def narrowed(self, **tables: Callable[[], DataFrame]) -> "SalesModel":
-        """This model with fewer rows in some of its tables."""
-        table = cache(lambda name: tables[name]() if name in tables else self.table(name))
-        return replace(self, table=table, whole=self.whole or self)
+        def sales_in(also: MonthTest) -> DataFrame:
+            return self.sales_in(lambda month: needed(month) and also(month))
+
+        return replace(self, table=cache(table), sales_in=sales_in)
 
     def dated_by(self, role: str) -> "SalesModel":
         """This model with sales related to the calendar in one of the `DATE_ROLES`."""
@@ -182,19 +213,37 @@ class SalesModel:
             return rows.selectExpr(*fact.columns)
 
         on_targets = [name for name in filters if name in TARGET_FILTERS]
-        selected = self.narrowed(
-            fact_sales=lambda: narrow(self.sales, self.date_key, filters, "SaleKey"),
-            fact_target=lambda: narrow(self.targets, "MonthStart", on_targets, "MonthStart"),
-        )
         in_time = {name: filters[name] for name in CALENDAR_FILTERS if name in filters}
+        model = self._reading_only(partial(_selects_month, in_time)) if in_time else self
+        selected = model.narrowed(
+            fact_sales=lambda sales: narrow(sales, self.date_key, filters, "SaleKey"),
+            fact_target=lambda targets: narrow(targets, "MonthStart", on_targets, "MonthStart"),
+        )
         if in_time == filters and self.whole is None:
             return replace(selected, whole=None)
         return replace(selected, whole=selected.whole.select(**in_time))
 
 
+def _choices(wanted: object) -> list:
+    return list(wanted) if isinstance(wanted, (list, tuple, set)) else [wanted]
+
+
+def _selects_month(filters: Mapping[str, object], month: date | None) -> bool:
+    """Whether calendar filters let a month's sales through, or the undated ones for None."""
+
+    def selects(name: str, value) -> bool:
+        if month is None or value is None:
+            return month is value
+        if name == "MonthStart":
+            return (value.year, value.month) == (month.year, month.month)
+        return int(value) == (month.year if name == "Year" else (month.month + 2) // 3)
+
+    return all(any(selects(name, v) for v in _choices(wanted)) for name, wanted in filters.items())
+
+
 def _matches(name: str, wanted: object, day: str) -> Column:
     """The test of one filter. Years and months become ranges of `day`, which reach the scan."""
-    values = list(wanted) if isinstance(wanted, (list, tuple, set)) else [wanted]
+    values = _choices(wanted)
     known = [value for value in values if value is not None]
     if name == "Year":
         test = in_years(day, known)

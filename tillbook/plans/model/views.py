@@ -10,6 +10,7 @@ from tillbook.functions.dates import in_years
 from tillbook.functions.money import margin_sql, total_sql
 from tillbook.operators.ranking import rank_sql, rank_within
 from tillbook.operators.rows import stack
+from tillbook.sources.exposure import release_view
 from tillbook.sources.inputs import read_tier
 from tillbook.sources.schemas import INVOICE_DATE, REVENUE, SALE
 from tillbook.sources.scratch import settle
@@ -114,21 +115,26 @@ def refresh_kpi(
         table.snapshot().draft(rows, replacing=map(str, years)).publish()
 
 
-def publish_views(spark: SparkSession, tier: str, sales: StoredTable | str) -> dict[str, str]:
+def publish_views(
+    spark: SparkSession, tier: str | None, sales: StoredTable | str, database: str | None = None
+) -> dict[str, str]:
     """Make a tier and its views queryable as `<tier>_<name>`; returns those names by view.
 
-    The views are SQL text, resolved anew by every query, so they hold no copy. Over a Parquet
-    folder they show files as they arrive. Over a stored table they show every load that is
-    published through that object; after a load by another session, publish them again.
+    With a `database` they are kept in the catalog for every session, and otherwise they end with
+    this one. They are SQL text, so they hold no copy. Over a Parquet folder they show files as
+    they arrive, and over a stored table every load that is published to its location.
     """
-    table = f"{tier}_{TABLE_NAME}"
+    prefix = (f"{database}." if database else "") + (f"{tier}_" if tier else "")
+    create = "CREATE OR REPLACE VIEW" if database else "CREATE OR REPLACE TEMP VIEW"
+    table = prefix + TABLE_NAME
     stored = sales if isinstance(sales, StoredTable) else StoredTable(spark, sales, SALE)
     if stored is sales or stored.exists():
-        stored.expose(table)
+        stored.expose(table, lasting=bool(database))
     else:
         columns = ", ".join(read_tier(spark, sales).columns)
         files = stored.root.qualified().replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {table} AS SELECT {columns} FROM parquet.`{files}`")
+        release_view(spark, table)
+        spark.sql(f"{create} {table} AS SELECT {columns} FROM parquet.`{files}`")
     views = {
         BASE_VIEW: f"SELECT {', '.join(standard_columns())} FROM {table}",
         KPI_VIEW: f"""WITH yearly AS ({_yearly_totals_sql(table, keyed=False)})
@@ -136,8 +142,8 @@ def publish_views(spark: SparkSession, tier: str, sales: StoredTable | str) -> d
         BRIDGE_VIEW: f"SELECT DISTINCT {', '.join(standard_columns(BRIDGE_KEYS))} FROM {table}",
     }
     for name, text in views.items():
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {tier}_{name} AS {text}")
-    return {name: f"{tier}_{name}" for name in (TABLE_NAME, *views)}
+        spark.sql(f"{create} {prefix}{name} AS {text}")
+    return {name: prefix + name for name in (TABLE_NAME, *views)}
 
 
 def row_counts(named: Mapping[str, DataFrame]) -> DataFrame:

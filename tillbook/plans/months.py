@@ -6,12 +6,19 @@ and turns what would be joins into date filters that reach the Parquet scan.
 """
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import in_months, month_label, month_start, outside_months
+from tillbook.functions.dates import (
+    in_months,
+    month_label,
+    month_start,
+    outside_months,
+    trading_days,
+)
 from tillbook.functions.money import total
 from tillbook.sources.schemas import INVOICE_DATE, REVENUE
 
@@ -50,9 +57,25 @@ def month_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def latest_missing_month(source: DataFrame, closed: Collection[date]) -> date | None:
-    """The newest source month that is not closed. Old gaps count; there is no high-water mark."""
-    return rows_outside(source, closed).select(month_start(F.max(INVOICE_DATE))).first()[0]
+@dataclass(frozen=True)
+class MissingMonth:
+    """What the source has of a month that production lacks."""
+
+    month: date
+    rows: int
+    earliest: date
+    latest: date
+
+    def is_finished(self, weekdays: Collection[int]) -> bool:
+        """The acceptance check: whether its sales run from its first trading day to its last."""
+        return all(self.earliest <= day <= self.latest for day in trading_days(self.month, weekdays))
+
+
+def missing_months(source: DataFrame, closed: Collection[date]) -> list[MissingMonth]:
+    """The source months that are not closed, newest first. Old gaps count too."""
+    months = with_month(rows_outside(source, closed)).groupBy("MonthStart")
+    found = months.agg(F.count("*"), F.min(INVOICE_DATE), F.max(INVOICE_DATE)).collect()
+    return [MissingMonth(*row) for row in sorted(found, reverse=True)]
 
 
 def backlog(source: DataFrame, closed: Collection[date]) -> DataFrame:

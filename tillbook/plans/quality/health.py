@@ -1,12 +1,13 @@
 """The health check: diagnostic figures of a tier, and a PASS or FAIL for each of its rules."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.functions.dates import TRADING_WEEKDAYS
 from tillbook.functions.money import total_or_null
 from tillbook.functions.status import pass_fail
 from tillbook.operators.rows import literal_rows
@@ -14,7 +15,7 @@ from tillbook.plans.months import with_month
 from tillbook.plans.quality.keys import repeated_keys
 from tillbook.sources.inputs import read_tier
 from tillbook.sources.schemas import INVOICE_DATE, REVENUE, column_types
-from tillbook.sources.scratch import Scratch, settle
+from tillbook.sources.scratch import Scratch
 
 # The dimension keys that may not be null, as the health check's columns spell them.
 CHECKED_KEYS = {
@@ -102,20 +103,19 @@ def health_by_month(sales: DataFrame) -> DataFrame:
     return figures.join(duplicates, "MonthStart", "left").fillna(0).select("*", month_verdict())
 
 
-def month_completeness(sales: DataFrame) -> DataFrame:
-    """How much of each month has sales, counting the days of the week on which the tier has any.
+def month_completeness(sales: DataFrame, weekdays: Collection[int] = TRADING_WEEKDAYS) -> DataFrame:
+    """How much of each month has sales, counting the days that fall on the trading `weekdays`.
 
     `Status` is PARTIAL if sales start after the month's first such day or end before its last,
     GAPS if days in between have none, and else COMPLETE.
     """
-    days = settle(sales.where(F.isnotnull(INVOICE_DATE)).groupBy(INVOICE_DATE).count())
-    weekdays = [row[0] for row in days.select(F.weekday(INVOICE_DATE)).distinct().collect()]
+    days = sales.where(F.isnotnull(INVOICE_DATE)).groupBy(INVOICE_DATE).count()
     trading_days = F.filter(
         F.sequence("MonthStart", F.last_day("MonthStart")),
-        lambda day: F.weekday(day).isin(weekdays),
+        lambda day: F.weekday(day).isin(*weekdays),
     )
     first, last = F.min(INVOICE_DATE), F.max(INVOICE_DATE)
-    missing = F.size(trading_days) - F.count("*")
+    missing = F.size(trading_days) - F.count_if(F.weekday(INVOICE_DATE).isin(*weekdays))
     cut_short = (first > F.array_min(trading_days)) | (last < F.array_max(trading_days))
     status = F.when(cut_short, "PARTIAL").when(missing > 0, "GAPS").otherwise("COMPLETE")
     return (

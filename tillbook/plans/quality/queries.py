@@ -1,10 +1,13 @@
 """Quality queries over a folder of input tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.dates import TRADING_WEEKDAYS
 from tillbook.operators.rows import stack
 from tillbook.plans.months import months_of, rows_outside
-from tillbook.plans.quality import drift, health, keys
+from tillbook.plans.quality import drift, health, keys, targets
 from tillbook.sources.inputs import Inputs, stored_schema
 from tillbook.sources.schemas import TIERS
 from tillbook.sources.scratch import Scratch
@@ -33,10 +36,12 @@ def gate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.health_by_month(Inputs(spark, data_dir).table("source_sale"))
 
 
-def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_completeness(
+    spark: SparkSession, data_dir: str, trading_weekdays: Collection[int] = TRADING_WEEKDAYS
+) -> DataFrame:
     """Whether each month of each tier has all its trading days, since loading it closes it."""
     return stack(
-        health.month_completeness(sales).selectExpr(f"'{tier}' AS Tier", "*")
+        health.month_completeness(sales, trading_weekdays).selectExpr(f"'{tier}' AS Tier", "*")
         for tier, sales in Inputs(spark, data_dir).tiers().items()
     )
 
@@ -77,3 +82,9 @@ def late_and_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     production = inputs.table("prod_sale")
     return drift.changed_sales(inputs.table("source_sale"), production, months_of(production))
+
+
+def revenue_target_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target plan's unusable and repeated rows, and the months sold in without a target."""
+    table = Inputs(spark, data_dir).table
+    return targets.review_targets(*map(table, ("revenue_target", "prod_sale", "dim_employee")))

@@ -5,14 +5,14 @@ WITH sales AS (
 ), calendar AS (
     SELECT *, unnest(generate_series(MonthStart, last_day(MonthStart), INTERVAL 1 DAY))::DATE AS day
     FROM (SELECT DISTINCT Tier, date_trunc('month', invoiced)::DATE AS MonthStart FROM sales)
-), trading AS (
-    FROM calendar c SEMI JOIN sales s ON s.Tier = c.Tier AND isodow(invoiced) = isodow(day)
+), days AS (
+    SELECT *, if(isodow(day) <= 6, day, NULL) AS trading_day FROM calendar
 )
-SELECT t.Tier, MonthStart, count(invoiced) AS RowCount,
+SELECT d.Tier, MonthStart, count(invoiced) AS RowCount,
        min(invoiced) AS FirstInvoiceDate, max(invoiced) AS LastInvoiceDate,
-       count(*) - count(invoiced) AS TradingDaysMissing,
+       count(trading_day) FILTER (invoiced IS NULL) AS TradingDaysMissing,
        CASE WHEN TradingDaysMissing = 0 THEN 'COMPLETE'
-            WHEN FirstInvoiceDate = min(day) AND LastInvoiceDate = max(day) THEN 'GAPS'
-            ELSE 'PARTIAL' END AS Status
-FROM trading t LEFT JOIN sales s ON s.Tier = t.Tier AND invoiced = day
+            WHEN FirstInvoiceDate <= min(trading_day) AND LastInvoiceDate >= max(trading_day)
+            THEN 'GAPS' ELSE 'PARTIAL' END AS Status
+FROM days d LEFT JOIN sales s ON s.Tier = d.Tier AND invoiced = day
 GROUP BY 1, 2

@@ -19,6 +19,7 @@ from tillbook.plans.reports import (
     territories,
     trends,
 )
+from tillbook.plans.security.teams import apply_hierarchy_policy
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.scratch import workspace
 
@@ -191,6 +192,18 @@ def city_detail_drillthrough(
     return territories.city_detail(SalesModel.over_inputs(spark, data_dir), territory, state)
 
 
+def viewer_drillthrough(
+    spark: SparkSession,
+    data_dir: str,
+    login: str = "director.north@retail.example",
+    territory: str = "Birch Uplands",
+    state: str | None = None,
+) -> DataFrame:
+    """The states and cities of a chosen territory, from only the sales that a viewer may see."""
+    model = apply_hierarchy_policy(SalesModel.over_inputs(spark, data_dir), login)
+    return territories.drill_through(model, territory, state)
+
+
 def approx_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick headline figures of each tier, with estimated distinct counts."""
     return stack(

@@ -1,9 +1,7 @@
 """The full refresh: all five pages with all 25 measures, as each login sees them, in one table.
 
-Sales are totalled per salesperson at five base grains in a single scan. Those totals are
-credited to every login that may see the salesperson, a number bounded by the depth of the
-hierarchy, and each visual is one of the results or a roll-up of one. A stored row is one point
-of one visual::
+Each visual is one of the base grains that `Audiences` totals, or a roll-up of one. A stored row is
+one point of one visual::
 
     Login, Visual, Territory, State, MemberKey, Member, PeriodStart, <measures>
 
@@ -20,12 +18,12 @@ from tillbook.functions.money import margin_pct, percent
 from tillbook.functions.text import principal
 from tillbook.operators.forecast import extend_with_trend
 from tillbook.operators.joins import lookup
-from tillbook.operators.ranking import rank_within, top_within
+from tillbook.operators.ranking import rank_within
 from tillbook.operators.rows import stack
 from tillbook.operators.series import PERIOD, Axis, earlier_values, running_totals, trailing_totals
-from tillbook.plans.model.measures import METRICS, SOLD, against_target, measures, totals, totals_at
+from tillbook.plans.model.measures import METRICS, SOLD, against_target, measures, totals
 from tillbook.plans.model.star import SalesModel
-from tillbook.plans.security.teams import viewers
+from tillbook.plans.reports.audiences import ADDITIVE, Audiences, at_grain
 from tillbook.sources.scratch import Scratch
 from tillbook.sources.stored import PARTITION, StoredTable
 
@@ -48,71 +46,36 @@ REPORT_MEASURES = (
 TOP_CUSTOMERS = 20
 FORECAST_MONTHS = 12
 
-_ADDITIVE = (*SOLD, "Target")
-_BASE_GRAINS = {
-    "salesperson": [],
-    "product": ["StockItemKey"],
-    "top_customer": ["CustomerKey"],
-    "city": ["CityKey"],
-    "buying_group_month": ["BuyingGroup", PERIOD],
-}
-_TARGET_GRAINS = {"salesperson": [], "target_month": [PERIOD]}
-
-
-def _base_cells(model: SalesModel, scratch: Scratch) -> DataFrame:
-    """The additive measures of every login at each base grain, which `Visual` names."""
-
-    def per_salesperson(rows: DataFrame, grains: dict[str, list[str]], *names: str) -> DataFrame:
-        own = {grain: ["SalespersonKey", *columns] for grain, columns in grains.items()}
-        return totals_at(rows, "Visual", own, *names)
-
-    sold = per_salesperson(model.lines("BuyingGroup"), _BASE_GRAINS, *SOLD)
-    planned = per_salesperson(model.target_lines(), _TARGET_GRAINS, "Target")
-    member = """if(Visual = 'salesperson', SalespersonKey,
-                   coalesce(StockItemKey, CustomerKey, CityKey))"""
-    cells = stack([sold, planned]).selectExpr(
-        "SalespersonKey", "Visual", f"{member} AS MemberKey", "BuyingGroup", PERIOD, *_ADDITIVE
-    )
-    logins = (
-        viewers(model.table("dim_employee"))
-        .groupBy("SalespersonKey")
-        .agg(F.collect_list("Login").alias("Logins"))
-    )
-    spread = F.struct("MemberKey", PERIOD)
-    credited = lookup(cells, scratch.sized(logins), "SalespersonKey", spread, census=model.sales)
-    by = ["Login", "Visual", "MemberKey", "BuyingGroup", PERIOD]
-    return totals(credited.withColumn("Login", F.explode("Logins")), by, *_ADDITIVE)
-
 
-def _at(cells: DataFrame, *grains: str) -> DataFrame:
-    return cells.where(F.col("Visual").isin(*grains))
+def _rolled_up(cells: DataFrame, visual: str, *by: str) -> DataFrame:
+    return totals(cells, ["Audience", *by], *ADDITIVE).withColumn("Visual", F.lit(visual))
 
 
-def _rolled_up(cells: DataFrame, visual: str, *by: str) -> DataFrame:
-    return totals(cells, ["Login", *by], *_ADDITIVE).withColumn("Visual", F.lit(visual))
+def _dated(cells: DataFrame) -> DataFrame:
+    return at_grain(cells, "buying_group_month", "target_month").where(F.isnotnull(PERIOD))
 
 
 def _member_visuals(model: SalesModel, cells: DataFrame) -> list[DataFrame]:
-    """The card, and the visuals with one point for each member of a dimension."""
+    """The yearly cards, and the visuals with one point for each member of a dimension."""
 
     def named(rows: DataFrame, key: str, name: str, *others: str) -> DataFrame:
         keyed = rows.withColumn(key, F.col("MemberKey"))
-        labelled = model.attach(keyed, name, *others, spread="Login")
+        labelled = model.attach(keyed, name, *others, spread="Audience")
         return labelled.withColumnRenamed(name, "Member").drop(key)
 
-    people = _at(cells, "salesperson")
-    ranked = rank_within(people, ["Login"], "MemberKey", "Revenue", "RevenueRank")
-    customers = _at(cells, "top_customer").where("MemberKey IS NOT NULL")
-    best = top_within(customers, ["Login"], "MemberKey", "Revenue", TOP_CUSTOMERS)
-    cities = named(_at(cells, "city"), "CityKey", "City", "State", "Territory")
+    people = at_grain(cells, "salesperson")
+    ranked = rank_within(people, ["Audience"], "MemberKey", "Revenue", "RevenueRank")
+    best = at_grain(cells, "top_customer")
+    years = _dated(cells).withColumn(PERIOD, F.expr(f"{PERIOD} - {PERIOD} % 12"))
+    cities = named(at_grain(cells, "city"), "CityKey", "City", "State", "Territory")
     states = _rolled_up(cities, "state", "Territory", "State")
-    share = percent("Revenue", "sum(Revenue) OVER (PARTITION BY Login)")
+    share = percent("Revenue", "sum(Revenue) OVER (PARTITION BY Audience)")
     return [
-        _rolled_up(people, "card"),
+        _rolled_up(years, "card", PERIOD),
         named(ranked, "SalespersonKey", "Salesperson"),
-        named(_at(cells, "product"), "StockItemKey", "Product"),
+        named(at_grain(cells, "product"), "StockItemKey", "Product"),
         named(best.withColumnRenamed("Position", "RevenueRank"), "CustomerKey", "Customer"),
-        _at(cells, "buying_group_month").withColumnRenamed("BuyingGroup", "Member"),
+        at_grain(cells, "buying_group_month").withColumnRenamed("BuyingGroup", "Member"),
         cities,
         states,
         _rolled_up(states, "territory", "Territory").withColumn("RevenueSharePct", share),
@@ -120,19 +83,18 @@ def _member_visuals(model: SalesModel, cells: DataFrame) -> list[DataFrame]:
 
 
 def _months(cells: DataFrame, axis: Axis) -> DataFrame:
-    """Each login's months without gaps, with time intelligence and the trend forecast.
+    """Each audience's months without gaps, with time intelligence and the trend forecast.
 
     They run from the first sale or target to a year after the last sale, or to the last target if
     that is later. Months still to come have targets and forecasts, and no sales figures.
     """
-    dated = _at(cells, "buying_group_month", "target_month").where(F.isnotnull(PERIOD))
-    planned = Axis.of(_at(cells, "target_month"))
+    planned = Axis.of(at_grain(cells, "target_month"))
     axis = axis if axis.periods else planned
     first = min([axis.first, *planned.periods])
     horizon = max(FORECAST_MONTHS, planned.last - axis.last)
-    keys = ["Login", "Visual"]
+    keys = ["Audience", "Visual"]
     months = extend_with_trend(
-        _rolled_up(dated, "month", PERIOD), keys, "Revenue", axis, horizon, SOLD, first
+        _rolled_up(_dated(cells), "month", PERIOD), keys, "Revenue", axis, horizon, SOLD, first
     ).selectExpr("*", "if(Kind = 'actual', Revenue, Forecast) AS Expected")
     months = earlier_values(months, keys, 12, RevenuePriorYear="Revenue", ProfitPriorYear="Profit")
     months = trailing_totals(
@@ -153,13 +115,14 @@ def _months(cells: DataFrame, axis: Axis) -> DataFrame:
 
 def _quarters_and_years(months: DataFrame) -> DataFrame:
     """Longer periods from months: sums of what adds up, closing values of what accumulates."""
-    summed = [*_ADDITIVE, *(f"{metric}PriorYear" for metric in METRICS), "Forecast"]
+    summed = [*ADDITIVE, *(f"{metric}PriorYear" for metric in METRICS), "Forecast"]
     carried = [f"{metric}{span}" for metric in METRICS for span in ("YTD", "12M")]
     types = dict(months.dtypes)
     spans = months.drop("Visual").selectExpr(
         "*", "stack(2, 'quarter', 3, 'year', 12) AS (Visual, Length)"
     )
-    return spans.groupBy("Login", "Visual", F.expr(f"{PERIOD} - {PERIOD} % Length {PERIOD}")).agg(
+    first_month = F.expr(f"{PERIOD} - {PERIOD} % Length AS {PERIOD}")
+    return spans.groupBy("Audience", "Visual", first_month).agg(
         *(F.expr(f"cast(sum({name}) AS {types[name]}) AS {name}") for name in summed),
         *(
             F.expr(f"max_by({name}, if({name} IS NULL, NULL, {PERIOD})) AS {name}")
@@ -170,9 +133,12 @@ def _quarters_and_years(months: DataFrame) -> DataFrame:
 
 def report_points(model: SalesModel, scratch: Scratch) -> DataFrame:
     """Every point of every visual, for each login that sees a sale or a target."""
-    cells = scratch.spill(_base_cells(model, scratch), partition_by="Visual")
+    audiences = Audiences(model, scratch)
+    cells = scratch.spill(audiences.cells(TOP_CUSTOMERS), partition_by="Visual")
     months = scratch.spill(_months(cells, model.loaded_months()))
     points = stack([*_member_visuals(model, cells), months, _quarters_and_years(months)])
+    logins = audiences.logins.select("Audience", "Logins")
+    points = lookup(points, logins, "Audience", F.struct("MemberKey", PERIOD), census=cells)
     ratios = {
         "PeriodStart": month_from_number(PERIOD),
         "MarginPct": margin_pct(),
@@ -180,7 +146,8 @@ def report_points(model: SalesModel, scratch: Scratch) -> DataFrame:
         "RevenueYoYPct": percent("Revenue - RevenuePriorYear", "RevenuePriorYear"),
         "ProfitYoYPct": percent("Profit - ProfitPriorYear", "ProfitPriorYear"),
     }
-    return against_target(points).withColumns(ratios).selectExpr(*POINT, *REPORT_MEASURES)
+    points = against_target(points).withColumns(ratios)
+    return points.withColumn("Login", F.explode("Logins")).selectExpr(*POINT, *REPORT_MEASURES)
 
 
 class ReportTable(StoredTable):

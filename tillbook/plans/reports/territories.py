@@ -46,6 +46,12 @@ def city_detail(
     return detail.selectExpr("Level", *levels["city"], *names)
 
 
+def drill_through(model: SalesModel, territory: str, state: str | None = None) -> DataFrame:
+    """The cities of one territory, or of one of its states, with state subtotals and a total."""
+    detail = city_detail(model, territory.strip(" "), state and state.strip(" "))
+    return detail.drop("Territory", "MarginPct").replace("territory", "total", "Level")
+
+
 def shipping_days_by_territory(model: SalesModel) -> DataFrame:
     """Mean days from invoice to delivery, over the lines that have both dates."""
     names = ("Transactions", "DeliveredRows", "AvgShippingDays")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans.model.star import SalesModel
 from tillbook.plans.security import teams, territories
+from tillbook.plans.security.sql_access import SqlAccess
 from tillbook.sources.inputs import Inputs
 
 
@@ -31,6 +32,11 @@ def territory_rows(
     return territories.apply_territory_policy(model, access, user, enabled=True).sales
 
 
+def secured_sql_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which objects each SQL user may query, and their rows with the territory policy off and on."""
+    return SqlAccess(spark, data_dir).review()
+
+
 def secured_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's top 20 customers, from only the sales in that user's territories."""
     model = SalesModel.over_inputs(spark, data_dir)

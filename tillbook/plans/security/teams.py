@@ -8,26 +8,37 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import total
 from tillbook.functions.status import attainment_status
 from tillbook.functions.text import principal
-from tillbook.operators.hierarchy import ancestor_chains, subtrees
+from tillbook.operators.hierarchy import ancestor_chains, chain_tops, subtrees
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import rank_within
+from tillbook.operators.rows import stack
 from tillbook.plans.model.measures import measures, totals
 from tillbook.plans.model.star import SalesModel
 from tillbook.sources.scratch import Scratch, settle
 
 
+def _nodes(employees: DataFrame) -> DataFrame:
+    return employees.selectExpr("EmployeeKey AS Node", "ManagerKey AS Parent")
+
+
 def management_chains(employees: DataFrame) -> DataFrame:
     """`EmployeeKey`, the `Chain` from that employee upwards, and its `Status`."""
-    chains = ancestor_chains(employees.selectExpr("EmployeeKey AS Node", "ManagerKey AS Parent"))
+    chains = ancestor_chains(_nodes(employees))
     return chains.selectExpr("Node AS EmployeeKey", "Chain", "Ending AS Status")
 
 
 def hierarchy_paths(employees: DataFrame) -> DataFrame:
-    """Each employee's path down from the top. Below a loop or an unknown manager there is none."""
-    paths = management_chains(employees).selectExpr(
-        "EmployeeKey", "Status", "if(Status = 'OK', reverse(Chain), NULL) AS Path"
+    """Each employee's path down from the top. Below a loop or an unknown manager there is none.
+
+    Chains are built only for those who have a path, so a long loop costs no more than its members.
+    """
+    tops = chain_tops(_nodes(employees)).selectExpr("Node AS EmployeeKey", "Ending AS Status")
+    sound = employees.join(tops.where("Status = 'OK'"), "EmployeeKey", "left_semi")
+    sound = Scratch(employees.sparkSession).spill(sound.select("EmployeeKey", "ManagerKey"))
+    paths = management_chains(sound).selectExpr("EmployeeKey", "Status", "reverse(Chain) AS Path")
+    return stack([paths, tops.where("Status != 'OK'")]).selectExpr(
+        "*", "Path[0] AS RootKey", "array_size(Path) - 1 AS Depth"
     )
-    return paths.selectExpr("*", "Path[0] AS RootKey", "array_size(Path) - 1 AS Depth")
 
 
 def hierarchy_closure(employees: DataFrame) -> DataFrame:
@@ -70,8 +81,8 @@ def apply_hierarchy_policy(model: SalesModel, login: str) -> SalesModel:
         return marked.where("InTeam").selectExpr(*fact.columns)
 
     return model.narrowed(
-        fact_sales=lambda: narrow(model.sales, "SaleKey"),
-        fact_target=lambda: narrow(model.targets, "MonthStart"),
+        fact_sales=lambda sales: narrow(sales, "SaleKey"),
+        fact_target=lambda targets: narrow(targets, "MonthStart"),
     )
 
 
@@ -101,11 +112,7 @@ def revenue_by_branch(model: SalesModel) -> DataFrame:
     one. All sales in or below loops share one CYCLE row, and those of no known employee are
     UNASSIGNED.
     """
-    tops = management_chains(model.table("dim_employee")).selectExpr(
-        "EmployeeKey AS SalespersonKey",
-        "Status",
-        "if(Status = 'CYCLE', NULL, element_at(Chain, -1)) AS TopKey",
-    )
+    tops = chain_tops(_nodes(model.table("dim_employee"))).toDF("SalespersonKey", "Status", "TopKey")
     people = model.totals(["SalespersonKey"], "Transactions", "Revenue")
     return (
         people.join(tops, "SalespersonKey", "left")

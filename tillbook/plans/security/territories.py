@@ -1,7 +1,8 @@
 """The territory policy: administrators see every sale, others those in their territories.
 
 What a user may see is a list of scopes, each a territory or `EVERYTHING`. A row belongs to its
-territory's scope and to `EVERYTHING`, so matching users with rows is an equi-join.
+territory's scope and to `EVERYTHING`, so matching users with rows is an equi-join. That one
+join, `seen_by`, filters a user's rows and counts what every user sees.
 """
 
 from pyspark.sql import DataFrame
@@ -11,38 +12,56 @@ from tillbook.functions.money import total
 from tillbook.functions.text import clean, principal
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import top_within
-from tillbook.operators.rows import stack
+from tillbook.operators.rows import literal_rows, stack
 from tillbook.plans.model.measures import measures, totals
 from tillbook.plans.model.star import SalesModel
 
 # The users and the role that the policy never restricts.
-ADMIN_USERS = ("bi_admin", "dbo")
+OWNER_USER = "dbo"
+ADMIN_USERS = ("bi_admin", OWNER_USER)
 ADMIN_ROLE = "db_owner"
 # Blank territories are cleaned to null, so no territory has this name.
 EVERYTHING = ""
 
 
 def user_scopes(access: DataFrame) -> DataFrame:
-    """Each user of the grants table once, as `UserName` and sorted `Scopes` that never overlap."""
-    is_owner = F.bool_or(principal("role_name") == ADMIN_ROLE)
-    is_admin = F.col("UserName").isin(*ADMIN_USERS) | is_owner
+    """Each user of the grants table once: `UserName`, `IsOwner`, and `Scopes` that never overlap."""
+    has_role = F.bool_or(principal("role_name").eqNullSafe(ADMIN_ROLE))
+    is_admin = F.col("UserName").isin(*ADMIN_USERS) | has_role
     granted = F.sort_array(F.collect_set(clean("sales_territory")))
     return (
         access.withColumn("UserName", principal("user_name"))
         .where("UserName IS NOT NULL")
         .groupBy("UserName")
-        .agg(F.when(is_admin, F.array(F.lit(EVERYTHING))).otherwise(granted).alias("Scopes"))
+        .agg(
+            ((F.col("UserName") == OWNER_USER) | has_role).alias("IsOwner"),
+            F.when(is_admin, F.array(F.lit(EVERYTHING))).otherwise(granted).alias("Scopes"),
+        )
     )
 
 
+def one_user(access: DataFrame, user: str) -> DataFrame:
+    """The user's row of `user_scopes`, if any. The named administrators need no grant for one."""
+    named = literal_rows(access.sparkSession, zip(ADMIN_USERS), "user_name string")
+    return user_scopes(stack([access, named])).where(F.col("UserName") == principal(F.lit(user)))
+
+
 def _in_scopes(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"explode(array('{EVERYTHING}', Territory)) AS Scope")
 
 
+def _grants(users: DataFrame) -> DataFrame:
+    return users.withColumn("Scope", F.explode("Scopes")).drop("Scopes")
+
+
+def seen_by(rows: DataFrame, grants: DataFrame) -> DataFrame:
+    """Each row, which has a `Territory`, once beside each grant whose `Scope` it lies in."""
+    return _in_scopes(rows).join(grants, "Scope")
+
+
 def allowed_cities(cities: DataFrame, access: DataFrame) -> DataFrame:
     """The policy as a table: each user's cities, and the `Reason`, admin or territory."""
-    grants = user_scopes(access).selectExpr("UserName", "explode(Scopes) AS Scope")
-    return grants.join(_in_scopes(cities), "Scope").selectExpr(
+    return seen_by(cities, _grants(user_scopes(access))).selectExpr(
         "UserName", "CityKey", f"if(Scope = '{EVERYTHING}', 'admin', 'territory') AS Reason"
     )
 
@@ -55,11 +74,15 @@ def apply_territory_policy(
     With it on, a user without a grant sees no sale, and only administrators see sales whose
     city is null, unknown or in no territory.
     """
-    if not enabled or user.strip(" ").lower() in ADMIN_USERS:
+    if not enabled:
         return model
-    found = user_scopes(access).where(F.col("UserName") == principal(F.lit(user))).first()
-    scopes = found.Scopes if found else []
-    return model if EVERYTHING in scopes else model.select(Territory=scopes)
+    # One user's grants are one row per territory at most.
+    grants = F.broadcast(_grants(one_user(access, user)))
+
+    def narrow(sales: DataFrame) -> DataFrame:
+        return seen_by(model.attach(sales, "Territory"), grants).selectExpr(*sales.columns)
+
+    return model.narrowed(fact_sales=narrow)
 
 
 def visibility_by_user(model: SalesModel, access: DataFrame) -> DataFrame:
@@ -72,8 +95,7 @@ def visibility_by_user(model: SalesModel, access: DataFrame) -> DataFrame:
         "UserName", f"stack(2, 'OFF', array('{EVERYTHING}'), 'ON', Scopes) AS (PolicyState, Scopes)"
     )
     return (
-        states.selectExpr("UserName", "PolicyState", "explode_outer(Scopes) AS Scope")
-        .join(_in_scopes(cities), "Scope", "left")
+        stack([states, seen_by(cities, _grants(states))])
         .groupBy("UserName", "PolicyState")
         .agg(
             F.expr("coalesce(sum(Transactions), 0) AS VisibleRows"),
