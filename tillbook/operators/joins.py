@@ -51,6 +51,13 @@ def lookup(
     return salted_lookup(rows, table, key, spread, census)
 
 
+def lookup_counted(rows: DataFrame, table: DataFrame, key: str, spread: Column | str) -> DataFrame:
+    """`lookup` in a table whose `count` says how many rows have each key, which saves counting."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, "left")
+    return _join_in_shares(rows, table, key, spread, counts=table)
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -64,11 +71,15 @@ def salted_lookup(
     that is run again deals the same way. Only the table rows of hot keys are copied. Keys are
     counted in `census`, if there is a cheaper frame than `rows` with the same keys.
     """
+    counts = (rows if census is None else census).groupBy(key).count()
+    return _join_in_shares(rows, table, key, spread, counts)
+
+
+def _join_in_shares(
+    rows: DataFrame, table: DataFrame, key: str, spread: Column | str, counts: DataFrame
+) -> DataFrame:
     hot = F.broadcast(
-        (rows if census is None else census)
-        .groupBy(key)
-        .count()
-        .where(f"count > {ROWS_PER_SHARE}")
+        counts.where(f"count > {ROWS_PER_SHARE}")
         .orderBy(F.desc("count"), key)
         .limit(MOST_SPLIT_KEYS)
         .selectExpr(key, f"least(ceil(count / {ROWS_PER_SHARE}), {MOST_SHARES}) AS _shares")
