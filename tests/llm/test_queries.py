@@ -63,10 +63,10 @@ def test_page_texts_are_the_blocks_of_the_article(spark, data_dir):
     assert_same_rows(found, by_sql(data_dir, blocks)[1])
 
 
-def test_findings_are_listed_by_start_and_then_by_kind(spark, tmp_path):
+def test_findings_are_listed_by_start_in_code_points(spark, tmp_path):
     # The token is made up for the test.
     row = (1, "é token=" + "0123456789ab" * 2, "en", "web")
     spark.createDataFrame([row], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
-    listed = "assign:8:32,hex:8:32"
+    listed = "assign:2:32,hex:8:32"
     expected = (1, 1, 0, 1, sha256(listed.encode()).hexdigest(), listed, 2, 0)
     assert queries.secret_findings(spark, str(tmp_path)).collect() == [expected]

@@ -83,6 +83,7 @@ def _matches(text: Column, rank: int, detector: Detector) -> Column:
                 F.lit(rank).alias("rank"),
                 (F.length(part["gap"]) + F.length(part["whole"])).alias("step"),
                 (F.octet_length(part["gap"]) + F.octet_length(part["whole"])).alias("byte_step"),
+                F.length(part["whole"]).alias("match_chars"),
                 part["value"].alias("value"),
             ),
         )
@@ -128,18 +129,20 @@ def _candidates(docs: DataFrame, policy: SecretPolicy) -> DataFrame:
             {
                 "kind": of_detector("kind"),
                 "base": of_detector("base"),
-                "start": F.col("end") - F.col("chars"),
+                "start": F.col("end") - F.col("match_chars"),
                 "byte_start": F.col("byte_end") - F.col("bytes"),
             }
         )
-        .drop("position", "step", "byte_step", "chars", "bytes")
+        .drop("position", "step", "byte_step", "match_chars", "chars", "bytes")
     )
 
 
 def find_secrets(docs: DataFrame, policy: SecretPolicy = SecretPolicy()) -> DataFrame:
     """One row per candidate value in a document, judged by its spread over the whole corpus.
 
-    `key.doc_id` is the document, and `start` and `end` are code points, the end exclusive.
+    `key.doc_id` is the document. `start` and `end` bound the match in code points, and `byte_start`
+    and `byte_end` the value alone in bytes; ends are exclusive.
+
     `n_owners` and `n_repositories` count the holders of the value's `fingerprint`. The `verdict`
     is `example` if it is widely copied, `placeholder` if it looks made up, and otherwise `live`.
     A null owner or repository is one more value, and repeated rows count once.
@@ -198,16 +201,16 @@ def _merged(spans: Column) -> Column:
         real_gaps = F.flatten(F.filter(gaps, lambda gap: gap[0] < gap[1]))
         return F.concat(F.slice(starts, 1, 1), real_gaps, F.slice(ends, -1, 1))
 
-    ends = F.sort_array(spans["byte_end"])
-    return let(F.struct(spans["byte_start"].alias("starts"), ends.alias("ends")), outer_edges)
+    starts, ends = F.sort_array(spans["byte_start"]), F.sort_array(spans["byte_end"])
+    return let(F.struct(starts.alias("starts"), ends.alias("ends")), outer_edges)
 
 
 def redact_secrets(
     docs: DataFrame, policy: SecretPolicy = SecretPolicy(), mask: str = "[SECRET]"
 ) -> DataFrame:
-    """Every row, with each span of `scan_secrets` masked in its `text` and no other change.
+    """Every row, with each value of `scan_secrets` masked in its `text` and no other change.
 
-    Spans that overlap or touch share one mask. A null text stays null.
+    Values that overlap or touch share one mask. A null text stays null.
     """
 
     def between_secrets(given: Column) -> Column:
