@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, numbered, prose, with_clashes, words
-from tillbook.llm import near_dedup
+from tillbook.llm import linking
 from tillbook.llm.components import connected_components
 from tillbook.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from tillbook.llm.order_minhash import OrderMinHash, banded_distance
@@ -59,7 +59,7 @@ def edited(own, edits, chance):
 
 
 def test_classes_match_brute_force(either_plan, monkeypatch):
-    monkeypatch.setattr(near_dedup, "FIRST_PIVOTS", 1)
+    monkeypatch.setattr(linking, "FIRST_PIVOTS", 1)
     chance, split = random.Random(3), []
     for family in range(8):
         relatives = [words(chance.randint(50, 90), family)]

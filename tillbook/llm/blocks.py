@@ -79,3 +79,8 @@ def pack(name: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
 def unpacked(rows: pa.Table, *columns: str) -> list[np.ndarray]:
     """All values of each list column."""
     return [pc.list_flatten(rows[column]).to_numpy() for column in columns]
+
+
+def repeated_for(rows: pa.Table, column: str, lists: str) -> np.ndarray:
+    """Each row's value of a column, once for every value of its list."""
+    return np.repeat(rows[column].to_numpy(), pc.list_value_length(rows[lists]))

@@ -13,6 +13,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +28,11 @@ from tillbook.llm.arrays import (
     split_words,
     spread,
 )
+from tillbook.llm.bitmaps import broadcast_bitmap, passing
 from tillbook.llm.columns import let, or_empty, row_key, unpack, with_facts
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import Scratch
 
-# The bitmap has about this many bits per benchmark seed, up to 32 MB. A fuller one only lets more
-# chance hits through to the join.
-BITS_PER_SEED = 512
-MOST_BITS = 1 << 28
-PROBE_SHIFTS = (36, 8)
 STRETCHES = """key struct<doc_id: long, digest: long>, start long, words array<long>,
     seeds array<struct<seed: long, at: long>>"""
 
@@ -76,24 +73,20 @@ def _seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return hashes
 
 
-def _hits(words: Symbols, masks: tuple[str, ...], bitmap: np.ndarray | None):
+def _hits(words: Symbols, masks: tuple[str, ...], bitmap: Broadcast | None):
     """In text order, the position, hash and text of each seed that the bitmap lets through."""
     found = []
     for mask in masks:
         hashes = _seed_hashes(words.hashes, mask)
-        at = np.arange(len(hashes))
-        for shift in PROBE_SHIFTS if bitmap is not None else ():
-            bit = (hashes >> np.uint64(shift)).view(np.int64) & (64 * len(bitmap) - 1)
-            passed = np.flatnonzero((bitmap[bit >> 6] >> (bit & 63)) & 1)
-            at, hashes = at[passed], hashes[passed]
+        at = np.arange(len(hashes)) if bitmap is None else passing(bitmap.value, hashes)
         text = np.searchsorted(words.bounds, at, "right") - 1
         whole = at + len(mask) <= words.bounds[text + 1]
-        found.append(np.stack((at, hashes.view(np.int64), text))[:, whole])
+        found.append(np.stack((at, hashes[at].view(np.int64), text))[:, whole])
     hits = np.concatenate(found, axis=1)
     return hits[:, np.argsort(hits[0])]
 
 
-def _stretches(batch: pa.RecordBatch, seeds: SpacedSeeds, bitmap: np.ndarray | None):
+def _stretches(batch: pa.RecordBatch, seeds: SpacedSeeds, bitmap: Broadcast | None):
     """The words within a window's reach of any hit, one row per unbroken stretch of them."""
     words = split_words(pc.utf8_lower(batch["text"]), letters_and_digits)
     at, hashes, text = _hits(words, seeds.masks, bitmap)
@@ -113,31 +106,15 @@ def _stretches(batch: pa.RecordBatch, seeds: SpacedSeeds, bitmap: np.ndarray | N
     )
 
 
-def _seeded(texts: DataFrame, seeds: SpacedSeeds, bitmap: np.ndarray | None = None) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
-
+def _seeded(texts: DataFrame, seeds: SpacedSeeds, bitmap: Broadcast | None = None) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield _stretches(batch, seeds, shared.value)
+            yield _stretches(batch, seeds, bitmap)
 
     text = F.make_valid_utf8(or_empty("text"))
     return texts.select(row_key().alias("key"), text.alias("text")).mapInArrow(scan, STRETCHES)
 
 
-def _bitmap(index: DataFrame) -> np.ndarray:
-    bits = min(1 << (max(index.count(), 1) * BITS_PER_SEED).bit_length(), MOST_BITS)
-    probes = [F.shiftrightunsigned("seed", shift) % bits for shift in PROBE_SHIFTS]
-    filled = (
-        index.select(F.explode(F.array(*probes)).alias("bit"))
-        .groupBy(F.shiftright("bit", 6).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
-        .toArrow()
-    )
-    bitmap = np.zeros(bits // 64, np.int64)
-    bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return bitmap
-
-
 def _verified(seeds: SpacedSeeds) -> Column:
     """The `(start, end)` of every overlap in the aligned arrays `words` and `item_words`."""
     size, item_size = F.size("words"), F.col("item_size")
@@ -173,7 +150,7 @@ def find_overlaps(
         .groupBy("seed")
         .agg(F.expr("collect_list(struct(item, item_size, at AS item_at)) AS places"))
     )
-    stretches = scratch.spill(_seeded(docs, seeds, _bitmap(index)))
+    stretches = scratch.spill(_seeded(docs, seeds, broadcast_bitmap(index.select("seed"))))
     hits = stretches.selectExpr("key", "start", "inline(seeds)")
     alignments = (
         lookup(hits, index, "seed", "key")

@@ -1,13 +1,7 @@
 """Near-duplicate classes: candidates by Order MinHash, verified by banded alignment.
 
-Texts that share a band of their sketches share a bucket. The classes are those that verifying all
-pairs of every bucket would give, but no bucket is paired off in full:
-
-1. Exact copies become one node.
-2. Each node is aligned with the leader that most of its buckets have, which settles nearly all.
-3. In buckets that still hold several classes, nodes with too few shingles in any other class are
-   ruled out. A few of the rest are aligned with the members of other classes and leave the bucket.
-   This is repeated until every bucket is down to one class.
+Exact copies become one node, and nodes that share a band of their sketches share a bucket. Only the
+texts of nodes that are not alone in all their buckets are fetched, for `Linker` to align.
 """
 
 from collections.abc import Iterator
@@ -15,20 +9,18 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import list_array, slices
+from tillbook.llm.bitmaps import broadcast_bitmap, may_contain
 from tillbook.llm.columns import or_empty, row_key, unpack, with_facts
-from tillbook.llm.components import connected_components
-from tillbook.llm.order_minhash import OrderMinHash, label_occurrences
-from tillbook.operators.joins import lookup
+from tillbook.llm.linking import Linker
+from tillbook.llm.order_minhash import OrderMinHash
+from tillbook.operators.joins import lookup, lookup_counted
+from tillbook.operators.rows import stack
 from tillbook.sources.scratch import Scratch
 
-# Pivots per bucket grow from round to round, up to a number that Spark still picks map-side.
-FIRST_PIVOTS = 8
-MOST_PIVOTS = 512
-
 
 def _sketch(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,126 +35,34 @@ def _sketch(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     )
 
 
-def _align(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The `(a, b)` pairs, and whether they are `similar`."""
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(slices(batches, "text_a"), "text_b"):
-            sequences = method.shingles(batch["text_a"]), method.shingles(batch["text_b"])
-            verdicts = pa.array(map(method.similar, *sequences), pa.bool_())
-            yield batch.select(["a", "b"]).append_column("similar", verdicts)
-
-    with_a = lookup(pairs, texts.toDF("a", "text_a"), "a", "b")
-    with_both = lookup(with_a, texts.toDF("b", "text_b"), "b", "a", census=pairs)
-    return with_both.mapInArrow(align, "a long, b long, similar boolean")
-
-
-def _labelled_shingles(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            labelled = list(map(label_occurrences, method.shingles(batch["text"])))
-            lists = list_array(list(map(len, labelled)), np.concatenate(labelled).view(np.int64))
-            yield batch.select(["node", "component"]).append_column("shingles", lists)
-
-    return texts.mapInArrow(label, "node long, component long, shingles array<long>")
-
-
-class _Linker:
-    """Finds the classes of the nodes whose `texts` are given, keeping its steps in `scratch`."""
+def _candidates(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `node` and `key` of those with shared `buckets`, whose sizes add up to their `degree`."""
+    banded = nodes.selectExpr("node", "explode(bands) AS bucket")
+    shared = scratch.spill(banded.groupBy("bucket").count().where("count > 1"))
+    sharing = lookup_counted(banded, shared, "bucket", "node").where("count > 1")
+    return (
+        stack([sharing, nodes.select("node", "key")])
+        .groupBy("node")
+        .agg(
+            F.max("key").alias("key"),
+            F.collect_list("bucket").alias("buckets"),
+            F.sum("count").alias("degree"),
+        )
+        .where("degree > 0")
+    )
 
-    def __init__(self, texts: DataFrame, method: OrderMinHash, scratch: Scratch):
-        self.texts, self.method, self.scratch = texts, method, scratch
 
-    def classes(self, members: DataFrame) -> DataFrame:
-        """The `component` of each linked `node` of the `(bucket, node, leader)` rows."""
-        spill = self.scratch.spill
-        likeliest = (
-            members.where("node != leader")
-            .groupBy("node", "leader")
-            .count()
-            .groupBy(F.col("node").alias("b"))
-            .agg(F.expr("max_by(leader, struct(count, -leader)) AS a"))
-        )
-        tried = spill(_align(spill(likeliest), self.texts, self.method))
-        classes = connected_components(tried.where("similar").select("a", "b"), self.scratch)
-        pivots = FIRST_PIVOTS
-        while not (undecided := self._undecided(members, classes)).isEmpty():
-            faced = spill(self._face_pivots(self._possible(undecided), pivots))
-            pairs = faced.selectExpr("node", "explode(partners) AS partner").selectExpr(
-                "least(node, partner) AS a", "greatest(node, partner) AS b"
-            )
-            pairs = spill(pairs.distinct().join(tried, ["a", "b"], "left_anti"))
-            if not pairs.isEmpty():
-                tried = spill(tried.unionByName(_align(pairs, self.texts, self.method)))
-                links = tried.where("similar").select("a", "b")
-                classes = connected_components(links, self.scratch)
-            members, pivots = faced.where("NOT is_pivot"), min(8 * pivots, MOST_PIVOTS)
-        return classes
-
-    def _undecided(self, members: DataFrame, classes: DataFrame) -> DataFrame:
-        """The members of buckets with several classes, their class, and the bucket's `largest`."""
-        placed = members.join(classes, "node", "left").selectExpr(
-            "bucket", "node", "coalesce(component, node) AS component"
-        )
-        mixed = (
-            placed.groupBy("bucket", "component")
-            .count()
-            .groupBy("bucket")
-            .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("classes"))
-            .where("classes > 1")
-            .drop("classes")
-        )
-        marked = lookup(placed, self.scratch.spill(mixed), "bucket", "node", census=members)
-        return self.scratch.spill(marked.where("largest IS NOT NULL"))
-
-    def _possible(self, members: DataFrame) -> DataFrame:
-        """The members with enough shingles in other classes to be similar to a text of one.
-
-        `needed` is how many a similar text must share, and `shared` how many any could.
-        """
-        spill = self.scratch.spill
-        nodes = members.select("node", "component").distinct().join(self.texts, "node")
-        shingles = spill(_labelled_shingles(nodes, self.method)).selectExpr(
-            "node", "component", "size(shingles) AS size", "explode(shingles) AS shingle"
-        )
-        foreign = (
-            shingles.groupBy("shingle")
-            .agg((F.min("component") < F.max("component")).alias("is_foreign"))
-            .where("is_foreign")
-        )
-        bounds = (
-            lookup(shingles.drop("component"), spill(foreign), "shingle", "node")
-            .where("is_foreign")
-            .groupBy("node", (F.col("size") * self.method.similarity - 1e-6).alias("needed"))
-            .agg(F.count("*").alias("shared"))
-        )
-        return spill(members.join(bounds.where("shared >= needed"), "node"))
-
-    def _face_pivots(self, members: DataFrame, per_bucket: int) -> DataFrame:
-        """Each member with the pivots of its bucket that it must be aligned with.
-
-        The largest class needs no pivots: once all others have left, nothing is left to compare.
-        """
-        most_shared = Window.partitionBy("bucket").orderBy(F.expr("needed / shared"), "node")
-        pivots = (
-            members.where("component != largest")
-            .withColumn("place", F.row_number().over(most_shared))
-            .where(F.col("place") <= per_bucket)
-            .groupBy("bucket")
-            .agg(F.expr("collect_list(struct(node, component, needed, shared)) AS pivots"))
-        )
-        return (
-            lookup(members, self.scratch.spill(pivots), "bucket", "node")
-            .where("pivots IS NOT NULL")
-            .selectExpr(
-                "bucket",
-                "node",
-                "array_contains(pivots.node, node) AS is_pivot",
-                """filter(pivots, other -> other.component != component
-                    AND least(shared, other.shared) >= greatest(needed, other.needed)
-                ).node AS partners""",
-            )
-        )
+def _link(texts: DataFrame, nodes: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
+    """The nodes that stand for more than one row or are linked to others, with their `class`."""
+    candidates = scratch.spill(_candidates(nodes, scratch))
+    wanted = broadcast_bitmap(candidates.select(F.xxhash64("key")))
+    fetched = texts.where(may_contain(wanted, F.xxhash64("key"))).join(candidates, "key")
+    fetched = scratch.spill(fetched.dropDuplicates(["key"]).select("node", "text"))
+    return (
+        nodes.join(Linker(fetched, method, scratch).classes(candidates), "node", "left")
+        .where("component IS NOT NULL OR copies > 1")
+        .selectExpr("content", "key", "copies", "coalesce(component, node) AS class")
+    )
 
 
 def _classify(docs: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -171,27 +71,19 @@ def _classify(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     texts = docs.select(row_key().alias("key"), F.make_valid_utf8(or_empty("text")).alias("text"))
     rows = scratch.spill(_sketch(texts, method))
     first_key = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
-    nodes = scratch.spill(
-        rows.groupBy("content")
-        .agg(first_key.alias("key"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
     with Scratch(docs.sparkSession) as steps:
-        banded = nodes.selectExpr("node", "explode(bands) AS bucket")
-        leaders = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node"))
-        leaders = steps.spill(leaders.where("leader < `max(node)`").select("bucket", "leader"))
-        members = steps.spill(lookup(banded, leaders, "bucket", "node").dropna())
-        wanted = steps.spill(nodes.join(members, "node", "left_semi").select("key", "node"))
-        candidates = texts.join(wanted, "key").dropDuplicates(["key"]).select("node", "text")
-        classes = _Linker(steps.spill(candidates), method, steps).classes(members)
-
-        placed = nodes.join(classes, "node", "left").where("component IS NOT NULL OR copies > 1")
-        placed = placed.selectExpr("content", "key", "copies", "coalesce(component, node) AS class")
-        keepers = placed.groupBy("class").agg(first_key.alias("keeper"), F.sum("copies"))
-        grouped = lookup(placed, steps.spill(keepers), "class", "content")
-        grouped = scratch.spill(grouped.selectExpr("content", "keeper", "`sum(copies)` AS size"))
+        distinct = rows.groupBy("content").agg(
+            first_key.alias("key"), F.count("*").alias("copies"), F.first("bands").alias("bands")
+        )
+        nodes = steps.spill(distinct.withColumn("node", F.monotonically_increasing_id()))
+        linked = steps.spill(_link(texts, nodes, method, steps))
+        keepers = linked.groupBy("class").agg(
+            first_key.alias("keeper"), F.sum("copies").alias("count")
+        )
+        grouped = lookup_counted(linked, steps.spill(keepers), "class", "content")
+        grouped = scratch.spill(grouped.select("content", "keeper", "count"))
     return lookup(rows, grouped, "content", "key").selectExpr(
-        "key", "coalesce(keeper, key) AS keeper", "coalesce(size, 1) AS size"
+        "key", "coalesce(keeper, key) AS keeper", "coalesce(count, 1) AS size"
     )
 
 

@@ -33,7 +33,15 @@ from tillbook.llm.arrays import (
     sliding,
     spread,
 )
-from tillbook.llm.blocks import BLOCK_BYTES, Block, deal_blocks, pack, read_block, unpacked
+from tillbook.llm.blocks import (
+    BLOCK_BYTES,
+    Block,
+    deal_blocks,
+    pack,
+    read_block,
+    repeated_for,
+    unpacked,
+)
 
 CROWDED_FROM = 10_000
 WINDOWS_PER_PASS = 1 << 15
@@ -123,7 +131,7 @@ def _count_anchors(texts: Sequence, matcher: Matcher) -> tuple[np.ndarray, np.nd
 
 def _shared_anchors(counted: pa.Table, crowded_from: int) -> pa.Table:
     anchors, counts = unpacked(counted, "anchors", "counts")
-    blocks = np.repeat(counted["sender"].to_numpy(), pc.list_value_length(counted["anchors"]))
+    blocks = repeated_for(counted, "sender", "anchors")
     _, which = np.unique(anchors, return_inverse=True)
     totals = np.bincount(which, counts)[which]
     shared = totals > 1
@@ -218,7 +226,7 @@ def _match_buckets(rows: pa.RecordBatch, matcher: Matcher) -> np.ndarray:
 def _match_shard(rows: pa.Table, matcher: Matcher) -> pa.Table:
     settled = rows.filter(pc.is_null(rows["symbols"]))
     (edges,) = unpacked(settled, "positions")
-    blocks = np.repeat(settled["block"].to_numpy(), pc.list_value_length(settled["positions"]))
+    blocks = repeated_for(settled, "block", "positions")
     found = [np.stack((blocks[::2], edges[::2], edges[1::2]))]
     for pieces in rows.drop_null().sort_by("bucket").combine_chunks().to_batches():
         firsts, _ = runs(run_heads(pieces["bucket"].to_numpy()))
