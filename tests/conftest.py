@@ -32,7 +32,7 @@ def data_root() -> Path:
 
 @pytest.fixture
 def at_scale(spark, monkeypatch):
-    """A session that plans as for huge tables: no broadcast, keys hot from 4 rows, coarse sieves."""
+    """Plans as for huge tables: no broadcast, keys hot from 4 rows, and coarse sieves."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "ROWS_PER_SHARE", 3)

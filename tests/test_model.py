@@ -17,7 +17,6 @@ from tests.builders import (
 from tests.comparison import assert_same_rows
 from tillbook.errors import KeyViolation
 from tillbook.plans.loading.production import ProductionTable
-from tillbook.plans.loading.promotion import promote
 from tillbook.plans.loading.warehouse import Warehouse
 from tillbook.plans.model import dimensions, views
 from tillbook.plans.model.refresh import draft_fact, refresh_model

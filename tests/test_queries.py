@@ -1,8 +1,12 @@
-"""Every named query against its SQL, on generated, messy and empty tables."""
+"""Every named query against its SQL, on generated, messy and empty tables.
+
+The plans of its result and of all its writes must be free of cross joins and Python.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import messy_inputs, write_inputs
 from tests.comparison import assert_matches_sql
@@ -12,15 +16,24 @@ from tillbook.operators import joins, keysets
 QUERIES = all_queries()
 
 
+def _check_plan(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+        assert operator not in plan
+
+
+def _checked_write(writer, *arguments, write=DataFrameWriter.parquet, **options):
+    _check_plan(writer._df)
+    write(writer, *arguments, **options)
+
+
 def _check(query, session, data_dir):
     result = query.run(session, data_dir)
     if query.sql:
         assert_matches_sql(result, query.sql, data_dir)
     else:
         result.collect()
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert operator not in plan
+    _check_plan(result)
 
 
 @pytest.fixture(scope="module", params=["generated", "messy at scale", "empty"])
@@ -33,6 +46,7 @@ def checks(request, spark, data_root, tmp_path_factory):
         if item.originalname == "test_query_matches_its_sql"
     }
     with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", _checked_write)
         if request.param == "generated":
             data_dir = str(data_root / "sf0.01")
         elif request.param == "empty":

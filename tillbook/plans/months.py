@@ -68,7 +68,8 @@ class MissingMonth:
 
     def is_finished(self, weekdays: Collection[int]) -> bool:
         """The acceptance check: whether its sales run from its first trading day to its last."""
-        return all(self.earliest <= day <= self.latest for day in trading_days(self.month, weekdays))
+        days = trading_days(self.month, weekdays)
+        return all(self.earliest <= day <= self.latest for day in days)
 
 
 def missing_months(source: DataFrame, closed: Collection[date]) -> list[MissingMonth]:

@@ -27,11 +27,11 @@ def review_targets(plan: DataFrame, production: DataFrame, employees: DataFrame)
     are stacked and totalled instead of joined, so a hot salesperson leaves each task once a month.
     """
     dated = plan.withColumn("MonthStart", month_start("target_date"))
-    planned_months = [month for (month,) in dated.select("MonthStart").dropna().distinct().collect()]
+    planned = [month for (month,) in dated.select("MonthStart").dropna().distinct().collect()]
     versions = dated.groupBy(*dated.columns).agg(
         F.count("*").alias("Copies"), total_or_null("target_revenue").alias("Target")
     )
-    sales = with_month(rows_in(production, planned_months)).where("salesperson_key IS NOT NULL")
+    sales = with_month(rows_in(production, planned)).where("salesperson_key IS NOT NULL")
     groups = (
         stack([versions, sales.select("salesperson_key", "MonthStart", REVENUE)])
         .groupBy(F.col("salesperson_key").alias("SalespersonKey"), "MonthStart")

@@ -73,7 +73,7 @@ class Audiences:
         return found.selectExpr(*cells.columns, "inline(Above)")
 
     def cells(self, top_customers: int) -> DataFrame:
-        """Every audience's totals at each base grain; of customers, the best with their `Position`."""
+        """Every audience's totals at each base grain; of customers the best, with `Position`."""
         people = self._people.selectExpr(
             "*", "'salesperson' AS Visual", "SalespersonKey AS MemberKey"
         )

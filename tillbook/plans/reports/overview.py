@@ -12,15 +12,21 @@ _MEMBERS = {"Customers": "CustomerKey", "Products": "StockItemKey", "Salespeople
 
 
 def dataset_summary(model: SalesModel) -> DataFrame:
-    """One row: transactions, period, revenue, margin, and exact counts of who and what sold."""
-    counted = {**_MEMBERS, "Territories": "Territory"}
-    return model.lines("Territory").agg(
+    """One row: transactions, period, revenue, margin, and exact counts of who and what sold.
+
+    Each count scans only its own column. In one aggregate, Spark would copy every sale for each.
+    """
+    counts = {
+        name: model.lines(column).select(F.count_distinct(column)).scalar()
+        for name, column in {**_MEMBERS, "Territories": "Territory"}.items()
+    }
+    figures = model.lines().agg(
         *measures("Transactions"),
         F.expr("min(InvoiceDateKey) AS FirstInvoiceDate"),
         F.expr("max(InvoiceDateKey) AS LastInvoiceDate"),
         *measures("Revenue", "Profit", "MarginPct"),
-        *(F.expr(f"count(DISTINCT {column}) AS {name}") for name, column in counted.items()),
     )
+    return figures.withColumns(counts)
 
 
 def quick_summary(sales: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def territory_rows(
 
 
 def secured_sql_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which objects each SQL user may query, and their rows with the territory policy off and on."""
+    """Which objects each SQL user may query, and their rows with the row policy off and on."""
     return SqlAccess(spark, data_dir).review()
 
 

@@ -112,10 +112,10 @@ def revenue_by_branch(model: SalesModel) -> DataFrame:
     one. All sales in or below loops share one CYCLE row, and those of no known employee are
     UNASSIGNED.
     """
-    tops = chain_tops(_nodes(model.table("dim_employee"))).toDF("SalespersonKey", "Status", "TopKey")
+    tops = chain_tops(_nodes(model.table("dim_employee")))
     people = model.totals(["SalespersonKey"], "Transactions", "Revenue")
     return (
-        people.join(tops, "SalespersonKey", "left")
+        people.join(tops.toDF("SalespersonKey", "Status", "TopKey"), "SalespersonKey", "left")
         .groupBy(F.expr("coalesce(Status, 'UNASSIGNED') AS Status"), "TopKey")
         .agg(F.expr("count(SalespersonKey) AS Salespeople"), *measures("Transactions", "Revenue"))
     )

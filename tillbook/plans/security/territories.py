@@ -25,7 +25,7 @@ EVERYTHING = ""
 
 
 def user_scopes(access: DataFrame) -> DataFrame:
-    """Each user of the grants table once: `UserName`, `IsOwner`, and `Scopes` that never overlap."""
+    """Each user of the grants table once: `UserName`, `IsOwner`, and disjoint `Scopes`."""
     has_role = F.bool_or(principal("role_name").eqNullSafe(ADMIN_ROLE))
     is_admin = F.col("UserName").isin(*ADMIN_USERS) | has_role
     granted = F.sort_array(F.collect_set(clean("sales_territory")))

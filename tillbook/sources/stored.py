@@ -210,7 +210,8 @@ class Snapshot:
         """A query for all rows that names their files, and so holds in any session."""
 
         def scan(files: str) -> str:
-            return f"SELECT {', '.join(self.schema.names)} FROM parquet.`{files.replace('`', '``')}`"
+            quoted = files.replace("`", "``")
+            return f"SELECT {', '.join(self.schema.names)} FROM parquet.`{quoted}`"
 
         manifest, scans = self.manifest, []
         if folders := self.folders():

@@ -25,7 +25,7 @@ BATCHES_PER_START = 2**32
 
 
 def is_fresh_start(mark: Mark) -> bool:
-    """Whether this is a stream's first batch, or its first since rows of its input were replaced."""
+    """Whether this is a stream's first batch, or its first since input rows were replaced."""
     return all(number % BATCHES_PER_START == 0 for number in mark.values())
 
 

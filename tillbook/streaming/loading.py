@@ -27,14 +27,14 @@ def _beside(batch: DataFrame, production: DataFrame) -> DataFrame:
     return key_words(SALE_KEY, Sent=batch, Held=within_range(production, batch, SALE_KEY))
 
 
-def _admit(batch: DataFrame, production: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The rows of a batch that may load, and the others with their `reason`.
+def _admit(batch: DataFrame, held: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The rows of a batch that may join those `held`, and the others with their `reason`.
 
     Only the rows near a taken or repeated key are shuffled to be compared.
     """
     judged = scratch.spill(batch.withColumn("reason", row_defect()))
     sound = judged.where("reason IS NULL").drop("reason")
-    taken = scratch.spill(keys_where(_beside(sound, production), "Sent & Held"))
+    taken = scratch.spill(keys_where(_beside(sound, held), "Sent & Held"))
     contested = scratch.spill(taken.select(BLOCK).union(crowded_blocks(sound)))
     doubtful, plain = sieve(sound, SALE_KEY, contested, BLOCK_BITS)
     free = flag_keys(doubtful, SALE_KEY, taken, "Taken").where("NOT Taken").drop("Taken")
