@@ -80,7 +80,8 @@ def test_attachments_become_ordered_placeholders_with_expanded_tokens(spark):
 def test_nulls_ties_and_repeats(spark):
     rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a")]
     rows += [(None, 0, None, None), *[(None, 2, "assistant", "twice")] * 2]
-    turns = [("", ""), ("user", "a"), ("user", "b"), *[("assistant", "twice")] * 2, ("user", "last")]
+    turns = [("", ""), ("user", "a"), ("user", "b")]
+    turns += [("assistant", "twice"), ("assistant", "twice"), ("user", "last")]
     assert read_back(format_conversations(text_turns(spark, rows))) == {None: (turns, "twicetwice")}
     without_parts = format_conversations(typed_turns(spark, [(1, 0, "user", None)]))
     assert without_parts.first().formatted == "<|im_start|>user\n<|im_end|>\n"
@@ -91,4 +92,5 @@ def test_a_long_log_can_be_split_into_segments(spark):
     turns = text_turns(spark, [(1, at, "user", str(at)) for at in range(25)])
     segments = format_conversations(turns, turns_per_segment=10).orderBy("segment").collect()
     assert len(segments) == 3
-    assert "".join(row.formatted for row in segments) == format_conversations(turns).first().formatted
+    whole = format_conversations(turns).first().formatted
+    assert "".join(row.formatted for row in segments) == whole

@@ -6,7 +6,7 @@ from tillbook.llm.__main__ import main
 
 def test_commands_chain_through_their_folders(spark, tmp_path):
     article = " ".join(words(60, "article")) + "."
-    pages = [(1, "http://a.example/", f"<p>{article}<p>Read more"), (2, "http://b.example/", "<p>Hi.")]
+    pages = [(1, "http://a.example/", f"<p>{article}<p>Read more"), (2, "about:blank", "<p>Hi.")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     table.write.parquet(str(tmp_path / "pages"))
     for command, given, made in (

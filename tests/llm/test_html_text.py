@@ -22,7 +22,7 @@ DESIGNS = {
         <div><div><b>Reader</b><p>{ASIDE}</p></div></div><div>&copy; Site</div>""",
     "table": f"<table><tr><td><p>{ASIDE}<td>{BODY}<tr><td>Imprint</table>",
     "interrupted": "<main>"
-    + BODY.replace("<p>Short", f"<div class='ad'>{ASIDE}</div><p hidden>x</p><!-- <p>y --><p>Short"),
+    + BODY.replace("<p>Short", f"<div class=ad>{ASIDE}</div><p hidden>x</p><!-- <p>y --><p>Short"),
     "divisions": "<div>" + BODY.replace("p>", "div>") + f"</div><div><p>{ASIDE}</div>",
     "sections": f"<section>{BODY}</section><section><p>{ASIDE}</p></section>",
     "teasers": f"<div>{BODY}</div>" + f"<article><p>{ASIDE}</p></article>" * 2,

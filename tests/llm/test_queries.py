@@ -39,7 +39,8 @@ def test_a_query_matches_its_sql(spark, data_dir, query, sql):
 
 def test_quality_verdicts_agree_with_the_labels(spark, data_dir):
     labels = read_corpus_table(spark, data_dir, "labels")
-    judged = queries.quality_verdicts(spark, data_dir).where("NOT base_failed").join(labels, "doc_id")
+    judged = queries.quality_verdicts(spark, data_dir).join(labels, "doc_id")
+    judged = judged.where("NOT base_failed")
     kept = dict(judged.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.1
 
@@ -53,10 +54,13 @@ def test_every_quoted_benchmark_item_is_found(spark, data_dir):
 
 def test_page_texts_are_the_blocks_of_the_article(spark, data_dir):
     blocks = r"""
-        SELECT page_id, array_to_string(list_filter(list_transform(
-            regexp_split_to_array(regexp_extract(html, '(?s)<article>(.*)</article>', 1), '<[^>]*>'),
-            lambda block: trim(regexp_replace(block, '\s+', ' ', 'g'))
-        ), lambda block: block != ''), chr(10)).replace('&quot;', '"').regexp_replace('&amp;?', '&', 'g')
+        SELECT page_id, html.regexp_extract('(?s)<article>(.*)</article>', 1)
+            .regexp_split_to_array('<[^>]*>')
+            .list_transform(lambda block: trim(regexp_replace(block, '\s+', ' ', 'g')))
+            .list_filter(lambda block: block != '')
+            .array_to_string(chr(10))
+            .replace('&quot;', '"')
+            .regexp_replace('&amp;?', '&', 'g')
         FROM pages
     """
     found = queries.page_texts(spark, data_dir).select("page_id", "text").collect()

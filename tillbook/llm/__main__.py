@@ -38,7 +38,8 @@ TRANSFORMS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser("python -m tillbook.llm", description=__doc__)
-    parser.add_argument("command", choices=["write-warc", "read-warc", "decontaminate", *TRANSFORMS])
+    commands = ["write-warc", "read-warc", "decontaminate", *TRANSFORMS]
+    parser.add_argument("command", choices=commands)
     parser.add_argument("input", help="a Parquet table, or for read-warc the archives")
     parser.add_argument("output", help="a new folder")
     parser.add_argument("--benchmark", help="the Parquet table of items, for decontaminate")

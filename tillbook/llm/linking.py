@@ -30,6 +30,7 @@ from tillbook.sources.scratch import Scratch
 FIRST_PIVOTS = 16
 MOST_PIVOTS = 512
 SEVERAL_CLASSES = -1
+ASKED_DDL = "shard long, shingles array<long>, classes array<long>, sender long"
 
 
 def _align(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -87,7 +88,7 @@ def _count_shared(texts: DataFrame, method: OrderMinHash, shards: int) -> DataFr
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(shards)))
     blocks = dealt.repartition("block").groupBy("block")
     answers = (
-        blocks.applyInArrow(ask, "shard long, shingles array<long>, classes array<long>, sender long")
+        blocks.applyInArrow(ask, ASKED_DDL)
         .groupBy("shard")
         .applyInArrow(answer, "receiver long, shingles array<long>")
     )
@@ -102,7 +103,7 @@ class Linker:
         self.texts, self.method, self.scratch = texts, method, scratch
 
     def classes(self, members: DataFrame) -> DataFrame:
-        """The `component` of each linked `node`, given its `buckets` and their sizes as `degree`."""
+        """The `component` of each linked `node`, given its `buckets` and its `degree`."""
         spill, pivots = self.scratch.spill, FIRST_PIVOTS
         links = spill(self._links(self._likeliest_pairs(members)))
         classes = connected_components(links, self.scratch)
@@ -129,7 +130,7 @@ class Linker:
         return self.scratch.spill(followers.agg(F.mode("leader").alias("a")))
 
     def _undecided(self, members: DataFrame, classes: DataFrame) -> DataFrame | None:
-        """Each node's `places`: its buckets with several classes, and their largest. None if none."""
+        """Each node's `places`: buckets with several classes, and their largest; or None."""
         if members.isEmpty():
             return None
         placed = self.scratch.spill(

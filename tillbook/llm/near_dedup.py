@@ -26,7 +26,8 @@ def _sketch(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sequences = list(method.shingles(batch["text"]))
-            bands = list_array(np.full(len(batch), method.bands), method.sketches(sequences).ravel())
+            sketches = method.sketches(sequences)
+            bands = list_array(np.full(len(sketches), method.bands), sketches.ravel())
             contents = [blake2b(shingles, digest_size=16).digest() for shingles in sequences]
             yield pa.record_batch({"key": batch["key"], "content": contents, "bands": bands})
 

@@ -57,6 +57,7 @@ PIECES = pa.schema(
         "positions": pa.list_(pa.int64()),
     }
 )
+COUNTS_DDL = "shard long, anchors array<long>, counts array<int>, sender long"
 PIECES_DDL = """shard long, bucket long, block long, doc_id long, lead long, symbols binary,
     positions array<long>"""
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -303,7 +304,7 @@ def cut_repeats(
 
     blocks = dealt.groupBy("block")
     shared = (
-        blocks.applyInArrow(count, "shard long, anchors array<long>, counts array<int>, sender long")
+        blocks.applyInArrow(count, COUNTS_DDL)
         .groupBy("shard")
         .applyInArrow(share, "receiver long, anchors array<long>, crowded array<boolean>")
     )
