@@ -37,7 +37,7 @@ def test_every_way_to_change_two_words_is_caught_and_no_way_to_change_three(spar
 
 
 def test_overlaps_match_brute_force_with_a_full_bitmap(at_scale, monkeypatch):
-    monkeypatch.setattr(bitmaps, "MOST_BITS", 64)
+    monkeypatch.setattr(bitmaps, "WORD_BITS", 1)
     chance = random.Random(5)
     texts = [" ".join(chance.choices("abc", k=chance.randint(13, 60))) for _ in range(70)]
     items = list(enumerate(texts[:6]))

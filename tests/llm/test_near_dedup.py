@@ -78,7 +78,7 @@ def test_classes_match_brute_force(either_plan, monkeypatch):
         assert row.class_size == list(expected.values()).count(row.class_id)
 
 
-def test_one_row_of_each_class_stays_unchanged(spark):
+def test_one_row_of_each_class_stays_unchanged(at_scale):
     text, long = prose(100, "text"), prose(30_000, "long")
     halves_swapped = "\n".join(text.split("\n")[5:] + text.split("\n")[:5])
     rows = [
@@ -87,7 +87,7 @@ def test_one_row_of_each_class_stays_unchanged(spark):
         *[(8, None, None, None), (9, ""), (10, "two words"), (11, "two words"), (12, "two others")],
         *[(13, long), (14, "preface " + long[:90_000] + long[91_000:])],
     ]
-    docs = with_clashes(documents(spark, rows))
+    docs = with_clashes(documents(at_scale, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     stayed = kept.collect()

@@ -1,47 +1,56 @@
-"""A Bloom filter of bounded size, to keep most rows that have no match away from an exact join."""
+"""A Bloom filter of bounded size, to keep most rows that have no match away from an exact join.
+
+The top bits of a 64-bit hash pick one word of the filter, and the hash sets three bits in it. The
+filter is sharp up to some ten million hashes. A fuller one only lets more rows on to the join.
+"""
+
+from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# About this many bits per hash, up to 32 MB. A fuller filter only lets more rows on to the join.
-BITS_PER_HASH = 256
-MOST_BITS = 1 << 28
-PROBE_SHIFTS = (36, 8)
+# The filter has at most 2 ** WORD_BITS words, which bounds what is broadcast.
+WORD_BITS = 20
+PROBE_SHIFTS = (24, 30, 36)
+
+
+def _word(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - WORD_BITS).alias("_word")
+
+
+def _mask(hashed: Column) -> Column:
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in PROBE_SHIFTS)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
+
+def _words(hashes: DataFrame) -> DataFrame:
+    return hashes.groupBy(_word(hashes[0])).agg(F.bit_or(_mask(hashes[0])).alias("_bits"))
+
+
+def split_by_filter(
+    rows: DataFrame, hashed: Column, hashes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows whose hash may be in a one-column frame, and all the others."""
+    probed = rows.select("*", _word(hashed)).join(F.broadcast(_words(hashes)), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(_mask(hashed)).eqNullSafe(_mask(hashed))
+    return tuple(probed.where(test).drop("_word", "_bits") for test in (passes, ~passes))
 
 
 def broadcast_bitmap(hashes: DataFrame) -> Broadcast:
-    """The filter for a frame's one column of 64-bit hashes."""
-    bits = min(1 << (max(hashes.count(), 1) * BITS_PER_HASH).bit_length(), MOST_BITS)
-    probes = [F.shiftrightunsigned(hashes[0], shift) % bits for shift in PROBE_SHIFTS]
-    filled = (
-        hashes.select(F.explode(F.array(*probes)).alias("bit"))
-        .groupBy(F.shiftright("bit", 6).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
-        .toArrow()
-    )
-    bitmap = np.zeros(bits // 64, np.int64)
-    bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    """The filter for a one-column frame of hashes as an array, for `passing`."""
+    words = _words(hashes).toArrow()
+    bitmap = np.zeros(1 << WORD_BITS, np.int64)
+    bitmap[words["_word"].to_numpy()] = words["_bits"].to_numpy()
     return hashes.sparkSession.sparkContext.broadcast(bitmap)
 
 
 def passing(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The positions of the hashes that may be in the filter."""
-    at, hashes = np.arange(len(hashes)), hashes.view(np.int64)
+    """The positions of the unsigned hashes that may be in the filter."""
+    words = bitmap[(hashes >> np.uint64(64 - WORD_BITS)).view(np.int64)].view(np.uint64)
+    at = np.flatnonzero(words)
     for shift in PROBE_SHIFTS:
-        bit = (hashes >> shift) & (64 * len(bitmap) - 1)
-        passed = np.flatnonzero((bitmap[bit >> 6] >> (bit & 63)) & 1)
-        at, hashes = at[passed], hashes[passed]
+        at = at[(words[at] >> ((hashes[at] >> np.uint64(shift)) & np.uint64(63))) & 1 == 1]
     return at
-
-
-def may_contain(bitmap: Broadcast, hashes: Column) -> Column:
-    @F.arrow_udf("boolean")
-    def probe(batch: pa.Array) -> pa.Array:
-        passed = np.zeros(len(batch), bool)
-        passed[passing(bitmap.value, batch.to_numpy())] = True
-        return pa.array(passed)
-
-    return probe(hashes)

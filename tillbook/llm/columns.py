@@ -5,6 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.bitmaps import split_by_filter
+from tillbook.operators.joins import fits_broadcast
+from tillbook.operators.rows import stack
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -51,11 +55,14 @@ def row_key() -> Column:
 def with_facts(docs: DataFrame, facts: DataFrame) -> DataFrame:
     """Each document as the struct `row`, beside the facts whose `key` is its `row_key`, if any.
 
-    Inside the struct, no column of the caller's can clash with a fact.
+    Inside the struct, no column of the caller's can clash with a fact. If the facts are too many to
+    broadcast, the documents that surely have none still bypass the shuffle.
     """
-    return docs.select(F.struct("*").alias("row"), row_key().alias("key")).join(
-        facts, "key", "left"
-    )
+    rows = docs.select(F.struct("*").alias("row"), row_key().alias("key"))
+    if fits_broadcast(facts):
+        return rows.join(F.broadcast(facts), "key", "left")
+    likely, others = split_by_filter(rows, F.xxhash64("key"), facts.select(F.xxhash64("key")))
+    return stack([likely.join(facts, "key", "left"), others])
 
 
 def unpack(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import list_array, slices
-from tillbook.llm.bitmaps import broadcast_bitmap, may_contain
+from tillbook.llm.bitmaps import split_by_filter
 from tillbook.llm.columns import or_empty, row_key, unpack, with_facts
 from tillbook.llm.linking import Linker
 from tillbook.llm.order_minhash import OrderMinHash
@@ -56,9 +56,9 @@ def _candidates(nodes: DataFrame, scratch: Scratch) -> DataFrame:
 def _link(texts: DataFrame, nodes: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
     """The nodes that stand for more than one row or are linked to others, with their `class`."""
     candidates = scratch.spill(_candidates(nodes, scratch))
-    wanted = broadcast_bitmap(candidates.select(F.xxhash64("key")))
-    fetched = texts.where(may_contain(wanted, F.xxhash64("key"))).join(candidates, "key")
-    fetched = scratch.spill(fetched.dropDuplicates(["key"]).select("node", "text"))
+    likely, _ = split_by_filter(texts, F.xxhash64("key"), candidates.select(F.xxhash64("key")))
+    fetched = likely.join(candidates, "key").dropDuplicates(["key"])
+    fetched = scratch.spill(fetched.select("node", "text"))
     return (
         nodes.join(Linker(fetched, method, scratch).classes(candidates), "node", "left")
         .where("component IS NOT NULL OR copies > 1")
