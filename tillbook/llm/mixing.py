@@ -15,9 +15,9 @@ from tillbook.llm.columns import row_key, unpack, word_count
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import Scratch
 
-# The end of a leaf's prefix is narrowed down by these leading bits of the 63-bit shuffle ranks. No
-# step sorts more than some thousands of rows of a leaf, even if it has 10^11 documents.
-RANK_BITS = (12, 24, 63)
+# The end of a leaf's prefix is narrowed down by these leading bits of the 63-bit shuffle ranks. A
+# step sorts 256 totals per leaf, and the last a few thousand documents even if the leaf has 10^11.
+RANK_BITS = (8, 16, 24, 63)
 
 
 @dataclass(frozen=True)
