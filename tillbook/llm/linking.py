@@ -6,7 +6,8 @@ The classes are those that aligning all pairs of every bucket would give:
    nearly all of them.
 2. In the buckets that still hold several classes, texts with too few shingles in any other class
    are ruled out. This is what keeps a common passage from causing all pairs of its holders.
-3. A few of the rest are aligned with the members of other classes, and leave the bucket.
+3. A few of the rest become pivots. Each is aligned with those members of other classes that a
+   signature of their shingles cannot rule out, and then leaves the bucket.
 
 Steps 2 and 3 are repeated until every bucket is down to one class.
 """
@@ -18,18 +19,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
-from tillbook.llm.arrays import run_heads, runs, slices
+from tillbook.llm.arrays import list_array, run_heads, runs, slices, spread
 from tillbook.llm.blocks import BLOCK_BYTES, MOST_BLOCKS, pack, repeated_for, unpacked
 from tillbook.llm.components import connected_components
 from tillbook.llm.order_minhash import OrderMinHash, label_occurrences
 from tillbook.operators.joins import lookup, lookup_counted
 from tillbook.sources.scratch import Scratch
 
-# Pivots per bucket grow from round to round, up to a number that Spark still picks map-side.
+# A few pivots per bucket merge most classes. Later passes take as many as Spark picks map-side.
 FIRST_PIVOTS = 16
 MOST_PIVOTS = 512
 SEVERAL_CLASSES = -1
+SIGNATURE_WORDS = 16
 ASKED_DDL = "shard long, shingles array<long>, classes array<long>, sender long"
 
 
@@ -58,6 +61,9 @@ def _holders(shingles: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.
 def _count_shared(texts: DataFrame, method: OrderMinHash, shards: int) -> DataFrame:
     """Replace each `text` by its `size` in shingles, and the number `shared` with other classes.
 
+    Each shared shingle also flips one bit of the text's `signature`, so two texts differ in at
+    least as many shingles as their signatures do in bits.
+
     Blocks of texts ask about each of their shingles once, so a common one makes no large group.
     """
 
@@ -81,9 +87,15 @@ def _count_shared(texts: DataFrame, method: OrderMinHash, shards: int) -> DataFr
     def count(rows: pa.Table, answers: pa.Table) -> pa.Table:
         shingles, sizes = labelled(rows)
         is_shared = np.isin(shingles, *unpacked(answers, "shingles"))
-        shared = np.add.reduceat(is_shared, np.cumsum(sizes) - sizes, dtype=np.int64)
-        kept = {name: rows[name] for name in ("node", "component", "places")}
-        return pa.table({**kept, "size": sizes, "shared": shared})
+        text, shingles = spread(sizes)[0][is_shared], shingles[is_shared]
+        flipped = np.zeros((len(sizes), SIGNATURE_WORDS), np.int64)
+        np.bitwise_xor.at(flipped, (text, (shingles >> 6) % SIGNATURE_WORDS), 1 << (shingles & 63))
+        figures = {
+            "size": sizes,
+            "shared": np.bincount(text, minlength=len(sizes)),
+            "signature": list_array(np.full(len(sizes), SIGNATURE_WORDS), flipped.ravel()),
+        }
+        return pa.table({name: rows[name] for name in ("node", "component", "places")} | figures)
 
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(shards)))
     blocks = dealt.repartition("block").groupBy("block")
@@ -93,6 +105,7 @@ def _count_shared(texts: DataFrame, method: OrderMinHash, shards: int) -> DataFr
         .applyInArrow(answer, "receiver long, shingles array<long>")
     )
     counted = texts.drop("text").schema.add("size", "long").add("shared", "long")
+    counted.add("signature", ArrayType(LongType()))
     return blocks.cogroup(answers.groupBy("receiver")).applyInArrow(count, counted)
 
 
@@ -109,12 +122,13 @@ class Linker:
         classes = connected_components(links, self.scratch)
         while (undecided := self._undecided(members, classes)) is not None:
             faced = spill(self._face_pivots(self._possible(undecided), pivots))
-            pairs = spill(faced.selectExpr("explode(partners) AS a", "node AS b").distinct())
+            partners = F.array_distinct(F.flatten(F.collect_list("partners")))
+            pairs = spill(faced.groupBy("node").agg(F.explode(partners)).toDF("b", "a"))
             if not pairs.isEmpty():
                 links = spill(classes.toDF("a", "b").union(self._links(pairs)))
                 classes = connected_components(links, self.scratch)
             members = faced.where("stays").selectExpr("node", "array(bucket) AS buckets")
-            pivots = min(8 * pivots, MOST_PIVOTS)
+            pivots = MOST_PIVOTS
         return classes
 
     def _links(self, pairs: DataFrame) -> DataFrame:
@@ -166,7 +180,7 @@ class Linker:
             _count_shared(texts, self.method, min(ceil(size / BLOCK_BYTES), MOST_BLOCKS))
             .withColumn("needed", F.col("size") * self.method.similarity - 1e-6)
             .where("shared >= needed")
-            .selectExpr("node", "component", "needed", "shared", "inline(places)")
+            .selectExpr("node", "component", "needed", "shared", "signature", "inline(places)")
         )
 
     def _face_pivots(self, places: DataFrame, per_bucket: int) -> DataFrame:
@@ -175,12 +189,16 @@ class Linker:
         The largest class needs no pivots: once all others have left, nothing is left to compare.
         """
         most_shared = Window.partitionBy("bucket").orderBy(F.expr("needed / shared"), "node")
+        pivot = F.struct("node", "component", "needed", "shared", "signature")
         pivots = (
             places.where("component != largest")
             .withColumn("turn", F.row_number().over(most_shared))
             .where(F.col("turn") <= per_bucket)
             .groupBy("bucket")
-            .agg(F.expr("collect_list(struct(node, component, needed, shared)) AS pivots"))
+            .agg(F.collect_list(pivot).alias("pivots"))
+        )
+        differing = " + ".join(
+            f"bit_count(signature[{at}] ^ other.signature[{at}])" for at in range(SIGNATURE_WORDS)
         )
         return (
             lookup(places, self.scratch.spill(pivots), "bucket", "node")
@@ -190,9 +208,10 @@ class Linker:
                 "bucket",
                 "node",
                 f"NOT is_pivot AND size(pivots) = {per_bucket} AS stays",
-                """filter(pivots, other -> other.component != component
+                f"""filter(pivots, other -> other.component != component
                     AND (NOT is_pivot OR other.node < node)
                     AND least(shared, other.shared) >= greatest(needed, other.needed)
+                    AND shared + other.shared - ({differing}) >= 2 * greatest(needed, other.needed)
                 ).node AS partners""",
             )
         )
