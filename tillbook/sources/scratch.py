@@ -3,6 +3,8 @@
 Nothing here lives on an executor's disk or in its memory, so a job survives losing executors.
 """
 
+import atexit
+import shutil
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +15,17 @@ from tillbook.sources.files import FreshFolder, Location
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in `spark.checkpoint.dir`. Only a local session may go without the setting."""
+    """The folder in `spark.checkpoint.dir`.
+
+    Only a local session may go without the setting, and gets a folder that ends with the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise TillbookError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillbook-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
