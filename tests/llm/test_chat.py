@@ -45,6 +45,7 @@ def test_any_text_and_role_is_read_back_exactly(spark):
         for number in range(150)
     }
     chats[-1] = [("assistant", "long <|" * 100_000)]
+    chats[-2] = [("assistant", f"😀 turn {at} of very many") for at in range(30_000)]
     rows = [(n, at, *turn) for n, turns in chats.items() for at, turn in enumerate(turns)]
     chance.shuffle(rows)
     assert read_back(format_conversations(text_turns(spark, rows))) == {

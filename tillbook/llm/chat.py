@@ -17,6 +17,7 @@ TURN_END = "<|im_end|>\n"
 ROLE_BREAK = "<|newline|>"
 # The two turn markers, the role and two line breaks.
 TOKENS_PER_TURN = 5
+PAGE_CHARS = 256
 PART_TYPES = ("text", "image", "audio", "document")
 PART_FIELDS = {
     "type": "string",
@@ -197,12 +198,20 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def trained_text(formatted: Column, loss_spans: Column) -> Column:
-    """All text under the loss mask, unescaped, with nothing between the spans."""
-    texts = F.transform(
-        loss_spans,
-        lambda span: unescape(formatted.substr(span["start"] + 1, span["end"] - span["start"])),
+    """All text under the loss mask, unescaped, with nothing between the spans.
+
+    Finding a code point means counting from the start, so spans are cut from short pages of text.
+    """
+
+    def under(span: Column, pages: Column) -> Column:
+        first, last = (F.floor(span[edge] / PAGE_CHARS).cast("int") for edge in ("start", "end"))
+        around = F.array_join(F.transform(F.sequence(first, last), lambda at: F.get(pages, at)), "")
+        return unescape(around.substr(span["start"] % PAGE_CHARS + 1, span["end"] - span["start"]))
+
+    return let(
+        F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{PAGE_CHARS}}}"), 0),
+        lambda pages: F.array_join(F.transform(loss_spans, lambda span: under(span, pages)), ""),
     )
-    return F.array_join(texts, "")
 
 
 def audit_formatting(conversations: DataFrame) -> DataFrame:
