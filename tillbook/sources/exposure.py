@@ -35,6 +35,8 @@ def renew_views(table: Location, query: str) -> None:
     """Give the table's views a new definition, unless they were dropped or point elsewhere now."""
     location, catalog = table.qualified(), table.spark.catalog
     for session, views in list(_temporary.items()):
+        if session.sparkContext is not table.spark.sparkContext:
+            continue
         for name, followed in list(views.items()):
             if followed == location and session.catalog.tableExists(name):
                 define_view(Location(session, location), name, query, lasting=False)
