@@ -136,6 +136,7 @@ def format_conversations(
 
     Null roles, texts and parts are empty, and a null id is one conversation. Turns without a number
     come last, ties go by role and content, and repeated rows stay. Other columns are ignored.
+    Texts of any length are kept whole, and an empty table gives no rows.
     """
     role = or_empty("role")
     header = F.concat(

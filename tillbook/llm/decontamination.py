@@ -192,6 +192,7 @@ def flag_contaminated(
     Null and empty texts, on either side, overlap nothing, and neither does an empty benchmark.
     Texts of any length are searched whole. A passage that several items share lists them all.
     Repeated rows stay repeated, ids may be null, and the added columns replace any of their name.
+    An empty table gives no rows.
     """
     return unpack(
         _with_overlaps(docs, benchmark, seeds),

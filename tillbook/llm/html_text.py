@@ -225,6 +225,7 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
     Null or empty html, or a page with nothing but furniture, gives an empty text. Broken markup
     is read as far as it goes, and pages of any length are read whole. Repeated rows stay repeated.
     The two added columns replace input columns of the same name; the others pass unchanged.
+    Stretches that tie for the longest are all kept. An empty table gives no rows.
     """
 
     @F.arrow_udf("string")

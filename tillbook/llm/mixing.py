@@ -157,6 +157,7 @@ def mix_to_weights(docs: DataFrame, mixture: Mixture) -> DataFrame:
     long. The choice depends on the seed, ids and texts, and not on partitioning. Rows equal in id
     and text tie, and are drawn together. Null is a name like any other. Documents without tokens,
     such as null and empty texts, are never drawn. The added columns replace any of their name.
+    An empty table gives no rows.
     """
     scratch = Scratch(docs.sparkSession)
     rows = _sizes(docs, mixture)

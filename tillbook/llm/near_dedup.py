@@ -95,7 +95,7 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
     Texts are compared whole, ignoring case and the kind of white space. Null and empty texts are
     one class, and texts shorter than a shingle match only their copies. A null id counts as the
     largest, and of texts tied in id, the one that hashes lowest is kept. Repeated rows have the
-    same result each. Other columns are ignored.
+    same result each. Other columns are ignored, and an empty table gives no rows.
     """
     return _classify(docs, method).selectExpr(
         "key.doc_id", "keeper.doc_id AS class_id", "size AS class_size", "key = keeper AS kept"

@@ -173,6 +173,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     or repetitive as they came, and `reason` names the first document rule broken. A null text is
     empty, and so too short. Texts of any length are judged whole. Each row is judged alone, so
     repeated rows stay repeated. The added columns replace input columns of the same name.
+    An empty table gives no rows.
     """
     judged = _judge(docs, rules)
     return unpack(judged, **{name: F.col(name) for name in judged.columns if name != "row"})

@@ -187,7 +187,7 @@ def scan_secrets(docs: DataFrame, policy: SecretPolicy = SecretPolicy()) -> Data
 
     They are ordered by start, and where that ties as the detectors are listed. Null and empty
     texts have none, and long ones are scanned whole. Repeated rows stay repeated, null ids are
-    allowed, and an input column named `secrets` is replaced.
+    allowed, and an input column named `secrets` is replaced. An empty table gives no rows.
     """
     return unpack(_with_secrets(docs, policy), secrets=F.col("secrets"))
 

@@ -82,7 +82,8 @@ def remove_repeated_passages(
     `cut_repeats`, and never changes a result.
 
     A null text is empty. A null id counts as the largest. Rows tied in id, repeated ones too, take
-    nothing from each other, and each has its own result. Other columns are ignored.
+    nothing from each other, and each has its own result. Other columns are ignored, and an empty
+    table gives no rows.
     """
     return cut_repeats(docs, SeedAndExtend(min_words, seed_words), **tuning).selectExpr(
         "doc_id", "size AS n_words", "spans", "string(kept) AS text"

@@ -51,7 +51,8 @@ def remove_repeated_bytes(
     result.
 
     A null text is empty, and texts of any length are judged whole. Repeated rows are copies like
-    any others, and each has its own result. Other columns are ignored.
+    any others, and each has its own result. Other columns are ignored, and an empty table gives no
+    rows.
     """
     matcher = SuffixArrays(min_bytes, (min_bytes + 1) // 2, shallow_bytes)
     return cut_repeats(docs, matcher, **tuning).withColumnRenamed("size", "n_bytes")

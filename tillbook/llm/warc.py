@@ -104,7 +104,8 @@ def write_warc(
     Of equal payloads of `min_revisit_bytes` or more, the page with the largest id is a response
     and the others revisit it. Rows tied for that id are all responses, so every row, repeated or
     not, has one record. Null html is an empty payload, a null or empty url is `about:blank`, and a
-    null id ranks lowest. Other columns are ignored, and no rows give an empty folder.
+    null id ranks lowest. Pages of any length are written whole. Other columns are ignored, and no
+    rows give an empty folder.
 
     A file gets its name only when it is whole, so a task that is run again replaces its own file.
     """
