@@ -1,8 +1,8 @@
 """From raw documents to a training mixture: clean, deduplicate, decontaminate, redact and mix.
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables.
-It works on everything that the stage before kept. All but the last return the columns they were
-given, whatever their names, and an empty table gives an empty table.
+It works on everything that the stage before kept, and on whole texts however long. All but the last
+return the columns they were given, whatever their names, and an empty table gives an empty table.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -30,22 +30,34 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove bad lines, and drop the rejected documents, null and empty ones among them."""
+    """Remove bad lines, and drop the rejected documents, null and empty ones among them.
+
+    Each row is judged alone by its text, so repeated rows and null ids pass like any others.
+    """
     return _recounted(keep_good_documents(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of repeated rows, copies or near copies."""
+    """Keep one row, with the smallest id, of each group of repeated rows, copies or near copies.
+
+    Null and empty texts are one group. A null id ranks last, and a hash of the text breaks ties.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap the `benchmark` table anywhere. Null and empty texts stay."""
+    """Drop the documents that overlap the `benchmark` table anywhere.
+
+    Null and empty texts stay. Rows with null or repeated ids are each judged by their own text.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in every text. Every row stays, and a null text stays null."""
+    """Mask the credentials in every text.
+
+    Every row stays, repeated or not. A null text stays null, and a null source is one more owner.
+    """
     return _recounted(redact_secrets(docs))
 
 
@@ -53,6 +65,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw whole documents at the target weights, a row per `epoch`, with their `n_tokens`.
 
     A null language or source is one more of its kind, and texts without words are not drawn.
+    Repeated rows are drawn together. The two added columns replace any of their name.
     """
     return mix_to_weights(docs, training_mixture())
 
