@@ -17,6 +17,6 @@ def test_commands_chain_through_their_folders(spark, tmp_path):
     ):
         main([command, str(tmp_path / given), str(tmp_path / made)])
     records = spark.read.parquet(str(tmp_path / "records")).selectExpr("url", "string(payload)")
-    assert sorted(records.collect()) == [page[1:] for page in pages]
+    assert sorted(records.collect()) == sorted(page[1:] for page in pages)
     clean = spark.read.parquet(str(tmp_path / "clean"))
     assert clean.select("page_id", "text").collect() == [(1, article)]
