@@ -13,10 +13,15 @@ MOST_SPLIT_KEYS = 10_000
 MOST_SHARES = 100_000
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a frame's size, which for a plain scan is that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame, size_in_bytes: int | None = None) -> bool:
     """Whether a known size, or else Spark's estimate, is within the session's broadcast limit."""
     if size_in_bytes is None:
-        size_in_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        size_in_bytes = estimated_bytes(rows)
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return size_in_bytes <= settings.autoBroadcastJoinThreshold()
 
@@ -41,7 +46,7 @@ def lookup(
     spread: Column | str,
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the columns of `table`, which has each key once, to every row; null without a match.
+    """Add the columns of `table` to every row, once per match; null without a match.
 
     A small table is broadcast and the rows stay where they are. See `salted_lookup` for a large
     one, and for `spread` and `census`.
