@@ -6,12 +6,18 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpus import documents, numbered, prose, with_clashes, words
-from tillbook.llm import bitmaps
+from tillbook.llm import bitmaps, decontamination
 from tillbook.llm.decontamination import SpacedSeeds, drop_contaminated, flag_contaminated
 
 ITEM = words(13, "item")
 
 
+@pytest.fixture(params=[0, 1, 1000], ids=["all_crowded", "repeats_crowded", "none_crowded"])
+def any_crowding(request, monkeypatch):
+    """Results must not depend on which seeds count as crowded."""
+    monkeypatch.setattr(decontamination, "MOST_PLACES", request.param)
+
+
 def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id long, text string").coalesce(1)
 
@@ -25,7 +31,7 @@ def overlap_by_brute_force(text, item):
     )
 
 
-def test_every_way_to_change_two_words_is_caught_and_no_way_to_change_three(spark):
+def test_every_way_to_change_two_words_is_caught_and_no_way_to_change_three(spark, any_crowding):
     changes = [places for count in range(4) for places in combinations(range(13), count)]
     texts = [
         " ".join(["intro", *("other" if at in places else w for at, w in enumerate(ITEM)), "end"])
@@ -36,7 +42,7 @@ def test_every_way_to_change_two_words_is_caught_and_no_way_to_change_three(spar
         assert row.overlaps == ([(1, 14, 7)] if len(changes[row.doc_id]) <= 2 else [])
 
 
-def test_overlaps_match_brute_force_with_a_full_bitmap(at_scale, monkeypatch):
+def test_overlaps_match_brute_force_with_a_full_bitmap(at_scale, monkeypatch, any_crowding):
     monkeypatch.setattr(bitmaps, "WORD_BITS", 1)
     chance = random.Random(5)
     texts = [" ".join(chance.choices("abc", k=chance.randint(13, 60))) for _ in range(70)]
@@ -48,7 +54,7 @@ def test_overlaps_match_brute_force_with_a_full_bitmap(at_scale, monkeypatch):
     assert 10 < sum(row.contaminated for row in found) < 65
 
 
-def test_odd_rows_on_both_sides(spark):
+def test_odd_rows_on_both_sides(spark, any_crowding):
     item, short, tiny = " ".join(ITEM), " ".join(words(9, "short")), " ".join(words(7, "tiny"))
     items = [(1, item), (1, item), (None, short), (3, tiny), (4, None), (5, "")]
     dirty = [
@@ -67,6 +73,26 @@ def test_odd_rows_on_both_sides(spark):
     assert sorted(kept, key=repr) == sorted(docs.collect()[len(dirty) :], key=repr)
 
 
+def test_a_stock_phrase_pairs_no_text_with_an_item_that_it_does_not_overlap(spark, monkeypatch):
+    phrase = words(10, "stock")
+    items = [(n, " ".join(phrase + words(10, ("item", n)))) for n in range(200)]
+    items.append((200, " ".join([*phrase, "briefly"])))
+    clean = [" ".join(words(5, ("a", n)) + phrase + words(5, ("b", n))) for n in range(300)]
+    # Only the stock phrase is unchanged for long enough to make a seed.
+    reworded = " ".join([*phrase, "other", "other", items[3][1].split()[12]])
+    align, paired = decontamination._alignments, []
+
+    def counting(*frames):
+        paired.append(align(*frames))
+        return paired[0]
+
+    monkeypatch.setattr(decontamination, "_alignments", counting)
+    docs = numbered(spark, [reworded, items[200][1], *clean])
+    found = flag_contaminated(docs, benchmark(spark, items)).where("contaminated")
+    assert sorted(found.select("doc_id", "overlaps.item_id").collect()) == [(0, [3]), (1, [200])]
+    assert paired[0].count() == 2
+
+
 def test_empty_tables(spark):
     item = " ".join(ITEM)
     assert flag_contaminated(numbered(spark, []), benchmark(spark, [(1, item)])).collect() == []

@@ -4,11 +4,17 @@ A mask picks some words of a short stretch and ignores the others, so its hash s
 the ignored words. The hashes of benchmark and corpus are joined, and each hit is verified word by
 word along the alignment that it suggests. The corpus is scanned once and never shuffled: a bitmap
 of bounded size lets only the surroundings of possible hits leave the scan.
+
+A stock phrase in many items would pair them all with every text that has it. Such crowded seeds
+are not joined. Around them, both sides use masks so heavy that each hit is a real overlap.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from operator import iadd
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +36,13 @@ from tillbook.llm.arrays import (
 )
 from tillbook.llm.bitmaps import broadcast_bitmap, passing
 from tillbook.llm.columns import let, or_empty, row_key, unpack, with_facts
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, lookup_counted
 from tillbook.sources.scratch import Scratch
 
 STRETCHES = """key struct<doc_id: long, digest: long>, start long, words array<long>,
     seeds array<struct<seed: long, at: long>>"""
+# A seed at more places of the benchmark than this is crowded.
+MOST_PLACES = 32
 
 
 @dataclass(frozen=True)
@@ -61,35 +69,62 @@ class SpacedSeeds:
             for start in range(words - len(mask) + 1)
         )
 
+    def exact_masks(self) -> Iterator[str]:
+        """A mask for each shape of overlap: each length of short item, each choice of changes."""
+        yield from ("1" * size for size in range(self.min_item_words, self.window))
+        for changed in combinations(range(self.window), self.max_substitutions):
+            yield "".join("0" if at in changed else "1" for at in range(self.window))
+
+
+def _seed_hashes(words: np.ndarray, mask: str, starts: np.ndarray | slice) -> np.ndarray:
+    """The hash of the words that the mask picks from each of the starts on."""
+    factors = mix(np.arange(len(mask), dtype=np.uint64) + np.uint64(crc32(mask.encode()) << 16)) | 1
+    picked = (offset for offset, bit in enumerate(mask) if bit == "1")
+    return reduce(iadd, (words[offset:][starts] * factors[offset] for offset in picked))
+
+
+def _fitting(words: Symbols, mask: str, starts: np.ndarray) -> np.ndarray:
+    """The starts from which the mask stays inside one text."""
+    text_ends = words.bounds[np.searchsorted(words.bounds, starts, "right")]
+    return starts[starts + len(mask) <= text_ends]
+
+
+def _hits(words: Symbols, seeds: SpacedSeeds, wanted: Broadcast | None, crowded: Broadcast | None):
+    """Mask by mask, the positions and hashes of the seeds that `wanted` lets through.
 
-def _seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
-    """The hash of the words that the mask picks, at every place where it fits."""
-    places = max(len(words) - len(mask) + 1, 0)
-    factors = mix(np.arange(len(mask), dtype=np.uint64) + np.uint64(int(mask, 2) << 8)) | 1
-    hashes = np.zeros(places, np.uint64)
-    for offset, picked in enumerate(mask):
-        if picked == "1":
-            hashes += words[offset : offset + places] * factors[offset]
-    return hashes
+    Without that bitmap the texts are the benchmark's own, and all their seeds count.
+    """
 
+    def chosen(hashes: np.ndarray) -> np.ndarray:
+        return np.arange(len(hashes)) if wanted is None else passing(wanted.value, hashes)
 
-def _hits(words: Symbols, masks: tuple[str, ...], bitmap: Broadcast | None):
-    """In text order, the position, hash and text of each seed that the bitmap lets through."""
-    found = []
-    for mask in masks:
-        hashes = _seed_hashes(words.hashes, mask)
-        at = np.arange(len(hashes)) if bitmap is None else passing(bitmap.value, hashes)
-        text = np.searchsorted(words.bounds, at, "right") - 1
-        whole = at + len(mask) <= words.bounds[text + 1]
-        found.append(np.stack((at, hashes[at].view(np.int64), text))[:, whole])
-    hits = np.concatenate(found, axis=1)
-    return hits[:, np.argsort(hits[0])]
+    holds_crowded = np.zeros(len(words.hashes), bool)
+    for mask in seeds.masks:
+        hashes = _seed_hashes(words.hashes, mask, slice(max(len(words.hashes) - len(mask) + 1, 0)))
+        at = _fitting(words, mask, chosen(hashes))
+        yield at, hashes[at]
+        if crowded is not None:
+            at = _fitting(words, mask, passing(crowded.value, hashes))
+            holds_crowded[(at[:, None] - np.arange(seeds.window - len(mask) + 1)).clip(0)] = True
+    windows = np.flatnonzero(holds_crowded)
+    for mask in seeds.exact_masks() if len(windows) else ():
+        at = _fitting(words, mask, windows)
+        if wanted is None and len(mask) < seeds.window:
+            at = np.intersect1d(at, words.bounds[:-1][np.diff(words.bounds) == len(mask)])
+        hashes = _seed_hashes(words.hashes, mask, at)
+        kept = chosen(hashes)
+        yield at[kept], hashes[kept]
 
 
-def _stretches(batch: pa.RecordBatch, seeds: SpacedSeeds, bitmap: Broadcast | None):
+def _stretches(
+    batch: pa.RecordBatch, seeds: SpacedSeeds, wanted: Broadcast | None, crowded: Broadcast | None
+) -> pa.RecordBatch:
     """The words within a window's reach of any hit, one row per unbroken stretch of them."""
     words = split_words(pc.utf8_lower(batch["text"]), letters_and_digits)
-    at, hashes, text = _hits(words, seeds.masks, bitmap)
+    at, hashes = map(np.concatenate, zip(*_hits(words, seeds, wanted, crowded)))
+    in_order = np.argsort(at)
+    at, hashes = at[in_order], hashes[in_order].view(np.int64)
+    text = np.searchsorted(words.bounds, at, "right") - 1
     firsts, counts = runs(run_heads(text) | (np.diff(at, prepend=0) > 2 * seeds.window))
     text = text[firsts]
     start = np.maximum(at[firsts] - seeds.window, words.bounds[text])
@@ -106,15 +141,60 @@ def _stretches(batch: pa.RecordBatch, seeds: SpacedSeeds, bitmap: Broadcast | No
     )
 
 
-def _seeded(texts: DataFrame, seeds: SpacedSeeds, bitmap: Broadcast | None = None) -> DataFrame:
+def _seeded(
+    texts: DataFrame,
+    seeds: SpacedSeeds,
+    wanted: Broadcast | None = None,
+    crowded: Broadcast | None = None,
+) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield _stretches(batch, seeds, bitmap)
+            yield _stretches(batch, seeds, wanted, crowded)
 
     text = F.make_valid_utf8(or_empty("text"))
     return texts.select(row_key().alias("key"), text.alias("text")).mapInArrow(scan, STRETCHES)
 
 
+def _index(
+    benchmark: DataFrame, seeds: SpacedSeeds, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, Broadcast | None]:
+    """The items' words, the places of the seeds to join, and a bitmap of the crowded ones, if any.
+
+    A place's `context` is a hash of the window that starts there, and so decides its seeds.
+    """
+    texts = benchmark.selectExpr("item_id AS doc_id", "text").distinct()
+    items, crowded = scratch.spill(_seeded(texts, seeds)), None
+    counts = items.selectExpr("inline(seeds)").groupBy("seed").count()
+    crowds = scratch.spill(counts.where(F.col("count") > MOST_PLACES))
+    if not crowds.isEmpty():
+        crowded = broadcast_bitmap(crowds.select("seed"))
+        items = scratch.spill(_seeded(texts, seeds, crowded=crowded))
+    places = items.selectExpr("key", "words", "inline(seeds)").selectExpr(
+        "seed",
+        f"xxhash64(slice(words, at + 1, {seeds.window})) AS context",
+        "key AS item",
+        "size(words) AS item_size",
+        "at AS item_at",
+    )
+    joined = lookup_counted(places, crowds, "seed", "item").where("count IS NULL").drop("count")
+    return items.selectExpr("key AS item", "words AS item_words"), scratch.spill(joined), crowded
+
+
+def _alignments(stretches: DataFrame, places: DataFrame) -> DataFrame:
+    """Each `shift` at which a stretch and an item share a seed.
+
+    Going by way of contexts, a text meets an item once per window, however many masks hit there.
+    """
+    hits = stretches.selectExpr("key", "start", "inline(seeds)")
+    contexts = lookup(hits, places.select("seed", "context").distinct(), "seed", "key")
+    contexts = contexts.where("context IS NOT NULL").drop("seed").distinct()
+    return (
+        lookup(contexts, places.drop("seed").distinct(), "context", "key")
+        .selectExpr("key", "start", "item", "item_size", "int(at - item_at) AS shift")
+        .distinct()
+    )
+
+
 def _verified(seeds: SpacedSeeds) -> Column:
     """The `(start, end)` of every overlap in the aligned arrays `words` and `item_words`."""
     size, item_size = F.size("words"), F.col("item_size")
@@ -143,21 +223,10 @@ def find_overlaps(
     lower case. The masks are checked to hit every overlap, so none is missed.
     """
     scratch = Scratch(docs.sparkSession)
-    items = _seeded(benchmark.selectExpr("item_id AS doc_id", "text").distinct(), seeds)
-    items = scratch.spill(items.selectExpr("key AS item", "words AS item_words", "seeds"))
-    index = scratch.spill(
-        items.selectExpr("item", "size(item_words) AS item_size", "inline(seeds)")
-        .groupBy("seed")
-        .agg(F.expr("collect_list(struct(item, item_size, at AS item_at)) AS places"))
-    )
-    stretches = scratch.spill(_seeded(docs, seeds, broadcast_bitmap(index.select("seed"))))
-    hits = stretches.selectExpr("key", "start", "inline(seeds)")
-    alignments = (
-        lookup(hits, index, "seed", "key")
-        .selectExpr("key", "start", "at", "inline(places)")
-        .selectExpr("key", "start", "item", "item_size", "int(at - item_at) AS shift")
-        .distinct()
-    )
+    items, places, crowded = _index(benchmark, seeds, scratch)
+    wanted = broadcast_bitmap(places.select("seed"))
+    stretches = scratch.spill(_seeded(docs, seeds, wanted, crowded))
+    alignments = scratch.spill(_alignments(stretches, places))
     aligned = alignments.join(stretches, ["key", "start"]).selectExpr(
         "key",
         "item",
@@ -167,7 +236,7 @@ def find_overlaps(
         "slice(words, greatest(shift, 0) + 1, item_size + least(shift, 0)) AS words",
     )
     return (
-        lookup(aligned, items.drop("seeds"), "item", "key", census=alignments)
+        lookup(aligned, items, "item", "key", census=alignments)
         .withColumn("item_words", F.expr("slice(item_words, item_start + 1, size(words))"))
         .withColumn("overlap", F.explode(_verified(seeds)))
         .groupBy("key", "item", "item_start", F.col("start").alias("offset"))
