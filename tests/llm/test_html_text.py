@@ -29,6 +29,16 @@ DESIGNS = {
     "commented": f"""<main><article>{BODY}<p><a>Share</a> &middot; <a>Print</a></article>
         <div><p>{FIRST * 3}</div></main>""",
     "misnamed": f"<div class='sidebar-layout'><article>{BODY}</article></div>",
+    "misnamed_with_imprint": f"<article class='share-enabled'>{BODY}</article><div>Imprint</div>",
+    "misnamed_with_advert": f"""<div class='sidebar-layout'><div>{BODY}<p class=ad>{ASIDE}</div>
+        <div class=sidebar>{FIRST * 3}</div></div>""",
+    "page_in_a_form": f"""<form><nav>{LINKS}</nav><div>{BODY}</div><label>Search</label>
+        <div id=footer>{FIRST}</div></form>""",
+    "headline_in_banner": f"<div id=banner><h1>Site</h1><p>Motto</p></div><div>{BODY}</div>",
+    "headline_in_notice": f"<div id=consent><h1>Privacy</h1><p>{FIRST}</div><div>{BODY}</div>",
+    "nested_comments": f"<article>{BODY}<section><article><p>{FIRST * 3}</article></section>",
+    "sibling_comments": f"<article>{BODY}</article><article><h3>Reader</h3><p>{FIRST * 3}</article>",
+    "nested_story": f"<article><article>{BODY}</article></article><div>{ASIDE}</div>",
 }
 
 
@@ -37,6 +47,19 @@ def test_the_article_is_found_whole_and_alone(design):
     assert main_text(DESIGNS[design]) == ARTICLE
 
 
+@pytest.mark.parametrize("inset", ["<table><tr><td>a<td>b</table>", "<div><p>a<p>b</div>"])
+def test_an_inset_does_not_end_an_unmarked_article(inset):
+    html = f"<div><p>{ASIDE}</div><div>{BODY}{inset}<p>Last.</p></div><div><p>Imprint</div>"
+    assert main_text(html) == f"{ARTICLE}\na\nb\nLast."
+
+
+def test_a_headline_does_not_make_an_article_of_a_banner_or_a_notice():
+    assert main_text("<div id=banner><h1>Site</h1><p>Motto</p></div>") == ""
+    notice = f"<div id=consent><h1>Privacy</h1><p>{FIRST}</div>"
+    assert main_text(f"{notice}<div>{ASIDE}</div>") == ASIDE
+    assert main_text(f"{notice}<article>Short.</article>") == "Short."
+
+
 def test_references_and_white_space_are_normalised():
     html = "<P title='a>b'> Fish &amp;\n <b>ch</b>ips &lt;p&gt; &#233; 1 < 2<BR>next&nbsp;line"
     assert main_text(html) == "Fish & chips <p> é 1 < 2\nnext line"

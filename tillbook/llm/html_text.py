@@ -6,7 +6,7 @@ begins and dive to nothing where it ends. Pages are independent, so there is no
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -52,8 +52,8 @@ IMPLIED_ENDS = {
 }
 # The tags, and the words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer form header iframe label menu nav object select svg
-    template video""".split()
+    """aside audio button canvas dialog footer header iframe label menu nav object select svg template
+    video""".split()
 )
 FURNITURE_NAMES = frozenset(
     """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
@@ -84,7 +84,10 @@ class Line(NamedTuple):
     part: int
     # The innermost of the `ARTICLE_TAGS` around it, if any.
     within: str
-    is_heading: bool
+    # Likewise of the `HEADING_TAGS`.
+    heading: str
+    # Where the innermost form, or element with one of the `FURNITURE_NAMES`, around it opens; or 0.
+    furniture: int
 
 
 class _Element(NamedTuple):
@@ -92,22 +95,22 @@ class _Element(NamedTuple):
     hidden: bool = False
     in_link: bool = False
     within: str = ""
-    in_heading: bool = False
+    heading: str = ""
+    furniture: int = 0
     # The part of the page that its own text is in, and the one that blocks inside it are in.
     part: int = 0
     inner_part: int = 0
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+def _is_hidden(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
     if tag in FURNITURE_TAGS and not (tag == "header" and in_article):
         return True
-    if tag in ("html", "body", "main"):
-        return False
-    for attribute, value in ATTRIBUTE.findall(attributes):
-        attribute = attribute.lower()
-        if attribute == "hidden" or attribute == "style" and INVISIBLE_STYLE.search(value):
-            return True
-        for name in value.split() if attribute in ("class", "id", "role") else ():
+    return "hidden" in attributes or bool(INVISIBLE_STYLE.search(attributes.get("style", "")))
+
+
+def _is_named_furniture(attributes: dict[str, str], in_article: bool) -> bool:
+    for attribute in ("class", "id", "role"):
+        for name in attributes.get(attribute, "").split():
             parts = {part.lower() for part in NAME_PART.findall(name)}
             named = parts & FURNITURE_NAMES or "header" in parts and not in_article
             if named and not parts & MODIFIER_NAMES:
@@ -115,21 +118,24 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def _enter(parent: _Element, tag: str, markup: re.Match, use_names: bool) -> _Element:
-    attributes = markup["attributes"] if use_names else ""
-    opens_part = tag == "article" or tag in LAYOUT_TAGS and not parent.within
+def _enter(parent: _Element, tag: str, markup: re.Match) -> _Element:
+    stated = () if tag in ("html", "body", "main") else ATTRIBUTE.findall(markup["attributes"])
+    attributes, in_article = {name.lower(): value for name, value in stated}, bool(parent.within)
+    is_furniture = tag == "form" or _is_named_furniture(attributes, in_article)
+    opens_part = tag == "article" or tag in LAYOUT_TAGS and not in_article
     return _Element(
         tag,
-        parent.hidden or _is_furniture(tag, attributes, bool(parent.within)),
-        parent.in_link or tag == "a",
-        tag if tag in ARTICLE_TAGS else parent.within,
-        parent.in_heading or tag in HEADING_TAGS,
-        parent.inner_part if tag in BLOCK_TAGS else parent.part,
-        markup.end() if opens_part else parent.inner_part,
+        hidden=parent.hidden or _is_hidden(tag, attributes, in_article),
+        in_link=parent.in_link or tag == "a",
+        within=tag if tag in ARTICLE_TAGS else "" if is_furniture else parent.within,
+        heading=tag if tag in HEADING_TAGS else parent.heading,
+        furniture=markup.end() if is_furniture else parent.furniture,
+        part=parent.inner_part if tag in BLOCK_TAGS else parent.part,
+        inner_part=markup.end() if opens_part else parent.inner_part,
     )
 
 
-def _walk(html: str, use_names: bool) -> Iterator[tuple[str, _Element] | None]:
+def _walk(html: str) -> Iterator[tuple[str, _Element] | None]:
     """Each visible piece of text with the element it is in, and None wherever a block ends."""
     stack, open_tags, position = [_Element()], Counter(), 0
 
@@ -153,7 +159,7 @@ def _walk(html: str, use_names: bool) -> Iterator[tuple[str, _Element] | None]:
                 close("p")
             while stack[-1].tag in IMPLIED_ENDS.get(tag, ()):
                 close(stack[-1].tag)
-            stack.append(_enter(stack[-1], tag, markup, use_names))
+            stack.append(_enter(stack[-1], tag, markup))
             open_tags[tag] += 1
     if not stack[-1].hidden:
         yield html[position:], stack[-1]
@@ -167,17 +173,23 @@ def _line_of(pieces: list[tuple[str, _Element]], max_link_share: float) -> Line
     block = pieces[0][1]
     if block.within:
         unlinked = "".join(raw for raw, element in pieces if not element.in_link)
-        is_menu = linked and not block.in_heading and not any(map(str.isalnum, unescape(unlinked)))
+        is_menu = linked and not block.heading and not any(map(str.isalnum, unescape(unlinked)))
     else:
         is_menu = linked > max_link_share * len(text)
+    if is_menu or not text:
+        return None
     part = block.inner_part if block.within else block.part
-    return Line(text, part, block.within, block.in_heading) if text and not is_menu else None
+    return Line(text, part, block.within, block.heading, block.furniture)
 
 
-def strip_markup(html: str, max_link_share: float, use_names: bool = True) -> list[Line]:
-    """The page's blocks of text, without page furniture and lists of links."""
-    blocks = groupby(_walk(OVERLONG_REFERENCE.sub("\ufffd", html), use_names), bool)
-    lines = (_line_of(list(pieces), max_link_share) for has_text, pieces in blocks if has_text)
+def strip_markup(html: str, max_link_share: float) -> list[Line]:
+    """The page's visible blocks of text but lists of links. Furniture gets lines of its own."""
+    lines = []
+    for _, pieces in groupby(_walk(OVERLONG_REFERENCE.sub("\ufffd", html)), bool):
+        by_furniture = defaultdict(list)
+        for raw, element in filter(None, pieces):
+            by_furniture[element.furniture].append((raw, element))
+        lines += (_line_of(own, max_link_share) for own in by_furniture.values())
     return list(filter(None, lines))
 
 
@@ -189,27 +201,65 @@ def surges_and_dives(lengths: np.ndarray, blocks: LineBlocks) -> list[tuple[int,
     return [(dives[at - 1] + 1, dives[at]) for at in np.unique(np.searchsorted(dives, surges))]
 
 
+def _chars(lines: list[Line]) -> int:
+    return sum(len(line.text) for line in lines)
+
+
+def _without_furniture(lines: list[Line], surge_chars: int) -> list[Line]:
+    """The lines outside all furniture or, if it seems to have taken the article, that one piece's.
+
+    Some sites wrap a whole page in a form, or in an element with a name like "sidebar-layout".
+    """
+    outside = [line for line in lines if not line.furniture]
+    if _chars(outside) >= surge_chars or any(line.within or line.heading for line in outside):
+        return outside
+    headlines = [line for line in lines if line.heading == "h1"]
+    clues = [line for line in headlines if line.within]
+    if not outside:
+        clues += [line for line in lines if line.within] + headlines[-1:]
+    if not clues:
+        return outside
+    inside = [line for line in lines if line.furniture == clues[0].furniture]
+    return inside if clues[0].within or _chars(inside) >= surge_chars else outside
+
+
 def _marked_content(lines: list[Line]) -> list[Line]:
-    """The lines of the page's one article, or else of its main part, if it marks either."""
+    """The lines of the page's one article, or else of its main part, if it marks either.
+
+    Of several articles, those without a headline are comments or teasers if another has one.
+    """
     articles = [line for line in lines if line.within == "article"]
-    if len({line.part for line in articles}) == 1:
-        return articles
+    with_headline = {line.part for line in articles if line.heading == "h1"}
+    with_prose = {line.part for line in articles if not line.heading}
+    parts = with_headline & with_prose or {line.part for line in articles}
+    if len(parts) == 1:
+        return [line for line in articles if line.part in parts]
     has_main = any(line.within == "main" for line in lines)
     return [line for line in lines if line.within and has_main]
 
 
+def _with_insets(lines: list[Line]) -> list[Line]:
+    """Count boxes and tables between the lines of the fullest layout element as its own."""
+    sizes = Counter()
+    for line in lines:
+        sizes[line.part] += len(line.text)
+    fullest = max(sizes, key=sizes.get)
+    own = [at for at, line in enumerate(lines) if line.part == fullest]
+    return [
+        line._replace(part=fullest) if fullest and own[0] < at < own[-1] else line
+        for at, line in enumerate(lines)
+    ]
+
+
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The article of one page, a line per block."""
-    lines = strip_markup(html, blocks.max_link_share)
-    if not lines:
-        # A misleading name on a wrapper of the whole page must not hide a marked article.
-        lines = _marked_content(strip_markup(html, blocks.max_link_share, use_names=False))
-    lines = _marked_content(lines) or lines
+    lines = _without_furniture(strip_markup(html, blocks.max_link_share), blocks.surge_chars)
     if not lines:
         return ""
+    lines = _with_insets(_marked_content(lines) or lines)
     page = [lines[0].text]
     for above, line in zip(lines, lines[1:]):
-        if line.part != above.part and not above.is_heading:
+        if line.part != above.part and not above.heading:
             page += [""] * blocks.window
         page.append(line.text)
     lengths = np.fromiter(map(len, page), np.int64)
