@@ -6,15 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.bitmaps import split_by_filter
-from tillbook.operators.joins import fits_broadcast
+from tillbook.operators.joins import estimated_bytes, fits_broadcast
 from tillbook.operators.rows import stack
 
 WORD = r"[^\x20\x09-\x0D]+"
+# The usual size of a Parquet row group, which Spark cannot split among tasks.
+ROW_GROUP_BYTES = 128 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<name>.parquet` of a folder, with whatever columns it has."""
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    """The table `<name>.parquet` of a folder, with whatever columns it has.
+
+    Text costs far more to work on than to move. So a table no larger than a row group, in fewer
+    files than there are cores, is dealt out to them all. Any other stays where it is read.
+    """
+    rows = spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if estimated_bytes(rows) <= ROW_GROUP_BYTES and len(rows.inputFiles()) < cores:
+        return rows.repartition(cores)
+    return rows
 
 
 def or_empty(text: Column | str) -> Column:
