@@ -30,6 +30,8 @@ def by_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         (queries.warc_round_trip, "warc_round_trip"),
         (queries.repeated_passages, "repeated_passages"),
         (queries.quality_verdicts, "quality_base_figures"),
+        (queries.page_texts, "article_blocks"),
+        (queries.secret_findings, "secret_base_spans"),
     ],
 )
 def test_a_query_matches_its_sql(spark, data_dir, query, sql):
@@ -46,31 +48,15 @@ def test_quality_verdicts_agree_with_the_labels(spark, data_dir):
 
 
 def test_every_quoted_benchmark_item_is_found(spark, data_dir):
-    quoting = "SELECT doc_id, item_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
-    _, quoted = by_sql(data_dir, quoting)
+    _, quoted = by_sql(data_dir, queries.stated_sql("quoted_items"))
     found = queries.benchmark_overlaps(spark, data_dir).selectExpr("doc_id", "explode(items)")
     assert quoted and set(quoted) <= set(found.collect())
 
 
-def test_page_texts_are_the_blocks_of_the_article(spark, data_dir):
-    blocks = r"""
-        SELECT page_id, html.regexp_extract('(?s)<article>(.*)</article>', 1)
-            .regexp_split_to_array('<[^>]*>')
-            .list_transform(lambda block: trim(regexp_replace(block, '\s+', ' ', 'g')))
-            .list_filter(lambda block: block != '')
-            .array_to_string(chr(10))
-            .replace('&quot;', '"')
-            .regexp_replace('&amp;?', '&', 'g')
-        FROM pages
-    """
-    found = queries.page_texts(spark, data_dir).select("page_id", "text").collect()
-    assert_same_rows(found, by_sql(data_dir, blocks)[1])
-
-
 def test_findings_are_listed_by_start_in_code_points(spark, tmp_path):
     # The token is made up for the test.
     row = (1, "é token=" + "0123456789ab" * 2, "en", "web")
     spark.createDataFrame([row], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
-    listed = "assign:2:32,hex:8:32"
+    listed = "assign:8:32,hex:8:32"
     expected = (1, 1, 0, 1, sha256(listed.encode()).hexdigest(), listed, 2, 0)
     assert queries.secret_findings(spark, str(tmp_path)).collect() == [expected]

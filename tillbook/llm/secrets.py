@@ -83,7 +83,6 @@ def _matches(text: Column, rank: int, detector: Detector) -> Column:
                 F.lit(rank).alias("rank"),
                 (F.length(part["gap"]) + F.length(part["whole"])).alias("step"),
                 (F.octet_length(part["gap"]) + F.octet_length(part["whole"])).alias("byte_step"),
-                F.length(part["whole"]).alias("match_chars"),
                 part["value"].alias("value"),
             ),
         )
@@ -129,19 +128,19 @@ def _candidates(docs: DataFrame, policy: SecretPolicy) -> DataFrame:
             {
                 "kind": of_detector("kind"),
                 "base": of_detector("base"),
-                "start": F.col("end") - F.col("match_chars"),
+                "start": F.col("end") - F.col("chars"),
                 "byte_start": F.col("byte_end") - F.col("bytes"),
             }
         )
-        .drop("position", "step", "byte_step", "match_chars", "chars", "bytes")
+        .drop("position", "step", "byte_step", "chars", "bytes")
     )
 
 
 def find_secrets(docs: DataFrame, policy: SecretPolicy = SecretPolicy()) -> DataFrame:
     """One row per candidate value in a document, judged by its spread over the whole corpus.
 
-    `key.doc_id` is the document. `start` and `end` bound the match in code points, and `byte_start`
-    and `byte_end` the value alone in bytes; ends are exclusive.
+    `key.doc_id` is the document. `start` and `end` bound the value in code points, and `byte_start`
+    and `byte_end` in bytes. Ends are exclusive, and a name such as `token=` is not part of it.
 
     `n_owners` and `n_repositories` count the holders of the value's `fingerprint`. The `verdict`
     is `example` if it is widely copied, `placeholder` if it looks made up, and otherwise `live`.
