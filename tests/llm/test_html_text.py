@@ -37,7 +37,7 @@ DESIGNS = {
     "headline_in_banner": f"<div id=banner><h1>Site</h1><p>Motto</p></div><div>{BODY}</div>",
     "headline_in_notice": f"<div id=consent><h1>Privacy</h1><p>{FIRST}</div><div>{BODY}</div>",
     "nested_comments": f"<article>{BODY}<section><article><p>{FIRST * 3}</article></section>",
-    "sibling_comments": f"<article>{BODY}</article><article><h3>Reader</h3><p>{FIRST * 3}</article>",
+    "sibling_comments": f"<article>{BODY}</article><article><h3>Reader</h3><p>{FIRST * 3}",
     "nested_story": f"<article><article>{BODY}</article></article><div>{ASIDE}</div>",
 }
 

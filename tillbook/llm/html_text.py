@@ -52,8 +52,8 @@ IMPLIED_ENDS = {
 }
 # The tags, and the words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer header iframe label menu nav object select svg template
-    video""".split()
+    """aside audio button canvas dialog footer header iframe label menu nav object select svg
+    template video""".split()
 )
 FURNITURE_NAMES = frozenset(
     """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
