@@ -53,6 +53,19 @@ def test_every_quoted_benchmark_item_is_found(spark, data_dir):
     assert quoted and set(quoted) <= set(found.collect())
 
 
+def joined_schemas(plan) -> list[str]:
+    children = [plan.children().apply(at) for at in range(plan.children().size())]
+    own = [plan.schema().catalogString()] if plan.nodeName() == "Join" else []
+    return own + [schema for child in children for schema in joined_schemas(child)]
+
+
+@pytest.mark.parametrize("query", [queries.benchmark_overlaps, queries.secret_findings])
+def test_a_report_of_findings_takes_no_text_through_a_join(at_scale, data_root, query):
+    report = query(at_scale, str(data_root / "sf0.001"))
+    schemas = joined_schemas(report._jdf.queryExecution().optimizedPlan())
+    assert schemas and not [schema for schema in schemas if "text:" in schema]
+
+
 def test_findings_are_listed_by_start_in_code_points(spark, tmp_path):
     # The token is made up for the test.
     row = (1, "é token=" + "0123456789ab" * 2, "en", "web")

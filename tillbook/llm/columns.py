@@ -1,6 +1,7 @@
 """Column expressions and joins that the corpus operators share."""
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,8 +77,11 @@ def with_facts(docs: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def unpack(rows: DataFrame, **columns: Column) -> DataFrame:
-    """The fields of the struct `row` and the given columns, which replace fields of their name."""
-    row = F.col("row")
-    for name, column in columns.items():
-        row = row.withField(name, column)
-    return rows.select(row.alias("row")).select("row.*")
+    """The fields of the struct `row` and the given columns, which replace fields of their name.
+
+    The struct is never used whole, so Spark can keep unread fields out of the joins before.
+    """
+    aliases = {name: f"_{uuid4().hex}" for name in columns}
+    beside = rows.select("row.*", *(columns[name].alias(aliases[name]) for name in columns))
+    named = beside.withColumns({name: F.col(alias) for name, alias in aliases.items()})
+    return named.drop(*aliases.values())

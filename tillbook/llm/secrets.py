@@ -176,9 +176,7 @@ def _with_secrets(docs: DataFrame, policy: SecretPolicy) -> DataFrame:
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(span)).alias("secrets"))
     )
-    return with_facts(docs, Scratch(docs.sparkSession).spill(reported)).withColumn(
-        "secrets", F.coalesce("secrets", F.array())
-    )
+    return with_facts(docs, Scratch(docs.sparkSession).spill(reported))
 
 
 def scan_secrets(docs: DataFrame, policy: SecretPolicy = SecretPolicy()) -> DataFrame:
@@ -188,7 +186,7 @@ def scan_secrets(docs: DataFrame, policy: SecretPolicy = SecretPolicy()) -> Data
     texts have none, and long ones are scanned whole. Repeated rows stay repeated, null ids are
     allowed, and an input column named `secrets` is replaced. An empty table gives no rows.
     """
-    return unpack(_with_secrets(docs, policy), secrets=F.col("secrets"))
+    return unpack(_with_secrets(docs, policy), secrets=F.coalesce("secrets", F.array()))
 
 
 def _merged(spans: Column) -> Column:
