@@ -53,6 +53,32 @@ def test_an_inset_does_not_end_an_unmarked_article(inset):
     assert main_text(html) == f"{ARTICLE}\na\nb\nLast."
 
 
+@pytest.mark.parametrize("counts", [(50, 330, 150), (3000, 50, 60), (50, 60, 3000)])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<section>{}</section><section>{}</section><section>{}</section>",
+        "<div>{}</div><div class=ad><p>Buy now.</div><div class=rest>{}{}</div>",
+        "<div><div>{}</div></div><div>{}</div><div><div><div>{}</div></div></div>",
+        "<div>{}</div><div><section>{}</section><section>{}</section></div>",
+        "<section>{}<section>{}</section></section><section><div>{}</div></section>",
+    ],
+    ids=["sections", "around_an_advert", "wrappers", "grouped_sections", "subsections"],
+)
+def test_an_unmarked_article_in_uneven_parts_is_found_whole_and_alone(layout, counts):
+    lead, middle, ending = (" ".join(words(count, count)) for count in counts)
+    story = layout.format(f"<h1>Title</h1><p>{lead}</p>", f"<p>{middle}</p>", f"<p>{ending}</p>")
+    comments = f"<div><b>Reader</b><p>{ASIDE}.</p></div>" * 2
+    html = f"<div><p>{ASIDE}.</div>{story}<div class=talk>{comments}</div><div>Imprint</div>"
+    assert main_text(html) == f"Title\n{lead}\n{middle}\n{ending}"
+
+
+def test_sections_too_short_to_surge_stay_in_their_article():
+    parts = ["<h1>Title</h1><p>Lead.", f"<p>{FIRST}", "<p>Short", f"<p>{SECOND}", "<p>End."]
+    html = "".join(f"<section>{part}</section>" for part in parts)
+    assert main_text(html) == f"Title\nLead.\n{FIRST}\nShort\n{SECOND}\nEnd."
+
+
 def test_a_headline_does_not_make_an_article_of_a_banner_or_a_notice():
     assert main_text("<div id=banner><h1>Site</h1><p>Motto</p></div>") == ""
     notice = f"<div id=consent><h1>Privacy</h1><p>{FIRST}</div>"

@@ -34,6 +34,7 @@ ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+SENTENCE_END = re.compile(r"[.!?…](?!\w)|[。！？।؟]")
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
@@ -72,16 +73,26 @@ class LineBlocks:
     window: int = 3
     # A window surges with this many characters, or with as many as the page's fullest has.
     surge_chars: int = 80
-    # Of several stretches of text, those with less than this share of the longest are asides.
+    # A stretch with this share of the longest is in the article wherever on the page it lies.
     min_share: float = 0.5
     # A line with a larger share of its characters in links is part of a menu.
     max_link_share: float = 0.6
 
 
+@dataclass(eq=False, slots=True)
+class Part:
+    """A layout element, or the page itself, which has no `outer` one."""
+
+    tag: str = ""
+    outer: "Part | None" = None
+    # A hash of the tags and classes that lead to it; parts that are built alike share it.
+    route: int = 0
+
+
 class Line(NamedTuple):
     text: str
     # The layout element around the line's block; lines of one part of the page share it.
-    part: int
+    part: Part
     # The innermost of the `ARTICLE_TAGS` around it, if any.
     within: str
     # Likewise of the `HEADING_TAGS`.
@@ -90,6 +101,13 @@ class Line(NamedTuple):
     furniture: int
 
 
+class Stretch(NamedTuple):
+    """The lines between two dives."""
+
+    lines: list[Line]
+    surges: bool
+
+
 class _Element(NamedTuple):
     tag: str = ""
     hidden: bool = False
@@ -98,8 +116,8 @@ class _Element(NamedTuple):
     heading: str = ""
     furniture: int = 0
     # The part of the page that its own text is in, and the one that blocks inside it are in.
-    part: int = 0
-    inner_part: int = 0
+    part: Part = Part()
+    inner_part: Part = part
 
 
 def _is_hidden(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
@@ -118,11 +136,19 @@ def _is_named_furniture(attributes: dict[str, str], in_article: bool) -> bool:
     return False
 
 
+def _part_in(outer: Part, tag: str, classes: str) -> Part:
+    """A new part. A subsection counts as a sibling of its section."""
+    if tag == outer.tag == "section":
+        outer = outer.outer
+    return Part(tag, outer, hash((outer.route, tag, classes)))
+
+
 def _enter(parent: _Element, tag: str, markup: re.Match) -> _Element:
     stated = () if tag in ("html", "body", "main") else ATTRIBUTE.findall(markup["attributes"])
     attributes, in_article = {name.lower(): value for name, value in stated}, bool(parent.within)
     is_furniture = tag == "form" or _is_named_furniture(attributes, in_article)
     opens_part = tag == "article" or tag in LAYOUT_TAGS and not in_article
+    outer = parent.inner_part
     return _Element(
         tag,
         hidden=parent.hidden or _is_hidden(tag, attributes, in_article),
@@ -131,7 +157,7 @@ def _enter(parent: _Element, tag: str, markup: re.Match) -> _Element:
         heading=tag if tag in HEADING_TAGS else parent.heading,
         furniture=markup.end() if is_furniture else parent.furniture,
         part=parent.inner_part if tag in BLOCK_TAGS else parent.part,
-        inner_part=markup.end() if opens_part else parent.inner_part,
+        inner_part=_part_in(outer, tag, attributes.get("class", "")) if opens_part else outer,
     )
 
 
@@ -246,27 +272,79 @@ def _with_insets(lines: list[Line]) -> list[Line]:
     fullest = max(sizes, key=sizes.get)
     own = [at for at, line in enumerate(lines) if line.part == fullest]
     return [
-        line._replace(part=fullest) if fullest and own[0] < at < own[-1] else line
+        line._replace(part=fullest) if fullest.outer and own[0] < at < own[-1] else line
         for at, line in enumerate(lines)
     ]
 
 
+def _stretches(lines: list[Line], blocks: LineBlocks) -> list[Stretch]:
+    """All the lines, divided where the layout moves to another part and the window sums dive."""
+    lengths, runs = [], defaultdict(list)
+    start = 0
+    for above, line in zip([lines[0], *lines], lines):
+        if line.part != above.part and not above.heading:
+            lengths += [0] * blocks.window
+            start = len(lengths)
+        lengths.append(len(line.text))
+        runs[start].append(line)
+    surging = dict(surges_and_dives(np.array(lengths), blocks))
+    return [Stretch(run, start in surging) for start, run in runs.items()]
+
+
+def _has_headline(lines: list[Line]) -> bool:
+    return any(line.heading == "h1" for line in lines)
+
+
+def _is_prose(stretch: Stretch, blocks: LineBlocks, above_headline: bool) -> bool:
+    """Whether it is running text, and not a label or a one-line notice above the headline."""
+    last = stretch.lines[-1]
+    if not stretch.surges and last.part.tag != "section":
+        return False
+    if len(stretch.lines) > 1 or len(last.text) >= blocks.window * blocks.surge_chars:
+        return True
+    return not above_headline and bool(SENTENCE_END.search(last.text))
+
+
+def _ties(parts: list[Part]) -> Iterator[set[Part | int]]:
+    """What each part shares with its siblings: its route, and its parent, wrappers aside or not."""
+    held = Counter()
+    for part in parts:
+        while part and held[part] < 2:
+            held[part] += 1
+            part = part.outer
+    for part in parts:
+        parent = part
+        while parent.outer and (held[parent] < 2 or parent.tag == "section"):
+            parent = parent.outer
+        yield {part.route, part.outer or part, parent}
+
+
+def _article(stretches: list[Stretch], blocks: LineBlocks) -> list[Line]:
+    """The longest stretches, the prose of their siblings, their headline, and all in between."""
+    sizes = [_chars(stretch.lines) * stretch.surges for stretch in stretches]
+    least = blocks.min_share * max(sizes)
+    kept = [at for at, size in enumerate(sizes) if size and size >= least]
+    ends = [stretch.lines[-1] for stretch in stretches]
+    ties = list(_ties([line.part for line in ends]))
+    family = {(ends[at].within, tie) for at in kept for tie in ties[at]}
+    headlines = [at for at in range(kept[0] + 1) if _has_headline(stretches[at].lines)]
+    headline = max(headlines, default=0)
+    for at, line in enumerate(ends):
+        related = line.part.tag == "section" or any((line.within, t) in family for t in ties[at])
+        if related and _is_prose(stretches[at], blocks, at < headline):
+            kept.append(at)
+    if headlines and not any(sizes[headline + 1 : min(kept)]):
+        kept.append(headline)
+    return [line for stretch in stretches[min(kept) : max(kept) + 1] for line in stretch.lines]
+
+
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The article of one page, a line per block."""
     lines = _without_furniture(strip_markup(html, blocks.max_link_share), blocks.surge_chars)
     if not lines:
         return ""
-    lines = _with_insets(_marked_content(lines) or lines)
-    page = [lines[0].text]
-    for above, line in zip(lines, lines[1:]):
-        if line.part != above.part and not above.heading:
-            page += [""] * blocks.window
-        page.append(line.text)
-    lengths = np.fromiter(map(len, page), np.int64)
-    sizes = {(a, b): lengths[a:b].sum() for a, b in surges_and_dives(lengths, blocks)}
-    least = blocks.min_share * max(sizes.values())
-    kept = (page[surge:dive] for (surge, dive), size in sizes.items() if size >= least)
-    return "\n".join(text for stretch in kept for text in stretch if text)
+    stretches = _stretches(_with_insets(_marked_content(lines) or lines), blocks)
+    return "\n".join(line.text for line in _article(stretches, blocks))
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
@@ -275,7 +353,8 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
     Null or empty html, or a page with nothing but furniture, gives an empty text. Broken markup
     is read as far as it goes, and pages of any length are read whole. Repeated rows stay repeated.
     The two added columns replace input columns of the same name; the others pass unchanged.
-    Stretches that tie for the longest are all kept. An empty table gives no rows.
+    Stretches that tie for the longest are all kept, and so is the prose in their sibling elements,
+    whatever its share of the longest. An empty table gives no rows.
     """
 
     @F.arrow_udf("string")
