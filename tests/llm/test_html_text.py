@@ -26,6 +26,10 @@ DESIGNS = {
     "divisions": "<div>" + BODY.replace("p>", "div>") + f"</div><div><p>{ASIDE}</div>",
     "sections": f"<section>{BODY}</section><section><p>{ASIDE}</p></section>",
     "teasers": f"<div>{BODY}</div>" + f"<article><p>{ASIDE}</p></article>" * 2,
+    "lone_teaser": f"<div>{BODY}</div><article><p>{ASIDE}</p></article>",
+    "lone_teaser_above": f"<article><h3>Next</h3><p>{ASIDE}.</p></article><div>{BODY}</div>",
+    "lone_teaser_in_main": f"<main><div>{BODY}</div><article><p>{ASIDE}.</p></article></main>",
+    "lone_teaser_within": "<div>" + BODY.replace("<p>End", f"<article>{ASIDE}</article><p>End"),
     "commented": f"""<main><article>{BODY}<p><a>Share</a> &middot; <a>Print</a></article>
         <div><p>{FIRST * 3}</div></main>""",
     "misnamed": f"<div class='sidebar-layout'><article>{BODY}</article></div>",
@@ -79,6 +83,25 @@ def test_sections_too_short_to_surge_stay_in_their_article():
     assert main_text(html) == f"Title\nLead.\n{FIRST}\nShort\n{SECOND}\nEnd."
 
 
+@pytest.mark.parametrize(
+    ("outside", "inside", "lines"),
+    [
+        (f"<h1>Title</h1><p>{ASIDE}", f"<p>{FIRST}", ["Title", ASIDE, FIRST]),
+        (f"<h2>Title</h2><p>{FIRST}", f"<p>{ASIDE}", ["Title", FIRST, ASIDE]),
+        (BODY, f"<h1>Other</h1><p>{ASIDE}", [ARTICLE, "Other", ASIDE]),
+        (BODY, f"<p>{ASIDE}<p>More.", [ARTICLE, ASIDE, "More."]),
+        (BODY, f"<h3>Next</h3><p>{FIRST}", [ARTICLE, "Next", FIRST]),
+    ],
+    ids=["lead_outside", "no_headline", "two_headlines", "several_paragraphs", "long_paragraph"],
+)
+def test_marked_and_unmarked_text_both_stay_if_either_may_be_the_story(outside, inside, lines):
+    assert main_text(f"<div>{outside}</div><article>{inside}</article>") == "\n".join(lines)
+
+
+def test_a_short_main_part_is_no_teaser():
+    assert main_text(f"<div>{BODY}</div><main><p>{ASIDE}</main>") == f"{ARTICLE}\n{ASIDE}"
+
+
 def test_a_headline_does_not_make_an_article_of_a_banner_or_a_notice():
     assert main_text("<div id=banner><h1>Site</h1><p>Motto</p></div>") == ""
     notice = f"<div id=consent><h1>Privacy</h1><p>{FIRST}</div>"

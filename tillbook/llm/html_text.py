@@ -99,11 +99,14 @@ class Line(NamedTuple):
     heading: str
     # Where the innermost form, or element with one of the `FURNITURE_NAMES`, around it opens; or 0.
     furniture: int
+    # Whether the page's tags mark it as the content.
+    marked: bool = False
 
 
 class Stretch(NamedTuple):
     """The lines between two dives."""
 
+    start: int
     lines: list[Line]
     surges: bool
 
@@ -249,8 +252,8 @@ def _without_furniture(lines: list[Line], surge_chars: int) -> list[Line]:
     return inside if clues[0].within or _chars(inside) >= surge_chars else outside
 
 
-def _marked_content(lines: list[Line]) -> list[Line]:
-    """The lines of the page's one article, or else of its main part, if it marks either.
+def _with_marks(lines: list[Line]) -> list[Line]:
+    """Mark the lines of the page's one article, or else of its main part, if it has either.
 
     Of several articles, those without a headline are comments or teasers if another has one.
     """
@@ -259,9 +262,9 @@ def _marked_content(lines: list[Line]) -> list[Line]:
     with_prose = {line.part for line in articles if not line.heading}
     parts = with_headline & with_prose or {line.part for line in articles}
     if len(parts) == 1:
-        return [line for line in articles if line.part in parts]
+        return [line._replace(marked=line.part in parts) for line in lines]
     has_main = any(line.within == "main" for line in lines)
-    return [line for line in lines if line.within and has_main]
+    return [line._replace(marked=has_main and bool(line.within)) for line in lines]
 
 
 def _with_insets(lines: list[Line]) -> list[Line]:
@@ -282,13 +285,17 @@ def _stretches(lines: list[Line], blocks: LineBlocks) -> list[Stretch]:
     lengths, runs = [], defaultdict(list)
     start = 0
     for above, line in zip([lines[0], *lines], lines):
-        if line.part != above.part and not above.heading:
+        if line.marked != above.marked or line.part != above.part and not above.heading:
             lengths += [0] * blocks.window
             start = len(lengths)
         lengths.append(len(line.text))
         runs[start].append(line)
     surging = dict(surges_and_dives(np.array(lengths), blocks))
-    return [Stretch(run, start in surging) for start, run in runs.items()]
+    return [Stretch(start, run, start in surging) for start, run in runs.items()]
+
+
+def _lines(stretches: list[Stretch]) -> list[Line]:
+    return [line for stretch in stretches for line in stretch.lines]
 
 
 def _has_headline(lines: list[Line]) -> bool:
@@ -319,23 +326,47 @@ def _ties(parts: list[Part]) -> Iterator[set[Part | int]]:
         yield {part.route, part.outer or part, parent}
 
 
-def _article(stretches: list[Stretch], blocks: LineBlocks) -> list[Line]:
+def _article(stretches: list[Stretch], blocks: LineBlocks) -> list[Stretch]:
     """The longest stretches, the prose of their siblings, their headline, and all in between."""
     sizes = [_chars(stretch.lines) * stretch.surges for stretch in stretches]
+    if not any(sizes):
+        return []
     least = blocks.min_share * max(sizes)
     kept = [at for at, size in enumerate(sizes) if size and size >= least]
     ends = [stretch.lines[-1] for stretch in stretches]
     ties = list(_ties([line.part for line in ends]))
     family = {(ends[at].within, tie) for at in kept for tie in ties[at]}
+    own = {ends[at].part for at in kept if ends[at].part.outer}
     headlines = [at for at in range(kept[0] + 1) if _has_headline(stretches[at].lines)]
     headline = max(headlines, default=0)
     for at, line in enumerate(ends):
         related = line.part.tag == "section" or any((line.within, t) in family for t in ties[at])
-        if related and _is_prose(stretches[at], blocks, at < headline):
+        if line.part in own or related and _is_prose(stretches[at], blocks, at < headline):
             kept.append(at)
     if headlines and not any(sizes[headline + 1 : min(kept)]):
         kept.append(headline)
-    return [line for stretch in stretches[min(kept) : max(kept) + 1] for line in stretch.lines]
+    return stretches[min(kept) : max(kept) + 1]
+
+
+def _is_teaser(lines: list[Line], blocks: LineBlocks) -> bool:
+    """Whether the lines are an `<article>` of no more than headings and one short paragraph."""
+    prose = [line for line in lines if not line.heading]
+    is_brief = len(prose) <= 1 and _chars(prose) < blocks.window * blocks.surge_chars
+    return is_brief and all(line.within == "article" for line in lines)
+
+
+def _chosen(stretches: list[Stretch], blocks: LineBlocks) -> list[Stretch]:
+    """The article in the marked stretches, the one in the others or, if in doubt, both."""
+    marked = [stretch for stretch in stretches if stretch.lines[0].marked]
+    marked = _article(marked, blocks) or marked
+    rival = _article([stretch for stretch in stretches if not stretch.lines[0].marked], blocks)
+    both, inside, outside = sorted(marked + rival), _lines(marked), _lines(rival)
+    outweighed = _chars(outside) > _chars(inside)
+    if _has_headline(inside):
+        return both if outweighed and _has_headline(outside) else marked
+    if outweighed and _is_teaser(inside, blocks):
+        return rival if _has_headline(outside) else both
+    return both if _has_headline(outside) else marked
 
 
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
@@ -343,8 +374,8 @@ def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     lines = _without_furniture(strip_markup(html, blocks.max_link_share), blocks.surge_chars)
     if not lines:
         return ""
-    stretches = _stretches(_with_insets(_marked_content(lines) or lines), blocks)
-    return "\n".join(line.text for line in _article(stretches, blocks))
+    stretches = _stretches(_with_insets(_with_marks(lines)), blocks)
+    return "\n".join(line.text for line in _lines(_chosen(stretches, blocks)))
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
