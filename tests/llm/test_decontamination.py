@@ -93,6 +93,17 @@ def test_a_stock_phrase_pairs_no_text_with_an_item_that_it_does_not_overlap(spar
     assert paired[0].count() == 2
 
 
+def test_items_too_short_for_a_full_search_are_counted_in_warnings(spark, caplog):
+    texts = ["-".join(words(count, count)) for count in (0, 3, 7, 8, 12, 13)]
+    items = benchmark(spark, [*enumerate(texts), (1, texts[1]), (6, None)])
+    found = flag_contaminated(numbered(spark, texts), items).where("contaminated")
+    assert sorted(row.doc_id for row in found.collect()) == [3, 4, 5]
+    assert [text for name, _, text in caplog.record_tuples if name == decontamination.__name__] == [
+        "4 of 7 benchmark items have fewer than 8 words and are not searched",
+        "2 of 7 benchmark items have fewer than 13 words and are found only if unchanged",
+    ]
+
+
 def test_empty_tables(spark):
     item = " ".join(ITEM)
     assert flag_contaminated(numbered(spark, []), benchmark(spark, [(1, item)])).collect() == []

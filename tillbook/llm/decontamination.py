@@ -9,6 +9,7 @@ A stock phrase in many items would pair them all with every text that has it. Su
 are not joined. Around them, both sides use masks so heavy that each hit is a real overlap.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -39,6 +40,8 @@ from tillbook.llm.columns import let, or_empty, row_key, unpack, with_facts
 from tillbook.operators.joins import lookup, lookup_counted
 from tillbook.sources.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 STRETCHES = """key struct<doc_id: long, digest: long>, start long, words array<long>,
     seeds array<struct<seed: long, at: long>>"""
 # A seed at more places of the benchmark than this is crowded.
@@ -155,6 +158,27 @@ def _seeded(
     return texts.select(row_key().alias("key"), text.alias("text")).mapInArrow(scan, STRETCHES)
 
 
+def _warn_of_short_items(texts: DataFrame, seeds: SpacedSeeds) -> None:
+    """Log how many items are too short to be searched, and how many to be found once changed."""
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = split_words(pc.utf8_lower(batch["text"]), letters_and_digits)
+            yield pa.record_batch({"words": np.diff(words.bounds)})
+
+    sizes = texts.select(F.make_valid_utf8(or_empty("text")).alias("text")).mapInArrow(
+        count_words, "words long"
+    )
+    total, unsearched, short = sizes.selectExpr(
+        "count(*)", f"count_if(words < {seeds.min_item_words})", f"count_if(words < {seeds.window})"
+    ).first()
+    message = "%d of %d benchmark items have fewer than %d words and are %s"
+    if unsearched:
+        log.warning(message, unsearched, total, seeds.min_item_words, "not searched")
+    if short > unsearched:
+        log.warning(message, short - unsearched, total, seeds.window, "found only if unchanged")
+
+
 def _index(
     benchmark: DataFrame, seeds: SpacedSeeds, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame, Broadcast | None]:
@@ -163,6 +187,7 @@ def _index(
     A place's `context` is a hash of the window that starts there, and so decides its seeds.
     """
     texts = benchmark.selectExpr("item_id AS doc_id", "text").distinct()
+    _warn_of_short_items(texts, seeds)
     items, crowded = scratch.spill(_seeded(texts, seeds)), None
     counts = items.selectExpr("inline(seeds)").groupBy("seed").count()
     crowds = scratch.spill(counts.where(F.col("count") > MOST_PLACES))
@@ -220,7 +245,8 @@ def find_overlaps(
     """One row per alignment of a document, `key.doc_id`, with an `item_id` that it overlaps.
 
     `start` and `end` bound the overlap in words, which are runs of letters and digits compared in
-    lower case. The masks are checked to hit every overlap, so none is missed.
+    lower case. The masks are checked to hit every overlap, so none is missed. Items shorter than
+    the window have the limits that `flag_contaminated` states.
     """
     scratch = Scratch(docs.sparkSession)
     items, places, crowded = _index(benchmark, seeds, scratch)
@@ -262,6 +288,10 @@ def flag_contaminated(
     Texts of any length are searched whole. A passage that several items share lists them all.
     Repeated rows stay repeated, ids may be null, and the added columns replace any of their name.
     An empty table gives no rows.
+
+    An item of fewer than `seeds.min_item_words` words, 8 by default, is not searched, even if it is
+    quoted verbatim. Any other of fewer than `seeds.window`, 13 by default, is found only whole and
+    unchanged. A warning is logged with the number of items of each kind.
     """
     return unpack(
         _with_overlaps(docs, benchmark, seeds),
