@@ -70,6 +70,22 @@ def test_findings_are_listed_by_start_in_code_points(spark, tmp_path):
     # The token is made up for the test.
     row = (1, "é token=" + "0123456789ab" * 2, "en", "web")
     spark.createDataFrame([row], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
-    listed = "assign:8:32,hex:8:32"
+    listed = "assign:2:32,hex:8:32"
     expected = (1, 1, 0, 1, sha256(listed.encode()).hexdigest(), listed, 2, 0)
     assert queries.secret_findings(spark, str(tmp_path)).collect() == [expected]
+
+
+def test_an_assignment_is_listed_from_its_name_and_judged_by_its_value(either_plan, tmp_path):
+    # The credentials are made up for the test.
+    access = "AKIA" + "MADEUP42" * 2
+    cases = [
+        ('😀 "Api_Key" : "made.up"', "assign:3:22", "assign:3:22"),
+        ("password = short", "", ""),
+        (f"{access} SECRET={access}", *["access:0:20,assign:21:48,access:28:48"] * 2),
+        ("Bearer madeUpBearerValue012 token=madeup", "assign:28:40", "bearer:7:27,assign:28:40"),
+    ]
+    rows = [(number, case[0], "en", "web") for number, case in enumerate(cases)]
+    either_plan.createDataFrame(rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_findings(either_plan, str(tmp_path)).orderBy("doc_id")
+    expected = [(sha256(base.encode()).hexdigest(), spans) for _, base, spans in cases]
+    assert found.select("base_sha256", "spans").collect() == expected

@@ -86,9 +86,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials, and how many are live or copied examples."""
+    """Where each document holds credentials, and how many are live or copied examples.
 
-    def listed(spans: Column) -> Column:
+    A base span is its pattern's whole match, so that of an assignment starts at the name.
+    """
+
+    def placed(span: Column) -> Column:
+        start = F.when(span["base"], span["match_start"]).otherwise(span["start"])
+        return span.withField("start", start)
+
+    def listed(found: Column) -> Column:
+        spans = F.sort_array(F.transform(found, placed))
         labels = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(labels, ",")
 

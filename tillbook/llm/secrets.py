@@ -83,6 +83,7 @@ def _matches(text: Column, rank: int, detector: Detector) -> Column:
                 F.lit(rank).alias("rank"),
                 (F.length(part["gap"]) + F.length(part["whole"])).alias("step"),
                 (F.octet_length(part["gap"]) + F.octet_length(part["whole"])).alias("byte_step"),
+                F.length(part["whole"]).alias("match_chars"),
                 part["value"].alias("value"),
             ),
         )
@@ -129,10 +130,11 @@ def _candidates(docs: DataFrame, policy: SecretPolicy) -> DataFrame:
                 "kind": of_detector("kind"),
                 "base": of_detector("base"),
                 "start": F.col("end") - F.col("chars"),
+                "match_start": F.col("end") - F.col("match_chars"),
                 "byte_start": F.col("byte_end") - F.col("bytes"),
             }
         )
-        .drop("position", "step", "byte_step", "chars", "bytes")
+        .drop("position", "step", "byte_step", "match_chars", "chars", "bytes")
     )
 
 
@@ -141,6 +143,7 @@ def find_secrets(docs: DataFrame, policy: SecretPolicy = SecretPolicy()) -> Data
 
     `key.doc_id` is the document. `start` and `end` bound the value in code points, and `byte_start`
     and `byte_end` in bytes. Ends are exclusive, and a name such as `token=` is not part of it.
+    The whole match, with that name, runs from the code point `match_start` to `end`.
 
     `n_owners` and `n_repositories` count the holders of the value's `fingerprint`. The `verdict`
     is `example` if it is widely copied, `placeholder` if it looks made up, and otherwise `live`.
@@ -169,7 +172,9 @@ def find_secrets(docs: DataFrame, policy: SecretPolicy = SecretPolicy()) -> Data
 
 
 def _with_secrets(docs: DataFrame, policy: SecretPolicy) -> DataFrame:
-    span = F.struct("start", "rank", "end", "kind", "base", "verdict", "byte_start", "byte_end")
+    span = F.struct(
+        "start", "rank", "end", "kind", "base", "verdict", "byte_start", "byte_end", "match_start"
+    )
     reported = (
         find_secrets(docs, policy)
         .where("base OR verdict = 'live'")

@@ -1,4 +1,5 @@
 -- The assigned values, access keys and hex strings of each document, and a digest of their spans.
+-- A span is the whole match; the least length applies to its value.
 WITH detectors(rank, kind, pattern, min_chars) AS (
     VALUES
         (0, 'assign',
@@ -9,16 +10,18 @@ WITH detectors(rank, kind, pattern, min_chars) AS (
     -- Each piece runs from the end of one match to the end of the next.
     SELECT doc_id, rank, kind, min_chars,
            regexp_extract_all(text, '(?s).*?' || pattern) AS pieces,
+           regexp_extract_all(text, pattern) AS matches,
            regexp_extract_all(text, pattern, 1) AS secrets
     FROM documents JOIN detectors ON regexp_matches(text, pattern)
 ), steps AS (
     SELECT doc_id, rank, kind, min_chars, generate_subscripts(pieces, 1) AS place,
-           length(unnest(pieces)) AS step, length(unnest(secrets)) AS chars
+           length(unnest(pieces)) AS step, length(unnest(matches)) AS chars,
+           length(unnest(secrets)) AS value_chars
     FROM matched
 ), spans AS (
     SELECT doc_id, rank, kind, chars,
            sum(step) OVER (PARTITION BY doc_id, rank ORDER BY place) AS stop
-    FROM steps QUALIFY chars >= min_chars
+    FROM steps QUALIFY value_chars >= min_chars
 )
 SELECT doc_id,
        count(*) FILTER (kind = 'assign') AS n_assign,
