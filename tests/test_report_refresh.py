@@ -7,8 +7,9 @@ from statistics import fmean, linear_regression
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.builders import messy_inputs
+from tests.builders import messy_inputs, sale, write_inputs
 from tests.comparison import connect
 from tillbook.operators import joins
 from tillbook.plans.model.star import SalesModel
@@ -216,3 +217,45 @@ def test_calendar_visuals(report, visual):
         for start, (point,) in points.items():
             expected = period_measures(periods[start], axis, sales, targets, report.loaded)
             assert_measures(point, expected)
+
+
+def shuffled_rows(plan) -> list[int]:
+    """How many rows each shuffle of an executed plan wrote."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    children = [plan.children().apply(at) for at in range(plan.children().size())]
+    written = plan.metrics().get("shuffleRecordsWritten")
+    own = [written.get().value()] if written.isDefined() else []
+    return own + [rows for child in children for rows in shuffled_rows(child)]
+
+
+def test_a_deep_hierarchy_does_not_multiply_the_shuffled_sales(spark, tmp_path, monkeypatch):
+    depth, each = 12, 200
+    keys = range(depth * each)
+    data_dir = write_inputs(
+        tmp_path / "inputs",
+        prod_sale=[
+            sale(key, "2023-01-05", stock_item_key=key, city_key=key, salesperson_key=key % depth)
+            for key in keys
+        ],
+        dim_employee=[(key, max(key - 1, 0), None, f"user{key}", True) for key in range(depth)],
+        dim_stock_item=[{"stock_item_key": key, "stock_item_name": f"item {key}"} for key in keys],
+    )
+    session, shuffles = spark.newSession(), []
+    # The products are then too many to broadcast.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+
+    def counted_write(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        execution = writer._df._jdf.queryExecution()
+        execution.toRdd().count()
+        shuffles.extend(shuffled_rows(execution.executedPlan()))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted_write)
+    table = refresh_report(SalesModel.over_inputs(session, data_dir), tmp_path / "report")
+    products = table.snapshot().read(["product"]).select("Login", "Member", "Revenue").collect()
+    seen = [(f"user{boss}", f"item {key}", 10) for key in keys for boss in range(key % depth + 1)]
+    assert sorted(products) == sorted(seen)
+    assert max(shuffles) < 2 * len(keys)

@@ -1,16 +1,21 @@
 """The additive measures that each viewer sees, at the base grains of the stored report.
 
 Sales are totalled per salesperson, and those totals are credited to everyone who may see that
-salesperson. This fan-out is the report's largest shuffle, so it is kept small in three ways. Logins
-that see the same salespeople are one audience with an integer id. An audience of one salesperson
-takes that person's totals as they are. And customers fan out with their revenue alone; only an
-audience's best get their other measures.
+salesperson. This fan-out is as many times larger than the totals as the hierarchy is deep, so it is
+never shuffled. The totals are dealt to tasks by product, city or other cell first. Each task then
+has all that any audience needs of its cells, and credits and sums them in place.
+
+Logins that see the same salespeople are one audience with an integer id. Customers fan out with
+their revenue alone; only an audience's best get their other measures.
 """
 
+from collections.abc import Sequence
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import estimated_bytes, fits_broadcast, lookup, lookup_counted
 from tillbook.operators.ranking import top_within
 from tillbook.operators.rows import stack
 from tillbook.operators.series import PERIOD
@@ -20,7 +25,13 @@ from tillbook.plans.security.teams import viewers
 from tillbook.sources.scratch import Scratch
 
 ADDITIVE = (*SOLD, "Target")
-_MEMBER_GRAINS = {"product": "StockItemKey", "top_customer": "CustomerKey", "city": "CityKey"}
+# A task makes about this many rows, which it can sum and sort in a few hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+# A table of viewers meets far more rows than the fact has, so it is worth broadcasting at up to
+# this many times the session's limit.
+BROADCAST_FACTOR = 4
+_MEMBER_GRAINS = {"top_customer": "CustomerKey", "city": "CityKey"}
+_DATED_GRAINS = ("buying_group_month", "target_month")
 _CELL = ("Visual", "MemberKey", "BuyingGroup", PERIOD)
 
 
@@ -28,8 +39,18 @@ def at_grain(cells: DataFrame, *grains: str) -> DataFrame:
     return cells.where(F.col("Visual").isin(*grains))
 
 
+def deal(rows: DataFrame, by: Sequence[str], resulting_rows: int) -> DataFrame:
+    """Partition rows for what they will grow to. Spark would go by their size before that."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, ceil(resulting_rows / ROWS_PER_TASK)), *by)
+
+
+def _worth_broadcasting(table: DataFrame) -> bool:
+    return fits_broadcast(table, estimated_bytes(table) // BROADCAST_FACTOR)
+
+
 def own_cells(model: SalesModel) -> DataFrame:
-    """Each salesperson's own totals at every base grain, which `Visual` names, in one scan."""
+    """Each salesperson's own totals at the grains that are read more than once, in one scan."""
     grains = {grain: ["SalespersonKey", key] for grain, key in _MEMBER_GRAINS.items()}
     grains["buying_group_month"] = ["SalespersonKey", "BuyingGroup", PERIOD]
     sold = totals_at(model.lines("BuyingGroup"), "Visual", grains, *SOLD)
@@ -45,12 +66,12 @@ class Audiences:
     """The logins of a model, grouped by which of the salespeople in `own_cells` they see."""
 
     def __init__(self, model: SalesModel, scratch: Scratch):
+        self._model = model
         self._scratch = scratch
-        self._census = model.sales
         self._own = scratch.spill(own_cells(model), partition_by="Visual")
-        dated = at_grain(self._own, "buying_group_month", "target_month")
-        self._people = totals(dated, ["SalespersonKey"], *ADDITIVE)
-        active = self._people.select("SalespersonKey")
+        dated = at_grain(self._own, *_DATED_GRAINS)
+        people = scratch.spill(totals(dated, ["SalespersonKey"], *ADDITIVE))
+        active = people.select("SalespersonKey")
         seen = scratch.spill(viewers(model.table("dim_employee"), active))
         # The size of a set of salespeople and a 128-bit hash of its members stand for the set.
         hashes = [F.expr(f"bit_xor(xxhash64({seed}, SalespersonKey))") for seed in (1, 2)]
@@ -59,44 +80,100 @@ class Audiences:
         self.logins = scratch.spill(
             sets.groupBy("Size", "Hash")
             .agg(F.collect_list("Login").alias("Logins"))
-            .select(F.monotonically_increasing_id().alias("Audience"), "Size", "Logins")
+            .select(F.monotonically_increasing_id().alias("Audience"), "Logins")
         )
         self._seen = seen.join(self.logins.selectExpr("*", "Logins[0] AS Login"), "Login")
+        self._above = self._by_salesperson(self._seen)
+        self._people = people.join(self._above, "SalespersonKey")
+        # The reach is the mean number of audiences of a salesperson, the busy ones counting more.
+        self._sales_seen, self._reach = self._people.selectExpr(
+            "coalesce(sum(Transactions), 0)",
+            "coalesce(sum((Transactions + 1) * size(Above)) / sum(Transactions + 1), 0)",
+        ).first()
 
-    def _credit(self, cells: DataFrame, seen: DataFrame, *carried: str) -> DataFrame:
-        """Each cell once per audience of its salesperson, a number that the depth bounds."""
-        above = seen.groupBy("SalespersonKey").agg(
-            F.collect_list(F.struct("Audience", *carried)).alias("Above")
-        )
-        spread = F.struct("MemberKey", PERIOD)
-        found = lookup(cells, self._scratch.spill(above), "SalespersonKey", spread, self._census)
+    def _by_salesperson(self, seen: DataFrame, *carried: str) -> DataFrame:
+        """The audiences `Above` each salesperson, a number that the depth bounds."""
+        above = F.collect_list(F.struct("Audience", *carried)).alias("Above")
+        return self._scratch.spill(seen.groupBy("SalespersonKey").agg(above))
+
+    def _credit(self, cells: DataFrame, by: Sequence[str], rows: int) -> DataFrame:
+        """Each cell once per audience of its salesperson, in partitions of `by`.
+
+        Where the audiences are too many to broadcast, a cell travels with the list of its own.
+        """
+        above, credits = self._above, ceil(rows * self._reach)
+        if _worth_broadcasting(above):
+            found = deal(cells, by, credits).join(F.broadcast(above), "SalespersonKey")
+        else:
+            found = lookup(cells, above, "SalespersonKey", F.struct(*by), self._model.sales)
+            found = deal(found, by, credits)
         return found.selectExpr(*cells.columns, "inline(Above)")
 
-    def cells(self, top_customers: int) -> DataFrame:
-        """Every audience's totals at each base grain; of customers the best, with `Position`."""
-        people = self._people.selectExpr(
-            "*", "'salesperson' AS Visual", "SalespersonKey AS MemberKey"
+    def _totals(
+        self, cells: DataFrame, by: Sequence[str], *names: str, rows: int | None = None
+    ) -> DataFrame:
+        """Each audience's totals of its salespeople's cells, of which there are at most `rows`."""
+        credited = self._credit(cells, by, cells.count() if rows is None else rows)
+        return totals(credited, ["Audience", *by], *names)
+
+    def _salespeople(self) -> DataFrame:
+        return self._people.selectExpr(
+            "inline(Above)", "'salesperson' AS Visual", "SalespersonKey AS MemberKey", *ADDITIVE
         )
-        credited = self._credit(stack([self._own, people]), self._seen, "Size")
-        customers = at_grain(credited, "top_customer").where("MemberKey IS NOT NULL")
-        revenues = totals(customers, ["Audience", "MemberKey"], "Revenue")
+
+    def products(self) -> DataFrame:
+        """Every audience's totals by product, which far outnumber all its other cells."""
+        lines = self._model.lines().withColumnRenamed("StockItemKey", "MemberKey")
+        own = totals(lines, ["SalespersonKey", "MemberKey"], *SOLD)
+        found = self._totals(own, ["MemberKey"], *SOLD, rows=self._sales_seen)
+        return found.withColumn("Visual", F.lit("product"))
+
+    def cities(self) -> DataFrame:
+        """Every audience's totals by city."""
+        found = self._totals(at_grain(self._own, "city"), ["MemberKey"], *SOLD)
+        return found.withColumn("Visual", F.lit("city"))
+
+    def states(self) -> DataFrame:
+        """Every audience's totals by `Territory` and `State`."""
+        place = ["Territory", "State"]
+        cities = at_grain(self._own, "city").withColumnRenamed("MemberKey", "CityKey")
+        placed = self._model.attach(cities, *place, spread="SalespersonKey")
+        own = totals(placed, ["SalespersonKey", *place], *ADDITIVE)
+        found = self._totals(own, place, *ADDITIVE, rows=cities.count())
+        return found.withColumn("Visual", F.lit("state"))
+
+    def cells(self, top_customers: int) -> DataFrame:
+        """Every audience's totals by month, by salesperson, and by best customer's `Position`."""
+        customers = at_grain(self._own, "top_customer").where("MemberKey IS NOT NULL")
+        revenues = self._totals(customers, ["MemberKey"], "Revenue")
         best = (
             top_within(revenues, ["Audience"], "MemberKey", "Revenue", top_customers)
             .groupBy("Audience")
             .agg(F.expr("sort_array(collect_list(struct(Position, MemberKey))).MemberKey AS Best"))
         )
-        own_customers = at_grain(self._own, "top_customer")
+        above = self._by_salesperson(self._seen.join(best, "Audience"), "Best")
         winners = (
-            self._credit(own_customers, self._seen.join(best, "Audience"), "Best")
+            lookup(customers, above, "SalespersonKey", "MemberKey", self._model.sales)
+            .selectExpr(*customers.columns, "inline(Above)")
             .withColumn("Position", F.expr("array_position(Best, MemberKey)"))
             .where("Position > 0")
         )
-        summable = at_grain(credited, "product", "city", "buying_group_month", "target_month")
-        final = stack([summable.where("Size = 1"), at_grain(credited, "salesperson")])
+        dated = at_grain(self._own, *_DATED_GRAINS)
         return stack(
             [
-                final.select("Audience", *_CELL, *ADDITIVE),
-                totals(summable.where("Size > 1"), ["Audience", *_CELL], *ADDITIVE),
+                self._salespeople(),
+                self._totals(dated, ["Visual", "BuyingGroup", PERIOD], *ADDITIVE),
                 totals(winners, ["Audience", *_CELL, "Position"], *ADDITIVE),
             ]
         )
+
+    def per_login(self, points: DataFrame) -> DataFrame:
+        """Each point once for each `Login` of its audience."""
+        if _worth_broadcasting(self.logins):
+            found = points.join(F.broadcast(self.logins), "Audience")
+        else:
+            # An audience's sales stand in for the number of its points, which is dear to count.
+            sales = self._salespeople().groupBy("Audience").agg(F.expr("sum(Transactions) count"))
+            logins = self.logins.join(sales, "Audience")
+            found = lookup_counted(points, logins, "Audience", F.struct("MemberKey", PERIOD))
+        return found.withColumn("Login", F.explode("Logins"))

@@ -10,6 +10,9 @@ visuals; time intelligence and forecasts on the calendar visuals; ranks on sales
 customers; and shares on territories. Elsewhere these are null.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ from tillbook.operators.rows import stack
 from tillbook.operators.series import PERIOD, Axis, earlier_values, running_totals, trailing_totals
 from tillbook.plans.model.measures import METRICS, SOLD, against_target, measures, totals
 from tillbook.plans.model.star import SalesModel
-from tillbook.plans.reports.audiences import ADDITIVE, Audiences, at_grain
+from tillbook.plans.reports.audiences import ADDITIVE, Audiences, at_grain, deal
 from tillbook.sources.scratch import Scratch
 from tillbook.sources.stored import PARTITION, StoredTable
 
@@ -55,47 +58,45 @@ def _dated(cells: DataFrame) -> DataFrame:
     return at_grain(cells, "buying_group_month", "target_month").where(F.isnotnull(PERIOD))
 
 
-def _member_visuals(model: SalesModel, cells: DataFrame) -> list[DataFrame]:
-    """The yearly cards, and the visuals with one point for each member of a dimension."""
+def _member_visuals(model: SalesModel, audiences: Audiences, cells: DataFrame) -> list[DataFrame]:
+    """The visuals with one point for each member of a dimension.
+
+    Products and cities come in partitions of their key, so a plain join names them where they are.
+    """
 
-    def named(rows: DataFrame, key: str, name: str, *others: str) -> DataFrame:
-        keyed = rows.withColumn(key, F.col("MemberKey"))
-        labelled = model.attach(keyed, name, *others, spread="Audience")
-        return labelled.withColumnRenamed(name, "Member").drop(key)
+    def named(rows: DataFrame, join: Callable, key: str, name: str, *others: str) -> DataFrame:
+        labelled = join(rows.withColumnRenamed("MemberKey", key), name, *others)
+        return labelled.withColumnsRenamed({key: "MemberKey", name: "Member"})
 
+    attach = partial(model.attach, spread="Audience")
     people = at_grain(cells, "salesperson")
     ranked = rank_within(people, ["Audience"], "MemberKey", "Revenue", "RevenueRank")
-    best = at_grain(cells, "top_customer")
-    years = _dated(cells).withColumn(PERIOD, F.expr(f"{PERIOD} - {PERIOD} % 12"))
-    cities = named(at_grain(cells, "city"), "CityKey", "City", "State", "Territory")
-    states = _rolled_up(cities, "state", "Territory", "State")
+    best = at_grain(cells, "top_customer").withColumnRenamed("Position", "RevenueRank")
+    states = audiences.states()
     share = percent("Revenue", "sum(Revenue) OVER (PARTITION BY Audience)")
     return [
-        _rolled_up(years, "card", PERIOD),
-        named(ranked, "SalespersonKey", "Salesperson"),
-        named(at_grain(cells, "product"), "StockItemKey", "Product"),
-        named(best.withColumnRenamed("Position", "RevenueRank"), "CustomerKey", "Customer"),
+        named(ranked, attach, "SalespersonKey", "Salesperson"),
+        named(audiences.products(), model.label, "StockItemKey", "Product"),
+        named(best, attach, "CustomerKey", "Customer"),
         at_grain(cells, "buying_group_month").withColumnRenamed("BuyingGroup", "Member"),
-        cities,
+        named(audiences.cities(), model.label, "CityKey", "City", "State", "Territory"),
         states,
         _rolled_up(states, "territory", "Territory").withColumn("RevenueSharePct", share),
     ]
 
 
-def _months(cells: DataFrame, axis: Axis) -> DataFrame:
+def _months(monthly: DataFrame, axis: Axis, planned: Axis) -> DataFrame:
     """Each audience's months without gaps, with time intelligence and the trend forecast.
 
     They run from the first sale or target to a year after the last sale, or to the last target if
     that is later. Months still to come have targets and forecasts, and no sales figures.
     """
-    planned = Axis.of(at_grain(cells, "target_month"))
     axis = axis if axis.periods else planned
     first = min([axis.first, *planned.periods])
     horizon = max(FORECAST_MONTHS, planned.last - axis.last)
     keys = ["Audience", "Visual"]
-    months = extend_with_trend(
-        _rolled_up(_dated(cells), "month", PERIOD), keys, "Revenue", axis, horizon, SOLD, first
-    ).selectExpr("*", "if(Kind = 'actual', Revenue, Forecast) AS Expected")
+    months = extend_with_trend(monthly, keys, "Revenue", axis, horizon, SOLD, first)
+    months = months.selectExpr("*", "if(Kind = 'actual', Revenue, Forecast) AS Expected")
     months = earlier_values(months, keys, 12, RevenuePriorYear="Revenue", ProfitPriorYear="Profit")
     months = trailing_totals(
         months, keys, 12, Revenue12M="Revenue", Profit12M="Profit", Forecast12M="Expected"
@@ -131,14 +132,22 @@ def _quarters_and_years(months: DataFrame) -> DataFrame:
     )
 
 
+def _period_visuals(model: SalesModel, audiences: Audiences, cells: DataFrame) -> list[DataFrame]:
+    """The yearly cards and the calendar visuals, all from one shuffle by audience."""
+    loaded, planned = model.loaded_months(), Axis.of(at_grain(cells, "target_month"))
+    length = len({*loaded.periods, *planned.periods}) + FORECAST_MONTHS
+    dated = deal(_dated(cells), ["Audience"], audiences.logins.count() * length)
+    years = dated.withColumn(PERIOD, F.expr(f"{PERIOD} - {PERIOD} % 12"))
+    months = _months(_rolled_up(dated, "month", PERIOD), loaded, planned)
+    return [_rolled_up(years, "card", PERIOD), months, _quarters_and_years(months)]
+
+
 def report_points(model: SalesModel, scratch: Scratch) -> DataFrame:
     """Every point of every visual, for each login that sees a sale or a target."""
     audiences = Audiences(model, scratch)
     cells = scratch.spill(audiences.cells(TOP_CUSTOMERS), partition_by="Visual")
-    months = scratch.spill(_months(cells, model.loaded_months()))
-    points = stack([*_member_visuals(model, cells), months, _quarters_and_years(months)])
-    logins = audiences.logins.select("Audience", "Logins")
-    points = lookup(points, logins, "Audience", F.struct("MemberKey", PERIOD), census=cells)
+    visuals = [*_member_visuals(model, audiences, cells), *_period_visuals(model, audiences, cells)]
+    points = audiences.per_login(stack(visuals))
     ratios = {
         "PeriodStart": month_from_number(PERIOD),
         "MarginPct": margin_pct(),
@@ -146,15 +155,14 @@ def report_points(model: SalesModel, scratch: Scratch) -> DataFrame:
         "RevenueYoYPct": percent("Revenue - RevenuePriorYear", "RevenuePriorYear"),
         "ProfitYoYPct": percent("Profit - ProfitPriorYear", "ProfitPriorYear"),
     }
-    points = against_target(points).withColumns(ratios)
-    return points.withColumn("Login", F.explode("Logins")).selectExpr(*POINT, *REPORT_MEASURES)
+    return against_target(points).withColumns(ratios).selectExpr(*POINT, *REPORT_MEASURES)
 
 
 class ReportTable(StoredTable):
     """The stored points, each file in order of login, so that a viewer's read skips the others."""
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.sortWithinPartitions(PARTITION, "Login").write
+        return rows.sortWithinPartitions(PARTITION, "Login").write.option("compression", "zstd")
 
 
 def refresh_report(model: SalesModel, location: str) -> StoredTable:
